@@ -5,12 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNKNOWN = "?"
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if a file header put dots or backticks in it."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def as_category(name: str) -> Column:
+    """A column of any type read as category text, in which null is the category ``UNKNOWN``."""
+    return F.coalesce(named(name).cast("string"), F.lit(UNKNOWN))
+
+
 def as_list(values: Column | str, separator: str = "|") -> Column:
     """An array as text, for reports and other outputs that hold only scalar values."""
     values = F.col(values) if isinstance(values, str) else values

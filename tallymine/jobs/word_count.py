@@ -9,7 +9,7 @@ from tallymine.operators.words import count_words, sum_counts
 from tallymine.plans.scratch import materialize
 from tallymine.sources.counts import CountFormat, read_counts, write_counts
 from tallymine.sources.filesystem import require_absent
-from tallymine.sources.keyed import KeyedTable
+from tallymine.sources.stored import KeyedTable
 
 
 def _deliver(counts: DataFrame, output: str, form: CountFormat) -> DataFrame:

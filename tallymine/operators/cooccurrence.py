@@ -1,0 +1,128 @@
+"""How often items share a basket, without a support threshold and without a row per pair in a basket."""
+
+import heapq
+import math
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymine.functions import kernels
+from tallymine.functions.columns import as_list
+from tallymine.operators import support
+from tallymine.operators.itemsets import frequent_singles, search_upwards
+from tallymine.operators.support import Itemset
+from tallymine.plans.bounds import join_lookup, local_table
+from tallymine.plans.ranking import number_rows, top_per_group
+from tallymine.plans.scratch import materialize
+
+#: About how many baskets one task holds at a time while it counts partners.
+BASKETS_PER_GROUP = 250_000
+#: The best pairs are first looked for among this many of the commonest items.
+HEAD_ITEMS = 256
+
+
+def count_partners(
+    memberships: DataFrame, key: str, limit: int | None = None, min_freq: int = 1, later_only: bool = False
+) -> DataFrame:
+    """For every item, the other items that share at least ``min_freq`` baskets with it.
+
+    ``memberships`` holds ``key`` and ``item``, repeats allowed. The result has ``item``, ``partner``, their
+    shared baskets ``freq``, the baskets of each in ``item_freq`` and ``partner_freq``, and ``n_baskets``.
+    With ``limit``, only an item's commonest partners are kept, ties by code point, and get a ``place``.
+    With ``later_only``, partners come after the item in code point order.
+
+    Items are dealt out to groups. A group receives each basket that holds one of its items once, as an
+    array of integers, and finishes one item at a time, so only wanted pairs ever become rows. An item with
+    too many baskets for one group is split over several, and their partial counts are added up.
+    """
+    items = materialize(number_rows(memberships.groupBy("item").count(), [], ["item"], "code"))
+    baskets = materialize(_route_to_groups(memberships, key, items))
+    counted = (
+        baskets.withColumn("group", F.explode(F.array_distinct("groups")))
+        .groupBy("group")
+        .applyInArrow(
+            lambda group: kernels.count_partners(group, limit, min_freq, later_only),
+            "code int, partner int, freq bigint",
+        )
+    )
+    pairs = counted.groupBy("code", F.col("partner").alias("partner_code")).agg(F.sum("freq").alias("freq"))
+    pairs = pairs.where(F.col("freq") >= min_freq)
+    if limit is not None:
+        pairs = top_per_group(pairs, "code", [F.desc("freq"), "partner_code"], limit)
+    holders = baskets.select(F.explode("codes").alias("code")).groupBy("code").count()
+    names = items.select("code", "item").join(holders, "code")
+    return (
+        pairs.join(names.toDF("code", "item", "item_freq"), "code")
+        .join(names.toDF("partner_code", "partner", "partner_freq"), "partner_code")
+        .drop("code", "partner_code")
+        .withColumn("n_baskets", F.lit(baskets.count()).cast("bigint"))
+    )
+
+
+def _route_to_groups(memberships: DataFrame, key: str, items: DataFrame) -> DataFrame:
+    """Per basket, its item ``codes`` and the ``groups`` in charge of them; those of split items are negative."""
+    total = items.agg(F.sum("count")).first()[0] or 1
+    n_groups = max(math.ceil(total / BASKETS_PER_GROUP), 2 * items.sparkSession.sparkContext.defaultParallelism)
+    pieces = F.ceil(F.col("count") / (total / n_groups / 2))
+    coded = join_lookup(memberships, items.select("item", "code", pieces.alias("pieces")), "item")
+    slot = F.pmod(F.hash("code", F.pmod(F.xxhash64(key), "pieces")), F.lit(n_groups))
+    group = F.when(F.col("pieces") > 1, -1 - slot).otherwise(slot)
+    baskets = coded.groupBy(key).agg(F.collect_set(F.struct("code", group.alias("group"))).alias("entries"))
+    return baskets.select(F.col("entries.code").alias("codes"), F.col("entries.group").alias("groups"))
+
+
+def pairs_fit_list(n_items: int) -> bool:
+    """Whether all pairs of that many items can be counted as one list."""
+    return math.comb(n_items, 2) <= support.MAX_LISTED_SETS
+
+
+def count_pairs(baskets: DataFrame, key: str, min_freq: int = 1) -> DataFrame:
+    """``items`` and ``freq`` of all single items and pairs that ``min_freq`` of the stored ``baskets`` hold."""
+    singles = frequent_singles(baskets, min_freq)
+    if singles is not None and pairs_fit_list(len(singles)):
+        pairs = list(combinations(sorted(item for (item,) in singles), 2))
+        return support.counts_table(baskets.sparkSession, singles | support.count_listed(baskets, pairs, min_freq))
+    items = support.count_items(baskets).where(F.col("freq") >= min_freq)
+    return items.select(F.array("item").alias("items"), "freq").unionByName(_pairs(baskets, key, None, min_freq))
+
+
+def _pairs(baskets: DataFrame, key: str, limit: int | None, min_freq: int) -> DataFrame:
+    memberships = baskets.select(key, F.explode("items").alias("item"))
+    partners = count_partners(memberships, key, limit, min_freq, later_only=True)
+    return partners.select(F.array("item", "partner").alias("items"), "freq")
+
+
+def top_itemsets(baskets: DataFrame, key: str, limit: int) -> DataFrame:
+    """``place``, ``items`` and ``freq`` of the commonest sets of two or more items in the stored ``baskets``.
+
+    Ties go to the smaller set, then to the smaller ``|``-joined list. Every set therefore ranks behind all
+    its subsets, and larger sets need only be grown from those that are among the best so far.
+    """
+    best = _top_pairs(baskets, key, limit)
+
+    def survivors(candidates: list[Itemset]) -> dict[Itemset, int]:
+        nonlocal best
+        best = _leaders(best | support.count_listed(baskets, candidates), limit)
+        return best
+
+    if search_upwards(best, survivors) is None:
+        raise ValueError(f"{limit:,} itemsets are too many to rank; mine them by a support threshold")
+    ranked = [(place, *entry) for place, entry in enumerate(best.items(), 1)]
+    return local_table(baskets.sparkSession, ranked, "place int, items array<string>, freq bigint")
+
+
+def _leaders(counts: dict[Itemset, int], limit: int) -> dict[Itemset, int]:
+    first = heapq.nsmallest(limit, counts, key=lambda items: (-counts[items], len(items), "|".join(items)))
+    return {items: counts[items] for items in first}
+
+
+def _top_pairs(baskets: DataFrame, key: str, limit: int) -> dict[Itemset, int]:
+    commonest = support.count_items(baskets).orderBy(F.desc("freq")).take(HEAD_ITEMS + 1)
+    head, rest = commonest[:HEAD_ITEMS], commonest[HEAD_ITEMS:]
+    best = _leaders(support.count_listed(baskets, list(combinations(sorted(row.item for row in head), 2))), limit)
+    to_beat = min(best.values()) if len(best) == limit else 1
+    if not rest or rest[0].freq < to_beat:
+        return best
+    rivals = _pairs(baskets, key, limit, to_beat).orderBy(F.desc("freq"), as_list("items"))
+    return {tuple(row["items"]): row.freq for row in rivals.take(limit)}

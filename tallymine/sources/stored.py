@@ -1,8 +1,9 @@
-"""Upserts into a plain Parquet folder, for the incremental and streaming jobs.
+"""Parquet folders that the incremental and streaming jobs can change safely.
 
-Each change is written once to a subfolder of its own and counts only when Spark's ``_SUCCESS`` marker is
-there. Nothing is renamed, overwritten or deleted, so a stopped write is invisible, earlier states stay
-readable, and object stores work as well as HDFS. One process may write to a table at a time.
+Each change is written to a subfolder of its own and counts only once Spark's ``_SUCCESS`` marker is there.
+Nothing is renamed, overwritten or deleted, so a stopped write is invisible and earlier states stay
+readable. A change carries a label, the name of its delivery or micro-batch, and a second change under the
+same label does nothing: a job can simply be run again after a failure. One process may write at a time.
 """
 
 import re
@@ -19,78 +20,67 @@ from tallymine.sources import filesystem
 CHANGES_PER_SNAPSHOT = 16
 
 _LABEL = r"[A-Za-z0-9_-]+"
-_VERSION_NAME = re.compile(rf"\d{{10}}\.(?P<kind>changes|snapshot)\.(?P<label>{_LABEL})\.[0-9a-f]+")
+_VERSION_NAME = re.compile(rf"(?P<number>\d{{10}})\.(?P<kind>changes|snapshot)\.(?P<label>{_LABEL})\.[0-9a-f]+")
 
 
 class _Version(NamedTuple):
     path: str
+    number: int
     kind: str
     label: str
 
 
-class KeyedTable:
-    """A table with one row per non-null key, changed by labelled writes.
+class StoredTable:
+    """A table that labelled writes append to or replace."""
 
-    A label names a delivery or a micro-batch. A second write under the same label does nothing, which
-    makes a job safe to run again after a failure.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.keys = list(keys)
 
     def has(self, label: str) -> bool:
         """Whether the write called ``label`` has completed."""
         return self._written_as(label) is not None
 
+    def labels(self) -> set[str]:
+        """The labels of all completed writes."""
+        return {version.label for version in filter(self._is_complete, self._attempts())}
+
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has completed, or had before the one labelled ``before``."""
         return bool(self._live_versions(before))
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Replace the rows with these keys and add those with new ones, writing only the given rows."""
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` to the table."""
         if not self.has(label):
             self._write(rows, "changes", label)
-            if len(self._live_versions()) > CHANGES_PER_SNAPSHOT:
-                self._write(self.read(), "snapshot", label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
         if not self.has(label):
             self._write(rows, "snapshot", label)
 
-    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table now or just ``before`` a labelled write; only the keys of ``among`` if that is given."""
-        paths = [version.path for version in self._live_versions(before)]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        base = self.spark.read.parquet(paths[0])
-        if len(paths) == 1:
-            return self._restrict(base, among)
-        # Folder names start with their sequence number, so the greatest path is the latest change.
-        changes = self.spark.read.schema(base.schema).parquet(*paths[1:])
-        changes = self._restrict(changes.withColumn("_path", F.col("_metadata.file_path")), among)
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_path").alias("row"))
-        unchanged = self._restrict(base, among).join(changes, self.keys, "left_anti")
-        return latest.select("row.*").unionByName(unchanged)
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or as it was just before the write labelled ``before``."""
+        return self.spark.read.parquet(*self._live_paths(before))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the completed write called ``label`` brought."""
         return self.spark.read.parquet(self._written_as(label).path)
 
-    def _restrict(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
-        return rows if among is None else rows.join(among.select(*self.keys), self.keys, "left_semi")
-
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
-        path = f"{self.folder}/{len(self._attempts()):010d}.{kind}.{label}.{uuid4().hex[:8]}"
+        number = max((version.number + 1 for version in self._attempts()), default=0)
+        path = f"{self.folder}/{number:010d}.{kind}.{label}.{uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
     def _attempts(self) -> list[_Version]:
         names = map(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.folder))
-        return [_Version(f"{self.folder}/{name[0]}", name["kind"], name["label"]) for name in names if name]
+        return [
+            _Version(f"{self.folder}/{name[0]}", int(name["number"]), name["kind"], name["label"])
+            for name in names
+            if name
+        ]
 
     def _is_complete(self, version: _Version) -> bool:
         return filesystem.exists(self.spark, f"{version.path}/_SUCCESS")
@@ -108,3 +98,44 @@ class KeyedTable:
             if version.kind == "snapshot":
                 break
         return live[::-1]
+
+    def _live_paths(self, before: str | None) -> list[str]:
+        paths = [version.path for version in self._live_versions(before)]
+        if not paths:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        return paths
+
+
+class KeyedTable(StoredTable):
+    """A stored table in which the latest row of each key stands. Keys are never null."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        super().__init__(spark, folder)
+        self.keys = list(keys)
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Replace the rows with these keys and add those with new ones.
+
+        Only ``rows`` are written, apart from a snapshot every ``CHANGES_PER_SNAPSHOT`` upserts that keeps
+        reading cheap.
+        """
+        if not self.has(label):
+            self._write(rows, "changes", label)
+            if len(self._live_versions()) > CHANGES_PER_SNAPSHOT:
+                self._write(self.read(), "snapshot", label)
+
+    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table now or just ``before`` a labelled write; only the keys of ``among`` if that is given."""
+        oldest, *later = self._live_paths(before)
+        base = self.spark.read.parquet(oldest)
+        if not later:
+            return self._restrict(base, among)
+        # Folder names start with their sequence number, so the greatest path is the latest change.
+        changes = self.spark.read.schema(base.schema).parquet(*later)
+        changes = self._restrict(changes.withColumn("_path", F.col("_metadata.file_path")), among)
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_path").alias("row"))
+        unchanged = self._restrict(base, among).join(changes, self.keys, "left_anti")
+        return latest.select("row.*").unionByName(unchanged)
+
+    def _restrict(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
+        return rows if among is None else rows.join(among.select(*self.keys), self.keys, "left_semi")

@@ -30,6 +30,11 @@ def sf_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, monkeypatch):
     """Runs a test once with lookups broadcast and once as if they were too large for that."""
