@@ -1,5 +1,6 @@
 """Small helpers for addressing and rendering columns."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,9 +9,14 @@ from pyspark.sql import functions as F
 UNKNOWN = "?"
 
 
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if a file header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def as_category(name: str) -> Column:
@@ -24,6 +30,11 @@ def as_list(values: Column | str, separator: str = "|") -> Column:
     return F.array_join(values.cast("array<string>"), separator)
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of strings. ``lit`` would make several calls to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def is_finite(value: Column) -> Column:
     """True for a real number; false for null, NaN and the infinities."""
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
