@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BITMAP_BITS = 2**28
 _WORDS_PER_STEP = 2**16
+# The floating-point mean of equal points may miss them by this much, relatively, without being elsewhere.
+_MEAN_PRECISION = 1e-13
 
 
 def _item_bitmaps(baskets: pa.Array, items: pa.Array) -> np.ndarray:
@@ -30,7 +32,7 @@ def _item_bitmaps(baskets: pa.Array, items: pa.Array) -> np.ndarray:
 
 
 def count_sets(batches: Iterator[pa.RecordBatch], items: Sequence[str], sets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``set_no`` and ``freq`` for the baskets of one partition. Rows of ``sets`` are positions in ``items``."""
+    """``members`` and ``freq`` of the ``sets`` that one partition's baskets hold, as positions in ``items``."""
     known = pa.array(items, pa.string())
     freq = np.zeros(len(sets), np.int64)
     baskets_at_once = _BITMAP_BITS // len(items)
@@ -42,7 +44,8 @@ def count_sets(batches: Iterator[pa.RecordBatch], items: Sequence[str], sets: np
                 holding_all = np.bitwise_and.reduce(bitmaps[sets[start : start + step].T])
                 freq[start : start + step] += np.bitwise_count(holding_all).sum(axis=1, dtype=np.int64)
     seen = np.flatnonzero(freq)
-    yield pa.record_batch({"set_no": seen, "freq": freq[seen]})
+    members = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * sets.shape[1], sets[seen].ravel())
+    yield pa.record_batch({"members": members, "freq": freq[seen]})
 
 
 def count_partners(group: pa.Table, limit: int | None, min_freq: int, later_only: bool) -> pa.Table:
@@ -66,3 +69,26 @@ def count_partners(group: pa.Table, limit: int | None, min_freq: int, later_only
             kept = kept[np.argsort(-freq[kept], kind="stable")[:limit]]
         found.append((np.full(len(kept), code), partners[kept], freq[kept]))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["code", "partner", "freq"])
+
+
+def measure_distances(
+    vectors: pa.Array, homes: pa.Array, labels: Sequence, centres: np.ndarray, spreads: np.ndarray
+) -> pa.StructArray:
+    """Per vector, the squared distance to its ``own`` centre, and ``distance`` and ``label`` of the nearest other.
+
+    ``homes`` names each vector's own centre, if any. A centre's spread is added to every distance from it.
+    Ties go to the earlier centre.
+    """
+    points = vectors.flatten().to_numpy().reshape(len(vectors), centres.shape[1])
+    names = pa.array(labels, homes.type)
+    home = pc.index_in(homes, value_set=names).fill_null(-1).to_numpy()
+    own, best, best_at = np.zeros(len(points)), np.full(len(points), np.inf), np.zeros(len(points), np.int64)
+    for at, centre in enumerate(centres):
+        offsets = points - centre
+        distance = np.einsum("ij,ij->i", offsets, offsets) + spreads[at]
+        distance[distance < _MEAN_PRECISION**2 * (centre @ centre)] = 0.0
+        np.copyto(own, distance, where=home == at)
+        closer = (distance < best) & (home != at)
+        best[closer], best_at[closer] = distance[closer], at
+    fields = [pa.array(own, mask=home < 0), best, names.take(best_at)]
+    return pa.StructArray.from_arrays(fields, ["own", "distance", "label"])

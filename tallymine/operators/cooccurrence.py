@@ -72,21 +72,31 @@ def _route_to_groups(memberships: DataFrame, key: str, items: DataFrame) -> Data
     return baskets.select(F.col("entries.code").alias("codes"), F.col("entries.group").alias("groups"))
 
 
-def pairs_fit_list(n_items: int) -> bool:
-    """Whether all pairs of that many items can be counted as one list."""
-    return math.comb(n_items, 2) <= support.MAX_LISTED_SETS
-
-
 def count_pairs(baskets: DataFrame, key: str, min_freq: int = 1) -> DataFrame:
     """``items`` and ``freq`` of all single items and pairs that ``min_freq`` of the stored ``baskets`` hold."""
     singles = frequent_singles(baskets, min_freq)
-    if singles is not None and pairs_fit_list(len(singles)):
-        pairs = list(combinations(sorted(item for (item,) in singles), 2))
-        return support.counts_table(baskets.sparkSession, singles | support.count_listed(baskets, pairs, min_freq))
+    if singles is not None and support.pairs_fit_list(len(singles)):
+        return support.count_pairs_among(baskets, (item for (item,) in singles)).where(F.col("freq") >= min_freq)
     items = support.count_items(baskets).where(F.col("freq") >= min_freq)
     return items.select(F.array("item").alias("items"), "freq").unionByName(_pairs(baskets, key, None, min_freq))
 
 
+def jaccard_similarities(baskets: DataFrame, key: str) -> DataFrame:
+    """For each pair that shares a basket: ``item_a``, ``item_b``, their counts ``n_a``, ``n_b`` and ``n_both``,
+    and ``jaccard``, the share of the baskets with either that hold both.
+    """
+    counts = materialize(count_pairs(baskets, key))
+    singles = counts.where(F.size("items") == 1).select(F.get("items", 0), "freq")
+    pairs = counts.where(F.size("items") == 2).select(F.get("items", 0), F.get("items", 1), "freq")
+    jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    return (
+        pairs.toDF("item_a", "item_b", "n_both")
+        .join(singles.toDF("item_a", "n_a"), "item_a")
+        .join(singles.toDF("item_b", "n_b"), "item_b")
+        .select("item_a", "item_b", "n_a", "n_b", "n_both", jaccard.alias("jaccard"))
+    )
+
+
 def _pairs(baskets: DataFrame, key: str, limit: int | None, min_freq: int) -> DataFrame:
     memberships = baskets.select(key, F.explode("items").alias("item"))
     partners = count_partners(memberships, key, limit, min_freq, later_only=True)

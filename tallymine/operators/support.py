@@ -1,12 +1,14 @@
 """Counting how many baskets hold given items and sets of items."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions import kernels
+from tallymine.functions.columns import text_array
 from tallymine.plans.bounds import collect_if_small, join_lookup, local_table
 
 #: The most itemsets that are ever sent to the tasks as a list. Every caller has another way beyond it.
@@ -20,12 +22,21 @@ def count_items(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
 
 
-def count_listed(baskets: DataFrame, sets: Sequence[Itemset], min_freq: int = 1) -> dict[Itemset, int]:
-    """The basket count of each listed set that reaches ``min_freq``, in one pass over ``baskets``.
+def _count_coded(baskets: DataFrame, items: Sequence[str], sets: np.ndarray) -> DataFrame:
+    """``items`` and ``freq`` of the sets that occur, in one pass. A row of ``sets`` holds positions in ``items``.
 
     Every task counts all sets in its own baskets by intersecting item bitmaps, and only those counts are
     shuffled. No basket moves or is expanded, so neither a popular item nor a huge basket slows a task.
     """
+    partial = baskets.select("items").mapInArrow(
+        lambda batches: kernels.count_sets(batches, items, sets), "members array<int>, freq bigint"
+    )
+    names = F.transform(F.array_distinct("members"), lambda member: F.get(text_array(items), member))
+    return partial.groupBy("members").agg(F.sum("freq").alias("freq")).select(names.alias("items"), "freq")
+
+
+def count_listed(baskets: DataFrame, sets: Sequence[Itemset], min_freq: int = 1) -> dict[Itemset, int]:
+    """The basket count of each listed set that reaches ``min_freq``."""
     if not sets:
         return {}
     items = sorted({item for itemset in sets for item in itemset})
@@ -34,12 +45,21 @@ def count_listed(baskets: DataFrame, sets: Sequence[Itemset], min_freq: int = 1)
     # Repeating a member brings every set to the same width without changing which baskets hold it.
     padded = (itemset + itemset[:1] * (width - len(itemset)) for itemset in sets)
     coded = np.array([[position[item] for item in itemset] for itemset in padded], np.int32)
-    partial = baskets.select("items").mapInArrow(
-        lambda batches: kernels.count_sets(batches, items, coded), "set_no bigint, freq bigint"
-    )
-    totals = partial.groupBy("set_no").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= min_freq)
-    counted = totals.toArrow().to_pydict()
-    return {sets[set_no]: freq for set_no, freq in zip(counted["set_no"], counted["freq"], strict=True)}
+    counted = _count_coded(baskets, items, coded).where(F.col("freq") >= min_freq).toArrow().to_pydict()
+    return dict(zip(map(tuple, counted["items"]), counted["freq"], strict=True))
+
+
+def pairs_fit_list(n_items: int) -> bool:
+    """Whether that many items are few enough for ``count_pairs_among``."""
+    return math.comb(n_items + 1, 2) <= MAX_LISTED_SETS
+
+
+def count_pairs_among(baskets: DataFrame, items: Iterable[str]) -> DataFrame:
+    """``items`` and ``freq`` of each given item, and of each pair of them, that some basket holds."""
+    names = sorted(items)
+    if not names:
+        return counts_table(baskets.sparkSession, {})
+    return _count_coded(baskets, names, np.column_stack(np.triu_indices(len(names))).astype(np.int32))
 
 
 def listed_counts(sets: DataFrame) -> dict[Itemset, int] | None:

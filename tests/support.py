@@ -49,3 +49,19 @@ def final_plan(table: DataFrame) -> str:
 def query_name(value) -> str:
     """Test id for a parametrization over (query, SQL) pairs."""
     return getattr(value, "__name__", "sql")
+
+
+def squared_distances(points, others) -> np.ndarray:
+    """The squared Euclidean distance from every row of ``points`` to every row of ``others``."""
+    points, others = np.asarray(points, float), np.asarray(others, float)
+    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1), 0)
+
+
+def pairwise_silhouettes(points, clusters) -> np.ndarray:
+    """Each point's silhouette by its definition, from the distances to all other points."""
+    member = np.asarray(clusters)[:, None] == np.unique(clusters)
+    sums, sizes = squared_distances(points, points) @ member, member.sum(axis=0)
+    companions = member @ sizes - 1
+    a = sums[member] / np.maximum(companions, 1)
+    b = np.where(member, np.inf, sums / sizes).min(axis=1)
+    return np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=(companions > 0) & (a != b))
