@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "?"
 
+_SECONDS_PER_DAY = 86_400
+
 
 def quoted(name: str) -> str:
     """A column name as it must be written in SQL text."""
@@ -40,9 +42,15 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
 
-def join_strictly(values: Sequence[Column], separator: str) -> Column:
+def utc_date(moment: Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
+def join_strictly(values: Sequence[Column | str], separator: str) -> Column:
     """The values joined by ``separator``, or null if any of them is null."""
-    pieces = [piece for value in values for piece in (F.lit(separator), value)]
+    between = F.lit(separator)
+    pieces = [piece for value in values for piece in (between, value)]
     return F.concat(*pieces[1:])
 
 

@@ -39,6 +39,11 @@ def lower_case(text: Column) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
+def normalize(text: Column) -> Column:
+    """``text`` in lower-case ASCII letters and digits: apostrophes vanish and all else becomes a space."""
+    return lower_case(F.regexp_replace(F.replace(text, F.lit("'")), "[^A-Za-z0-9]", " "))
+
+
 # Word boundaries are spelled out because the meaning of \b differs between Java versions.
 _WORD = r"\p{L}\p{Nd}_"
 _BLANK = r"[ \t\x0B\f]"

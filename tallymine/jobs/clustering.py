@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.operators import presence
@@ -15,6 +15,15 @@ from tallymine.plans.concurrency import run_together, union_all
 from tallymine.plans.scratch import materialize, store
 from tallymine.sources.delimited import write_csv
 from tallymine.sources.filesystem import require_absent
+from tallymine.sources.text import read_lines
+
+DEFAULT_K = 30
+SWEPT_KS = (5, 100, 150, 200)
+
+
+def read_species_records(spark: SparkSession, path: str) -> DataFrame:
+    """``record_text`` of each line of headerless ``species,region,region,...`` files, whole and unparsed."""
+    return read_lines(spark, path, "record_text")
 
 
 def _ranges_and_space(records: DataFrame) -> tuple[DataFrame, SetSpace]:
@@ -22,7 +31,9 @@ def _ranges_and_space(records: DataFrame) -> tuple[DataFrame, SetSpace]:
     return ranges, SetSpace.of(ranges, presence.list_items(ranges))
 
 
-def cluster_species(records: DataFrame, output: str, k: int = 30, seed: int = 0, header: bool = False) -> DataFrame:
+def cluster_species(
+    records: DataFrame, output: str, k: int = DEFAULT_K, seed: int = 0, header: bool = False
+) -> DataFrame:
     """Cluster the species of ``record_text`` and return ``species``, ``n_regions``, ``cluster`` and ``silhouette``.
 
     The new folder ``output`` receives the presence ``matrix`` as CSV and three Parquet tables: ``regions``, the
@@ -46,9 +57,7 @@ def cluster_species(records: DataFrame, output: str, k: int = 30, seed: int = 0,
     return clusters
 
 
-def sweep_cluster_counts(
-    records: DataFrame, output: str, ks: Sequence[int] = (5, 100, 150, 200), seed: int = 0
-) -> DataFrame:
+def sweep_cluster_counts(records: DataFrame, output: str, ks: Sequence[int] = SWEPT_KS, seed: int = 0) -> DataFrame:
     """Cluster the species once per k and return ``k``, ``species``, ``cluster`` and that k's ``silhouette``.
 
     The new folder ``output`` receives these rows as ``clusters``, and last a ``summary`` with one row per k.
@@ -74,12 +83,12 @@ def sweep_cluster_counts(
     return clusters
 
 
-def profile_species_clusters(records: DataFrame, output: str, k: int = 30, seed: int = 0) -> DataFrame:
+def profile_species_clusters(records: DataFrame, output: str, k: int = DEFAULT_K, seed: int = 0) -> DataFrame:
     """Cluster the species into the new Parquet table ``output`` and return how common each region is per cluster."""
     require_absent(records.sparkSession, output)
     ranges, space = _ranges_and_space(records)
     assigned = store(space.cluster(k, seed).assign(ranges), output)
-    profiles = cluster_profiles(materialize(count_members(assigned)), space.items)
+    profiles = cluster_profiles(materialize(count_members(assigned)))
     return profiles.withColumnsRenamed({"item": "region_code", "item_total": "region_species"})
 
 

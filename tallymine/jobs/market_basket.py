@@ -1,9 +1,10 @@
 """Basket jobs: mining at several thresholds, checking order lines, and taking in deliveries of new orders."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
@@ -14,6 +15,7 @@ from tallymine.operators.order_lines import classify_lines, summarize_statuses
 from tallymine.operators.rules import association_rules
 from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import store
+from tallymine.sources.delimited import PLAIN_CSV, CsvFormat, read_csv
 from tallymine.sources.filesystem import require_absent
 from tallymine.sources.stored import StoredTable
 
@@ -28,6 +30,18 @@ class Thresholds(NamedTuple):
 DEFAULT_SETTINGS = (Thresholds(0.2, 0.2), Thresholds(0.1, 0.1), Thresholds(0.01, 0.005), Thresholds(0.005, 0.001))
 
 
+def read_products(spark: SparkSession, path: str, form: CsvFormat = PLAIN_CSV) -> DataFrame:
+    """The catalogue from CSV files, all columns as strings. Its names may hold line breaks."""
+    return read_csv(spark, path, replace(form, multiline=True))
+
+
+def read_order_files(
+    spark: SparkSession, orders: str, products: str, form: CsvFormat = PLAIN_CSV
+) -> tuple[DataFrame, DataFrame]:
+    """The order lines and the catalogue from CSV files, all columns as strings."""
+    return read_csv(spark, orders, form), read_products(spark, products, form)
+
+
 def mine_orders(
     order_lines: DataFrame, products: DataFrame, output: str, settings: Sequence[Thresholds] = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,6 +1,11 @@
-"""Word counts delivered as count files, or kept in a table that grows delivery by delivery."""
+"""Word counts from text files to count files, or into a table that grows delivery by delivery.
 
-from pyspark.sql import DataFrame
+The jobs that write count files refuse an existing output folder and return what the written files hold.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions.tokens import BOUNDARY, NORMALIZED, PLAIN, Tokenizer
@@ -10,33 +15,40 @@ from tallymine.plans.scratch import materialize
 from tallymine.sources.counts import CountFormat, read_counts, write_counts
 from tallymine.sources.filesystem import require_absent
 from tallymine.sources.stored import KeyedTable
+from tallymine.sources.text import read_lines, read_stop_words
 
 
 def _deliver(counts: DataFrame, output: str, form: CountFormat) -> DataFrame:
     require_absent(counts.sparkSession, output)
-    write_counts(counts, output, form)
-    return read_counts(counts.sparkSession, output, form).select("word", "count")
+    return write_counts(counts, output, form).select("word", "count")
 
 
-def write_word_counts(
-    lines: DataFrame,
+def count_text_files(
+    spark: SparkSession,
+    source: str,
     output: str,
     tokenizer: Tokenizer = NORMALIZED,
-    stop_words: DataFrame | None = None,
+    stop_files: Sequence[str] = (),
     form: CountFormat | None = None,
 ) -> DataFrame:
-    """Count the tokens of ``line_text`` into the new folder ``output`` and return what it holds.
+    """Count the tokens of the text file or folder ``source`` into ``output``, without the entries of ``stop_files``.
 
-    Unless ``form`` says otherwise, boundary and normalized counts are written as ``tsv`` and the
-    Unicode word counts as ``json``.
+    Unless ``form`` says otherwise, boundary and normalized counts are written as ``tsv`` and the Unicode word
+    counts as ``json``.
     """
     form = form or ("tsv" if tokenizer in (BOUNDARY, NORMALIZED) else "json")
-    return _deliver(count_words(lines, "line_text", tokenizer, stop_words), output, form)
+    stop_words = read_stop_words(spark, stop_files) if stop_files else None
+    return _deliver(count_words(read_lines(spark, source), "line_text", tokenizer, stop_words), output, form)
+
 
+def find_most_frequent_word(spark: SparkSession, source: str, output: str, tokenizer: Tokenizer = PLAIN) -> DataFrame:
+    """Write the commonest word of ``source`` to ``output`` as one ``json`` count line; none if there are no words."""
+    return _deliver(most_frequent(count_words(read_lines(spark, source), "line_text", tokenizer)), output, "json")
 
-def write_most_frequent_word(lines: DataFrame, output: str, tokenizer: Tokenizer = PLAIN) -> DataFrame:
-    """Write the commonest word of ``line_text`` as one ``json`` count line; no line if there are no words."""
-    return _deliver(most_frequent(count_words(lines, "line_text", tokenizer)), output, "json")
+
+def merge_count_files(spark: SparkSession, sources: Sequence[str], output: str, form: CountFormat = "tsv") -> DataFrame:
+    """Add up the outputs of earlier counts into ``output`` without reading their text again."""
+    return _deliver(sum_counts(read_counts(spark, sources, form)), output, form)
 
 
 def add_text_delivery(
@@ -45,19 +57,24 @@ def add_text_delivery(
     delivery: str,
     tokenizer: Tokenizer = NORMALIZED,
     stop_words: DataFrame | None = None,
-) -> DataFrame:
+) -> None:
     """Add the words of ``line_text`` to the counts kept in ``folder``, once per ``delivery`` name.
 
-    Only the delivery's text is read and only its words are written. Returns every stored word with its
-    ``earlier_count`` before this delivery, the ``added_count`` since, and its ``count`` now.
+    Only the delivery's text is read and only its words are written.
     """
     table = KeyedTable(lines.sparkSession, folder, ["word"])
-    if not table.has(delivery):
-        counts = count_words(lines, "line_text", tokenizer, stop_words)
-        if table.exists():
-            counts = materialize(counts)
-            counts = sum_counts(counts.unionByName(table.read(among=counts)))
-        table.upsert(counts, delivery)
+    if table.has(delivery):
+        return
+    counts = count_words(lines, "line_text", tokenizer, stop_words)
+    if table.exists():
+        counts = materialize(counts)
+        counts = sum_counts(counts.unionByName(table.read(among=counts)))
+    table.upsert(counts, delivery)
+
+
+def counts_since(spark: SparkSession, folder: str, delivery: str) -> DataFrame:
+    """Every word in ``folder`` with its ``earlier_count`` before ``delivery``, its ``added_count`` and its ``count``."""
+    table = KeyedTable(spark, folder, ["word"])
     now = table.read()
     earlier = table.read(before=delivery) if table.exists(before=delivery) else now.limit(0)
     both = now.join(earlier.withColumnRenamed("count", "earlier_count"), "word", "left").fillna(0)

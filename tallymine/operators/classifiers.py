@@ -100,14 +100,14 @@ class TrainingSet:
         return PipelineModel([*self.encoders.stages, model, naming])
 
 
-def predict(classifier: PipelineModel, table: DataFrame) -> DataFrame:
-    """``table``, batch or streaming, with the ``predicted`` class, its ``probability`` and all ``probabilities``.
+def predict(classifier: PipelineModel, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """The ``keep`` columns, by default all, with the ``predicted`` class, its ``probability`` and all ``probabilities``.
 
-    Every row is scored, including those with categories that training never saw.
+    Every row of ``table``, batch or streaming, is scored, including those with categories that training never saw.
     """
     shares = vector_to_array(F.col("_probabilities"))
     return classifier.transform(table).select(
-        *(named(name) for name in table.columns),
+        *map(quoted, table.columns if keep is None else keep),
         "predicted",
         F.array_max(shares).alias("probability"),
         F.map_from_arrays(text_array(classifier.stages[-1].getLabels()), shares).alias("probabilities"),

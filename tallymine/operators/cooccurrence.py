@@ -75,7 +75,7 @@ def _route_to_groups(memberships: DataFrame, key: str, items: DataFrame) -> Data
 def count_pairs(baskets: DataFrame, key: str, min_freq: int = 1) -> DataFrame:
     """``items`` and ``freq`` of all single items and pairs that ``min_freq`` of the stored ``baskets`` hold."""
     singles = frequent_singles(baskets, min_freq)
-    if singles is not None and support.pairs_fit_list(len(singles)):
+    if singles is not None and len(singles) <= support.MAX_PAIRED_ITEMS:
         return support.count_pairs_among(baskets, (item for (item,) in singles)).where(F.col("freq") >= min_freq)
     items = support.count_items(baskets).where(F.col("freq") >= min_freq)
     return items.select(F.array("item").alias("items"), "freq").unionByName(_pairs(baskets, key, None, min_freq))

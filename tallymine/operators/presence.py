@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.operators.support import count_items
 from tallymine.plans.bounds import collect_bounded
 from tallymine.sources.delimited import parse_ragged_lines
 
@@ -33,10 +32,15 @@ def species_ranges(records: DataFrame) -> DataFrame:
     return region_mentions(records).groupBy("species").agg(regions.alias("items"), n_records.alias("n_records"))
 
 
+def distinct_items(memberships: DataFrame) -> list[str]:
+    """The values of ``item`` in code point order: the columns of a matrix, or the axes of a vector."""
+    items = memberships.select("item").dropna().distinct()
+    return sorted(row.item for row in collect_bounded(items, MAX_MATRIX_COLUMNS, "columns for the matrix"))
+
+
 def list_items(sets: DataFrame) -> list[str]:
-    """The distinct ``items`` of all sets in code point order: the columns of their matrix."""
-    found = collect_bounded(count_items(sets).select("item"), MAX_MATRIX_COLUMNS, "columns for the matrix")
-    return sorted(row.item for row in found)
+    """The ``distinct_items`` of all sets in the column ``items``."""
+    return distinct_items(sets.select(F.explode("items").alias("item")))
 
 
 def presence_matrix(sets: DataFrame, key: str, items: Sequence[str]) -> DataFrame:

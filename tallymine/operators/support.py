@@ -1,6 +1,5 @@
 """Counting how many baskets hold given items and sets of items."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
@@ -13,6 +12,8 @@ from tallymine.plans.bounds import collect_if_small, join_lookup, local_table
 
 #: The most itemsets that are ever sent to the tasks as a list. Every caller has another way beyond it.
 MAX_LISTED_SETS = 600_000
+#: The most items whose pairs all fit on such a list.
+MAX_PAIRED_ITEMS = 1_000
 
 Itemset = tuple[str, ...]
 
@@ -49,11 +50,6 @@ def count_listed(baskets: DataFrame, sets: Sequence[Itemset], min_freq: int = 1)
     return dict(zip(map(tuple, counted["items"]), counted["freq"], strict=True))
 
 
-def pairs_fit_list(n_items: int) -> bool:
-    """Whether that many items are few enough for ``count_pairs_among``."""
-    return math.comb(n_items + 1, 2) <= MAX_LISTED_SETS
-
-
 def count_pairs_among(baskets: DataFrame, items: Iterable[str]) -> DataFrame:
     """``items`` and ``freq`` of each given item, and of each pair of them, that some basket holds."""
     names = sorted(items)

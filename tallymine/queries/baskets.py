@@ -13,15 +13,7 @@ from tallymine.operators import baskets, cooccurrence, itemsets, order_lines, ru
 from tallymine.operators.words import drop_stop_words
 from tallymine.plans.ranking import top_rows
 from tallymine.plans.scratch import materialize, scratch_path
-from tallymine.queries.words import LINE_KEY, corpus, stop_list
-from tallymine.sources.tables import read_spread, read_table
-
-DEPARTMENTS = tuple(str(number) for number in range(1, 19))
-
-
-def orders_and_products(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The order lines and the catalogue."""
-    return read_spread(spark, sf_dir, "order_lines"), read_table(spark, sf_dir, "products")
+from tallymine.queries.inputs import DEPARTMENTS, LINE_KEY, corpus, orders_and_products, stop_list
 
 
 def _baskets(spark: SparkSession, sf_dir: str, item: str = "product_name") -> DataFrame:
@@ -36,7 +28,7 @@ def _rendered(table: DataFrame, column: str) -> DataFrame:
     return table.withColumn(column, as_list(column))
 
 
-def market_basket_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many itemsets and rules appear as the thresholds fall in four steps from 20% to 0.5%."""
     return mine_orders(*orders_and_products(spark, sf_dir), scratch_path(spark, "market-basket"))
 

@@ -3,63 +3,20 @@
 Vectors are rendered as numbers joined with commas.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import as_list, is_finite
+from tallymine.functions.columns import as_list
 from tallymine.functions.keys import is_training
-from tallymine.jobs import classification as jobs
+from tallymine.jobs.classification import LabelledTable, score_table, train_and_save
 from tallymine.operators import encoding, evaluation, profiling, rules, sketches, trees
 from tallymine.operators.classifiers import FOREST, TREE, FeatureStyle, Learner, TrainingSet
 from tallymine.operators.encoding import CategoryEncoding
 from tallymine.plans.concurrency import run_together, union_all
 from tallymine.plans.scratch import materialize, scratch_path
+from tallymine.queries.inputs import FEATURES, KEY, LABEL, MEASUREMENTS, VARYING_FEATURES, measured_flowers, specimens
 from tallymine.sources.tables import read_spread
 
-KEY, LABEL = "specimen_id", "edibility"
-# The feature columns of a specimen, in table order.
-FEATURES = (
-    "cap_shape",
-    "cap_surface",
-    "cap_color",
-    "bruises",
-    "odor",
-    "gill_attachment",
-    "gill_spacing",
-    "gill_size",
-    "gill_color",
-    "stalk_shape",
-    "stalk_root",
-    "stalk_surface_above_ring",
-    "stalk_surface_below_ring",
-    "stalk_color_above_ring",
-    "stalk_color_below_ring",
-    "veil_type",
-    "veil_color",
-    "ring_number",
-    "ring_type",
-    "spore_print_color",
-    "population",
-    "habitat",
-)
-# Every specimen has the same veil type.
-VARYING_FEATURES = tuple(name for name in FEATURES if name != "veil_type")
-MEASUREMENTS = ("sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_width_cm")
-
-
-def specimens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mushroom specimens."""
-    return read_spread(spark, sf_dir, "mushroom_specimens")
-
-
-def measured_flowers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The flowers whose measurements are all real numbers."""
-    complete = reduce(and_, (is_finite(F.col(name)) for name in MEASUREMENTS))
-    return read_spread(spark, sf_dir, "flower_measurements").where(complete)
-
 
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The side of the 80/20 split on which each specimen falls, now and in every later run."""
@@ -128,39 +85,27 @@ def evaluate_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.class_scores(baseline).withColumnRenamed("label", LABEL)
 
 
-def _held_out_predictions(table: DataFrame, features: tuple, style: FeatureStyle, learner: Learner) -> DataFrame:
-    training, held_out = jobs.split_labelled(table, KEY, LABEL)
-    classifier = TrainingSet.prepare(training, features, LABEL, style).train(learner)
-    return jobs.label_predictions(classifier, held_out, KEY, LABEL).drop("probabilities")
+def _held_out_predictions(table: LabelledTable, style: FeatureStyle, learner: Learner) -> DataFrame:
+    training, held_out = table.split()
+    return held_out.predictions(training.training_set(style).train(learner)).drop("probabilities")
 
 
 def decision_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a tree on unordered categories predicts for each held-out specimen."""
-    return _held_out_predictions(specimens(spark, sf_dir), VARYING_FEATURES, "indexed", TREE)
+    table = LabelledTable(specimens(spark, sf_dir), KEY, VARYING_FEATURES, LABEL)
+    return _held_out_predictions(table, "indexed", TREE)
 
 
 def random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a forest on one-hot features predicts for each held-out specimen."""
-    return _held_out_predictions(specimens(spark, sf_dir), FEATURES, "one_hot", FOREST)
-
-
-def compare_indexed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A tree against a forest on held-out specimens, with each feature as one categorical input."""
-    output = scratch_path(spark, "comparison")
-    return jobs.compare_models(specimens(spark, sf_dir), KEY, VARYING_FEATURES, LABEL, "indexed", output)
-
-
-def compare_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A tree against a forest on held-out specimens, with each feature value as one 0/1 input."""
-    output = scratch_path(spark, "comparison")
-    return jobs.compare_models(specimens(spark, sf_dir), KEY, FEATURES, LABEL, "one_hot", output)
+    return _held_out_predictions(LabelledTable(specimens(spark, sf_dir), KEY, FEATURES, LABEL), "one_hot", FOREST)
 
 
 def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A class for every specimen, examined or not, from a forest that was saved and loaded again."""
-    table, model = specimens(spark, sf_dir), scratch_path(spark, "model")
-    jobs.train_and_save(table, FEATURES, LABEL, "one_hot", FOREST, model)
-    scored = jobs.score_table(table, model, scratch_path(spark, "predictions"), keep=[KEY, LABEL])
+    rows, model = specimens(spark, sf_dir), scratch_path(spark, "model")
+    train_and_save(LabelledTable(rows, KEY, FEATURES, LABEL), "one_hot", FOREST, model)
+    scored = score_table(rows, model, scratch_path(spark, "predictions"), keep=[KEY, LABEL])
     return scored.select(KEY, F.col(LABEL).alias("actual"), "predicted", "probability")
 
 
@@ -181,11 +126,12 @@ def cross_validate_tree_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flower_species_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The species that a tree and a forest give each held-out flower from its measurements, and their accuracy."""
-    training_rows, held_out = jobs.split_labelled(measured_flowers(spark, sf_dir), "flower_id", "species")
-    training = TrainingSet.prepare(training_rows, MEASUREMENTS, "species", "numeric")
+    flowers = LabelledTable(measured_flowers(spark, sf_dir), "flower_id", MEASUREMENTS, "species")
+    training_side, held_out = flowers.split()
+    training = training_side.training_set("numeric")
 
     def predictions(learner: Learner) -> DataFrame:
-        scored = jobs.label_predictions(training.train(learner), held_out, "flower_id", "species")
+        scored = held_out.predictions(training.train(learner))
         rows = materialize(scored.select(F.lit(learner.name).alias("model"), "flower_id", "actual", "predicted"))
         accuracy = rows.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")))
         return rows.withColumn("accuracy", accuracy.scalar())

@@ -1,7 +1,7 @@
 """The encoding and scoring reports stated in DuckDB SQL. Trained models are tested by their properties."""
 
 from tallymine.queries.baskets_sql import is_training, mining
-from tallymine.queries.classification import FEATURES
+from tallymine.queries.inputs import FEATURES
 
 TRAINS = is_training("specimen_id")
 

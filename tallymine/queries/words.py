@@ -1,90 +1,101 @@
 """Word counts and vocabulary reports over ``corpus_lines``, ``documents`` and ``stop_words``."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions.columns import as_list
-from tallymine.functions.tokens import APOSTROPHE, BOUNDARY, LOWERCASE, NORMALIZED, is_word
-from tallymine.jobs.word_count import add_text_delivery, write_most_frequent_word, write_word_counts
+from tallymine.functions.tokens import APOSTROPHE, BOUNDARY, LOWERCASE, NORMALIZED, PLAIN, is_word, normalize
+from tallymine.jobs.word_count import add_text_delivery, counts_since
 from tallymine.operators import sketches, vocabulary, words
 from tallymine.plans.bounds import join_lookup, local_table
 from tallymine.plans.scratch import scratch_path, store
-from tallymine.sources.counts import read_counts, write_counts
-from tallymine.sources.tables import read_spread, read_table
+from tallymine.queries.inputs import LINE_KEY, corpus, stop_list
+from tallymine.sources.counts import write_counts
+from tallymine.sources.tables import read_spread
 
-LINE_KEY = ("file_path", "byte_offset")
 # English articles, conjunctions and other function words.
 ENGLISH_STOP_WORDS = ("a", "an", "and", "but", "is", "or", "the", "to")
 LAST_DELIVERY_START = "2024-03-22 00:00:00+00:00"
 
 
-def corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The corpus lines, with the top ``folder`` of each line's file."""
-    return read_spread(spark, sf_dir, "corpus_lines").withColumn("folder", F.substring_index("file_path", "/", 1))
-
-
-def stop_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The entries of all stop lists."""
-    return read_table(spark, sf_dir, "stop_words").select("word")
-
-
 def word_count_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Normalized word counts over whole documents, without English function words."""
     stop_words = local_table(spark, zip(ENGLISH_STOP_WORDS), "word string")
     return words.count_words(read_spread(spark, sf_dir, "documents"), "text", NORMALIZED, stop_words)
 
 
-def word_count_boundary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts of words and punctuation runs as they are written, delivered as tab-separated files."""
-    return write_word_counts(corpus(spark, sf_dir), scratch_path(spark, "counts"), BOUNDARY)
+def word_count_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored counts before and after the last delivery of text, which includes all undated lines."""
+    lines, stop_words, folder = corpus(spark, sf_dir), stop_list(spark, sf_dir), scratch_path(spark, "counts")
+    is_earlier = F.coalesce(F.col("written_at") < F.lit(LAST_DELIVERY_START).cast("timestamp"), F.lit(False))
+    add_text_delivery(lines.where(is_earlier), folder, "earlier", stop_words=stop_words)
+    add_text_delivery(lines.where(~is_earlier), folder, "latest", stop_words=stop_words)
+    return counts_since(spark, folder, "latest")
+
+
+def merge_count_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Boundary counts written folder by folder, then totalled from those files alone."""
+    counts = words.count_words(corpus(spark, sf_dir), "line_text", BOUNDARY, by=["folder"])
+    written = write_counts(counts, scratch_path(spark, "counts"), by=["folder"])
+    return words.merge_counts(written).withColumnRenamed("n_outputs", "n_folders")
+
+
+def sink_counts_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The boundary counts as unquoted tab-separated lines, beside the word and count that each reads back as."""
+    return write_counts(words.count_words(corpus(spark, sf_dir), "line_text", BOUNDARY), scratch_path(spark, "counts"))
 
 
-def word_count_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Word counts that ignore case and punctuation, delivered as tab-separated files."""
-    return write_word_counts(corpus(spark, sf_dir), scratch_path(spark, "counts"), NORMALIZED)
+def sink_counts_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The boundary counts as lines with a JSON key, beside the word and count that each reads back as."""
+    counts = words.count_words(corpus(spark, sf_dir), "line_text", BOUNDARY)
+    return write_counts(counts, scratch_path(spark, "counts"), "json")
 
 
-def word_count_stop_words(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The normalized counts without the entries of the stop lists."""
-    output = scratch_path(spark, "counts")
-    return write_word_counts(corpus(spark, sf_dir), output, NORMALIZED, stop_list(spark, sf_dir))
+def sum_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Normalized word counts rolled up from a stored table of counts per file."""
+    per_file = words.count_words(corpus(spark, sf_dir), "line_text", by=["file_path"])
+    return words.sum_counts(store(per_file, scratch_path(spark, "counts")))
 
 
-def word_count_stop_words_case_sensitive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The boundary counts without the stop entries, which here can also remove punctuation."""
-    output = scratch_path(spark, "counts")
-    return write_word_counts(corpus(spark, sf_dir), output, BOUNDARY, stop_list(spark, sf_dir))
+def sort_counts_by_word(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The boundary counts as one list in UTF-8 byte order of the token."""
+    return words.count_words(corpus(spark, sf_dir), "line_text", BOUNDARY).orderBy("word")
 
 
-def word_count_apostrophe(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts of words in any script, with case and contractions intact, delivered as JSON count lines."""
-    return write_word_counts(corpus(spark, sf_dir), scratch_path(spark, "counts"), APOSTROPHE)
+def argmax(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The commonest word that is not a stop word."""
+    counts = words.count_words(corpus(spark, sf_dir), "line_text", stop_words=stop_list(spark, sf_dir))
+    return vocabulary.most_frequent(counts)
 
 
-def word_count_lowercase(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts of lower-cased words in any script, with contractions intact, delivered as JSON count lines."""
-    return write_word_counts(corpus(spark, sf_dir), scratch_path(spark, "counts"), LOWERCASE)
+def normalize_ascii(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line in lower-case ASCII, with apostrophes deleted and a space for any other character."""
+    return corpus(spark, sf_dir).select(*LINE_KEY, normalize(F.col("line_text")).alias("normalized"))
 
 
-def most_frequent_word(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The commonest lower-cased word of the corpus, delivered as one JSON count line."""
-    return write_most_frequent_word(corpus(spark, sf_dir), scratch_path(spark, "top-word"))
+def filter_empty_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every normalized line without the empty tokens that lie between neighbouring spaces, and how many it had."""
+    pieces = normalize_ascii(spark, sf_dir).withColumn("pieces", F.split("normalized", " "))
+    kept = F.array_remove("pieces", "")
+    n_empty = F.array_size("pieces") - F.array_size(kept)
+    return pieces.select(*LINE_KEY, as_list(kept, " ").alias("tokens"), n_empty.alias("n_empty"))
 
 
-def word_count_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stored counts before and after the last delivery of text, which includes all undated lines."""
-    lines, stop_words, folder = corpus(spark, sf_dir), stop_list(spark, sf_dir), scratch_path(spark, "counts")
-    is_earlier = F.coalesce(F.col("written_at") < F.lit(LAST_DELIVERY_START).cast("timestamp"), F.lit(False))
-    add_text_delivery(lines.where(is_earlier), folder, "earlier", stop_words=stop_words)
-    return add_text_delivery(lines.where(~is_earlier), folder, "latest", stop_words=stop_words)
+def tokenize_apostrophe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every word of every line as written, contractions whole, numbered within its line."""
+    return words.number_tokens(corpus(spark, sf_dir), "line_text", APOSTROPHE, LINE_KEY)
 
 
-def merge_count_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Boundary counts written folder by folder, then totalled from those files alone."""
-    outputs = scratch_path(spark, "counts")
-    counts = words.count_words(corpus(spark, sf_dir), "line_text", BOUNDARY, by=["folder"])
-    write_counts(counts, outputs, by=["folder"])
-    return words.merge_counts(read_counts(spark, outputs)).withColumnRenamed("n_outputs", "n_folders")
+def lowercase_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every word of every line in lower case, contractions whole, numbered within its line."""
+    return words.number_tokens(corpus(spark, sf_dir), "line_text", LOWERCASE, LINE_KEY)
+
+
+def tokenize_word(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every word of every line as written, split at apostrophes, numbered within its line."""
+    return words.number_tokens(corpus(spark, sf_dir), "line_text", replace(PLAIN, lowercase=False), LINE_KEY)
 
 
 def tokenize_boundary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ APOSTROPHE_COUNTS = _counts(APOSTROPHE_TOKENS)
 LOWERCASE_COUNTS = _counts(LOWERCASE_TOKENS)
 PLAIN_COUNTS = _counts(PLAIN_TOKENS)
 CONTENT_WORD_COUNTS = f"FROM ({NORMALIZED_COUNTS}) WHERE {UNLISTED}"
-UNLISTED_BOUNDARY_COUNTS = f"FROM ({BOUNDARY_COUNTS}) WHERE {UNLISTED}"
-MOST_FREQUENT_WORD = f"{PLAIN_COUNTS} ORDER BY count DESC, word LIMIT 1"
+MOST_FREQUENT_CONTENT_WORD = f"{CONTENT_WORD_COUNTS} ORDER BY count DESC, word LIMIT 1"
+BOUNDARY_COUNT_LINES = f"SELECT *, word || chr(9) || count AS line_text FROM ({BOUNDARY_COUNTS})"
 
 DOCUMENT_WORD_COUNTS = f"""
 FROM ({_counts(NORMALIZED_TOKENS, "(SELECT text AS line_text FROM documents)")})
@@ -60,6 +60,22 @@ NUMBERED_BOUNDARY_TOKENS = rf"""
 SELECT *, regexp_full_match(token, '[\p{{L}}\p{{Nd}}_]+') AS is_word FROM ({numbered_tokens(BOUNDARY_TOKENS)})
 """
 
+NUMBERED_APOSTROPHE_TOKENS = numbered_tokens(APOSTROPHE_TOKENS)
+NUMBERED_LOWERCASE_TOKENS = numbered_tokens(LOWERCASE_TOKENS)
+NUMBERED_PLAIN_SPELLINGS = numbered_tokens(PLAIN_SPELLINGS)
+
+NORMALIZED_LINES = """
+SELECT file_path, byte_offset,
+       lower(regexp_replace(replace(line_text, '''', ''), '[^a-zA-Z0-9]', ' ', 'g')) AS normalized
+FROM corpus_lines
+"""
+
+LINES_WITHOUT_EMPTY_TOKENS = f"""
+SELECT file_path, byte_offset, trim(regexp_replace(normalized, ' +', ' ', 'g')) AS tokens,
+       len(list_filter(string_split(normalized, ' '), lambda token: token = ''))::INT AS n_empty
+FROM ({NORMALIZED_LINES})
+"""
+
 LINES_WITHOUT_STOP_WORDS = f"""
 WITH tokens AS (SELECT *, token AS word, {UNLISTED} AS kept FROM ({numbered_tokens(NORMALIZED_TOKENS)}))
 SELECT file_path, byte_offset,

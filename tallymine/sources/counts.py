@@ -16,8 +16,8 @@ from tallymine.sources.text import read_lines
 CountFormat = Literal["tsv", "json"]
 
 
-def write_counts(counts: DataFrame, path: str, form: CountFormat = "tsv", by: Sequence[str] = ()) -> None:
-    """Write ``word`` and ``count`` to a new folder, each file in byte order of the word.
+def write_counts(counts: DataFrame, path: str, form: CountFormat = "tsv", by: Sequence[str] = ()) -> DataFrame:
+    """Write ``word`` and ``count`` to a new folder, each file in byte order of the word, and return its lines.
 
     ``by`` names columns whose values get a subfolder each. An existing folder is refused, and the
     ``_SUCCESS`` marker appears only once every file is in place.
@@ -27,6 +27,7 @@ def write_counts(counts: DataFrame, path: str, form: CountFormat = "tsv", by: Se
         word = F.btrim(F.to_json(F.array(word)), F.lit("[]"))
     lines = counts.sortWithinPartitions(*by, "word").select(*by, F.concat_ws("\t", word, "count").alias("line"))
     lines.write.partitionBy(*by).text(path)
+    return read_counts(counts.sparkSession, path, form)
 
 
 def read_counts(spark: SparkSession, paths: str | Sequence[str], form: CountFormat = "tsv") -> DataFrame:

@@ -1,6 +1,7 @@
 """Comma-separated files and records, in the common dialect where two quotes stand for one."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymine.functions import records
-from tallymine.functions.columns import named
+from tallymine.functions.columns import named, quoted
 from tallymine.functions.keys import DECIMAL_NUMBER
 
 ROWS_PER_FILE = 2_000_000
@@ -16,54 +17,69 @@ ROWS_PER_FILE = 2_000_000
 _WIDENING_TYPES = ("bigint", "double", "string")
 
 
-def write_csv(table: DataFrame, path: str, header: bool = False) -> None:
-    """Write ``table`` to a new folder so that ``read_csv`` gives back every value exactly.
+@dataclass(frozen=True)
+class CsvFormat:
+    """How CSV files are laid out."""
 
-    Null is an empty field and the empty string a quoted one. Files with quoted line breaks cannot be split
-    among tasks when they are read, so none gets more than ``ROWS_PER_FILE`` rows.
-    """
-    table.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        path, header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    header: bool = True
+    delimiter: str = ","
+    #: Admits line breaks inside quoted values, at the price of one task per file.
+    multiline: bool = False
+    #: What ends a record. None detects it, and then reads such line ends inside values as line feeds.
+    line_end: str | None = None
+
+    def options(self) -> dict[str, str | bool]:
+        """Options for Spark's batch or streaming CSV reader."""
+        # Spark reads every field equal to nullValue as null. One that never occurs leaves only unquoted blanks.
+        dialect = {"sep": self.delimiter, "escape": '"', "nullValue": uuid4().hex}
+        layout = {"header": self.header, "multiLine": self.multiline, "enforceSchema": False}
+        return dialect | layout | ({"lineSep": self.line_end} if self.line_end else {})
 
 
-def csv_read_options(header: bool = True, multiline: bool = False) -> dict[str, str | bool]:
-    """Options for Spark's batch or streaming CSV reader that match ``write_csv``."""
-    # Spark reads every field equal to nullValue as null. One that never occurs leaves only unquoted blanks.
-    return {"header": header, "multiLine": multiline, "escape": '"', "nullValue": uuid4().hex}
+#: One record per line under a header: the common case, and the one in which many tasks can share a file.
+PLAIN_CSV = CsvFormat()
+#: What ``write_csv`` produces when asked for a header.
+WRITTEN_CSV = CsvFormat(multiline=True, line_end="\n")
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    header: bool = True,
-    schema: StructType | str | None = None,
-    multiline: bool = False,
+    spark: SparkSession, path: str, form: CsvFormat = PLAIN_CSV, schema: StructType | str | None = None
 ) -> DataFrame:
     """CSV files as they are written, all columns strings unless a ``schema`` says otherwise.
 
-    ``multiline`` admits line breaks inside quoted values, at the price of one task per file.
+    A file whose header differs from the others fails the job instead of having its columns mixed up.
+    """
+    return spark.read.options(**form.options()).csv(path, schema=schema)
+
+
+def write_csv(table: DataFrame, path: str, header: bool = False) -> DataFrame:
+    """Write ``table`` to a new folder and return what the files hold, which is every value exactly as it was.
+
+    Null is an empty field and the empty string a quoted one. Files with quoted line breaks cannot be split
+    among tasks when they are read, so none gets more than ``ROWS_PER_FILE`` rows.
     """
-    return spark.read.options(**csv_read_options(header, multiline)).csv(path, schema=schema)
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = table.write.options(maxRecordsPerFile=ROWS_PER_FILE, **verbatim)
+    writer.csv(path, header=header, escape='"', lineSep=WRITTEN_CSV.line_end)
+    return read_csv(table.sparkSession, path, replace(WRITTEN_CSV, header=header), table.schema)
 
 
-def read_typed_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """CSV files with a header, each column as ``bigint``, ``double`` or ``string``: the first that fits all of it.
+def infer_types(table: DataFrame) -> DataFrame:
+    """Each text column as ``bigint``, ``double`` or ``string``: the first that fits all its non-empty values.
 
-    Empty fields are null. Spark's own inference is not used because it reads category codes such as ``1d``
-    as numbers and others as dates or booleans, which changes them.
+    Spark's own inference is not used because it reads category codes such as ``1d`` as numbers and others as
+    dates or booleans, which changes them.
     """
-    strings = read_csv(spark, path, multiline=multiline)
-    values = {name: F.nullif(named(name), F.lit("")) for name in strings.columns}
+    texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
+    value = F.col("value")
     narrowest = (
-        F.when(value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(), 0)
-        .when(value.rlike(rf"\A(?:{DECIMAL_NUMBER}|NaN|[+-]?Infinity)\z"), 1)
-        .when(value.isNotNull(), 2)
-        for value in values.values()
+        F.when(~value.rlike(rf"\A(?:{DECIMAL_NUMBER}|NaN|[+-]?Infinity)\z"), 2)
+        .when(value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(), 0)
+        .otherwise(1)
     )
-    widest = strings.agg(*(F.coalesce(F.max(level), F.lit(2)) for level in narrowest)).first()
-    typed = zip(values.items(), widest, strict=True)
-    return strings.select(*(value.cast(_WIDENING_TYPES[level]).alias(name) for (name, value), level in typed))
+    per_column = table.unpivot([], texts, "name", "value").where(value != "").groupBy("name").agg(F.max(narrowest))
+    kinds = {name: _WIDENING_TYPES[level] for name, level in per_column.collect()}
+    return table.withColumns({name: named(name).try_cast(kind) for name, kind in kinds.items() if kind != "string"})
 
 
 def parse_csv_lines(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.sources import filesystem
@@ -20,9 +20,12 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], column: str = "l
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``line_text`` of every line under ``root``, with paths relative to it."""
     escaped = F.substr("_metadata.file_path", F.lit(len(filesystem.folder_uri(spark, root)) + 1))
-    # In a path a plus sign is itself, whereas url_decode would make it a space.
-    file_path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return read_lines(spark, root).select(file_path.alias("file_path"), "line_text")
+    return read_lines(spark, root).select(unescape_path(escaped).alias("file_path"), "line_text")
+
+
+def unescape_path(path: Column) -> Column:
+    """A path without its percent escapes. A plus sign stays itself, whereas ``url_decode`` would make it a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def read_stop_words(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current and resume where they stopped."""
+"""Structured Streaming jobs that keep word counts, baskets, rules, predictions and clusters current.
+
+Every job takes a streaming DataFrame and a folder on shared storage, which holds both its progress and its
+tables, and returns a ``StreamJob``. Started again on the same folder, it goes on where it stopped.
+"""

@@ -1,0 +1,40 @@
+"""Keeping counts over a changing table current without reading the whole table again."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymine.plans.concurrency import union_all
+from tallymine.plans.scratch import materialize
+from tallymine.sources.stored import KeyedTable, StoredTable
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The rows that one upsert has ``written``, and their ``replaced`` versions unless it was the first."""
+
+    label: str
+    written: DataFrame
+    replaced: DataFrame | None
+
+    @classmethod
+    def of(cls, table: KeyedTable, label: str) -> Self:
+        """What the completed upsert called ``label`` did to ``table``."""
+        written = table.written(label)
+        if not table.exists(before=label):
+            return cls(label, written, None)
+        return cls(label, written, materialize(table.read(before=label, among=written)))
+
+    def carry_into(self, totals: StoredTable, tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Revise and return ``totals``, the ``tally`` of the whole table: some keys and, last, a count."""
+        counts = tally(self.written)
+        *keys, count = counts.columns
+        if self.replaced is not None:
+            withdrawn = tally(self.replaced).withColumn(count, -F.col(count))
+            entries = union_all([totals.read(before=self.label), counts, withdrawn])
+            counts = entries.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) > 0)
+        totals.replace(counts, self.label)
+        return totals.written(self.label)

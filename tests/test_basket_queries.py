@@ -6,7 +6,7 @@ from tallymine.queries import baskets, baskets_sql
 from tests.support import assert_matches_sql, query_name, run_sql
 
 STATED_IN_SQL = [
-    (baskets.market_basket_job, baskets_sql.THRESHOLD_SUMMARY),
+    (baskets.threshold_sweep, baskets_sql.THRESHOLD_SUMMARY),
     (baskets.build_baskets, baskets_sql.BASKETS),
     (baskets.basket_preview, baskets_sql.FIRST_BASKETS),
     (baskets.collect_items, baskets_sql.ORDER_ENTRIES),

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallymine.queries import classification, classification_sql
-from tallymine.queries.classification import FEATURES, MEASUREMENTS
+from tallymine.queries.inputs import FEATURES, MEASUREMENTS
 from tests.support import assert_matches_sql, query_name
 
 STATED_IN_SQL = [

@@ -7,13 +7,15 @@ from tests.support import assert_matches_sql, query_name, run_sql
 
 STATED_IN_SQL = [
     (words.word_count_documents, words_sql.DOCUMENT_WORD_COUNTS),
-    (words.word_count_boundary, words_sql.BOUNDARY_COUNTS),
-    (words.word_count_normalized, words_sql.NORMALIZED_COUNTS),
-    (words.word_count_stop_words, words_sql.CONTENT_WORD_COUNTS),
-    (words.word_count_stop_words_case_sensitive, words_sql.UNLISTED_BOUNDARY_COUNTS),
-    (words.word_count_apostrophe, words_sql.APOSTROPHE_COUNTS),
-    (words.word_count_lowercase, words_sql.LOWERCASE_COUNTS),
-    (words.most_frequent_word, words_sql.MOST_FREQUENT_WORD),
+    (words.sum_by_key, words_sql.NORMALIZED_COUNTS),
+    (words.sort_counts_by_word, words_sql.BOUNDARY_COUNTS),
+    (words.argmax, words_sql.MOST_FREQUENT_CONTENT_WORD),
+    (words.sink_counts_tsv, words_sql.BOUNDARY_COUNT_LINES),
+    (words.normalize_ascii, words_sql.NORMALIZED_LINES),
+    (words.filter_empty_tokens, words_sql.LINES_WITHOUT_EMPTY_TOKENS),
+    (words.tokenize_apostrophe, words_sql.NUMBERED_APOSTROPHE_TOKENS),
+    (words.lowercase_tokens, words_sql.NUMBERED_LOWERCASE_TOKENS),
+    (words.tokenize_word, words_sql.NUMBERED_PLAIN_SPELLINGS),
     (words.word_count_incremental, words_sql.COUNTS_BY_DELIVERY),
     (words.merge_count_files, words_sql.MERGED_FOLDER_COUNTS),
     (words.tokenize_boundary, words_sql.NUMBERED_BOUNDARY_TOKENS),
