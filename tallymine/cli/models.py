@@ -53,7 +53,7 @@ def _add_training_options(parser: ArgumentParser) -> None:
     options.add_csv_options(parser)
     parser.add_argument("--key", help="the column that identifies a row; default: the record number")
     parser.add_argument("--label", help="the class column; default: the first column other than the key")
-    parser.add_argument("--ignore", metavar="COLUMN", action="append", default=[], help="not a feature; may be repeated")
+    parser.add_argument("--ignore", metavar="COLUMN", action="append", default=[], help="no feature; may be repeated")
     parser.add_argument("--features", choices=get_args(FeatureStyle), default="indexed", help="default: %(default)s")
 
 

@@ -1,4 +1,8 @@
-"""Small helpers for addressing and rendering columns."""
+"""Small helpers for addressing and rendering columns.
+
+The ``*_sql`` helpers give SQL text. Saved models need it, and on wide tables it is much quicker to build than
+``Column`` objects, each step of which is a call to the JVM.
+"""
 
 import json
 from collections.abc import Sequence
@@ -21,9 +25,15 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def as_category(name: str) -> Column:
+def category_sql(name: str) -> str:
     """A column of any type read as category text, in which null is the category ``UNKNOWN``."""
-    return F.coalesce(named(name).cast("string"), F.lit(UNKNOWN))
+    return f"coalesce(CAST({quoted(name)} AS STRING), '{UNKNOWN}')"
+
+
+def conditions_sql(names: Sequence[str]) -> str:
+    """The array of a row's categories, each written ``column=category``."""
+    conditions = (text_sql(f"{name}=") + " || " + category_sql(name) for name in names)
+    return f"array({', '.join(conditions)})"
 
 
 def as_list(values: Column | str, separator: str = "|") -> Column:
@@ -32,9 +42,19 @@ def as_list(values: Column | str, separator: str = "|") -> Column:
     return F.array_join(values.cast("array<string>"), separator)
 
 
+def text_sql(value: str) -> str:
+    """A string constant, in hexadecimal so that no quoting rule or variable substitution can alter it."""
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def text_array_sql(values: Sequence[str]) -> str:
+    """A constant array of strings, as one literal however many there are."""
+    return f"from_json({text_sql(json.dumps(list(values)))}, 'array<string>')"
+
+
 def text_array(values: Sequence[str]) -> Column:
-    """A constant array of strings. ``lit`` would make several calls to the JVM for every element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    """``text_array_sql`` as a column."""
+    return F.expr(text_array_sql(values))
 
 
 def is_finite(value: Column) -> Column:

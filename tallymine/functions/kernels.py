@@ -17,8 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BITMAP_BITS = 2**28
 _WORDS_PER_STEP = 2**16
-# The floating-point mean of equal points may miss them by this much, relatively, without being elsewhere.
-_MEAN_PRECISION = 1e-13
+_DISTANCES_PER_STEP = 2**17
+# Coordinates that differ by less than this, relatively, differ by rounding alone, as a mean of equal points does.
+_PRECISION = 1e-13
 
 
 def _item_bitmaps(baskets: pa.Array, items: pa.Array) -> np.ndarray:
@@ -72,23 +73,41 @@ def count_partners(group: pa.Table, limit: int | None, min_freq: int, later_only
 
 
 def measure_distances(
-    vectors: pa.Array, homes: pa.Array, labels: Sequence, centres: np.ndarray, spreads: np.ndarray
+    vectors: pa.Array, homes: pa.Array, labels: Sequence, centres: np.ndarray, spreads: np.ndarray, sizes: np.ndarray
 ) -> pa.StructArray:
-    """Per vector, the squared distance to its ``own`` centre, and ``distance`` and ``label`` of the nearest other.
+    """Per vector, its mean squared distances to the members of its own cluster and of the nearest other one.
 
-    ``homes`` names each vector's own centre, if any. A centre's spread is added to every distance from it.
-    Ties go to the earlier centre.
+    ``homes`` names each vector's cluster, if it has one. In the result, ``own`` leaves out the vector itself and
+    is null if no member remains; ``distance`` and ``label`` describe the other cluster, the earliest on a tie.
     """
     points = vectors.flatten().to_numpy().reshape(len(vectors), centres.shape[1])
     names = pa.array(labels, homes.type)
     home = pc.index_in(homes, value_set=names).fill_null(-1).to_numpy()
-    own, best, best_at = np.zeros(len(points)), np.full(len(points), np.inf), np.zeros(len(points), np.int64)
-    for at, centre in enumerate(centres):
-        offsets = points - centre
-        distance = np.einsum("ij,ij->i", offsets, offsets) + spreads[at]
-        distance[distance < _MEAN_PRECISION**2 * (centre @ centre)] = 0.0
-        np.copyto(own, distance, where=home == at)
-        closer = (distance < best) & (home != at)
-        best[closer], best_at[closer] = distance[closer], at
-    fields = [pa.array(own, mask=home < 0), best, names.take(best_at)]
+    nearest = np.zeros(len(points), np.int64)
+    step = _DISTANCES_PER_STEP // len(centres) + 1
+    for start in range(0, len(points), step):
+        some = slice(start, start + step)
+        nearest[some] = _nearest_other(points[some], home[some], centres, spreads)
+    own, other = (_distances(points, centres[at], spreads[at]) for at in (home, nearest))
+    companions = np.where(home < 0, 0, sizes[home] - 1)
+    own = pa.array(own * sizes[home] / np.maximum(companions, 1), mask=companions == 0)
+    fields = [own, np.where(nearest == home, np.inf, other), names.take(nearest)]
     return pa.StructArray.from_arrays(fields, ["own", "distance", "label"])
+
+
+def _distances(points: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """From each point to the centre in the same row."""
+    distances = np.square(points - centres).sum(axis=1) + spreads
+    return np.where(distances < _PRECISION**2 * np.square(centres).sum(axis=1), 0.0, distances)
+
+
+def _nearest_other(points: np.ndarray, home: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """A matrix product compares all pairs quickly but loses digits, so the close calls are measured again."""
+    point_norms, centre_norms = np.square(points).sum(axis=1), np.square(centres).sum(axis=1) + spreads
+    rough = centre_norms - 2 * points @ centres.T
+    rough[home >= 0, home[home >= 0]] = np.inf
+    doubt = _PRECISION * centres.shape[1] * (point_norms + centre_norms.max())
+    rows, close = np.nonzero(rough <= (rough.min(axis=1) + doubt)[:, None])
+    exact = np.full(rough.shape, np.inf)
+    exact[rows, close] = _distances(points[rows], centres[close], spreads[close])
+    return exact.argmin(axis=1)

@@ -1,6 +1,7 @@
 """Clustering jobs: species by the regions they grow in, and text files by the common words they use."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,27 @@ def read_species_records(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path, "record_text")
 
 
-def _ranges_and_space(records: DataFrame) -> tuple[DataFrame, SetSpace]:
+def _stored_ranges(records: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Every species with its regions, and the list of all regions."""
     ranges = materialize(presence.species_ranges(records).select("species", "items"))
-    return ranges, SetSpace.of(ranges, presence.list_items(ranges))
+    return ranges, presence.list_items(ranges)
+
+
+def _export_matrix(ranges: DataFrame, regions: Sequence[str], output: str, header: bool) -> int:
+    """Write the presence matrix and its legend, and return its number of columns."""
+    matrix = presence.presence_matrix(ranges, "species", regions)
+    write_csv(matrix, f"{output}/matrix", header)
+    entries = [(ordinal, *entry) for ordinal, entry in enumerate(presence.matrix_legend(matrix).items(), 2)]
+    legend = local_table(ranges.sparkSession, entries, "ordinal int, column_name string, region_code string")
+    legend.coalesce(1).write.parquet(f"{output}/regions")
+    return len(matrix.columns)
+
+
+def _cluster_and_score(ranges: DataFrame, space: SetSpace, k: int, seed: int) -> tuple[DataFrame, float | None]:
+    """``ranges`` with a ``cluster`` and the overall ``silhouette``, and that silhouette by itself."""
+    clustering = space.cluster(k, seed)
+    silhouette = clustering.silhouette()
+    return clustering.assign(ranges).withColumn("silhouette", F.lit(silhouette).cast("double")), silhouette
 
 
 def cluster_species(
@@ -41,18 +60,16 @@ def cluster_species(
     """
     spark = records.sparkSession
     require_absent(spark, output)
-    ranges, space = _ranges_and_space(records)
-    matrix = presence.presence_matrix(ranges, "species", space.items)
-    write_csv(matrix, f"{output}/matrix", header)
-    legend = [(at, *entry) for at, entry in enumerate(presence.matrix_legend(matrix).items(), 2)]
-    local_table(spark, legend, "ordinal int, column_name string, region_code string").write.parquet(f"{output}/regions")
-    clustering = space.cluster(k, seed)
-    silhouette = clustering.silhouette()
-    clusters = clustering.assign(ranges).select(
-        "species", F.size("items").alias("n_regions"), "cluster", F.lit(silhouette).cast("double").alias("silhouette")
-    )
-    clusters = store(clusters, f"{output}/clusters")
-    summary = local_table(spark, [(len(matrix.columns), k, silhouette)], "n_columns int, k int, silhouette double")
+    ranges, regions = _stored_ranges(records)
+
+    def cluster() -> tuple[DataFrame, float | None]:
+        scored, silhouette = _cluster_and_score(ranges, SetSpace.of(ranges, regions), k, seed)
+        clusters = scored.select("species", F.size("items").alias("n_regions"), "cluster", "silhouette")
+        return store(clusters, f"{output}/clusters"), silhouette
+
+    export = partial(_export_matrix, ranges, regions, output, header)
+    (clusters, silhouette), n_columns = run_together(spark, [cluster, export])
+    summary = local_table(spark, [(n_columns, k, silhouette)], "n_columns int, k int, silhouette double")
     summary.write.parquet(f"{output}/summary")
     return clusters
 
@@ -64,30 +81,23 @@ def sweep_cluster_counts(records: DataFrame, output: str, ks: Sequence[int] = SW
     """
     spark = records.sparkSession
     require_absent(spark, output)
-    ranges, space = _ranges_and_space(records)
-
-    def attempt(k: int) -> tuple[int, SetClustering, float | None]:
-        clustering = space.cluster(k, seed)
-        return k, clustering, clustering.silhouette()
-
-    attempts = run_together(spark, attempt, ks)
-    clusters = union_all(
-        clustering.assign(ranges).select(
-            F.lit(k).alias("k"), "species", "cluster", F.lit(silhouette).cast("double").alias("silhouette")
-        )
-        for k, clustering, silhouette in attempts
-    )
-    clusters = store(clusters, f"{output}/clusters")
-    summary = local_table(spark, [(k, silhouette) for k, _, silhouette in attempts], "k int, silhouette double")
-    summary.write.parquet(f"{output}/summary")
+    ranges, regions = _stored_ranges(records)
+    space = SetSpace.of(ranges, regions)
+    attempts = run_together(spark, [partial(_cluster_and_score, ranges, space, k, seed) for k in ks])
+    tables, summary = [], []
+    for k, (scored, silhouette) in zip(ks, attempts, strict=True):
+        tables.append(scored.select(F.lit(k).alias("k"), "species", "cluster", "silhouette"))
+        summary.append((k, silhouette))
+    clusters = store(union_all(tables), f"{output}/clusters")
+    local_table(spark, summary, "k int, silhouette double").coalesce(1).write.parquet(f"{output}/summary")
     return clusters
 
 
 def profile_species_clusters(records: DataFrame, output: str, k: int = DEFAULT_K, seed: int = 0) -> DataFrame:
     """Cluster the species into the new Parquet table ``output`` and return how common each region is per cluster."""
     require_absent(records.sparkSession, output)
-    ranges, space = _ranges_and_space(records)
-    assigned = store(space.cluster(k, seed).assign(ranges), output)
+    ranges, regions = _stored_ranges(records)
+    assigned = store(SetSpace.of(ranges, regions).cluster(k, seed).assign(ranges), output)
     profiles = cluster_profiles(materialize(count_members(assigned)))
     return profiles.withColumnsRenamed({"item": "region_code", "item_total": "region_species"})
 

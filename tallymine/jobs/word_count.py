@@ -73,7 +73,7 @@ def add_text_delivery(
 
 
 def counts_since(spark: SparkSession, folder: str, delivery: str) -> DataFrame:
-    """Every word in ``folder`` with its ``earlier_count`` before ``delivery``, its ``added_count`` and its ``count``."""
+    """Each word in ``folder`` with its ``earlier_count`` before ``delivery``, ``added_count`` and ``count``."""
     table = KeyedTable(spark, folder, ["word"])
     now = table.read()
     earlier = table.read(before=delivery) if table.exists(before=delivery) else now.limit(0)

@@ -4,19 +4,20 @@ A trained classifier is a plain MLlib ``PipelineModel`` that leads from raw colu
 be saved, loaded and applied to streams with no part of this library at hand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Literal, Self
+from typing import Literal, NamedTuple, Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import UNKNOWN, named, quoted, text_array
+from tallymine.functions.columns import conditions_sql, named, quoted, text_array
 from tallymine.operators.encoding import CategoryEncoding
+from tallymine.plans.scratch import materialize
 
 NUMERIC_BINS = 32
 
@@ -52,56 +53,55 @@ TREE = Learner("tree", 1)
 FOREST = Learner("forest", 20)
 
 
+class Slot(NamedTuple):
+    """One input of a model: its ``column``, how many values it takes (0 for a number), and its one-hot ``category``."""
+
+    column: str
+    n_values: int = 0
+    category: str | None = None
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows with the encoders learned from them, on which any number of models can be trained."""
+    """Encoded ``examples`` with the ``encoders`` that were learned from them, for any number of models to share."""
 
-    features: tuple[str, ...]
-    style: FeatureStyle
+    encoders: Sequence[Transformer]
     encoding: CategoryEncoding
-    encoders: PipelineModel
+    #: What each position of the feature vector stands for.
+    slots: Sequence[Slot]
     examples: DataFrame
 
     @classmethod
     def prepare(cls, table: DataFrame, features: Sequence[str], label: str, style: FeatureStyle) -> Self:
-        """Learn all encoders in one pass over the rows of ``table`` that have a ``label``."""
+        """Learn all encoders in one pass over the rows that have a ``label``, and encode those rows in another."""
         rows = table.where(named(label).isNotNull())
         encoding = CategoryEncoding.fit(rows, [] if style == "numeric" else features, label)
         if not encoding.categories:
             raise ValueError(f"too many distinct values for a model; drop or bucket columns: {encoding.sizes}")
-        classes = encoding.categories[label]
-        if not classes:
+        if not encoding.sizes[label]:
             raise ValueError(f"no training row has a value in {label!r}")
-        encoders = Pipeline(stages=_encoder_stages(table.sparkSession, features, encoding, style)).fit(rows)
-        # MLlib refuses a feature with more categories than rows, so the spare one for unseen values is
-        # left out while training.
-        overrides = {encoders.stages[1].handleInvalid: "error"} if style == "indexed" else {}
-        class_index = (F.array_position(text_array(classes), named(label).cast("string")) - 1).cast("double")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-        examples = encoders.transform(rows, overrides).select("_features", class_index.alias("_label", metadata=nominal))
-        return cls(tuple(features), style, encoding, encoders, examples)
+        encoders, slots = _ENCODERS[style](features, encoding)
+        class_index = F.expr(f"CAST({encoding.position_sql(label)} - 1 AS DOUBLE)")
+        examples = PipelineModel(encoders).transform(rows).select(
+            F.col("_features").alias("_features", metadata=_vector_attributes(slots)),
+            class_index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": encoding.sizes[label]}}),
+        )
+        return cls(encoders, encoding, slots, materialize(examples))
 
     @property
     def classes(self) -> list[str]:
         """The values of the label, commonest first."""
         return self.encoding.categories[self.encoding.label]
 
-    def slots(self) -> list[tuple[str, str | None]]:
-        """For each position of the feature vector, its column and, if one-hot, its category."""
-        if self.style != "one_hot":
-            return [(name, None) for name in self.features]
-        return [(name, category) for name in self.features for category in self.encoding.categories[name]]
-
     def train(self, learner: Learner) -> PipelineModel:
-        """The encoders, a model fitted to the rows, and the step back from class numbers to names."""
-        arities = [self.encoding.sizes[name] for name in self.features] if self.style == "indexed" else []
-        model = learner.estimator(max([NUMERIC_BINS, *arities])).fit(self.examples)
+        """The encoders, a model fitted to the examples, and the step back from class numbers to names."""
+        model = learner.estimator(max(NUMERIC_BINS, *(slot.n_values for slot in self.slots))).fit(self.examples)
         naming = IndexToString(inputCol="_prediction", outputCol="predicted", labels=self.classes)
-        return PipelineModel([*self.encoders.stages, model, naming])
+        return PipelineModel([*self.encoders, model, naming])
 
 
 def predict(classifier: PipelineModel, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """The ``keep`` columns, by default all, with the ``predicted`` class, its ``probability`` and all ``probabilities``.
+    """The ``keep`` columns, by default all, then the ``predicted`` class, its ``probability`` and ``probabilities``.
 
     Every row of ``table``, batch or streaming, is scored, including those with categories that training never saw.
     """
@@ -114,29 +114,40 @@ def predict(classifier: PipelineModel, table: DataFrame, keep: Sequence[str] | N
     )
 
 
-def _encoder_stages(spark: SparkSession, features: Sequence[str], encoding: CategoryEncoding, style: FeatureStyle):
-    values, indexes, slots = ([f"_{kind}_{at}" for at in range(len(features))] for kind in ("value", "index", "slots"))
-    # The prefix is there because MLlib cannot name a one-hot slot after the empty string.
-    reading = "CAST({} AS DOUBLE)" if style == "numeric" else f"'=' || coalesce(CAST({{}} AS STRING), '{UNKNOWN}')"
-    selected = (f"{reading.format(quoted(name))} AS {value}" for name, value in zip(features, values, strict=True))
-    read = SQLTransformer(statement=f"SELECT *, {', '.join(selected)} FROM __THIS__")
-    if style == "numeric":
-        return [read, VectorAssembler(inputCols=values, outputCol="_features")]
-    index = _indexer(spark, [[f"={category}" for category in encoding.categories[name]] for name in features])
-    index.setInputCols(values).setOutputCols(indexes).setHandleInvalid("keep")
-    if style == "indexed":
-        return [read, index, VectorAssembler(inputCols=indexes, outputCol="_features")]
-    # The last index is the one for unseen values, so dropping it leaves exactly one slot per known value.
-    spread = OneHotEncoder(inputCols=indexes, outputCols=slots, dropLast=True)
-    return [read, index, spread, VectorAssembler(inputCols=slots, outputCol="_features")]
-
-
-def _indexer(spark: SparkSession, labels: list[list[str]]) -> StringIndexerModel:
-    """An indexer for known labels. ``from_arrays_of_labels`` would pad the shorter lists with nulls."""
-    gateway = spark.sparkContext._gateway
-    columns = gateway.new_array(gateway.jvm.String, len(labels), 0)
-    for at, values in enumerate(labels):
-        column = gateway.new_array(gateway.jvm.String, len(values))
-        column[:] = values
-        columns[at] = column
-    return StringIndexerModel(gateway.jvm.org.apache.spark.ml.feature.StringIndexerModel(columns))
+def _derived(columns: dict[str, str]) -> Transformer:
+    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _assembled(inputs: Iterable[str]) -> list[Transformer]:
+    columns = {f"_input_{at}": sql for at, sql in enumerate(inputs)}
+    return [_derived(columns), VectorAssembler(inputCols=list(columns), outputCol="_features")]
+
+
+def _numeric_encoders(features: Sequence[str], _: CategoryEncoding) -> tuple[list[Transformer], list[Slot]]:
+    return _assembled(f"CAST({quoted(name)} AS DOUBLE)" for name in features), [Slot(name) for name in features]
+
+
+def _indexed_encoders(features: Sequence[str], encoding: CategoryEncoding) -> tuple[list[Transformer], list[Slot]]:
+    """An unseen value becomes -1, which a split treats like any other category that it does not name."""
+    slots = [Slot(name, encoding.sizes[name]) for name in features]
+    return _assembled(f"{encoding.position_sql(name)} - 1" for name in features), slots
+
+
+def _one_hot_encoders(features: Sequence[str], encoding: CategoryEncoding) -> tuple[list[Transformer], list[Slot]]:
+    """One lookup builds the whole sparse vector, instead of a vector per column. An unseen value sets no slot."""
+    # MLlib refuses two-valued inputs on a single row. Rows that are all alike may as well be numbers.
+    n_values = 2 if encoding.width > len(features) else 0
+    slots = [Slot(name, n_values, category) for name in features for category in encoding.categories[name]]
+    vocabulary = [f"{slot.column}={slot.category}" for slot in slots]
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_conditions", "_features")
+    return [_derived({"_conditions": conditions_sql(features)}), vectorizer], slots
+
+
+_ENCODERS = {"numeric": _numeric_encoders, "indexed": _indexed_encoders, "one_hot": _one_hot_encoders}
+
+
+def _vector_attributes(slots: Sequence[Slot]) -> dict:
+    """The column metadata from which MLlib learns which positions of a vector are unordered categories."""
+    nominal = [{"idx": at, "num_vals": slot.n_values} for at, slot in enumerate(slots) if slot.n_values]
+    return {"ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal} if nominal else {}}}

@@ -4,7 +4,7 @@ Within a column, the commonest value is number 0 and ties go by code point. A nu
 ``?``; a null label is no class at all and stays null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
@@ -12,9 +12,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import as_category, named, text_array
+from tallymine.functions.columns import category_sql, named, quoted, text_array, text_array_sql
 from tallymine.plans.bounds import collect_if_small, join_lookup, local_table
-from tallymine.plans.ranking import Ordering, number_rows
+from tallymine.plans.ranking import number_rows
 from tallymine.plans.scratch import materialize
 
 #: Up to this many values, all columns together, are also kept as lists, which a model needs.
@@ -23,22 +23,23 @@ MAX_LISTED_CATEGORIES = 200_000
 INLINE_CATEGORIES = 256
 
 
-def _by_rank() -> Ordering:
-    return [F.desc("n_rows"), "category"]
-
-
-def count_categories(table: DataFrame, features: Sequence[str], label: str | None = None) -> DataFrame:
-    """``column_name``, ``category`` and ``n_rows`` for all features and the label, in one pass."""
-    columns = [as_category(name).alias(name) for name in features]
+def count_categories(
+    table: DataFrame, features: Sequence[str], label: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``by`` columns, ``column_name``, ``category`` and ``n_rows`` for all features and the label, in one pass."""
+    names, cells = list(features), [category_sql(name) for name in features]
     if label:
-        columns.append(named(label).cast("string").alias(label))
-    cells = table.select(*columns).unpivot([], None, "column_name", "category").dropna()
-    return cells.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
+        names.append(label)
+        cells.append(f"CAST({quoted(label)} AS STRING)")
+    values = table.selectExpr(*by, f"posexplode(array({', '.join(cells)})) AS (at, category)")
+    counts = values.dropna(subset="category").groupBy(*by, "at", "category").agg(F.count("*").alias("n_rows"))
+    return counts.select(*by, F.get(text_array(names), "at").alias("column_name"), "category", "n_rows")
 
 
 def index_categories(table: DataFrame, features: Sequence[str], label: str | None = None) -> DataFrame:
     """``count_categories`` with each value's ``category_index``, however many values there are."""
-    return number_rows(count_categories(table, features, label), ["column_name"], _by_rank(), "category_index")
+    counts = count_categories(table, features, label)
+    return number_rows(counts, ["column_name"], [F.desc("n_rows"), "category"], "category_index")
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,13 @@ class CategoryEncoding:
     def fit(cls, table: DataFrame, features: Sequence[str], label: str | None = None) -> Self:
         """Learn the numbering of ``features`` and ``label`` from the rows of ``table``."""
         columns = [*features, label] if label else list(features)
-        listed = collect_if_small(count_categories(table, features, label).orderBy(*_by_rank()), MAX_LISTED_CATEGORIES)
+        listed = collect_if_small(count_categories(table, features, label), MAX_LISTED_CATEGORIES)
         if listed is None:
             dictionary = materialize(index_categories(table, features, label))
             sizes = dict.fromkeys(columns, 0) | dict(dictionary.groupBy("column_name").count().collect())
             return cls(tuple(features), label, dictionary, sizes, {})
         categories, entries = {name: [] for name in columns}, []
-        for name, category, n_rows in listed:
+        for name, category, n_rows in sorted(listed, key=lambda row: (-row.n_rows, row.category)):
             entries.append((name, category, n_rows, len(categories[name])))
             categories[name].append(category)
         schema = "column_name string, category string, n_rows bigint, category_index int"
@@ -87,26 +88,39 @@ class CategoryEncoding:
         - ``active``: where the one-hot vector has its ones; an unseen value sets none
         - ``label_index``: the number of the label, if the encoding has one
         """
-        columns = [named(name) for name in table.columns]
-        for at, name in enumerate(self.features):
-            table = self._with_index(table, name, as_category(name), f"_index_{at}")
-        indexes = [F.col(f"_index_{at}") for at in range(len(self.features))]
+        columns, positions = list(map(quoted, table.columns)), {}
+        for at, name in enumerate(self.sizes):
+            table, positions[name] = self._look_up(table, name, f"_position_{at}")
         sizes = [self.sizes[name] for name in self.features]
-        offsets = [0, *accumulate(sizes)][:-1]
-        slots = (F.when(i < size, i + offset) for i, size, offset in zip(indexes, sizes, offsets, strict=True))
-        active = F.array_compact(F.array(*slots))
-        encoded = {"indexes": F.array(*indexes), "n_unseen": len(indexes) - F.size(active), "active": active}
+        unseen, starts = _array(sizes), _array([0, *accumulate(sizes)])
+        found = F.col("_positions")
+        encoded = {
+            "indexes": F.transform(found, lambda place, at: F.when(place > 0, place - 1).otherwise(unseen[at])),
+            "n_unseen": F.size(found) - F.size(F.array_remove(found, 0)),
+            "active": F.array_compact(F.transform(found, lambda place, at: F.when(place > 0, starts[at] + place - 1))),
+        }
         if self.label:
-            table = self._with_index(table, self.label, named(self.label).cast("string"), "_label")
-            encoded["label_index"] = F.when(named(self.label).isNotNull(), F.col("_label"))
+            index = F.pmod(F.expr(positions[self.label]) - 1, F.lit(self.sizes[self.label] + 1))
+            encoded["label_index"] = F.when(named(self.label).isNotNull(), index.cast("int"))
+        table = table.withColumn("_positions", _array(positions[name] for name in self.features))
         return table.select(*columns, *(value.alias(name) for name, value in encoded.items()))
 
-    def _with_index(self, table: DataFrame, name: str, value: Column, output: str) -> DataFrame:
-        unseen = self.sizes[name]
-        if self.categories and unseen <= INLINE_CATEGORIES:
-            # Values are listed commonest first, so the search usually ends at once. A miss is position 0.
-            position = F.array_position(text_array(self.categories[name]), value)
-            return table.withColumn(output, F.pmod(position - 1, F.lit(unseen + 1)).cast("int"))
+    def position_sql(self, name: str) -> str:
+        """Where the value of column ``name`` stands in its list of ``categories``, from 1; 0 if it is not there.
+
+        The list starts with the commonest values, so the search usually ends at once.
+        """
+        return f"array_position({text_array_sql(self.categories[name])}, {category_sql(name)})"
+
+    def _look_up(self, table: DataFrame, name: str, helper: str) -> tuple[DataFrame, str]:
+        """``table``, with the column ``helper`` if a join is needed, and SQL for the position as above."""
+        if self.categories and self.sizes[name] <= INLINE_CATEGORIES:
+            return table, self.position_sql(name)
         entries = self.dictionary.where(F.col("column_name") == name).select("category", "category_index")
-        found = join_lookup(table.withColumn("_value", value), entries.toDF("_value", output), "_value", "left")
-        return found.drop("_value").fillna({output: unseen})
+        values = table.withColumn("_value", F.expr(category_sql(name)))
+        joined = join_lookup(values, entries.toDF("_value", helper), "_value", "left")
+        return joined.drop("_value"), f"coalesce({helper} + 1, 0)"
+
+
+def _array(elements: Iterable[int | str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(str, elements))}) AS ARRAY<INT>)")

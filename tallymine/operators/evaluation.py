@@ -6,9 +6,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import as_category, commonest, named
+from tallymine.functions.columns import category_sql, commonest, named
 from tallymine.plans.bounds import local_table
-from tallymine.plans.scratch import materialize
 
 
 def confusion(predictions: DataFrame, classes: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +21,7 @@ def confusion(predictions: DataFrame, classes: Sequence[str] = ()) -> DataFrame:
 def one_feature_confusion(table: DataFrame, feature: str, label: str) -> DataFrame:
     """The confusion table of the baseline that predicts the commonest class of a row's value of ``feature``."""
     labelled = table.where(named(label).isNotNull())
-    counts = labelled.groupBy(as_category(feature).alias("category"), named(label).alias("actual")).count()
+    counts = labelled.groupBy(F.expr(category_sql(feature)).alias("category"), named(label).alias("actual")).count()
     verdicts = counts.groupBy("category").agg(commonest("actual", "count").alias("predicted"))
     return counts.join(verdicts, "category").groupBy("actual", "predicted").agg(F.sum("count").alias("n_rows"))
 
@@ -37,7 +36,7 @@ def class_scores(confusion_table: DataFrame) -> DataFrame:
     sides = F.stack(F.lit(2), "actual", n_rows, zero, n_right, "predicted", zero, n_rows, zero)
     names = ("n_actual", "n_predicted", "n_correct")
     tallies = confusion_table.select(sides.alias("label", *names))
-    classes = materialize(tallies.groupBy("label").agg(*(F.sum(name).alias(name) for name in names)))
+    classes = tallies.groupBy("label").agg(*(F.sum(name).alias(name) for name in names))
     n_actual, n_predicted, n_correct = map(F.col, names)
     class_f1 = F.try_divide(2 * n_correct, n_actual + n_predicted)
     overall = F.struct(

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallymine.functions.columns import text_array
 from tallymine.operators.centres import Centres, nearest_centre
-from tallymine.operators.presence import distinct_items
+from tallymine.operators.presence import distinct_items, item_vectorizer, with_presence_vector
 from tallymine.operators.silhouette import mean_silhouette
-from tallymine.plans.bounds import collect_bounded
+from tallymine.plans.bounds import collect_bounded, local_table
 from tallymine.plans.scratch import materialize
 
 MAX_ITERATIONS = 20
@@ -26,31 +26,32 @@ MIN_CLUSTERS = 2
 
 @dataclass(frozen=True)
 class SetSpace:
-    """The distinct sets of a table as sparse 0/1 vectors over ``items``, each with a ``weight`` for its copies.
+    """The distinct sets of a table as ``points``: sparse 0/1 ``features``, each with a ``weight`` for its copies.
 
     Fits and scores then cost as much as the distinct sets, however many rows share the commonest one.
     """
 
-    items: Sequence[str]
     vectorizer: CountVectorizerModel
-    distinct_sets: DataFrame
+    points: DataFrame
+    is_empty: bool
 
     @classmethod
     def of(cls, sets: DataFrame, items: Sequence[str]) -> Self:
         """The space of a table whose ``items`` column holds sorted sets."""
-        # MLlib needs at least one dimension, even if every set is empty.
-        vectorizer = CountVectorizerModel.from_vocabulary(list(items) or [""], "items", "features", binary=True)
+        vectorizer = item_vectorizer(items)
         weighted = sets.groupBy("items").agg(F.count("*").alias("weight")).sortWithinPartitions("items")
-        return cls(items, vectorizer, materialize(weighted))
+        points = materialize(vectorizer.transform(weighted).drop("items"))
+        return cls(vectorizer, points, points.isEmpty())
 
     def cluster(self, k: int, seed: int = 0) -> "SetClustering":
         """Up to ``k`` clusters; fewer if there are not that many distinct sets."""
-        sets = self.distinct_sets
-        if sets.isEmpty():
+        points = self.points
+        if self.is_empty:
             # MLlib cannot fit to nothing. One empty set gives a model that then has no rows to assign.
-            sets = sets.sparkSession.range(1).select(text_array([]).alias("items"), F.lit(1).alias("weight"))
-        learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight")
-        return SetClustering(self, learner.setPredictionCol("cluster").fit(self.vectorizer.transform(sets)))
+            nothing = local_table(points.sparkSession, [([], 1)], "items array<string>, weight bigint")
+            points = self.vectorizer.transform(nothing)
+        learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", solver="block")
+        return SetClustering(self, learner.setPredictionCol("cluster").fit(points))
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class SetClustering:
 
     def silhouette(self) -> float | None:
         """The mean silhouette over all rows that the space was built from; None for a single cluster."""
-        assigned = self.model.transform(self.space.vectorizer.transform(self.space.distinct_sets))
+        assigned = self.model.transform(self.space.points)
         return mean_silhouette(assigned.select("cluster", "weight", vector_to_array("features").alias("vector")))
 
 
@@ -104,13 +105,13 @@ def join_clusters(sets: DataFrame, member_counts: DataFrame | None, k: int, seed
         memberships = memberships.union(member_counts.select("item"))
     items = distinct_items(memberships)
     centres = {} if member_counts is None else _counted_centres(member_counts, items, k)
-    vector = F.transform(text_array(items), lambda item: F.array_contains("items", item).cast("double"))
+    points = with_presence_vector(sets, items)
     if vacant := sorted(set(range(k)) - centres.keys()):
-        space = SetSpace.of(sets.where(~nearest_centre(vector, centres)["distance"].eqNullSafe(0.0)), items)
-        if not space.distinct_sets.isEmpty():
+        space = SetSpace.of(points.where(~nearest_centre(centres)["distance"].eqNullSafe(0.0)), items)
+        if not space.is_empty:
             founded = space.cluster(max(len(vacant), MIN_CLUSTERS), seed).model.clusterCenters()
             centres |= zip(vacant, founded, strict=False)
-    return sets.withColumn("cluster", nearest_centre(vector, centres)["label"].cast("int"))
+    return points.select(*sets.columns, nearest_centre(centres)["label"].cast("int").alias("cluster"))
 
 
 def _counted_centres(member_counts: DataFrame, items: Sequence[str], k: int) -> dict[int, list[float]]:
@@ -131,7 +132,7 @@ def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MA
     weight, axes = F.col("weight"), range(len(next(iter(centres.values()))))
     mean = F.array(*(F.sum(weight * F.get("vector", axis)) / F.sum(weight) for axis in axes))
     for _ in range(max_iterations):
-        moved = dict(points.groupBy(nearest_centre(F.col("vector"), centres)["label"]).agg(mean).collect())
+        moved = dict(points.groupBy(nearest_centre(centres)["label"]).agg(mean).collect())
         settled = all(math.dist(centres[label], centre) <= TOLERANCE for label, centre in moved.items())
         centres = {**centres, **moved}
         if settled:

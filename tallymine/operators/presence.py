@@ -6,8 +6,11 @@ A range table has the shape of a basket table: ``species`` and its regions as ``
 import re
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallymine.plans.bounds import collect_bounded
 from tallymine.sources.delimited import parse_ragged_lines
@@ -43,21 +46,28 @@ def list_items(sets: DataFrame) -> list[str]:
     return distinct_items(sets.select(F.explode("items").alias("item")))
 
 
+def item_vectorizer(items: Sequence[str]) -> CountVectorizerModel:
+    """Turns the column ``items`` into ``features``, a sparse 0/1 vector with one slot for each of ``items``."""
+    # MLlib needs at least one dimension, even if every set is empty.
+    return CountVectorizerModel.from_vocabulary(list(items) or [""], "items", "features", binary=True)
+
+
+def with_presence_vector(sets: DataFrame, items: Sequence[str]) -> DataFrame:
+    """``sets`` with the same 0/1 vector spelled out as the array ``vector``."""
+    return item_vectorizer(items).transform(sets).withColumn("vector", vector_to_array("features")).drop("features")
+
+
 def presence_matrix(sets: DataFrame, key: str, items: Sequence[str]) -> DataFrame:
     """``key``, then for each of ``items`` a column that is 1 if the set holds it and 0 if not.
 
     Spark and Parquet cannot tell column names apart by case, so each name is a position and a simplified item,
     such as ``c7_vo_w``. ``matrix_legend`` gives the exact items back, also after a trip through Parquet.
     """
-    cells = (
-        F.array_contains("items", item).cast("int").alias(_column_name(at, item), metadata={"item": item})
-        for at, item in enumerate(items, 1)
-    )
-    return sets.select(key, *cells)
-
-
-def _column_name(position: int, item: str) -> str:
-    return f"c{position}_{re.sub('[^A-Za-z0-9]', '_', item)}"
+    legend = {f"c{at}_{re.sub('[^A-Za-z0-9]', '_', item)}": item for at, item in enumerate(items, 1)}
+    flags = with_presence_vector(sets, items).selectExpr(key, "CAST(vector AS ARRAY<INT>) AS flags")
+    matrix = flags.selectExpr(key, *(f"get(flags, {at}) AS {name}" for at, name in enumerate(legend)))
+    cells = [StructField(name, IntegerType(), metadata={"item": item}) for name, item in legend.items()]
+    return matrix.to(StructType([sets.schema[key], *cells]))
 
 
 def matrix_legend(matrix: DataFrame) -> dict[str, str]:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
-from tallymine.functions.columns import as_category, named
-from tallymine.operators.encoding import CategoryEncoding
+from tallymine.functions.columns import named
+from tallymine.operators.encoding import CategoryEncoding, count_categories
 from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import materialize
 
@@ -59,11 +59,10 @@ def split_impurities(table: DataFrame, features: Sequence[str], label: str) -> D
     ``gini_before`` is the Gini impurity of all rows, ``gini_split`` what remains after setting that
     category's ``n_rows`` apart, and ``gini_feature`` what remains after splitting by every category.
     """
-    labelled = table.where(named(label).isNotNull())
-    cells = labelled.select(named(label).alias("_class"), *(as_category(name).alias(name) for name in features))
-    counted = cells.unpivot("_class", None, "column_name", "category").groupBy("column_name", "category", "_class")
+    labelled = table.withColumn("_class", named(label)).dropna(subset="_class")
+    counts = materialize(count_categories(labelled, features, by=["_class"]))
     # Decimals keep the squares of large counts exact; doubles would lose a small side of a split.
-    counts = materialize(counted.agg(F.count("*").cast("decimal(18)").alias("n")))
+    counts = counts.withColumn("n", F.col("n_rows").cast("decimal(18)"))
     classes = counts.groupBy("column_name", "_class").agg(F.sum("n").cast("decimal(18)").alias("size"))
     n, size = F.col("n"), F.col("size")
     values = (

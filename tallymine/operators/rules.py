@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import as_category, named
+from tallymine.functions.columns import conditions_sql, named
 from tallymine.operators import support
 from tallymine.operators.itemsets import Itemsets, frequent_itemsets
 from tallymine.plans.ranking import top_per_group
@@ -100,7 +100,9 @@ def recommend(baskets: DataFrame, key: str, itemsets: Itemsets, min_confidence:
         .agg(F.min(F.struct("item_freq", "item"))["item"].alias("anchor"))
     )
     matches = support.match_sets(baskets, materialize(offers.join(anchors, "members")))
-    lacking = F.filter("offers", lambda offered: ~F.array_contains("items", offered["item"]))
+    # A basket can hold no more offers than it has items, so the best ones that it lacks are among these.
+    leading = F.slice("offers", 1, F.size("items") - F.size("members") + limit)
+    lacking = F.filter(leading, lambda offered: ~F.array_contains("items", offered["item"]))
     suggestions = (
         matches.select(key, F.inline(F.slice(lacking, 1, limit)))
         .groupBy(key, "item")
@@ -114,8 +116,8 @@ def class_rules(
     table: DataFrame, features: Sequence[str], label: str, min_support: float, min_confidence: float
 ) -> DataFrame:
     """Rules from conditions written ``column=value`` to a value of ``label``, mined from the labelled rows."""
-    conditions = F.array(*(F.concat(F.lit(f"{name}="), as_category(name)) for name in [*features, label]))
-    baskets = materialize(table.where(named(label).isNotNull()).select(conditions.alias("items")))
+    labelled = table.where(named(label).isNotNull())
+    baskets = materialize(labelled.selectExpr(f"{conditions_sql([*features, label])} AS items"))
     rules = association_rules(frequent_itemsets(baskets, min_support), min_confidence)
     prefix = f"{label}="
     to_label = rules.where(F.col("consequent").startswith(prefix))

@@ -4,6 +4,8 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
+from functools import partial
+from itertools import chain
 from statistics import mean
 
 from pyspark.ml import PipelineModel
@@ -41,7 +43,6 @@ def grow_readable_tree(table: DataFrame, features: Sequence[str], label: str, ma
     """
     training = TrainingSet.prepare(table, features, label, "one_hot")
     nodes = _nodes(table.sparkSession, training.train(replace(TREE, max_depth=max_depth)))
-    slots = training.slots()
 
     def describe(number: int, node_id: int) -> list[tuple]:
         node = nodes[number]
@@ -51,7 +52,8 @@ def grow_readable_tree(table: DataFrame, features: Sequence[str], label: str, ma
         matches, others = 2 * number, 2 * number + 1
         if node.split.leftCategoriesOrThreshold != [1.0]:
             matches, others = others, matches
-        test = (node_id, *slots[node.split.featureIndex], *facts)
+        slot = training.slots[node.split.featureIndex]
+        test = (node_id, slot.column, slot.category, *facts)
         return [test, *describe(matches, 2 * node_id), *describe(others, 2 * node_id + 1)]
 
     schema = "node_id int, column_name string, category string, n_rows bigint, gini double, predicted string"
@@ -65,8 +67,8 @@ def feature_importances(training: TrainingSet, learner: Learner = FOREST) -> Dat
     """
     shares = Counter()
     per_slot = training.train(learner).stages[-2].featureImportances.toArray().tolist()
-    for (name, _), share in zip(training.slots(), per_slot, strict=True):
-        shares[name] += share
+    for slot, share in zip(training.slots, per_slot, strict=True):
+        shares[slot.column] += share
     ranked = sorted(shares.items(), key=lambda entry: (-entry[1], entry[0]))
     rows = [(place, *entry) for place, entry in enumerate(ranked, 1)]
     return local_table(training.examples.sparkSession, rows, "place int, column_name string, importance double")
@@ -109,7 +111,7 @@ def cross_validate_depths(
         n_test, *n_correct = routed.agg(F.count("*"), *map(F.count_if, is_right)).first()
         return [(depth, fold, n_test, n) for depth, n in zip(depths, n_correct, strict=True) if n_test]
 
-    scores = [score for tested in run_together(spark, test, range(n_folds)) for score in tested]
+    scores = list(chain(*run_together(spark, [partial(test, fold) for fold in range(n_folds)])))
     means = {depth: mean(Fraction(n, n_test) for d, _, n_test, n in scores if d == depth) for depth in depths}
     best = max(sorted(depths), key=means.get)
     return local_table(

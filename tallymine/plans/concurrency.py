@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_JOBS = 5
 
 
-def run_together[T, R](spark: SparkSession, work: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
-    """``work`` applied to each argument, in order, with the resulting Spark jobs sharing the cluster.
+def run_together[R](spark: SparkSession, steps: Iterable[Callable[[], R]]) -> list[R]:
+    """The results of ``steps`` in order, with their Spark jobs sharing the cluster.
 
-    An iterative fit leaves executors idle between its steps; other fits fill those gaps.
+    An iterative fit leaves executors idle between its passes; the other steps fill those gaps.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Each call is wrapped on its own, so that no two threads share one set of job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(work), argument) for argument in arguments]
+        # Each step is wrapped on its own, so that no two threads share one set of job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [job.result() for job in running]
 
 

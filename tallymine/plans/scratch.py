@@ -1,6 +1,9 @@
 """Intermediate tables on shared storage, so that a lost executor never takes a result with it."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymine.sources import filesystem
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -16,19 +21,40 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
         return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 @cache
-def _run_folder(shared_folder: str, application_id: str) -> str:
-    return f"{shared_folder}/tallymine-{application_id}-{uuid4().hex}"
+def _run_name(application_id: str) -> str:
+    return f"tallymine-{application_id}-{uuid4().hex}"
+
+
+def _run_folder(spark: SparkSession) -> str:
+    folder = f"{_shared_folder(spark)}/{_run_name(spark.sparkContext.applicationId)}"
+    system, location = filesystem.locate(spark, folder)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = _run_folder(_shared_folder(spark), spark.sparkContext.applicationId)
-    filesystem.ensure_transient_folder(spark, folder)
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir`` that lasts until the application or the ``scratch_scope`` ends."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a new folder, removed with the block, so that a stream piles up none."""
+    folder = f"{_run_folder(spark)}/scope-{uuid4().hex}"
+    system, location = filesystem.locate(spark, folder)
+    system.mkdirs(location)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system.delete(location, True)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

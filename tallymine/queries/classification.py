@@ -3,6 +3,8 @@
 Vectors are rendered as numbers joined with commas.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +138,7 @@ def flower_species_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
         accuracy = rows.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")))
         return rows.withColumn("accuracy", accuracy.scalar())
 
-    return union_all(run_together(spark, predictions, (TREE, FOREST)))
+    return union_all(run_together(spark, [partial(predictions, learner) for learner in (TREE, FOREST)]))
 
 
 def approx_measurement_bins(spark: SparkSession, sf_dir: str) -> DataFrame:

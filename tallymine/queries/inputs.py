@@ -8,7 +8,6 @@ from tallymine.plans.scratch import materialize
 from tallymine.sources.tables import read_spread, read_table
 
 LINE_KEY = ("file_path", "byte_offset")
-PRODUCT_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
 DEPARTMENTS = tuple(str(number) for number in range(1, 19))
 KEY, LABEL = "specimen_id", "edibility"
 # The feature columns of a specimen, in table order.

@@ -12,10 +12,12 @@ from tallymine.plans.concurrency import union_all
 from tallymine.plans.ranking import top_rows
 from tallymine.plans.scratch import materialize, scratch_path
 from tallymine.queries.baskets import pivot_sum
-from tallymine.queries.inputs import FEATURES, KEY, LABEL, PRODUCT_COLUMNS, orders_and_products, plant_records, specimens
+from tallymine.queries.inputs import FEATURES, KEY, LABEL, orders_and_products, plant_records, specimens
 from tallymine.sources.delimited import parse_csv_lines, parse_ragged_lines, write_csv
 from tallymine.sources.tables import read_spread, read_table
 
+PRODUCT_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
+
 
 def scan_csv_header(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the raw product listings as columns, with a status for wrong widths and broken quotes."""
@@ -48,7 +50,7 @@ def table_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines, products = orders_and_products(spark, sf_dir)
     ranges = materialize(presence.species_ranges(plant_records(spark, sf_dir)))
     tables = {
-        "order_lines": lines,
+        "order_lines": read_table(spark, sf_dir, "order_lines"),
         "products": products,
         "baskets": baskets.build_baskets(lines, products),
         "presence_matrix": presence.presence_matrix(ranges, "species", presence.list_items(ranges)),

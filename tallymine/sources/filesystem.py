@@ -1,16 +1,22 @@
 """Path operations on whichever file system a path names, through Spark's own Hadoop client."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and the ``Path`` to use with it."""
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -22,7 +28,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly under ``folder``; none if the folder is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -30,15 +36,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def folder_uri(spark: SparkSession, path: str) -> str:
     """The escaped URI, ending in a slash, of the folder ``path`` or of the folder holding the file ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     status = system.getFileStatus(location)
     folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
-    return spark._jvm.org.apache.hadoop.fs.Path(folder.toString()).toUri().toString().rstrip("/") + "/"
-
-
-def ensure_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` if it is missing. Only a folder created here is removed when the application ends."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        system.mkdirs(location)
-        system.deleteOnExit(location)
+    return _hadoop_path(spark, folder.toString()).toUri().toString().rstrip("/") + "/"

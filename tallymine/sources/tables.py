@@ -12,13 +12,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The same table in at least as many partitions as there are cores, for work that is heavy per row.
+    """The same table in enough partitions to occupy the cores, for work that is heavy per row.
 
     A large table already is, and is not moved. A small one is dealt out in short runs of neighbouring
     rows, which is even whatever the keys are and keeps pre-aggregation effective on clustered data.
     """
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
+    if _fills(table, cores / 2):
         return table
-    return table.repartition(cores, F.floor(F.col("_metadata.row_index") / _ROWS_PER_RUN))
+    return table.repartition(cores, F.expr(f"_metadata.row_index div {_ROWS_PER_RUN}"))
+
+
+def _fills(table: DataFrame, n_tasks: float) -> bool:
+    """Whether a scan gives rows to that many tasks. Spark splits a file by size, but cannot split a row group."""
+    if len(table.inputFiles()) >= n_tasks:
+        return True
+    splits = table.select(F.spark_partition_id())
+    return splits.rdd.getNumPartitions() >= n_tasks and splits.distinct().count() >= n_tasks

@@ -25,8 +25,8 @@ def assignments(rows: DataFrame, key: str, measurements: Sequence[str], centres:
 
     Both are null for a row with a missing or infinite measurement.
     """
-    located = rows.select(named(key), nearest_centre(measured_vector(measurements), centres).alias("_nearest"))
-    assigned = located.select(
+    points = rows.withColumn("vector", measured_vector(measurements))
+    assigned = points.withColumn("_nearest", nearest_centre(centres)).select(
         named(key), F.col("_nearest.label").alias("centre"), F.col("_nearest.distance").alias("squared_distance")
     )
     return appending(assigned, folder, "assignments")

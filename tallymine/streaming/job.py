@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymine.plans.scratch import scratch_scope
 from tallymine.sources.stored import KeyedTable
 
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it on disk instead of the
@@ -83,7 +84,8 @@ def upserting(
         else:
             table.upsert(changed, label)
         if then:
-            then(label)
+            with scratch_scope(table.spark):
+                then(label)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store_batch)
     return StreamJob(totals.sparkSession, folder, writer, result or table.read)
