@@ -32,23 +32,51 @@ def _item_bitmaps(baskets: pa.Array, items: pa.Array) -> np.ndarray:
     return bitmaps
 
 
-def count_sets(batches: Iterator[pa.RecordBatch], items: Sequence[str], sets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``members`` and ``freq`` of the ``sets`` that one partition's baskets hold, as positions in ``items``."""
-    known = pa.array(items, pa.string())
-    freq = np.zeros(len(sets), np.int64)
+def _with_bitmaps(batches: Iterator[pa.RecordBatch], items: pa.Array) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The baskets in pieces small enough for their ``_item_bitmaps`` to stay within ``_BITMAP_BITS``."""
     baskets_at_once = _BITMAP_BITS // len(items)
     for batch in batches:
         for first in range(0, batch.num_rows, baskets_at_once):
-            bitmaps = _item_bitmaps(batch.column(0).slice(first, baskets_at_once), known)
-            step = _WORDS_PER_STEP // bitmaps.shape[1] + 1
-            for start in range(0, len(sets), step):
-                holding_all = np.bitwise_and.reduce(bitmaps[sets[start : start + step].T])
-                freq[start : start + step] += np.bitwise_count(holding_all).sum(axis=1, dtype=np.int64)
+            piece = batch.slice(first, baskets_at_once)
+            yield piece, _item_bitmaps(piece["items"], items)
+
+
+def count_sets(batches: Iterator[pa.RecordBatch], items: pa.Array, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``members`` and ``freq`` of the ``sets`` that one partition's baskets hold, as positions in ``items``."""
+    freq = np.zeros(len(sets), np.int64)
+    for _, bitmaps in _with_bitmaps(batches, items):
+        step = _WORDS_PER_STEP // bitmaps.shape[1] + 1
+        for start in range(0, len(sets), step):
+            holding_all = np.bitwise_and.reduce(bitmaps[sets[start : start + step].T])
+            freq[start : start + step] += np.bitwise_count(holding_all).sum(axis=1, dtype=np.int64)
     seen = np.flatnonzero(freq)
     members = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * sets.shape[1], sets[seen].ravel())
     yield pa.record_batch({"members": members, "freq": freq[seen]})
 
 
+def fire_rules(
+    batches: Iterator[pa.RecordBatch], items: pa.Array, rules: np.ndarray, confidences: np.ndarray, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Per basket ``key``: ``place``, ``item`` and ``confidence`` of the first ``limit`` rules that offer it a new item.
+
+    A rule is a row of positions in ``items``: its antecedent, then its consequent.
+    """
+    for baskets, holding in _with_bitmaps(batches, items):
+        lacking = ~holding
+        chosen, n_chosen = np.full((baskets.num_rows, limit), -1), np.zeros(baskets.num_rows, np.int64)
+        for number, rule in enumerate(rules):
+            firing = np.bitwise_and.reduce(holding[rule[:-1]]) & lacking[rule[-1]]
+            lacking[rule[-1]] ^= firing
+            rows = np.flatnonzero(np.unpackbits(firing.view(np.uint8), bitorder="little").view(bool))
+            rows = rows[n_chosen[rows] < limit]
+            chosen[rows, n_chosen[rows]] = number
+            n_chosen[rows] += 1
+        rows, places = np.nonzero(chosen >= 0)
+        fired = chosen[rows, places]
+        offers = {"item": items.take(rules[fired, -1]), "confidence": confidences[fired]}
+        yield pa.record_batch({"key": baskets["key"].take(rows), "place": places.astype(np.int32) + 1, **offers})
+
+
 def count_partners(group: pa.Table, limit: int | None, min_freq: int, later_only: bool) -> pa.Table:
     """``code``, ``partner`` and ``freq`` for the items that one group of baskets is in charge of.
 

@@ -38,8 +38,9 @@ def count_partners(
     """
     items = materialize(number_rows(memberships.groupBy("item").count(), [], ["item"], "code"))
     baskets = materialize(_route_to_groups(memberships, key, items))
+    # Sorting keeps the explode out of generated code, which would hold all copies of a huge basket at once.
     counted = (
-        baskets.withColumn("group", F.explode(F.array_distinct("groups")))
+        baskets.withColumn("group", F.explode(F.array_sort(F.array_distinct("groups"))))
         .groupBy("group")
         .applyInArrow(
             lambda group: kernels.count_partners(group, limit, min_freq, later_only),

@@ -50,7 +50,8 @@ class SetSpace:
             # MLlib cannot fit to nothing. One empty set gives a model that then has no rows to assign.
             nothing = local_table(points.sparkSession, [([], 1)], "items array<string>, weight bigint")
             points = self.vectorizer.transform(nothing)
-        learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", solver="block")
+        # The block solver, which MLlib would choose for dense data, fails if it finds fewer than k centres.
+        learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", solver="row")
         return SetClustering(self, learner.setPredictionCol("cluster").fit(points))
 
 

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallymine.functions import kernels
 from tallymine.functions.columns import conditions_sql, named
 from tallymine.operators import support
 from tallymine.operators.itemsets import Itemsets, frequent_itemsets
+from tallymine.plans.bounds import collect_in_pieces, local_table
+from tallymine.plans.concurrency import union_all
 from tallymine.plans.ranking import top_per_group
 from tallymine.plans.scratch import materialize
 
@@ -85,31 +89,25 @@ def check_rules(itemsets: Itemsets, min_confidence: float, held_out: DataFrame)
 def recommend(baskets: DataFrame, key: str, itemsets: Itemsets, min_confidence: float, limit: int) -> DataFrame:
     """``key``, ``place``, ``item`` and ``confidence`` of the best items that the rules say each basket lacks.
 
-    Rules with the same antecedent are matched as one, and only against baskets that hold its rarest item.
+    Every task runs the rules, best first, over bitmaps of its own baskets, so no basket is shuffled or copied.
+    Rules that do not fit on one list take further passes, whose suggestions are then ranked together.
     """
-    offer = F.struct((-F.col("confidence")).alias("doubt"), F.col("consequent").alias("item"))
-    offers = (
-        association_rules(itemsets, min_confidence)
-        .groupBy(F.col("antecedent").alias("members"))
-        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
-    )
-    anchors = (
-        itemsets.sets.select(F.col("items").alias("members"), F.explode("items").alias("item"))
-        .join(itemsets.singles(), "item")
-        .groupBy("members")
-        .agg(F.min(F.struct("item_freq", "item"))["item"].alias("anchor"))
-    )
-    matches = support.match_sets(baskets, materialize(offers.join(anchors, "members")))
-    # A basket can hold no more offers than it has items, so the best ones that it lacks are among these.
-    leading = F.slice("offers", 1, F.size("items") - F.size("members") + limit)
-    lacking = F.filter(leading, lambda offered: ~F.array_contains("items", offered["item"]))
-    suggestions = (
-        matches.select(key, F.inline(F.slice(lacking, 1, limit)))
-        .groupBy(key, "item")
-        .agg((-F.min("doubt")).alias("confidence"))
-    )
-    ranked = top_per_group(suggestions, key, [F.desc("confidence"), "item"], limit)
-    return ranked.select(key, "place", "item", "confidence")
+    rules = association_rules(itemsets, min_confidence).select("antecedent", "consequent", "confidence")
+    keyed = baskets.select(named(key).alias("key"), "items")
+    schema = f"key {keyed.schema['key'].dataType.simpleString()}, place int, item string, confidence double"
+
+    def suggest(listed: Sequence[Row]) -> DataFrame:
+        ranked = sorted(listed, key=lambda rule: (-rule.confidence, rule.consequent))
+        items, coded = support.encode_sets([(*rule.antecedent, rule.consequent) for rule in ranked])
+        confidences = np.array([rule.confidence for rule in ranked])
+        return keyed.mapInArrow(lambda batches: kernels.fire_rules(batches, items, coded, confidences, limit), schema)
+
+    passes = [suggest(listed) for listed in collect_in_pieces(rules, support.MAX_LISTED_SETS)]
+    suggestions = union_all(passes) if passes else local_table(baskets.sparkSession, [], schema)
+    if len(passes) > 1:
+        best = suggestions.groupBy("key", "item").agg(F.max("confidence").alias("confidence"))
+        suggestions = top_per_group(best, "key", [F.desc("confidence"), "item"], limit)
+    return suggestions.select(F.col("key").alias(key), "place", "item", "confidence")
 
 
 def class_rules(

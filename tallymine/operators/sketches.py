@@ -51,7 +51,8 @@ def heavy_words(words: DataFrame, min_share: float) -> DataFrame:
         .groupBy("lane")
         .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", "word", counters).alias("sketch"))
     )
-    merged = lanes.agg(
+    # A constant key gives no row for no words, where a global aggregate would fail to combine no sketches.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("n").alias("total_words"), F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / min_share)))

@@ -3,14 +3,16 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions import kernels
 from tallymine.functions.columns import text_array
-from tallymine.plans.bounds import collect_if_small, join_lookup, local_table
+from tallymine.plans.bounds import collect_if_small, collect_in_pieces, local_table
+from tallymine.plans.concurrency import union_all
 
-#: The most itemsets that are ever sent to the tasks as a list. Every caller has another way beyond it.
+#: The most itemsets that are ever sent to the tasks as one list. Every caller has another way beyond it.
 MAX_LISTED_SETS = 600_000
 #: The most items whose pairs all fit on such a list.
 MAX_PAIRED_ITEMS = 1_000
@@ -23,8 +25,20 @@ def count_items(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
 
 
-def _count_coded(baskets: DataFrame, items: Sequence[str], sets: np.ndarray) -> DataFrame:
-    """``items`` and ``freq`` of the sets that occur, in one pass. A row of ``sets`` holds positions in ``items``.
+def encode_sets(sets: Sequence[Itemset]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct items of ``sets``, and each set as a row of positions among them.
+
+    Shorter sets repeat their first member, which evens out the rows without changing which baskets hold them.
+    """
+    position = {item: at for at, item in enumerate(sorted({item for itemset in sets for item in itemset}))}
+    width = max(map(len, sets))
+    padded = (itemset[:1] * (width - len(itemset)) + itemset for itemset in sets)
+    coded = np.array([[position[item] for item in itemset] for itemset in padded], np.int32)
+    return pa.array(list(position), pa.string()), coded
+
+
+def _count_coded(baskets: DataFrame, items: pa.Array, sets: np.ndarray) -> DataFrame:
+    """``items`` and ``freq`` of the encoded sets that occur, in one pass.
 
     Every task counts all sets in its own baskets by intersecting item bitmaps, and only those counts are
     shuffled. No basket moves or is expanded, so neither a popular item nor a huge basket slows a task.
@@ -32,7 +46,7 @@ def _count_coded(baskets: DataFrame, items: Sequence[str], sets: np.ndarray) ->
     partial = baskets.select("items").mapInArrow(
         lambda batches: kernels.count_sets(batches, items, sets), "members array<int>, freq bigint"
     )
-    names = F.transform(F.array_distinct("members"), lambda member: F.get(text_array(items), member))
+    names = F.transform(F.array_distinct("members"), lambda member: F.get(text_array(items.to_pylist()), member))
     return partial.groupBy("members").agg(F.sum("freq").alias("freq")).select(names.alias("items"), "freq")
 
 
@@ -40,20 +54,24 @@ def count_listed(baskets: DataFrame, sets: Sequence[Itemset], min_freq: int = 1)
     """The basket count of each listed set that reaches ``min_freq``."""
     if not sets:
         return {}
-    items = sorted({item for itemset in sets for item in itemset})
-    position = {item: at for at, item in enumerate(items)}
-    width = max(map(len, sets))
-    # Repeating a member brings every set to the same width without changing which baskets hold it.
-    padded = (itemset + itemset[:1] * (width - len(itemset)) for itemset in sets)
-    coded = np.array([[position[item] for item in itemset] for itemset in padded], np.int32)
-    counted = _count_coded(baskets, items, coded).where(F.col("freq") >= min_freq).toArrow().to_pydict()
+    counted = _count_coded(baskets, *encode_sets(sets)).where(F.col("freq") >= min_freq).toArrow().to_pydict()
     return dict(zip(map(tuple, counted["items"]), counted["freq"], strict=True))
 
 
+def count_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """``items`` and ``freq`` for each of the distinct ``items`` arrays in ``sets`` that some basket holds.
+
+    The baskets are read once for every ``MAX_LISTED_SETS`` sets.
+    """
+    lists = collect_in_pieces(sets.select("items"), MAX_LISTED_SETS)
+    passes = [_count_coded(baskets, *encode_sets([tuple(row["items"]) for row in rows])) for rows in lists]
+    return union_all(passes) if passes else counts_table(baskets.sparkSession, {})
+
+
 def count_pairs_among(baskets: DataFrame, items: Iterable[str]) -> DataFrame:
     """``items`` and ``freq`` of each given item, and of each pair of them, that some basket holds."""
-    names = sorted(items)
-    if not names:
+    names = pa.array(sorted(items), pa.string())
+    if not len(names):
         return counts_table(baskets.sparkSession, {})
     return _count_coded(baskets, names, np.column_stack(np.triu_indices(len(names))).astype(np.int32))
 
@@ -67,23 +85,3 @@ def listed_counts(sets: DataFrame) -> dict[Itemset, int] | None:
 def counts_table(spark: SparkSession, counts: Mapping[Itemset, int]) -> DataFrame:
     """Listed basket counts as a table of ``items`` and ``freq``."""
     return local_table(spark, counts.items(), "items array<string>, freq bigint")
-
-
-def match_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every basket beside each row of ``sets`` whose ``members`` it holds, for any number of sets.
-
-    A set is only tried on the baskets that hold its ``anchor``: one of its members, at best the rarest.
-    """
-    tried = join_lookup(baskets.withColumn("anchor", F.explode("items")), sets, "anchor")
-    holds_all = F.forall("members", lambda member: F.array_contains("items", member))
-    return tried.where(holds_all).drop("anchor")
-
-
-def count_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """``items`` and ``freq`` for each of the distinct ``items`` arrays in ``sets`` that some basket holds."""
-    rows = collect_if_small(sets.select("items"), MAX_LISTED_SETS)
-    if rows is not None:
-        return counts_table(baskets.sparkSession, count_listed(baskets, [tuple(row["items"]) for row in rows]))
-    anchored = sets.select(F.col("items").alias("members"), F.get("items", 0).alias("anchor"))
-    matches = match_sets(baskets.select("items"), anchored)
-    return matches.groupBy(F.col("members").alias("items")).agg(F.count("*").alias("freq"))

@@ -1,6 +1,7 @@
 """The only ways in which this library broadcasts or collects a table: behind a check of its size."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -48,6 +49,12 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def collect_in_pieces(table: DataFrame, max_rows: int) -> Iterator[Sequence[Row]]:
+    """All rows of a model-sized table, in one piece if that has at most ``max_rows`` and otherwise in several."""
+    rows = collect_if_small(table, max_rows)
+    return batched(table.toLocalIterator() if rows is None else rows, max_rows)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a table that lives in the JVM, so that reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)

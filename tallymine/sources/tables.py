@@ -12,14 +12,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The same table in enough partitions to occupy the cores, for work that is heavy per row.
+    """The same table for work that is heavy per row: repartitioned if its scan would leave most cores idle.
 
-    A large table already is, and is not moved. A small one is dealt out in short runs of neighbouring
-    rows, which is even whatever the keys are and keeps pre-aggregation effective on clustered data.
+    A large table is therefore never moved. A small one is dealt out in short runs of neighbouring rows,
+    which is even whatever the keys are and keeps pre-aggregation effective on clustered data.
     """
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if _fills(table, cores / 2):
+    if _fills(table, cores / 3):
         return table
     return table.repartition(cores, F.expr(f"_metadata.row_index div {_ROWS_PER_RUN}"))
 

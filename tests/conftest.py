@@ -3,15 +3,16 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tallymine.plans import bounds
+from tallymine.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tallymine tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
@@ -40,3 +41,11 @@ def either_join(request, monkeypatch):
     """Runs a test once with lookups broadcast and once as if they were too large for that."""
     if request.param == "salted":
         monkeypatch.setattr(bounds, "BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps every shuffle partition apart, as a large table would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -1,11 +1,17 @@
 """Helpers for comparing Spark results with SQL and with plain Python."""
 
+import random
+from collections import Counter
+from collections.abc import Iterable
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymine.plans.bounds import local_table
 
 
 def run_sql(sql: str, sf_dir: str) -> pa.Table:
@@ -51,17 +57,47 @@ def query_name(value) -> str:
     return getattr(value, "__name__", "sql")
 
 
-def squared_distances(points, others) -> np.ndarray:
-    """The squared Euclidean distance from every row of ``points`` to every row of ``others``."""
-    points, others = np.asarray(points, float), np.asarray(others, float)
-    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1), 0)
+def write_file(path: Path, text: str) -> str:
+    """Write ``text`` as UTF-8 with its line ends untouched, and return the path as Spark takes it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def part_lines(folder: Path) -> list[list[str]]:
+    """The lines of each data file that Spark wrote to ``folder``."""
+    return [part.read_bytes().decode().split("\n")[:-1] for part in sorted(folder.rglob("part-*"))]
+
+
+def random_baskets(seed: int, n_baskets: int) -> list[list[str]]:
+    """Baskets over awkwardly named items of falling popularity, and one basket that holds them all."""
+    items = ["milk", "Milk", "milk ", "", "a,b", "é", "😀", "\uffee", "tea"]
+    draw = random.Random(seed)
+    baskets = [[item for rank, item in enumerate(items, 1) if draw.random() < 0.8 / rank] for _ in range(n_baskets)]
+    return [sorted(basket) for basket in [*baskets, items] if basket]
+
+
+def basket_table(spark: SparkSession, baskets: Iterable[list[str]], first_id: int = 0) -> DataFrame:
+    """``order_id`` and ``items`` of the baskets, numbered in order."""
+    rows = [(str(number), basket) for number, basket in enumerate(baskets, first_id)]
+    return local_table(spark, rows, "order_id string, items array<string>").coalesce(2)
+
+
+def subset_counts(baskets: Iterable[list[str]], min_freq: float = 1) -> Counter:
+    """How many baskets hold each non-empty set, by listing every subset of every basket."""
+    counts = Counter(part for basket in baskets for n in range(len(basket)) for part in combinations(basket, n + 1))
+    return Counter({part: freq for part, freq in counts.items() if freq >= min_freq})
+
+
+def itemset_counts(table: DataFrame) -> dict[tuple[str, ...], int]:
+    """A table of ``items`` and ``freq`` as a mapping, after checking that no set is listed twice."""
+    rows = table.select("items", "freq").collect()
+    counts = {tuple(items): freq for items, freq in rows}
+    assert len(counts) == len(rows)
+    return counts
 
 
-def pairwise_silhouettes(points, clusters) -> np.ndarray:
-    """Each point's silhouette by its definition, from the distances to all other points."""
-    member = np.asarray(clusters)[:, None] == np.unique(clusters)
-    sums, sizes = squared_distances(points, points) @ member, member.sum(axis=0)
-    companions = member @ sizes - 1
-    a = sums[member] / np.maximum(companions, 1)
-    b = np.where(member, np.inf, sums / sizes).min(axis=1)
-    return np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=(companions > 0) & (a != b))
+def rule_confidences(counts: Counter) -> dict[tuple[tuple[str, ...], str], float]:
+    """The confidence of every antecedent and consequent into which a counted set can be split."""
+    splits = ((items[:at] + items[at + 1 :], items[at], n) for items, n in counts.items() for at in range(len(items)))
+    return {(antecedent, consequent): n / counts[antecedent] for antecedent, consequent, n in splits if antecedent}

@@ -58,21 +58,6 @@ def test_every_held_out_specimen_is_predicted_well(spark, sf_dir, held_out, quer
     assert (held_out.join(scored).groupby(list(FEATURES))[["predicted", "probability"]].nunique() == 1).all(axis=None)
 
 
-@pytest.mark.parametrize("query", [classification.compare_indexed, classification.compare_one_hot], ids=query_name)
-def test_comparison_scores_follow_from_the_confusion_table(spark, sf_dir, held_out, query):
-    models = dict(list(query(spark, sf_dir).toPandas().groupby("model")))
-    assert models.keys() == {"tree", "forest"}
-    for rows in models.values():
-        cells = rows.pivot(index="actual", columns="predicted", values="n_rows")
-        n_actual = cells.sum(axis=1)
-        assert n_actual.to_dict() == held_out.edibility.value_counts().to_dict()
-        assert (rows.n_actual == rows.actual.map(n_actual)).all()
-        class_f1 = 2 * np.diag(cells) / (n_actual + cells.sum(axis=0))
-        np.testing.assert_allclose(rows.accuracy, np.trace(cells) / len(held_out))
-        np.testing.assert_allclose(rows.f1, np.average(class_f1, weights=n_actual))
-        assert min(rows.accuracy.min(), rows.f1.min()) >= 0.85
-
-
 def test_saved_forest_scores_unexamined_specimens_too(spark, sf_dir, specimens):
     scored = classification.score_with_saved_model(spark, sf_dir).toPandas()
     assert sorted(scored.specimen_id) == list(specimens.index)

@@ -1,5 +1,7 @@
 """The word reports on the sample tables."""
 
+import json
+
 import pytest
 
 from tallymine.queries import words, words_sql
@@ -34,6 +36,17 @@ def test_report_matches_sql(spark, sf_dir, query, sql):
     assert_matches_sql(query(spark, sf_dir), sql, sf_dir)
 
 
+def test_json_count_lines_are_valid_json(spark, sf_dir):
+    written = words.sink_counts_json(spark, sf_dir)
+    assert_matches_sql(written.drop("line_text"), words_sql.BOUNDARY_COUNTS, sf_dir)
+    assert all([json.loads(part) for part in line.split("\t")] == [word, n] for word, n, line in written.collect())
+
+
+def test_counts_are_sorted_by_their_bytes(spark, sf_dir):
+    tokens = [row.word.encode() for row in words.sort_counts_by_word(spark, sf_dir).collect()]
+    assert tokens == sorted(tokens)
+
+
 def test_vocabulary_estimates_are_close(spark, sf_dir):
     exact = {(r["scope"], r["folder"]): r for r in run_sql(words_sql.EXACT_VOCABULARY_SIZES, sf_dir).to_pylist()}
     estimates = words.approx_vocabulary_size(spark, sf_dir).collect()
