@@ -44,7 +44,7 @@ def mining(memberships: str, min_support: float | str) -> str:
     """
 
 
-ORDER_NUMBER = "try_cast(trim(order_id) AS DOUBLE)"
+ORDER_NUMBER = "if(regexp_full_match(order_id, ' *[-+.0-9eE]+ *'), try_cast(order_id AS DOUBLE), NULL)"
 _BASKET_LISTS = f"SELECT basket AS order_id, list(item ORDER BY item) AS items FROM ({_order_items()}) GROUP BY 1"
 _RENDERED_RULES = "SELECT * REPLACE (array_to_string(antecedent, '|') AS antecedent) FROM rules"
 

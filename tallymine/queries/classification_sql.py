@@ -57,9 +57,11 @@ WHERE NOT {TRAINS} GROUP BY specimen_id
 """
 
 INDEX_STATISTICS = f"""
-SELECT column_name, count(*) AS n_values, avg(category_index) AS mean, stddev_samp(category_index) AS stddev,
-       min(category_index) AS min_value, max(category_index) AS max_value, min_value = max_value AS is_constant
-FROM {_ALL_CELLS} JOIN ({CATEGORY_INDEXES}) USING (column_name, category) GROUP BY column_name
+SELECT column_name, count(category_index) AS n_values, avg(category_index) AS mean,
+       stddev_samp(category_index) AS stddev, min(category_index) AS min_value, max(category_index) AS max_value,
+       count(DISTINCT category_index) = 1 AS is_constant
+FROM {_ALL_CELLS} JOIN ({CATEGORY_INDEXES}) USING (column_name, category)
+RIGHT JOIN unnest({["edibility", *FEATURES]}) AS names(column_name) USING (column_name) GROUP BY 1
 """
 
 SPLIT_IMPURITIES = f"""
