@@ -77,17 +77,20 @@ def fire_rules(
         yield pa.record_batch({"key": baskets["key"].take(rows), "place": places.astype(np.int32) + 1, **offers})
 
 
-def count_partners(group: pa.Table, limit: int | None, min_freq: int, later_only: bool) -> pa.Table:
+def count_partners(group: pa.Table, shared: pa.Array, limit: int | None, min_freq: int, later_only: bool) -> pa.Table:
     """``code``, ``partner`` and ``freq`` for the items that one group of baskets is in charge of.
 
-    ``codes`` lists a basket's items and ``groups`` the group in charge of each. A group with a negative
-    number sees only some of its items' baskets, so it must leave ``limit`` and ``min_freq`` for later.
+    ``codes`` lists a basket's items and ``groups`` the group in charge of each. A row with a ``shared_no`` lists
+    only one item; the whole basket is that entry of ``shared``. A group with a negative number sees only some of
+    its items' baskets, so it must leave ``limit`` and ``min_freq`` for later.
     """
     number = group["group"][0].as_py()
-    baskets = group["codes"].combine_chunks()
+    listed = group["codes"].combine_chunks()
+    baskets = pa.concat_arrays([shared.cast(listed.type), listed])
+    basket_at = pc.coalesce(group["shared_no"], np.arange(len(shared), len(baskets))).to_numpy()
     in_charge = group["groups"].combine_chunks().flatten().to_numpy() == number
-    owners = baskets.flatten().to_numpy()[in_charge]
-    holders = pc.list_parent_indices(baskets).to_numpy()[in_charge][np.argsort(owners)]
+    owners = listed.flatten().to_numpy()[in_charge]
+    holders = basket_at[pc.list_parent_indices(listed).to_numpy()[in_charge][np.argsort(owners)]]
     codes, n_holders = np.unique(owners, return_counts=True)
     found = []
     for code, holding in zip(codes, np.split(holders, np.cumsum(n_holders)[:-1]), strict=True):

@@ -2,8 +2,10 @@
 
 import heapq
 import math
-from itertools import combinations
+from bisect import bisect
+from itertools import accumulate, combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from tallymine.plans.scratch import materialize
 
 #: About how many baskets one task holds at a time while it counts partners.
 BASKETS_PER_GROUP = 250_000
+#: Baskets with more items than this are sent to the executors whole, up to a total of ``MAX_SHARED_CODES`` items.
+HUGE_BASKET = 1_000
+MAX_SHARED_CODES = 8_000_000
 #: The best pairs are first looked for among this many of the commonest items.
 HEAD_ITEMS = 256
 
@@ -34,18 +39,15 @@ def count_partners(
 
     Items are dealt out to groups. A group receives each basket that holds one of its items once, as an
     array of integers, and finishes one item at a time, so only wanted pairs ever become rows. An item with
-    too many baskets for one group is split over several, and their partial counts are added up.
+    too many baskets for one group is split over several, and their partial counts are added up. Huge baskets,
+    which nearly every group would need, go to the executors once instead of through the shuffle.
     """
     items = materialize(number_rows(memberships.groupBy("item").count(), [], ["item"], "code"))
-    baskets = materialize(_route_to_groups(memberships, key, items))
-    # Sorting keeps the explode out of generated code, which would hold all copies of a huge basket at once.
-    counted = (
-        baskets.withColumn("group", F.explode(F.array_sort(F.array_distinct("groups"))))
-        .groupBy("group")
-        .applyInArrow(
-            lambda group: kernels.count_partners(group, limit, min_freq, later_only),
-            "code int, partner int, freq bigint",
-        )
+    baskets = materialize(_assign_groups(memberships, key, items))
+    copies, shared = _copy_to_groups(baskets)
+    counted = copies.groupBy("group").applyInArrow(
+        lambda group: kernels.count_partners(group, shared, limit, min_freq, later_only),
+        "code int, partner int, freq bigint",
     )
     pairs = counted.groupBy("code", F.col("partner").alias("partner_code")).agg(F.sum("freq").alias("freq"))
     pairs = pairs.where(F.col("freq") >= min_freq)
@@ -61,8 +63,8 @@ def count_partners(
     )
 
 
-def _route_to_groups(memberships: DataFrame, key: str, items: DataFrame) -> DataFrame:
-    """Per basket, its item ``codes`` and the ``groups`` in charge of them; those of split items are negative."""
+def _assign_groups(memberships: DataFrame, key: str, items: DataFrame) -> DataFrame:
+    """Per basket ``id``, its item ``codes`` and the ``groups`` in charge of them, negative for split items."""
     total = items.agg(F.sum("count")).first()[0] or 1
     n_groups = max(math.ceil(total / BASKETS_PER_GROUP), 2 * items.sparkSession.sparkContext.defaultParallelism)
     pieces = F.ceil(F.col("count") / (total / n_groups / 2))
@@ -70,7 +72,27 @@ def _route_to_groups(memberships: DataFrame, key: str, items: DataFrame) -> Data
     slot = F.pmod(F.hash("code", F.pmod(F.xxhash64(key), "pieces")), F.lit(n_groups))
     group = F.when(F.col("pieces") > 1, -1 - slot).otherwise(slot)
     baskets = coded.groupBy(key).agg(F.collect_set(F.struct("code", group.alias("group"))).alias("entries"))
-    return baskets.select(F.col("entries.code").alias("codes"), F.col("entries.group").alias("groups"))
+    return baskets.selectExpr("monotonically_increasing_id() AS id", "entries.code AS codes", "entries.group AS groups")
+
+
+def _copy_to_groups(baskets: DataFrame) -> tuple[DataFrame, pa.Array]:
+    """The rows of each ``group``, and the largest baskets, as many as fit ``MAX_SHARED_CODES``, that they refer to."""
+    sizes = baskets.select("id", F.size("codes").alias("size")).where(F.col("size") > HUGE_BASKET)
+    largest = sizes.orderBy(F.desc("size")).take(MAX_SHARED_CODES // HUGE_BASKET)
+    ids = [row.id for row in largest[: bisect(list(accumulate(row.size for row in largest)), MAX_SHARED_CODES)]]
+    is_shared = F.col("id").isin(ids)
+    shared = baskets.where(is_shared).select("id", "codes").toArrow()
+    numbers = local_table(baskets.sparkSession, enumerate(shared["id"].to_pylist()), "shared_no bigint, id bigint")
+    pointers = (
+        baskets.where(is_shared)
+        .join(numbers, "id")
+        .select("shared_no", F.inline(F.arrays_zip("codes", "groups")).alias("code", "group"))
+        .select("group", F.array("code").alias("codes"), F.array("group").alias("groups"), "shared_no")
+    )
+    # Sorting keeps the explode out of generated code, which would hold all copies of a basket at once.
+    group = F.explode(F.array_sort(F.array_distinct("groups"))).alias("group")
+    copies = baskets.where(~is_shared).select(group, "codes", "groups")
+    return copies.unionByName(pointers, allowMissingColumns=True), shared["codes"].combine_chunks()
 
 
 def count_pairs(baskets: DataFrame, key: str, min_freq: int = 1) -> DataFrame:

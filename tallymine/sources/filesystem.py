@@ -34,6 +34,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder tree at ``path``."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def folder_uri(spark: SparkSession, path: str) -> str:
     """The escaped URI, ending in a slash, of the folder ``path`` or of the folder holding the file ``path``."""
     system, location = locate(spark, path)

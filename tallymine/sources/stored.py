@@ -3,21 +3,25 @@
 Each change is written to a subfolder of its own and counts only once Spark's ``_SUCCESS`` marker is there.
 Nothing is renamed, overwritten or deleted, so a stopped write is invisible and earlier states stay
 readable. A change carries a label, the name of its delivery or micro-batch, and a second change under the
-same label does nothing: a job can simply be run again after a failure. One process may write at a time.
+same label does nothing: a job can simply be run again after a failure.
+
+A table object sees the folder as it was at first use, plus its own writes. Only one may write at a time.
 """
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymine.sources import filesystem
 
-CHANGES_PER_SNAPSHOT = 16
+MIN_CHANGES_PER_SNAPSHOT = 16
 
 _LABEL = r"[A-Za-z0-9_-]+"
 _VERSION_NAME = re.compile(rf"(?P<number>\d{{10}})\.(?P<kind>changes|snapshot)\.(?P<label>{_LABEL})\.[0-9a-f]+")
@@ -28,6 +32,7 @@ class _Version(NamedTuple):
     number: int
     kind: str
     label: str
+    n_bytes: int
 
 
 class StoredTable:
@@ -36,18 +41,19 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-
-    def has(self, label: str) -> bool:
-        """Whether the write called ``label`` has completed."""
-        return self._written_as(label) is not None
+        self._schema: StructType | None = None
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
-        return {version.label for version in filter(self._is_complete, self._attempts())}
+        return {version.label for version in self._versions}
+
+    def has(self, label: str) -> bool:
+        """Whether the write called ``label`` has completed."""
+        return label in self.labels()
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has completed, or had before the one labelled ``before``."""
-        return bool(self._live_versions(before))
+        return bool(self._versions) and self._versions[0].label != before
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` to the table."""
@@ -61,49 +67,43 @@ class StoredTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was just before the write labelled ``before``."""
-        return self.spark.read.parquet(*self._live_paths(before))
+        return self._scan(self._live_versions(before))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the completed write called ``label`` brought."""
-        return self.spark.read.parquet(self._written_as(label).path)
+        return self._scan([next(version for version in self._versions if version.label == label)])
+
+    @cached_property
+    def _versions(self) -> list[_Version]:
+        """The completed writes, oldest first."""
+        names = filter(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.folder))
+        return [self._describe(n) for n in names if filesystem.exists(self.spark, f"{self.folder}/{n}/_SUCCESS")]
+
+    def _describe(self, name: str) -> _Version:
+        path, parts = f"{self.folder}/{name}", _VERSION_NAME.fullmatch(name)
+        return _Version(path, int(parts["number"]), parts["kind"], parts["label"], filesystem.size_of(self.spark, path))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
-        number = max((version.number + 1 for version in self._attempts()), default=0)
-        path = f"{self.folder}/{number:010d}.{kind}.{label}.{uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-
-    def _attempts(self) -> list[_Version]:
-        names = map(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.folder))
-        return [
-            _Version(f"{self.folder}/{name[0]}", int(name["number"]), name["kind"], name["label"])
-            for name in names
-            if name
-        ]
-
-    def _is_complete(self, version: _Version) -> bool:
-        return filesystem.exists(self.spark, f"{version.path}/_SUCCESS")
-
-    def _written_as(self, label: str) -> _Version | None:
-        return next(filter(self._is_complete, (v for v in self._attempts() if v.label == label)), None)
+        earlier = self._versions
+        number = earlier[-1].number + 1 if earlier else 0
+        name = f"{number:010d}.{kind}.{label}.{uuid4().hex[:8]}"
+        # After an interrupted write, only the folder can tell whether it completed.
+        del self._versions
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/{name}")
+        self._versions, self._schema = [*earlier, self._describe(name)], rows.schema
 
     def _live_versions(self, before: str | None = None) -> list[_Version]:
         """The last snapshot and the changes after it, oldest first."""
-        end = before and self._written_as(before)
-        attempts = list(takewhile(lambda version: version != end, self._attempts()))
-        live = []
-        for version in filter(self._is_complete, reversed(attempts)):
-            live.append(version)
-            if version.kind == "snapshot":
-                break
-        return live[::-1]
-
-    def _live_paths(self, before: str | None) -> list[str]:
-        paths = [version.path for version in self._live_versions(before)]
-        if not paths:
+        versions = list(takewhile(lambda version: version.label != before, self._versions))
+        if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        return paths
+        return versions[max((at for at, version in enumerate(versions) if version.kind == "snapshot"), default=0) :]
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        self._schema = self._schema or self.spark.read.parquet(versions[0].path).schema
+        return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
 
 
 class KeyedTable(StoredTable):
@@ -116,26 +116,26 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace the rows with these keys and add those with new ones.
 
-        Only ``rows`` are written, apart from a snapshot every ``CHANGES_PER_SNAPSHOT`` upserts that keeps
-        reading cheap.
+        Only ``rows`` are written. A snapshot follows once the changes have outgrown the last one, which keeps
+        reading proportional to the table and all writing proportional to the changes.
         """
         if not self.has(label):
             self._write(rows, "changes", label)
-            if len(self._live_versions()) > CHANGES_PER_SNAPSHOT:
+            base, *changes = self._live_versions()
+            if len(changes) >= MIN_CHANGES_PER_SNAPSHOT and sum(change.n_bytes for change in changes) >= base.n_bytes:
                 self._write(self.read(), "snapshot", label)
 
     def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now or just ``before`` a labelled write; only the keys of ``among`` if that is given."""
-        oldest, *later = self._live_paths(before)
-        base = self.spark.read.parquet(oldest)
+        oldest, *later = self._live_versions(before)
+        base = self._restrict(self._scan([oldest]), among)
         if not later:
-            return self._restrict(base, among)
-        # Folder names start with their sequence number, so the greatest path is the latest change.
-        changes = self.spark.read.schema(base.schema).parquet(*later)
-        changes = self._restrict(changes.withColumn("_path", F.col("_metadata.file_path")), among)
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_path").alias("row"))
-        unchanged = self._restrict(base, among).join(changes, self.keys, "left_anti")
-        return latest.select("row.*").unionByName(unchanged)
+            return base
+        # A version's folder name starts with its sequence number.
+        number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
+        changes = self._restrict(self._scan(later).withColumn("_number", number), among)
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_number").alias("row"))
+        return latest.select("row.*").unionByName(base.join(changes, self.keys, "left_anti"))
 
     def _restrict(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
         return rows if among is None else rows.join(among.select(*self.keys), self.keys, "left_semi")

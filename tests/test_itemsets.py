@@ -62,7 +62,10 @@ def test_pair_counts(spark, monkeypatch, max_paired):
     assert itemset_counts(cooccurrence.count_pairs(basket_table(spark, BASKETS), "order_id", 3)) == expected
 
 
-def test_best_partners_of_popular_and_rare_items(spark, either_join):
+@pytest.mark.parametrize(("huge", "max_shared"), [(1_000, 8_000), (8, 105), (8, 8_000)], ids=["none", "some", "all"])
+def test_best_partners_however_many_huge_baskets_are_shared(spark, monkeypatch, huge, max_shared):
+    monkeypatch.setattr(cooccurrence, "HUGE_BASKET", huge)
+    monkeypatch.setattr(cooccurrence, "MAX_SHARED_CODES", max_shared)
     rare = [f"rare {n:02}" for n in range(60)]
     baskets = [*BASKETS, *(["milk", item, rare[n // 3]] for n, item in enumerate(rare)), rare, rare[:40], rare[30:]]
     holders = {item: {n for n, basket in enumerate(baskets) if item in basket} for item in set().union(*baskets)}

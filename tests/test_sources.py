@@ -126,7 +126,7 @@ def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, n_files)
 
 
 def test_upserts_survive_snapshots_repeats_and_unfinished_writes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(stored, "MIN_CHANGES_PER_SNAPSHOT", 2)
     table, states = KeyedTable(spark, str(tmp_path), ["key"]), [{}]
     for step in range(5):
         changes = {"always": step, f"key{step % 3}": step}
@@ -135,6 +135,8 @@ def test_upserts_survive_snapshots_repeats_and_unfinished_writes(spark, tmp_path
         states.append(states[-1] | changes)
     # Made up for the test: what a write leaves behind when it is stopped halfway.
     write_file(tmp_path / "0000000099.changes.step-9.abcdef12" / "part-0.parquet", "torn")
+    assert len(list(tmp_path.glob("*.snapshot.*"))) == 2
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     assert rows_of(table.read()) == sorted(states[5].items())
     assert rows_of(table.read(before="step-2")) == sorted(states[2].items())
     assert rows_of(table.read(before="step-4", among=table.written("step-4"))) == [("always", 3), ("key1", 1)]
