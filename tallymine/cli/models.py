@@ -1,4 +1,4 @@
-"""Subcommands that classify and cluster."""
+"""Subcommands that import tables, classify their rows and cluster species."""
 
 from argparse import ArgumentParser, Namespace
 from typing import get_args
@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tallymine.cli import options
 from tallymine.cli.options import NEW_FOLDER, RECORD_FILES, add_command
-from tallymine.jobs import classification, clustering
+from tallymine.jobs import classification, clustering, importing
 from tallymine.jobs.classification import LabelledTable
 from tallymine.operators.classifiers import FOREST, FeatureStyle, Learner
 from tallymine.sources.delimited import read_csv
@@ -19,6 +19,12 @@ def _labelled(spark: SparkSession, args: Namespace) -> LabelledTable:
     return LabelledTable.from_csv(spark, args.source, args.key, args.label, args.ignore, options.csv_format(args))
 
 
+def import_csv(spark: SparkSession, args: Namespace) -> None:
+    """Infer the column types of CSV files and store them as a Parquet table."""
+    columns = importing.import_csv(spark, args.source, args.output, options.csv_format(args))
+    columns.orderBy("ordinal").show(len(spark.read.parquet(args.output).columns), truncate=False)
+
+
 def compare_models(spark: SparkSession, args: Namespace) -> None:
     """Train a decision tree and a random forest and compare them on held-out rows."""
     scores = classification.compare_models(_labelled(spark, args), args.features, args.output)
@@ -59,6 +65,8 @@ def _add_training_options(parser: ArgumentParser) -> None:
 
 def add_commands(commands) -> None:
     """Register the subcommands of this module."""
+    options.add_csv_options(add_command(commands, import_csv, source=_TABLE_FILES, output=NEW_FOLDER))
+
     _add_training_options(add_command(commands, compare_models, source=_TABLE_FILES, output=NEW_FOLDER))
 
     parser = add_command(commands, train, source=_TABLE_FILES, model=NEW_FOLDER)

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType
 
-from tallymine.functions.columns import named
+from tallymine.functions.columns import named, quoted
 from tallymine.operators.encoding import CategoryEncoding, count_categories
 from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import materialize
@@ -21,18 +21,23 @@ def shape(table: DataFrame, name: str) -> DataFrame:
 
 def column_kinds(table: DataFrame) -> DataFrame:
     """Per column: ``ordinal`` from 1, ``column_name``, ``kind``, non-null ``n_values`` and exact ``n_distinct``."""
-    kinds = {IntegralType: "integer", FractionalType: "double", object: "string"}
-    header = [
-        (ordinal, field.name, next(kind for family, kind in kinds.items() if isinstance(field.dataType, family)))
-        for ordinal, field in enumerate(table.schema, 1)
-    ]
-    cells = table.select(*(named(name).cast("string").alias(name) for name in table.columns))
+    header = [(ordinal, field.name, _kind(field.dataType)) for ordinal, field in enumerate(table.schema, 1)]
+    cells = table.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in map(quoted, table.columns)))
     values = cells.unpivot([], None, "column_name", "value").dropna().groupBy("column_name", "value").count()
     totals = values.groupBy("column_name").agg(F.sum("count").alias("n_values"), F.count("*").alias("n_distinct"))
     columns = local_table(table.sparkSession, header, "ordinal int, column_name string, kind string")
     return columns.join(totals, "column_name", "left").fillna(0).select(*columns.columns, "n_values", "n_distinct")
 
 
+def _kind(data_type: DataType) -> str:
+    match data_type:
+        case IntegralType() | DecimalType(scale=0):
+            return "integer"
+        case FractionalType():
+            return "double"
+    return "string"
+
+
 def describe_indexes(encoding: CategoryEncoding) -> DataFrame:
     """Count, mean, sample deviation and range of each encoded column, over the rows it was learned from.
 

@@ -9,17 +9,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymine.session import is_local
 from tallymine.sources import filesystem
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works in whichever session it is given."""
+"""Spark sessions. The command line builds its own; the library works in whichever it is given."""
 
 from pyspark.sql import SparkSession
 
@@ -10,3 +10,8 @@ def session_builder(name: str = "tallymine") -> SparkSession.Builder:
         # Recording the Python call site of every column expression makes plans on wide tables slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

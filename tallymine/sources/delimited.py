@@ -14,7 +14,7 @@ from tallymine.functions.keys import DECIMAL_NUMBER
 
 ROWS_PER_FILE = 2_000_000
 
-_WIDENING_TYPES = ("bigint", "double", "string")
+_WIDENING_TYPES = ("bigint", "decimal(38, 0)", "double", "string")
 
 
 @dataclass(frozen=True)
@@ -65,17 +65,19 @@ def write_csv(table: DataFrame, path: str, header: bool = False) -> DataFrame:
 
 
 def infer_types(table: DataFrame) -> DataFrame:
-    """Each text column as ``bigint``, ``double`` or ``string``: the first that fits all its non-empty values.
+    """Each text column as whole numbers, as doubles or as text: the first that fits all its non-empty values.
 
     Spark's own inference is not used because it reads category codes such as ``1d`` as numbers and others as
     dates or booleans, which changes them.
     """
     texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
     value = F.col("value")
+    is_whole = value.rlike(r"\A[+-]?[0-9]+\z")
     narrowest = (
-        F.when(~value.rlike(rf"\A(?:{DECIMAL_NUMBER}|NaN|[+-]?Infinity)\z"), 2)
-        .when(value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(), 0)
-        .otherwise(1)
+        F.when(~value.rlike(rf"\A(?:{DECIMAL_NUMBER}|NaN|[+-]?Infinity)\z"), 3)
+        .when(is_whole & value.try_cast(_WIDENING_TYPES[0]).isNotNull(), 0)
+        .when(is_whole & value.try_cast(_WIDENING_TYPES[1]).isNotNull(), 1)
+        .otherwise(2)
     )
     per_column = table.unpivot([], texts, "name", "value").where(value != "").groupBy("name").agg(F.max(narrowest))
     kinds = {name: _WIDENING_TYPES[level] for name, level in per_column.collect()}

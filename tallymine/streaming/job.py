@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymine.plans.scratch import scratch_scope
+from tallymine.session import is_local
 from tallymine.sources.stored import KeyedTable
 
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it on disk instead of the
@@ -39,7 +40,11 @@ class StreamJob:
         return self._start(processingTime=every)
 
     def _start(self, **trigger) -> StreamingQuery:
-        with _unless_configured(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Spark does not merge the small partitions of a stream, and would open 200 stores on one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _unless_configured(self.spark, settings):
             return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
 

@@ -54,6 +54,7 @@ def test_counts_are_merged_and_stored(run, spark, tmp_path):
     [
         ("mine-baskets @orders @products.csv @out --thresholds 0.5 0.6", "rules", 1),
         ("check-orders @orders @products.csv @out", "outcome=quarantine", 1),
+        ("import-csv @table @out", "", 40),
         ("compare-models @table @out --features numeric", "scores", 8),
         ("cluster-species @plants @out -k 2 --header", "regions", 5),
         ("sweep-clusters @plants @out -k 2 3", "summary", 2),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallymine.operators.profiling import column_kinds
 from tallymine.plans.bounds import local_table
 from tallymine.sources import delimited, stored
 from tallymine.sources.counts import write_counts
@@ -70,6 +71,12 @@ def test_every_row_bears_on_the_inferred_types(spark, tmp_path):
     assert rows_of(typed)[1] == (-2, 2.5, "1d", "2 ", "false", None)
 
 
+def test_whole_numbers_beyond_64_bits_keep_their_digits(spark):
+    typed = delimited.infer_types(local_table(spark, [("1",), (str(2**64 + 1),), ("",)], "id string"))
+    assert rows_of(typed) == [(None,), (1,), (2**64 + 1,)]
+    assert rows_of(column_kinds(typed)) == [(1, "id", "integer", 2, 2)]
+
+
 def test_faulty_csv_records_are_flagged(spark):
     # Made up for the test, most of them faulty on purpose.
     expected = {
