@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymine.operators import presence
 from tallymine.operators.baskets import gather
-from tallymine.operators.kmeans import SetSpace, cluster_profiles, count_members
+from tallymine.operators.kmeans import SetSpace
+from tallymine.operators.members import cluster_profiles, count_members
 from tallymine.operators.vocabulary import most_frequent
 from tallymine.operators.words import count_words, sum_counts
 from tallymine.plans.bounds import local_table

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
-from tallymine.operators.itemsets import Itemsets, frequent_itemsets, frequent_singles, min_freq_for, search_upwards
+from tallymine.operators.itemsets import Itemsets, frequent_itemsets, min_freq_for, search_upwards
 from tallymine.operators.support import Itemset
 
 
@@ -18,7 +18,7 @@ def update_itemsets(known: Itemsets, earlier: DataFrame, added: DataFrame, min_s
     min_freq = min_freq_for(min_support, n_baskets)
     min_gain = min_freq - min_freq_for(min_support, known.n_baskets) + 1
     earlier_freq = support.listed_counts(known.sets)
-    rising_items = frequent_singles(added, min_gain)
+    rising_items = support.frequent_singles(added, min_gain)
 
     def survivors(candidates: list[Itemset]) -> dict[Itemset, int]:
         gain = support.count_listed(added, candidates)

@@ -2,8 +2,10 @@
 
 The search is Apriori with count distribution (Agrawal and Shafer, 1996): the baskets stay where they are
 and each pass counts a list of candidates. That list depends on the threshold, not on the amount of data.
-Should it outgrow ``support.MAX_LISTED_SETS``, MLlib's FP-growth takes over. It is not the first choice
-because it shuffles the baskets and builds the tree of a popular item in a single task.
+Should it outgrow ``support.MAX_LISTED_SETS``, the same search runs on tables of candidates instead.
+
+MLlib's FP-growth is not used because it shuffles the baskets and holds all that contain an item in one
+task's memory. For a frequent item that is a fixed share of the whole table.
 
 Baskets are read once per pass, so callers hand in a stored or materialized table.
 """
@@ -14,13 +16,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations, groupby, islice
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
 from tallymine.operators.baskets import gather
+from tallymine.operators.pairs import count_pairs
 from tallymine.operators.support import Itemset
+from tallymine.plans.concurrency import union_all
 from tallymine.plans.scratch import materialize
 
 #: A pass takes on the candidates of further sizes for as long as they stay this few.
@@ -58,20 +61,12 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> Itemsets:
     """Every set of ``items``, of any size, that at least ``min_support`` of the baskets hold."""
     n_baskets = baskets.count()
     min_freq = min_freq_for(min_support, n_baskets)
-    singles = frequent_singles(baskets, min_freq)
+    singles = support.frequent_singles(baskets, min_freq)
     if singles is not None:
         larger = search_upwards(singles, lambda candidates: support.count_listed(baskets, candidates, min_freq))
         if larger is not None:
             return Itemsets(support.counts_table(baskets.sparkSession, singles | larger), n_baskets)
-    model = FPGrowth(minSupport=(min_freq - 0.5) / n_baskets).fit(baskets)
-    sets = model.freqItemsets.select(F.sort_array("items").alias("items"), "freq")
-    return Itemsets(materialize(sets), n_baskets)
-
-
-def frequent_singles(baskets: DataFrame, min_freq: int) -> dict[Itemset, int] | None:
-    """The counts of the one-item sets that reach ``min_freq``, or None if they are too many to list."""
-    items = support.count_items(baskets).where(F.col("freq") >= min_freq)
-    return support.listed_counts(items.select(F.array("item").alias("items"), "freq"))
+    return Itemsets(_search_in_tables(baskets, min_freq), n_baskets)
 
 
 def search_upwards(
@@ -111,6 +106,27 @@ def _one_larger(level: list[Itemset]) -> Iterator[Itemset]:
                 yield candidate
 
 
+def _search_in_tables(baskets: DataFrame, min_freq: int) -> DataFrame:
+    """``items`` and ``freq`` of any number of frequent sets, with each size in a scratch table of its own."""
+    found = [materialize(count_pairs(baskets, min_freq))]
+    level = found[0].where(F.size("items") == 2)
+    while not level.isEmpty():
+        counted = support.count_sets(baskets, materialize(_joined_candidates(level)))
+        level = materialize(counted.where(F.col("freq") >= min_freq))
+        found.append(level)
+    return union_all(found)
+
+
+def _joined_candidates(level: DataFrame) -> DataFrame:
+    """The sets with one item more that are in ``level`` without their first, their last or their last but one."""
+    size = F.size("items")
+    front = level.select(F.get("items", 0).alias("first"), F.slice("items", 2, size).alias("middle"))
+    back = level.select(F.slice("items", 1, size - 1).alias("middle"), F.get("items", size - 1).alias("last"))
+    joined = front.join(back, "middle").select(F.concat(F.array("first"), "middle", F.array("last")).alias("items"))
+    third_subset = F.array_remove("items", F.get("items", size - 2))
+    return joined.join(level.select(F.col("items").alias("known")), third_subset == F.col("known"), "left_semi")
+
+
 def closed_itemsets(itemsets: Itemsets) -> DataFrame:
     """The sets that lose baskets with any further item; ``is_maximal`` if they also stop being frequent."""
     one_smaller = F.transform("items", lambda item: F.array_remove("items", item))

@@ -11,17 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import text_array
 from tallymine.operators.centres import Centres, nearest_centre
-from tallymine.operators.presence import distinct_items, item_vectorizer, with_presence_vector
+from tallymine.operators.presence import item_vectorizer
 from tallymine.operators.silhouette import mean_silhouette
-from tallymine.plans.bounds import collect_bounded, local_table
+from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import materialize
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
-#: MLlib fits no fewer.
-MIN_CLUSTERS = 2
 
 
 @dataclass(frozen=True)
@@ -72,56 +69,6 @@ class SetClustering:
         return mean_silhouette(assigned.select("cluster", "weight", vector_to_array("features").alias("vector")))
 
 
-def count_members(assigned: DataFrame) -> DataFrame:
-    """Per ``cluster`` and ``item``, the ``n_present`` sets that hold it. A null item counts all of the cluster's."""
-    with_total = F.array_append("items", F.lit(None).cast("string"))
-    members = assigned.select("cluster", F.explode(with_total).alias("item"))
-    return members.groupBy("cluster", "item").agg(F.count("*").alias("n_present"))
-
-
-def cluster_profiles(member_counts: DataFrame) -> DataFrame:
-    """The centres spelled out from a stored ``count_members``, with a row for every ``cluster`` and ``item``.
-
-    ``share`` is ``n_present`` over ``cluster_size``, and ``item_total`` sums ``n_present`` over the clusters.
-    """
-    items = distinct_items(member_counts)
-    sizes = member_counts.where(F.isnull("item")).select("cluster", F.col("n_present").alias("cluster_size"))
-    totals = member_counts.groupBy("item").agg(F.sum("n_present").alias("item_total"))
-    cells = sizes.withColumn("item", F.explode(text_array(items))).join(member_counts, ["cluster", "item"], "left")
-    share = F.col("n_present") / F.col("cluster_size")
-    return (
-        cells.join(totals, "item", "left")
-        .fillna(0)
-        .select("cluster", "item", "cluster_size", "n_present", share.alias("share"), "item_total")
-    )
-
-
-def join_clusters(sets: DataFrame, member_counts: DataFrame | None, k: int, seed: int = 0) -> DataFrame:
-    """The stored ``sets``, each with its nearest ``cluster`` among those that ``member_counts`` describes.
-
-    If these are fewer than ``k``, the missing ones are founded by k-means on the sets that lie on no centre.
-    """
-    memberships = sets.select(F.explode("items").alias("item"))
-    if member_counts is not None:
-        memberships = memberships.union(member_counts.select("item"))
-    items = distinct_items(memberships)
-    centres = {} if member_counts is None else _counted_centres(member_counts, items, k)
-    points = with_presence_vector(sets, items)
-    if vacant := sorted(set(range(k)) - centres.keys()):
-        space = SetSpace.of(points.where(~nearest_centre(centres)["distance"].eqNullSafe(0.0)), items)
-        if not space.is_empty:
-            founded = space.cluster(max(len(vacant), MIN_CLUSTERS), seed).model.clusterCenters()
-            centres |= zip(vacant, founded, strict=False)
-    return points.select(*sets.columns, nearest_centre(centres)["label"].cast("int").alias("cluster"))
-
-
-def _counted_centres(member_counts: DataFrame, items: Sequence[str], k: int) -> dict[int, list[float]]:
-    rows = collect_bounded(member_counts, k * (len(items) + 1), f"member counts for {k} clusters")
-    counts = {(row.cluster, row.item): row.n_present for row in rows}
-    sizes = {row.cluster: row.n_present for row in rows if row.item is None}
-    return {cluster: [counts.get((cluster, item), 0) / size for item in items] for cluster, size in sizes.items()}
-
-
 def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS) -> Centres:
     """Lloyd's iterations from the given centres, until none moves by more than ``TOLERANCE``.
 

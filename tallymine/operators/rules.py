@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.functions import kernels
@@ -92,14 +92,15 @@ def recommend(baskets: DataFrame, key: str, itemsets: Itemsets, min_confidence:
     Every task runs the rules, best first, over bitmaps of its own baskets, so no basket is shuffled or copied.
     Rules that do not fit on one list take further passes, whose suggestions are then ranked together.
     """
-    rules = association_rules(itemsets, min_confidence).select("antecedent", "consequent", "confidence")
+    members = F.array_append("antecedent", F.col("consequent")).alias("members")
+    rules = association_rules(itemsets, min_confidence).select(members, "consequent", "confidence")
     keyed = baskets.select(named(key).alias("key"), "items")
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, place int, item string, confidence double"
 
-    def suggest(listed: Sequence[Row]) -> DataFrame:
-        ranked = sorted(listed, key=lambda rule: (-rule.confidence, rule.consequent))
-        items, coded = support.encode_sets([(*rule.antecedent, rule.consequent) for rule in ranked])
-        confidences = np.array([rule.confidence for rule in ranked])
+    def suggest(listed: pa.Table) -> DataFrame:
+        ranked = listed.sort_by([("confidence", "descending"), ("consequent", "ascending")])
+        items, coded = support.encode_sets(ranked["members"].combine_chunks())
+        confidences = ranked["confidence"].to_numpy()
         return keyed.mapInArrow(lambda batches: kernels.fire_rules(batches, items, coded, confidences, limit), schema)
 
     passes = [suggest(listed) for listed in collect_in_pieces(rules, support.MAX_LISTED_SETS)]

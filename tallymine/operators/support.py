@@ -20,21 +20,25 @@ MAX_PAIRED_ITEMS = 1_000
 Itemset = tuple[str, ...]
 
 
-def count_items(baskets: DataFrame) -> DataFrame:
-    """``item`` and ``freq``, the number of baskets that hold it."""
-    return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
+def count_items(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``by`` columns, ``item`` and ``freq``, the number of baskets that hold it."""
+    memberships = baskets.select(*by, F.explode("items").alias("item"))
+    return memberships.groupBy(*by, "item").agg(F.count("*").alias("freq"))
 
 
-def encode_sets(sets: Sequence[Itemset]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct items of ``sets``, and each set as a row of positions among them.
+def count_items_and_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``count_items`` with a null ``item`` that is in every basket, and so counts the baskets in the same pass."""
+    return count_items(baskets.withColumn("items", F.array_append("items", F.lit(None).cast("string"))), by)
+
+
+def encode_sets(sets: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct items of the non-empty ``sets``, and each set as a row of positions among them.
 
     Shorter sets repeat their first member, which evens out the rows without changing which baskets hold them.
     """
-    position = {item: at for at, item in enumerate(sorted({item for itemset in sets for item in itemset}))}
-    width = max(map(len, sets))
-    padded = (itemset[:1] * (width - len(itemset)) + itemset for itemset in sets)
-    coded = np.array([[position[item] for item in itemset] for itemset in padded], np.int32)
-    return pa.array(list(position), pa.string()), coded
+    members, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy()[:, None]
+    places = sizes.cumsum(axis=0) - np.minimum(sizes, np.arange(sizes.max(), 0, -1))
+    return members.dictionary, members.indices.to_numpy()[places]
 
 
 def _count_coded(baskets: DataFrame, items: pa.Array, sets: np.ndarray) -> DataFrame:
@@ -54,8 +58,9 @@ def count_listed(baskets: DataFrame, sets: Sequence[Itemset], min_freq: int = 1)
     """The basket count of each listed set that reaches ``min_freq``."""
     if not sets:
         return {}
-    counted = _count_coded(baskets, *encode_sets(sets)).where(F.col("freq") >= min_freq).toArrow().to_pydict()
-    return dict(zip(map(tuple, counted["items"]), counted["freq"], strict=True))
+    counted = _count_coded(baskets, *encode_sets(pa.array(sets)))
+    found = counted.where(F.col("freq") >= min_freq).toArrow().to_pydict()
+    return dict(zip(map(tuple, found["items"]), found["freq"], strict=True))
 
 
 def count_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
@@ -63,8 +68,8 @@ def count_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
 
     The baskets are read once for every ``MAX_LISTED_SETS`` sets.
     """
-    lists = collect_in_pieces(sets.select("items"), MAX_LISTED_SETS)
-    passes = [_count_coded(baskets, *encode_sets([tuple(row["items"]) for row in rows])) for rows in lists]
+    pieces = collect_in_pieces(sets.select("items"), MAX_LISTED_SETS)
+    passes = [_count_coded(baskets, *encode_sets(piece["items"].combine_chunks())) for piece in pieces]
     return union_all(passes) if passes else counts_table(baskets.sparkSession, {})
 
 
@@ -82,6 +87,12 @@ def listed_counts(sets: DataFrame) -> dict[Itemset, int] | None:
     return None if rows is None else {tuple(row["items"]): row["freq"] for row in rows}
 
 
+def frequent_singles(baskets: DataFrame, min_freq: int) -> dict[Itemset, int] | None:
+    """The counts of the one-item sets that reach ``min_freq``, or None if they are too many to list."""
+    items = count_items(baskets).where(F.col("freq") >= min_freq)
+    return listed_counts(items.select(F.array("item").alias("items"), "freq"))
+
+
 def counts_table(spark: SparkSession, counts: Mapping[Itemset, int]) -> DataFrame:
     """Listed basket counts as a table of ``items`` and ``freq``."""
     return local_table(spark, counts.items(), "items array<string>, freq bigint")

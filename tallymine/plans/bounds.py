@@ -1,7 +1,7 @@
 """The only ways in which this library broadcasts or collects a table: behind a check of its size."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymine.plans.scratch import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 LOOKUP_COPIES = 16
 _ROW_OVERHEAD_BYTES = 48
@@ -49,10 +51,18 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def collect_in_pieces(table: DataFrame, max_rows: int) -> Iterator[Sequence[Row]]:
-    """All rows of a model-sized table, in one piece if that has at most ``max_rows`` and otherwise in several."""
-    rows = collect_if_small(table, max_rows)
-    return batched(table.toLocalIterator() if rows is None else rows, max_rows)
+def collect_in_pieces(table: DataFrame, piece_rows: int) -> Iterator[pa.Table]:
+    """All rows of a model, such as itemsets or centres, in non-empty pieces of up to about ``piece_rows``.
+
+    Its rows must be distinct, since a hash of them decides their piece.
+    """
+    head = table.limit(piece_rows + 1).toArrow()
+    if len(head) <= piece_rows:
+        return filter(len, [head])
+    stored = materialize(table)
+    n_pieces = math.ceil(stored.count() / piece_rows)
+    piece = F.pmod(F.xxhash64("*"), F.lit(n_pieces))
+    return filter(len, (stored.where(piece == number).toArrow() for number in range(n_pieces)))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallymine.functions.columns import as_list
 from tallymine.functions.keys import is_training
 from tallymine.jobs.market_basket import add_order_delivery, mine_orders, validate_orders
-from tallymine.operators import baskets, cooccurrence, itemsets, order_lines, rules
+from tallymine.operators import baskets, itemsets, order_lines, partners, rules
+from tallymine.operators.top_itemsets import rank_itemsets
 from tallymine.operators.words import drop_stop_words
 from tallymine.plans.ranking import top_rows
 from tallymine.plans.scratch import materialize, scratch_path
@@ -85,7 +86,7 @@ def closed_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 100 commonest combinations of two or more products, found without a threshold."""
-    best = cooccurrence.top_itemsets(materialize(_baskets(spark, sf_dir)), "order_id", 100)
+    best = rank_itemsets(materialize(_baskets(spark, sf_dir).select("items")), 100)
     return _rendered(best.select("place", "items", F.size("items").alias("n_items"), "freq"), "items")
 
 
@@ -152,12 +153,5 @@ def rule_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def product_companions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every product, however rare, the five products that share most baskets with it, and at least two."""
     memberships = baskets.order_items(*orders_and_products(spark, sf_dir))
-    confidence = F.col("freq") / F.col("item_freq")
-    return cooccurrence.count_partners(memberships, "order_id", limit=5, min_freq=2).select(
-        F.col("item").alias("product_name"),
-        "place",
-        F.col("partner").alias("companion"),
-        "freq",
-        confidence.alias("confidence"),
-        (confidence / (F.col("partner_freq") / F.col("n_baskets"))).alias("lift"),
-    )
+    best = partners.companions(memberships, "order_id", limit=5, min_freq=2)
+    return best.withColumnsRenamed({"item": "product_name", "partner": "companion"})

@@ -9,6 +9,8 @@ def session_builder(name: str = "tallymine") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         # Recording the Python call site of every column expression makes plans on wide tables slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The JVM never compiles larger methods, which Spark would otherwise generate for wide tables.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymine.operators import support
 from tallymine.operators.baskets import build_baskets
-from tallymine.operators.cooccurrence import count_pairs
 from tallymine.operators.itemsets import Itemsets, min_freq_for
+from tallymine.operators.pairs import count_pairs
 from tallymine.operators.rules import association_rules
 from tallymine.plans.bounds import collect_bounded, collect_if_small
 from tallymine.plans.scratch import materialize
@@ -42,7 +42,7 @@ def pair_rules(
 
     def refresh(label: str) -> None:
         revision = Revision.of(orders, label)
-        item_counts = revision.carry_into(items, _count_items_and_baskets)
+        item_counts = revision.carry_into(items, support.count_items_and_baskets)
         n_baskets = item_counts.agg(F.max("freq")).first()[0] or 0
         min_freq = min_freq_for(min_support, n_baskets)
         counts = _revise_pairs(pairs, orders, revision, item_counts.dropna(), min_freq)
@@ -52,11 +52,6 @@ def pair_rules(
     return upserting(build_baskets(order_lines, products), folder, orders, then=refresh, result=rules.read)
 
 
-def _count_items_and_baskets(sets: DataFrame) -> DataFrame:
-    """``item`` and ``freq``, with a null item that is in every basket and so counts them."""
-    return support.count_items(sets.select(F.array_append("items", F.lit(None).cast("string")).alias("items")))
-
-
 def _revise_pairs(
     pairs: StoredTable, orders: KeyedTable, revision: Revision, item_counts: DataFrame, min_freq: int
 ) -> DataFrame:
@@ -65,7 +60,7 @@ def _revise_pairs(
     near = collect_if_small(item_counts.where(F.col("freq") >= WATCH_FROM * min_freq), support.MAX_PAIRED_ITEMS)
     if near is None:
         pairs.replace(support.counts_table(pairs.spark, {}), label)
-        return materialize(count_pairs(materialize(orders.read()), "order_id", min_freq))
+        return materialize(count_pairs(materialize(orders.read()), min_freq))
     watched = _watched_items(pairs, label)
     if watched.issuperset(row.item for row in near if row.freq >= min_freq):
         return revision.carry_into(pairs, lambda sets: support.count_pairs_among(sets, watched))

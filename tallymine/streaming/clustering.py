@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.columns import named
 from tallymine.operators import presence
 from tallymine.operators.centres import Centres, measured_vector, nearest_centre
-from tallymine.operators.kmeans import cluster_profiles, count_members, join_clusters
+from tallymine.operators.members import cluster_profiles, count_members, join_clusters
 from tallymine.sources.stored import KeyedTable, StoredTable
 from tallymine.streaming.job import StreamJob, appending, upserting
 from tallymine.streaming.revisions import Revision

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymine.jobs.market_basket import add_order_delivery
-from tallymine.operators import cooccurrence, itemsets, support
+from tallymine.operators import itemsets, pairs, partners, support, top_itemsets
 from tallymine.sources.stored import StoredTable
 from tests.support import basket_table, itemset_counts, random_baskets, rows_of, subset_counts
 
@@ -27,7 +27,7 @@ def test_frequent_itemsets(spark, monkeypatch, lookahead, max_listed):
 def test_no_baskets_give_no_itemsets(spark):
     nothing = basket_table(spark, [])
     assert itemsets.frequent_itemsets(nothing, 0.5).with_support().collect() == []
-    assert cooccurrence.top_itemsets(nothing, "order_id", 5).collect() == []
+    assert top_itemsets.rank_itemsets(nothing, 5).collect() == []
 
 
 def test_the_threshold_is_exact():
@@ -48,26 +48,27 @@ def test_closed_and_maximal_itemsets(spark):
 
 @pytest.mark.parametrize(("head_items", "limit"), [(256, 25), (3, 25), (3, 2), (256, 1_000)])
 def test_top_itemsets(spark, monkeypatch, head_items, limit):
-    monkeypatch.setattr(cooccurrence, "HEAD_ITEMS", head_items)
+    monkeypatch.setattr(top_itemsets, "HEAD_ITEMS", head_items)
     counts = subset_counts(BASKETS)
     ranked = sorted((s for s in counts if len(s) > 1), key=lambda s: (-counts[s], len(s), "|".join(s)))
     expected = [(place, list(items), counts[items]) for place, items in enumerate(ranked[:limit], 1)]
-    assert rows_of(cooccurrence.top_itemsets(basket_table(spark, BASKETS), "order_id", limit)) == expected
+    assert rows_of(top_itemsets.rank_itemsets(basket_table(spark, BASKETS), limit)) == expected
 
 
 @pytest.mark.parametrize("max_paired", [1_000, 2], ids=["listed", "grouped"])
 def test_pair_counts(spark, monkeypatch, max_paired):
     monkeypatch.setattr(support, "MAX_PAIRED_ITEMS", max_paired)
     expected = {items: freq for items, freq in subset_counts(BASKETS, 3).items() if len(items) <= 2}
-    assert itemset_counts(cooccurrence.count_pairs(basket_table(spark, BASKETS), "order_id", 3)) == expected
+    assert itemset_counts(pairs.count_pairs(basket_table(spark, BASKETS), 3)) == expected
 
 
 @pytest.mark.parametrize(("huge", "max_shared"), [(1_000, 8_000), (8, 105), (8, 8_000)], ids=["none", "some", "all"])
 def test_best_partners_however_many_huge_baskets_are_shared(spark, monkeypatch, huge, max_shared):
-    monkeypatch.setattr(cooccurrence, "HUGE_BASKET", huge)
-    monkeypatch.setattr(cooccurrence, "MAX_SHARED_CODES", max_shared)
+    monkeypatch.setattr(partners, "HUGE_BASKET", huge)
+    monkeypatch.setattr(partners, "MAX_SHARED_CODES", max_shared)
     rare = [f"rare {n:02}" for n in range(60)]
     baskets = [*BASKETS, *(["milk", item, rare[n // 3]] for n, item in enumerate(rare)), rare, rare[:40], rare[30:]]
+    baskets += [["only once"], ["milk", "once too"]]
     holders = {item: {n for n, basket in enumerate(baskets) if item in basket} for item in set().union(*baskets)}
     expected = []
     for item, own in holders.items():
@@ -75,8 +76,9 @@ def test_best_partners_however_many_huge_baskets_are_shared(spark, monkeypatch,
         best = [(other, -negated) for negated, other in shared[:3] if -negated >= 2]
         expected += [(item, place, other, n, len(own), len(holders[other])) for place, (other, n) in enumerate(best, 1)]
     memberships = basket_table(spark, baskets).select("order_id", F.explode("items").alias("item"))
-    found = cooccurrence.count_partners(memberships, "order_id", limit=3, min_freq=2)
+    found = partners.count_partners(memberships, "order_id", limit=3, min_freq=2)
     assert rows_of(found.select("item", "place", "partner", "freq", "item_freq", "partner_freq")) == sorted(expected)
+    assert found.first().n_baskets == len(baskets)
 
 
 @pytest.mark.parametrize("max_listed", [600_000, 12], ids=["updated", "mined again"])

@@ -2,6 +2,7 @@
 
 import os
 import re
+from itertools import chain
 from types import SimpleNamespace
 
 import pytest
@@ -33,7 +34,9 @@ def test_collecting_never_truncates(spark):
     table = spark.range(5)
     assert len(bounds.collect_if_small(table, 5)) == 5
     assert bounds.collect_if_small(table, 4) is None
-    assert [len(piece) for piece in bounds.collect_in_pieces(table, 2)] == [2, 2, 1]
+    pieces = [piece["id"].to_pylist() for piece in bounds.collect_in_pieces(spark.range(2_500), 1_000)]
+    assert sorted(chain(*pieces)) == list(range(2_500))
+    assert max(map(len, pieces)) <= 1_000
     with pytest.raises(ValueError, match="more than 4 things"):
         bounds.collect_bounded(table, 4, "things")
 

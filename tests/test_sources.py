@@ -128,7 +128,7 @@ def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, n_files)
     spark.range(10_000, numPartitions=n_files).write.parquet(str(tmp_path / "numbers.parquet"))
     table = read_spread(spark, str(tmp_path), "numbers")
     is_moved = "Repartition" in table._jdf.queryExecution().analyzed().toString()
-    assert is_moved == (3 * n_files < spark.sparkContext.defaultParallelism)
+    assert is_moved == (2 * n_files < spark.sparkContext.defaultParallelism)
     assert table.agg(F.count_distinct("id"), F.count("*")).first() == (10_000, 10_000)
 
 
