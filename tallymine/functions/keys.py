@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default split: its seed, and the share of the rows that trains.
 SPLIT_SEED = 2022
 TRAIN_SHARE = 0.8
 

@@ -19,6 +19,7 @@ from tallymine.sources.delimited import write_csv
 from tallymine.sources.filesystem import require_absent
 from tallymine.sources.text import read_lines
 
+# Numbers of clusters: the usual one, and those that a sweep compares.
 DEFAULT_K = 30
 SWEPT_KS = (5, 100, 150, 200)
 

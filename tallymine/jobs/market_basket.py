@@ -27,6 +27,7 @@ class Thresholds(NamedTuple):
     min_confidence: float
 
 
+#: Support and confidence, from strict to loose enough for rules with several products on the left.
 DEFAULT_SETTINGS = (Thresholds(0.2, 0.2), Thresholds(0.1, 0.1), Thresholds(0.01, 0.005), Thresholds(0.005, 0.001))
 
 

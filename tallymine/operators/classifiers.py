@@ -61,13 +61,16 @@ class Slot(NamedTuple):
     category: str | None = None
 
 
+#: The stages that lead from a table to its feature vector, and what each position of that vector stands for.
+Encoders = tuple[list[Transformer], list[Slot]]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Encoded ``examples`` with the ``encoders`` that were learned from them, for any number of models to share."""
 
     encoders: Sequence[Transformer]
     encoding: CategoryEncoding
-    #: What each position of the feature vector stands for.
     slots: Sequence[Slot]
     examples: DataFrame
 
@@ -80,7 +83,7 @@ class TrainingSet:
             raise ValueError(f"too many distinct values for a model; drop or bucket columns: {encoding.sizes}")
         if not encoding.sizes[label]:
             raise ValueError(f"no training row has a value in {label!r}")
-        encoders, slots = _ENCODERS[style](features, encoding)
+        encoders, slots = _encoders(rows, features, encoding, style)
         class_index = F.expr(f"CAST({encoding.position_sql(label)} - 1 AS DOUBLE)")
         examples = PipelineModel(encoders).transform(rows).select(
             F.col("_features").alias("_features", metadata=_vector_attributes(slots)),
@@ -103,7 +106,7 @@ class TrainingSet:
 def predict(classifier: PipelineModel, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The ``keep`` columns, by default all, then the ``predicted`` class, its ``probability`` and ``probabilities``.
 
-    Every row of ``table``, batch or streaming, is scored, including those with categories that training never saw.
+    Every row of ``table``, batch or streaming, is scored, including those with missing or unseen values.
     """
     shares = vector_to_array(F.col("_probabilities"))
     return classifier.transform(table).select(
@@ -114,6 +117,17 @@ def predict(classifier: PipelineModel, table: DataFrame, keep: Sequence[str] | N
     )
 
 
+def _encoders(rows: DataFrame, features: Sequence[str], encoding: CategoryEncoding, style: FeatureStyle) -> Encoders:
+    match style:
+        case "numeric":
+            return _numeric_encoders(features, rows)
+        case "indexed":
+            return _indexed_encoders(features, encoding)
+        case "one_hot":
+            return _one_hot_encoders(features, encoding)
+    raise ValueError(f"unknown feature style {style!r}")
+
+
 def _derived(columns: dict[str, str]) -> Transformer:
     added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
@@ -124,17 +138,24 @@ def _assembled(inputs: Iterable[str]) -> list[Transformer]:
     return [_derived(columns), VectorAssembler(inputCols=list(columns), outputCol="_features")]
 
 
-def _numeric_encoders(features: Sequence[str], _: CategoryEncoding) -> tuple[list[Transformer], list[Slot]]:
-    return _assembled(f"CAST({quoted(name)} AS DOUBLE)" for name in features), [Slot(name) for name in features]
+def _numeric_encoders(features: Sequence[str], rows: DataFrame) -> Encoders:
+    """A value that is missing or not a real number becomes the mean of its column among ``rows``."""
+    numbers = (f"try_cast({quoted(name)} AS DOUBLE)" for name in features)
+    finite = [f"if(abs({number}) < double('inf'), {number}, NULL)" for number in numbers]
+    means = rows.selectExpr(*(f"avg({number})" for number in finite)).first()
+    if unusable := [name for name, mean in zip(features, means, strict=True) if mean is None]:
+        raise ValueError(f"no training row has a number in {unusable}")
+    filled = (f"coalesce({number}, {mean!r}D)" for number, mean in zip(finite, means, strict=True))
+    return _assembled(filled), [Slot(name) for name in features]
 
 
-def _indexed_encoders(features: Sequence[str], encoding: CategoryEncoding) -> tuple[list[Transformer], list[Slot]]:
+def _indexed_encoders(features: Sequence[str], encoding: CategoryEncoding) -> Encoders:
     """An unseen value becomes -1, which a split treats like any other category that it does not name."""
     slots = [Slot(name, encoding.sizes[name]) for name in features]
     return _assembled(f"{encoding.position_sql(name)} - 1" for name in features), slots
 
 
-def _one_hot_encoders(features: Sequence[str], encoding: CategoryEncoding) -> tuple[list[Transformer], list[Slot]]:
+def _one_hot_encoders(features: Sequence[str], encoding: CategoryEncoding) -> Encoders:
     """One lookup builds the whole sparse vector, instead of a vector per column. An unseen value sets no slot."""
     # MLlib refuses two-valued inputs on a single row. Rows that are all alike may as well be numbers.
     n_values = 2 if encoding.width > len(features) else 0
@@ -144,9 +165,6 @@ def _one_hot_encoders(features: Sequence[str], encoding: CategoryEncoding) -> tu
     return [_derived({"_conditions": conditions_sql(features)}), vectorizer], slots
 
 
-_ENCODERS = {"numeric": _numeric_encoders, "indexed": _indexed_encoders, "one_hot": _one_hot_encoders}
-
-
 def _vector_attributes(slots: Sequence[Slot]) -> dict:
     """The column metadata from which MLlib learns which positions of a vector are unordered categories."""
     nominal = [{"idx": at, "num_vals": slot.n_values} for at, slot in enumerate(slots) if slot.n_values]

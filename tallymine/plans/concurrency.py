@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -17,7 +18,7 @@ def run_together[R](spark: SparkSession, steps: Iterable[Callable[[], R]]) -> li
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each step is wrapped on its own, so that no two threads share one set of job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [job.result() for job in running]
 
 

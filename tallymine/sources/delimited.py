@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,12 @@ from tallymine.functions.keys import DECIMAL_NUMBER
 
 ROWS_PER_FILE = 2_000_000
 
-_WIDENING_TYPES = ("bigint", "decimal(38, 0)", "double", "string")
+# The numeric types from the narrowest to the widest, and how their values are written.
+_NUMBER_SPELLINGS = {
+    "bigint": r"\A[+-]?[0-9]+\z",
+    "decimal(38, 0)": r"\A[+-]?[0-9]+\z",
+    "double": rf"\A(?:{DECIMAL_NUMBER}|NaN|[+-]?Infinity)\z",
+}
 
 
 @dataclass(frozen=True)
@@ -64,24 +69,24 @@ def write_csv(table: DataFrame, path: str, header: bool = False) -> DataFrame:
     return read_csv(table.sparkSession, path, replace(WRITTEN_CSV, header=header), table.schema)
 
 
-def infer_types(table: DataFrame) -> DataFrame:
+def infer_types(table: DataFrame, keep_spelling: bool = False) -> DataFrame:
     """Each text column as whole numbers, as doubles or as text: the first that fits all its non-empty values.
 
-    Spark's own inference is not used because it reads category codes such as ``1d`` as numbers and others as
-    dates or booleans, which changes them.
+    With ``keep_spelling``, a type fits only if it would write the value the same way again, so that codes such
+    as ``01`` and ``1`` stay apart. Spark's own inference would even read ``1d`` as a number.
     """
     texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
+    cells = table.unpivot([], texts, "name", "value").where("value != ''")
     value = F.col("value")
-    is_whole = value.rlike(r"\A[+-]?[0-9]+\z")
-    narrowest = (
-        F.when(~value.rlike(rf"\A(?:{DECIMAL_NUMBER}|NaN|[+-]?Infinity)\z"), 3)
-        .when(is_whole & value.try_cast(_WIDENING_TYPES[0]).isNotNull(), 0)
-        .when(is_whole & value.try_cast(_WIDENING_TYPES[1]).isNotNull(), 1)
-        .otherwise(2)
-    )
-    per_column = table.unpivot([], texts, "name", "value").where(value != "").groupBy("name").agg(F.max(narrowest))
-    kinds = {name: _WIDENING_TYPES[level] for name, level in per_column.collect()}
-    return table.withColumns({name: named(name).try_cast(kind) for name, kind in kinds.items() if kind != "string"})
+    numbers = cells.withColumn("value", F.when(value.rlike(_NUMBER_SPELLINGS["double"]), value))
+
+    def if_all_fit(kind: str) -> Column:
+        typed = F.when(value.rlike(_NUMBER_SPELLINGS[kind]), value.try_cast(kind))
+        fits = typed.isNotNull() & (typed.cast("string") == value if keep_spelling else True)
+        return F.when(F.bool_and(fits), kind)
+
+    kinds = numbers.groupBy("name").agg(F.coalesce(*map(if_all_fit, _NUMBER_SPELLINGS))).collect()
+    return table.withColumns({name: named(name).try_cast(kind) for name, kind in kinds if kind})
 
 
 def parse_csv_lines(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ A table object sees the folder as it was at first use, plus its own writes. Only
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymine.plans.bounds import fits_broadcast
 from tallymine.sources import filesystem
 
 MIN_CHANGES_PER_SNAPSHOT = 16
@@ -128,14 +129,20 @@ class KeyedTable(StoredTable):
     def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now or just ``before`` a labelled write; only the keys of ``among`` if that is given."""
         oldest, *later = self._live_versions(before)
-        base = self._restrict(self._scan([oldest]), among)
+        restrict = self._restriction(among)
+        base = restrict(self._scan([oldest]))
         if not later:
             return base
         # A version's folder name starts with its sequence number.
         number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
-        changes = self._restrict(self._scan(later).withColumn("_number", number), among)
+        changes = restrict(self._scan(later).withColumn("_number", number))
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_number").alias("row"))
         return latest.select("row.*").unionByName(base.join(changes, self.keys, "left_anti"))
 
-    def _restrict(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
-        return rows if among is None else rows.join(among.select(*self.keys), self.keys, "left_semi")
+    def _restriction(self, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """Keys that are few enough to broadcast are picked out during the scan, so the table is not shuffled."""
+        if among is None:
+            return lambda rows: rows
+        keys = among.select(*self.keys)
+        wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+        return lambda rows: rows.join(wanted, self.keys, "left_semi")

@@ -57,6 +57,16 @@ def test_one_training_row_is_enough(spark, style, learner):
     assert rows_of(predict(classifier, rows, ["id"])) == [(1, "e", 1.0, {"e": 1.0}), (2, "e", 1.0, {"e": 1.0})]
 
 
+def test_missing_measurements_count_as_the_training_mean(spark):
+    measured = [("low", 1.0), ("middle", 5.0), ("high", 9.0)] * 3
+    unmeasured = [("middle", None), (None, float("nan")), (None, float("inf"))]
+    rows = local_table(spark, measured + unmeasured, "class string, length double")
+    scored = predict(TrainingSet.prepare(rows, ["length"], "class", "numeric").train(TREE), rows).collect()
+    assert [row.predicted for row in scored] == [name for name, _ in measured] + ["middle"] * 3
+    with pytest.raises(ValueError, match="has a number in"):
+        TrainingSet.prepare(rows.withColumn("length", F.lit("long")), ["length"], "class", "numeric")
+
+
 def test_training_needs_a_labelled_row(spark):
     with pytest.raises(ValueError, match="no training row"):
         TrainingSet.prepare(local_table(spark, [(1, None, "a", "b", 0)], SCHEMA), FEATURES, "class", "indexed")

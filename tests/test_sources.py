@@ -71,6 +71,12 @@ def test_every_row_bears_on_the_inferred_types(spark, tmp_path):
     assert rows_of(typed)[1] == (-2, 2.5, "1d", "2 ", "false", None)
 
 
+def test_codes_that_look_like_numbers_can_keep_their_spelling(spark):
+    rows = [("1", "1", "1.5", "1"), ("2", "01", "2.0", "1.50")]
+    table = local_table(spark, rows, "a string, b string, c string, d string")
+    assert rows_of(delimited.infer_types(table, keep_spelling=True)) == [(1, "1", 1.5, "1"), (2, "01", 2.0, "1.50")]
+
+
 def test_whole_numbers_beyond_64_bits_keep_their_digits(spark):
     typed = delimited.infer_types(local_table(spark, [("1",), (str(2**64 + 1),), ("",)], "id string"))
     assert rows_of(typed) == [(None,), (1,), (2**64 + 1,)]
