@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.keys import numeric_key
 from tallymine.plans.bounds import join_lookup
 from tallymine.plans.ranking import Ordering
+from tallymine.plans.skew import deduplicate_hot_keys
 
 
 def order_items(order_lines: DataFrame, products: DataFrame, item: str = "product_name") -> DataFrame:
@@ -27,7 +28,8 @@ def gather(memberships: DataFrame, key: str) -> DataFrame:
 
     Repeats collapse before the shuffle: a key with most of the rows costs no more than its distinct items.
     """
-    return memberships.groupBy(key).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    items = F.sort_array(F.collect_set("item"))
+    return deduplicate_hot_keys(memberships, key).groupBy(key).agg(items.alias("items"))
 
 
 def build_baskets(order_lines: DataFrame, products: DataFrame, item: str = "product_name") -> DataFrame:

@@ -18,6 +18,7 @@ from tallymine.functions import kernels
 from tallymine.plans.bounds import join_lookup, local_table
 from tallymine.plans.ranking import number_rows, top_per_group
 from tallymine.plans.scratch import materialize
+from tallymine.plans.skew import deduplicate_hot_keys
 
 #: About how many baskets one task holds at a time.
 BASKETS_PER_GROUP = 250_000
@@ -76,7 +77,7 @@ def _assign_groups(memberships: DataFrame, key: str, items: DataFrame, min_freq:
     slot = F.pmod(F.hash("code", F.pmod(F.xxhash64(key), pieces)), F.lit(n_groups))
     entry = F.struct("code", F.when(pieces > 1, -1 - slot).otherwise(slot).alias("group"))
     entries = F.collect_set(F.when(F.col("count") >= min_freq, entry)).alias("entries")
-    baskets = join_lookup(memberships, items, "item").groupBy(key).agg(entries)
+    baskets = join_lookup(deduplicate_hot_keys(memberships, key), items, "item").groupBy(key).agg(entries)
     return baskets.selectExpr("monotonically_increasing_id() AS id", "entries.code AS codes", "entries.group AS groups")
 
 

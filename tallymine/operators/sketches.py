@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.columns import is_finite, named
 
 HLL_LOG_REGISTERS = 14
+KLL_SIZE = 4_096
 MERGE_LANES = 256
 
 
@@ -60,17 +61,18 @@ def heavy_words(words: DataFrame, min_share: float) -> DataFrame:
     return estimates.where(F.col("count_estimate") >= 0.75 * min_share * F.col("total_words"))
 
 
-def quantile_cuts(table: DataFrame, columns: Sequence[str], n_bins: int = 32, error: float = 0.001) -> DataFrame:
+def quantile_cuts(table: DataFrame, columns: Sequence[str], n_bins: int = 32) -> DataFrame:
     """The values that cut each numeric column into ``n_bins`` bins of about equal size, in one pass.
 
     Returns ``column_name``, ``cut_no`` from 1, the exact number of finite values ``n_values``, and
-    ``cut_value``, whose rank is off by at most ``error`` of them.
+    ``cut_value``, which is one of them. A KLL sketch gets its rank right to about 0.1% of the values.
     """
-    shares = [cut / n_bins for cut in range(1, n_bins)]
-    numbers = table.select(*(named(column).cast("double").alias(column) for column in columns))
-    values = numbers.unpivot([], None, "column_name", "value").where(is_finite(F.col("value")))
-    summary = values.groupBy("column_name").agg(
-        F.count("*").alias("n_values"), F.percentile_approx("value", shares, math.ceil(1 / error)).alias("cuts")
-    )
-    cuts = summary.select("column_name", "n_values", F.posexplode("cuts").alias("at", "cut_value"))
+    size = F.lit(KLL_SIZE)
+    numbers = table.select(*(named(column).cast("double").alias(column) for column in columns), _lane())
+    values = numbers.unpivot("lane", None, "column_name", "value").where(is_finite(F.col("value")))
+    lanes = values.groupBy("column_name", "lane").agg(F.kll_sketch_agg_double("value", size).alias("sketch"))
+    merged = lanes.groupBy("column_name").agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([cut / n_bins for cut in range(1, n_bins)]))
+    n_values = F.kll_sketch_get_n_double("sketch").alias("n_values")
+    cuts = merged.select("column_name", n_values, F.posexplode(quantiles).alias("at", "cut_value"))
     return cuts.select("column_name", (F.col("at") + 1).alias("cut_no"), "n_values", "cut_value")

@@ -19,14 +19,13 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if _fills(table, cores / 2):
+    if _occupies_half(table, cores):
         return table
     return table.repartition(cores, F.expr(f"_metadata.row_index div {_ROWS_PER_RUN}"))
 
 
-def _fills(table: DataFrame, n_tasks: float) -> bool:
-    """Whether a scan gives rows to that many tasks. Spark splits a file by size, but cannot split a row group."""
-    if len(table.inputFiles()) >= n_tasks:
-        return True
+def _occupies_half(table: DataFrame, cores: int) -> bool:
+    """Spark splits a file by size but cannot split a row group, so the splits of a mid-sized table may be empty."""
     splits = table.select(F.spark_partition_id())
-    return splits.rdd.getNumPartitions() >= n_tasks and splits.distinct().count() >= n_tasks
+    n_splits = splits.rdd.getNumPartitions()
+    return n_splits > 2 * cores or (n_splits >= cores / 2 and splits.distinct().count() >= cores / 2)

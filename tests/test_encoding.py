@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.keys import fold_number, is_training
 from tallymine.operators import encoding, profiling
 from tallymine.operators.encoding import CategoryEncoding
+from tallymine.operators.sketches import quantile_cuts
 from tallymine.plans.bounds import local_table
 from tests.support import rows_of
 
@@ -77,3 +78,9 @@ def test_sides_and_folds_follow_from_the_key_alone(spark):
     table = local_table(spark, zip(keys), "id bigint").repartition(3)
     found = rows_of(table.select("id", is_training(F.col("id")), fold_number(F.col("id"), 5)))
     assert found == [(key, value < 0.8 * 2**32, value % 5) for key, value in zip(keys, hashes, strict=True)]
+
+
+def test_cuts_of_many_distinct_values_have_the_right_ranks_and_empty_columns_have_none(spark):
+    table = spark.range(400_000, numPartitions=5).selectExpr("id AS rising", "double('nan') AS missing")
+    cuts = rows_of(quantile_cuts(table, ["rising", "missing"], n_bins=8))
+    assert cuts == [("rising", n, 400_000, pytest.approx(n * 50_000, abs=400)) for n in range(1, 8)]

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallymine.plans import bounds, ranking
+from tallymine.operators.baskets import gather
+from tallymine.plans import bounds, ranking, skew
 from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import materialize, scratch_path, scratch_scope
 from tallymine.queries import baskets, words
@@ -30,6 +31,16 @@ def test_a_lookup_is_measured_uncompressed_before_it_is_broadcast(spark, monkeyp
     assert "Broadcast" in final_plan(bounds.join_lookup(facts, lookup.drop("text"), "id"))
 
 
+@pytest.mark.parametrize("n_repeats", [1, 30], ids=["no hot key", "hot key"])
+def test_only_the_repeats_of_hot_keys_are_removed_ahead(spark, monkeypatch, n_repeats):
+    monkeypatch.setattr(skew, "FEW_PARTITIONS", 0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
+    cold, hot = [(None, "a"), ("cold", "a"), ("cold", "a")], [("hot", "a"), ("hot", "b")]
+    rows = local_table(spark, cold + hot * n_repeats, "key string, item string")
+    assert rows_of(skew.deduplicate_hot_keys(rows, "key")) == cold + hot
+    assert rows_of(gather(rows, "key")) == [(None, ["a"]), ("cold", ["a"]), ("hot", ["a", "b"])]
+
+
 def test_collecting_never_truncates(spark):
     table = spark.range(5)
     assert len(bounds.collect_if_small(table, 5)) == 5
