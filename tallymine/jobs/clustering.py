@@ -11,7 +11,7 @@ from tallymine.operators.baskets import gather
 from tallymine.operators.kmeans import SetSpace
 from tallymine.operators.members import cluster_profiles, count_members
 from tallymine.operators.vocabulary import most_frequent
-from tallymine.operators.words import count_words, sum_counts
+from tallymine.operators.words import count_words, explode_words
 from tallymine.plans.bounds import local_table
 from tallymine.plans.concurrency import run_together, union_all
 from tallymine.plans.scratch import materialize, store
@@ -107,10 +107,14 @@ def profile_species_clusters(records: DataFrame, output: str, k: int = DEFAULT_K
 def cluster_files(
     lines: DataFrame, stop_words: DataFrame | None = None, n_words: int = 200, k: int = 5, seed: int = 0
 ) -> DataFrame:
-    """``file_path``, ``n_present`` and ``cluster`` of every file, by which of the commonest words it uses."""
-    counts = materialize(count_words(lines, "line_text", stop_words=stop_words, by=["file_path"]))
-    vocabulary = sorted(row.word for row in most_frequent(sum_counts(counts), n_words).collect())
-    uses = counts.where(F.col("word").isin(vocabulary)).select("file_path", F.col("word").alias("item"))
+    """``file_path``, ``n_present`` and ``cluster`` of every file, by which of the commonest words it uses.
+
+    The text is read twice, for the vocabulary and for its uses, which costs less than shuffling counts per file.
+    """
+    commonest = most_frequent(count_words(lines, "line_text", stop_words=stop_words), n_words)
+    vocabulary = sorted(row.word for row in commonest.collect())
+    tokens = explode_words(lines, "line_text", keep=["file_path"])
+    uses = tokens.where(F.col("word").isin(vocabulary)).distinct().withColumnRenamed("word", "item")
     every_file = lines.select("file_path").distinct()
     files = materialize(gather(uses.unionByName(every_file, allowMissingColumns=True), "file_path"))
     assigned = SetSpace.of(files, vocabulary).cluster(k, seed).assign(files)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tallymine.operators.support import count_items
 from tallymine.plans.bounds import collect_bounded
 from tallymine.sources.delimited import parse_ragged_lines
 
@@ -80,12 +81,11 @@ def reconcile_regions(records: DataFrame, region_list: DataFrame) -> DataFrame:
 
     The status is ``listed``, ``unlisted`` if only the records have the code, or ``unused`` if only the list does.
     """
-    used = region_mentions(records).groupBy(F.col("item").alias("region_code"))
+    used = count_items(species_ranges(records)).toDF("region_code", "n_species")
     listed = region_list.groupBy("region_code").agg(F.min("region_name").alias("region_name"), F.count("*").alias("n"))
     status = F.when(F.isnull("n"), "unlisted").when(F.isnull("n_species"), "unused").otherwise("listed")
     return (
-        used.agg(F.count_distinct("species").alias("n_species"))
-        .join(listed, "region_code", "full")
+        used.join(listed, "region_code", "full")
         .select("region_code", "region_name", "n_species", status.alias("status"))
         .fillna({"n_species": 0})
     )
