@@ -1,5 +1,8 @@
 """Spark sessions. The command line builds its own; the library works in whichever it is given."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -17,3 +20,16 @@ def session_builder(name: str = "tallymine") -> SparkSession.Builder:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply, for the length of a block, those of ``settings`` that the session has not set itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

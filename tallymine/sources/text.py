@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymine.session import unless_configured
 from tallymine.sources import filesystem
 
 
@@ -14,7 +15,10 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], column: str = "l
     A file that cannot be read fails the job, whatever the session says about skipping such files.
     """
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    return reader.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", column)
+    # Spark would list each subfolder in a task of its own, which takes longer to start than to run.
+    n_tasks = 4 * spark.sparkContext.defaultParallelism
+    with unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
+        return reader.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", column)
 
 
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:

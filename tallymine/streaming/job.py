@@ -1,14 +1,13 @@
 """Starting, resuming and reading a streaming job, and the two ways in which jobs store their output."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymine.plans.scratch import scratch_scope
-from tallymine.session import is_local
+from tallymine.session import is_local, unless_configured
 from tallymine.sources.stored import KeyedTable
 
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it on disk instead of the
@@ -44,23 +43,11 @@ class StreamJob:
         if is_local(self.spark):
             # Spark does not merge the small partitions of a stream, and would open 200 stores on one machine.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _unless_configured(self.spark, settings):
+        # A query copies the settings of its session when it starts.
+        with unless_configured(self.spark, settings):
             return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply the ``settings`` that the session lacks. A query copies its session's settings when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 def appending(rows: DataFrame, folder: str, name: str) -> StreamJob:
     """A job that adds each of the streaming ``rows`` exactly once to the Parquet table ``<folder>/<name>``."""
     spark, path = rows.sparkSession, f"{folder}/{name}"
