@@ -1,7 +1,7 @@
 """The subcommand that runs any of the ready-made reports."""
 
 import inspect
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands) -> None:
     """Register the subcommand of this module."""
     parser = add_command(commands, report)
-    parser.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "reports:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in REPORTS.items())
+    parser.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of the reports below")
     parser.add_argument("tables", help="the folder that holds the tables as <name>.parquet")
     parser.add_argument("--output", help="a new Parquet table for the result; default: show its first rows")
