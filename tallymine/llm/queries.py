@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tallymine.llm.bpe import Vocabulary, encode_documents
 from tallymine.llm.decontamination import find_contamination
+from tallymine.llm.licenses import scan_licenses
 from tallymine.llm.line_dedup import find_repeated_lines
 from tallymine.llm.quality import judge_quality
+from tallymine.llm.repeats import remove_repeats
 from tallymine.llm.simhash import find_near_duplicates
+from tallymine.llm.token_counts import UnigramModel, count_tokens
 from tallymine.llm.token_files import Encoding, read_token_files, write_token_files
 from tallymine.plans.scratch import scratch_path
 from tallymine.sources.tables import read_spread, read_table
@@ -53,6 +56,17 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut every repeat of 200 bytes or more out of the corpus, and say what each document lost and kept."""
+    return remove_repeats(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's words that come from the benchmark, and the items that they come from."""
     found = find_contamination(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
@@ -72,6 +86,16 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_quality(_documents(spark, sf_dir)).drop("n_lines")
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the licenses whose notices each document holds, and how complete the most complete notice is."""
+    return scan_licenses(_documents(spark, sf_dir)).select(
+        "doc_id",
+        _count("matches").alias("n_licenses"),
+        F.array_join("matches.license", ",").alias("licenses"),
+        F.array_max("matches.containment").alias("containment"),
+    )
+
+
 def line_chunk_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the later copies of repeated runs of lines, and give what is left of every document."""
     found = find_repeated_lines(read_table(spark, sf_dir, "documents"))
@@ -82,3 +106,9 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document its SimHash in hexadecimal and the smallest id among its near duplicates."""
     groups = find_near_duplicates(_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def unigram_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count each document's words, and its tokens under a unigram model over a SentencePiece vocabulary."""
+    model = UnigramModel.load(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir), ranked=True)
+    return count_tokens(_documents(spark, sf_dir), model)
