@@ -54,7 +54,7 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> list[Row]:
 def collect_in_pieces(table: DataFrame, piece_rows: int) -> Iterator[pa.Table]:
     """All rows of a model, such as itemsets or centres, in non-empty pieces of up to about ``piece_rows``.
 
-    Its rows must be distinct, since a hash of them decides their piece.
+    Its rows must be distinct, since a hash of them decides their piece. A piece is fetched only when it is asked for.
     """
     head = table.limit(piece_rows + 1).toArrow()
     if len(head) <= piece_rows:
@@ -65,8 +65,8 @@ def collect_in_pieces(table: DataFrame, piece_rows: int) -> Iterator[pa.Table]:
     return filter(len, (stored.where(piece == number).toArrow() for number in range(n_pieces)))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table that lives in the JVM, so that reading it starts no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymine.session import is_local
 from tallymine.sources import filesystem
+from tallymine.sources.tables import read_parquet
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_scope_paths: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scope_paths", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,27 +41,33 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts until the application or the ``scratch_scope`` ends."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid4().hex}"
+    path = f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
+    if (made := _scope_paths.get()) is not None:
+        made.append((spark, path))
+    return path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the scratch tables of a block in a new folder, removed with the block, so that a stream piles up none."""
-    folder = f"{_run_folder(spark)}/scope-{uuid4().hex}"
-    system, location = filesystem.locate(spark, folder)
-    system.mkdirs(location)
-    outer = _scope_folder.set(folder)
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block, or a decorated job, has made when it ends.
+
+    What it returns must therefore be read from elsewhere, such as its output folder.
+    """
+    made = []
+    outer = _scope_paths.set(made)
     try:
         yield
     finally:
-        _scope_folder.reset(outer)
-        system.delete(location, True)
+        _scope_paths.reset(outer)
+        for spark, path in made:
+            system, location = filesystem.locate(spark, path)
+            system.delete(location, True)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

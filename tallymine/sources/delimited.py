@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tallymine.functions import records
 from tallymine.functions.columns import named, quoted
 from tallymine.functions.keys import DECIMAL_NUMBER
+from tallymine.sources import filesystem
+from tallymine.sources.text import BYTE_ORDER_MARK
 
 ROWS_PER_FILE = 2_000_000
 
@@ -36,7 +38,9 @@ class CsvFormat:
     def options(self) -> dict[str, str | bool]:
         """Options for Spark's batch or streaming CSV reader."""
         # Spark reads every field equal to nullValue as null. One that never occurs leaves only unquoted blanks.
-        dialect = {"sep": self.delimiter, "escape": '"', "nullValue": uuid4().hex}
+        dialect = {"sep": self.delimiter, "nullValue": uuid4().hex}
+        # Unless told that the quote escapes itself, the parser gives that role to NUL and drops it before a quote.
+        dialect |= {"escape": '"', "charToEscapeQuoteEscaping": '"'}
         layout = {"header": self.header, "multiLine": self.multiline, "enforceSchema": False}
         return dialect | layout | ({"lineSep": self.line_end} if self.line_end else {})
 
@@ -54,7 +58,8 @@ def read_csv(
 
     A file whose header differs from the others fails the job instead of having its columns mixed up.
     """
-    return spark.read.options(**form.options()).csv(path, schema=schema)
+    pattern = filesystem.literal(path) if filesystem.exists(spark, path) else path
+    return spark.read.options(**form.options()).csv(pattern, schema=schema)
 
 
 def write_csv(table: DataFrame, path: str, header: bool = False) -> DataFrame:
@@ -65,7 +70,8 @@ def write_csv(table: DataFrame, path: str, header: bool = False) -> DataFrame:
     """
     verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     writer = table.write.options(maxRecordsPerFile=ROWS_PER_FILE, **verbatim)
-    writer.csv(path, header=header, escape='"', lineSep=WRITTEN_CSV.line_end)
+    # A record that starts like a comment is quoted. That keeps readers from dropping a leading byte order mark.
+    writer.option("comment", BYTE_ORDER_MARK).csv(path, header=header, escape='"', lineSep=WRITTEN_CSV.line_end)
     return read_csv(table.sparkSession, path, replace(WRITTEN_CSV, header=header), table.schema)
 
 

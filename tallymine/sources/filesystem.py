@@ -1,9 +1,31 @@
 """Path operations on whichever file system a path names, through Spark's own Hadoop client."""
 
+import re
+from dataclasses import dataclass, field
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder that a listing found."""
+
+    path: str
+    is_folder: bool
+    system: JavaObject = field(compare=False)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
+def literal(path: str) -> str:
+    """``path`` as Spark's readers must be given it, since they take every path for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
@@ -26,6 +48,31 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output path already exists: {path}")
 
 
+def _entries(system: JavaObject, statuses: JavaObject) -> list[Entry]:
+    return [Entry(status.getPath().toString(), status.isDirectory(), system) for status in statuses]
+
+
+def find(spark: SparkSession, path: str) -> list[Entry]:
+    """What is at ``path``, or else what matches it as a glob pattern. Finding nothing is an error."""
+    system, location = locate(spark, path)
+    statuses = [system.getFileStatus(location)] if system.exists(location) else system.globStatus(location)
+    if not statuses:
+        raise FileNotFoundError(f"no such file or folder: {path}")
+    return _entries(system, statuses)
+
+
+def children(spark: SparkSession, folder: Entry) -> list[Entry]:
+    """Everything directly under ``folder``."""
+    return _entries(folder.system, folder.system.listStatus(_hadoop_path(spark, folder.path)))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream one file to a path that is not taken."""
+    (origin, source_path), (destination, target_path) = locate(spark, source), locate(spark, target)
+    file_util, delete_source, overwrite = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil"), False, False
+    file_util.copy(origin, source_path, destination, target_path, delete_source, overwrite, origin.getConf())
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly under ``folder``; none if the folder is missing."""
     system, location = locate(spark, folder)
@@ -40,9 +87,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """The escaped URI of an existing ``path``, as Spark spells it in ``_metadata.file_path``."""
+    system, location = locate(spark, path)
+    return _hadoop_path(spark, system.getFileStatus(location).getPath().toString()).toUri().toString()
+
+
 def folder_uri(spark: SparkSession, path: str) -> str:
-    """The escaped URI, ending in a slash, of the folder ``path`` or of the folder holding the file ``path``."""
+    """The ``file_uri``, ending in a slash, of the folder ``path`` or of the folder holding the file ``path``."""
     system, location = locate(spark, path)
-    status = system.getFileStatus(location)
-    folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
-    return _hadoop_path(spark, folder.toString()).toUri().toString().rstrip("/") + "/"
+    uri = file_uri(spark, path).rstrip("/")
+    return (uri if system.getFileStatus(location).isDirectory() else uri.rpartition("/")[0]) + "/"

@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallymine.sources.filesystem import literal
 
 _ROWS_PER_RUN = 256
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table at exactly ``path``, even if that looks like a glob pattern. A ``schema`` saves looking it up."""
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(literal(path))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return read_parquet(spark, f"{folder}/{name}.parquet")
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,30 +1,103 @@
-"""Plain UTF-8 text files. CRLF, CR and LF all end a line."""
+"""Plain UTF-8 text files. CRLF, CR and LF all end a line.
 
+Every file is read whatever its name, except for what jobs leave in a folder to mark their progress. Spark alone
+would silently pass over all names that start with a dot or an underscore.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymine.plans.bounds import join_lookup, local_table
+from tallymine.plans.scratch import materialize, scratch_path
 from tallymine.session import unless_configured
 from tallymine.sources import filesystem
 
+BYTE_ORDER_MARK = "\ufeff"
+
+_HIDDEN_FROM_SPARK = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_JOB_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc", re.DOTALL)
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
+
+def _hidden_under(spark: SparkSession, named: Sequence[filesystem.Entry]) -> list[filesystem.Entry]:
+    """The files and folders, at any depth below the ``named`` ones, that Spark would not come to by itself."""
+    hidden, folders = [], [entry for entry in named if entry.is_folder]
+    while folders:
+        listed = filesystem.children(spark, folders.pop())
+        children = [entry for entry in listed if not _JOB_MARKER.fullmatch(entry.name)]
+        hidden += [entry for entry in children if _HIDDEN_FROM_SPARK.fullmatch(entry.name)]
+        folders += [entry for entry in children if entry.is_folder]
+    return hidden
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], column: str = "line_text") -> DataFrame:
-    """One row per line of the given files, glob patterns and folder trees.
 
-    A file that cannot be read fails the job, whatever the session says about skipping such files.
+def _readable(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[str], dict[str, str]]:
+    """Paths through which Spark reads all of ``paths``, and the original of each of them that is a copy.
+
+    Spark enters a hidden folder if it is named outright, but opens no hidden file, so that is copied to scratch.
     """
+    named = [entry for path in ([paths] if isinstance(paths, str) else paths) for entry in filesystem.find(spark, path)]
+    visible, originals = [], {}
+    for entry in dict.fromkeys(named + _hidden_under(spark, named)):
+        if entry.is_folder or not _HIDDEN_FROM_SPARK.fullmatch(entry.name):
+            visible.append(entry.path)
+        else:
+            copy = f"{scratch_path(spark, 'hidden')}/copy{entry.name}"
+            filesystem.copy_file(spark, entry.path, copy)
+            originals[copy] = entry.path
+    return [*visible, *originals], originals
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
+    """A file that cannot be read fails the job, whatever the session says about skipping such files."""
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
     # Spark would list each subfolder in a task of its own, which takes longer to start than to run.
     n_tasks = 4 * spark.sparkContext.defaultParallelism
     with unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
-        return reader.text(paths if isinstance(paths, str) else list(paths)).withColumnRenamed("value", column)
+        return reader.text(list(map(filesystem.literal, paths)), **options)
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str], column: str = "line_text") -> DataFrame:
+    """One row per line of the given files, glob patterns and folder trees, each of which must exist.
+
+    A byte order mark that starts a file is taken for the signature of its encoding, not for text.
+    """
+    return _scan(spark, _readable(spark, paths)[0]).withColumnRenamed("value", column)
+
+
+def _verbatim_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``uri`` and ``value`` of every line, with the byte order marks that Spark strips from files put back."""
+    uri, size = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("size")
+    lines = _scan(spark, paths).select(uri, "value", (F.col("_metadata.file_block_start") == 0).alias("at_start"))
+    # With a line feed added to each, lines fall two or three bytes short of their file only if it had a mark.
+    measured = _scan(spark, paths, lineSep="\n").where(~uri.rlike(_COMPRESSED)).select(uri, size, "value")
+    accounts = measured.groupBy("uri", "size").agg(F.sum(F.octet_length("value") + 1).alias("n_read"))
+    marked = materialize(accounts.where(F.col("n_read") < F.col("size")).select("uri"))
+    if marked.isEmpty():
+        return lines
+    numbered = lines.withColumn("number", F.when(F.col("at_start"), F.monotonically_increasing_id()))
+    affected = materialize(join_lookup(numbered, marked, "uri", "left_semi"))
+    firsts = join_lookup(affected, affected.groupBy("uri").agg(F.min("number").alias("first")), "uri")
+    mark = F.when(F.col("number") == F.col("first"), BYTE_ORDER_MARK)
+    restored = firsts.select("uri", F.concat_ws("", mark, "value"))
+    return join_lookup(lines, marked, "uri", "left_anti").select("uri", "value").union(restored)
 
 
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``line_text`` of every line under ``root``, with paths relative to it."""
-    escaped = F.substr("_metadata.file_path", F.lit(len(filesystem.folder_uri(spark, root)) + 1))
-    return read_lines(spark, root).select(unescape_path(escaped).alias("file_path"), "line_text")
+    """``file_path``, relative to ``root``, and ``line_text`` of every line under it, exactly as written.
+
+    Even a byte order mark stays, which takes a first pass over the files to find.
+    """
+    paths, originals = _readable(spark, root)
+    lines = _verbatim_lines(spark, paths)
+    if originals:
+        pairs = ([filesystem.file_uri(spark, path) for path in pair] for pair in originals.items())
+        lines = join_lookup(lines, local_table(spark, pairs, "uri string, original string"), "uri", "left")
+        lines = lines.withColumn("uri", F.coalesce("original", "uri"))
+    escaped = F.substr("uri", F.lit(len(filesystem.folder_uri(spark, root)) + 1))
+    return lines.select(unescape_path(escaped).alias("file_path"), F.col("value").alias("line_text"))
 
 
 def unescape_path(path: Column) -> Column:
@@ -33,5 +106,10 @@ def unescape_path(path: Column) -> Column:
 
 
 def read_stop_words(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The distinct entries of all given stop lists as ``word``: one per line, exactly as written."""
-    return read_lines(spark, paths, "word").distinct()
+    """The distinct entries of all given stop lists as ``word``: one per line, exactly as written.
+
+    Each list is read in one piece, which keeps even a byte order mark.
+    """
+    lists = _scan(spark, _readable(spark, paths)[0], wholetext=True)
+    entries = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"))
+    return lists.select(F.explode(entries).alias("word")).distinct()
