@@ -51,5 +51,5 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
 def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``settle`` the result of ``compute``, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark, "result")
-    with scratch_scope(spark):
+    with scratch_scope():
         return settle(compute(), path)

@@ -32,6 +32,7 @@ from tallymine.llm.token_ids import id_column, id_type
 from tallymine.llm.word_encoder import TextEncoder
 from tallymine.plans.bounds import join_lookup
 from tallymine.sources import filesystem
+from tallymine.sources.tables import read_parquet
 
 SHARD_TEXT_BYTES = 256 * 2**20
 
@@ -128,8 +129,8 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     ``packed`` gives the ids as bytes (see ``token_ids``) instead of an array.
     """
-    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
-    places = join_lookup(spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents"), shards, "file")
+    shards = read_parquet(spark, f"{path}/shards", _SHARDS)
+    places = join_lookup(read_parquet(spark, f"{path}/documents", _DOCUMENTS), shards, "file")
     places = places.withColumns({"start": F.expr("start + offset"), "stretch": F.expr(f"offset div {_IDS_PER_READ}")})
     n_ids = shards.agg(F.sum("n_ids")).first()[0] or 0
     # The number of tasks follows from the ids to read. Spark would size them by the tiny rows that point there.

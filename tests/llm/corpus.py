@@ -28,7 +28,7 @@ def odd_documents() -> list[Document]:
         (900, None),
         (901, ""),
         (902, " \t\n\n\r\x0b\x0c "),
-        (903, "İstanbul ΣΟΦΟΣ 😀 é \x00 a\xa0b \x1c it's 12.5% <|endoftext|> \\ ﻿"),
+        (903, "İstanbul ΣΟΦΟΣ 😀 e\u0301 \x00 a\xa0b \x1c it's 12.5% <|endoftext|> \\ \ufeff"),
         (904, "\n".join(prose(9_000 + line, 40) for line in range(1_000))),
         (905, prose(905, 60)),
         (905, prose(905, 60)),

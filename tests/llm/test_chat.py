@@ -87,7 +87,7 @@ def test_no_turns_give_no_conversations(spark):
     assert rows_of(digest_chats(format_chats(turn_table(spark, [])))) == []
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>b", "<c>"), ("<a", "a>", "<c"), ("<a>", "\n", "<c>"), ("<\\", "<b", "<c")])
+@pytest.mark.parametrize("markers", [("<a", "<ab", "<c"), ("<a", "a>", "<c"), ("<a", "\n", "<c"), ("<\\", "<b", "<c")])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError, match="control strings"):
         ChatTemplate(*markers)

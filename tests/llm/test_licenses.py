@@ -73,5 +73,5 @@ def test_odd_documents_get_a_row_each(spark, no_documents):
 def test_report_finds_what_a_search_for_the_names_finds(spark, sf_dir):
     names = {"Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "GNU General": "GPL-3.0"}
     names |= {"rights reserved": RESERVED, "MIT License": "MIT"}
-    expected = [(doc_id, ",".join(names[name] for name in names if name in text)) for doc_id, text in stored_texts(sf_dir)]
+    expected = [(doc_id, ",".join(names[key] for key in names if key in text)) for doc_id, text in stored_texts(sf_dir)]
     assert rows_of(queries.license_notices(spark, sf_dir).select("doc_id", "licenses")) == in_order(expected)

@@ -49,7 +49,7 @@ def test_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(strings, mi
         if len({left for _, left, _ in seen}) > 1 and len({right for _, _, right in seen}) > 1
     ]
     array = build_suffix_array(data, offsets, np.arange(len(data)))
-    found = [(n, sorted(array.positions[first : first + size])) for n, first, size in maximal_repeats(array, min_length)]
+    found = [(n, sorted(array.positions[at : at + size])) for n, at, size in maximal_repeats(array, min_length)]
     assert sorted(found) == sorted(expected)
 
 

@@ -19,7 +19,7 @@ def cheapest(scores, word):
     costs = {piece.encode(): -score for piece, score in scores.items()}
     fallback, best = max(costs.values()) + FALLBACK_PENALTY, [(0, 0)]
     for stop in range(1, len(word) + 1):
-        steps = [(start, costs[word[start:stop]]) for start in range(max(stop - 12, 0), stop) if word[start:stop] in costs]
+        steps = [(at, costs[word[at:stop]]) for at in range(max(stop - 12, 0), stop) if word[at:stop] in costs]
         best.append(min((best[start][0] + cost, best[start][1] + 1) for start, cost in [*steps, (stop - 1, fallback)]))
     return best[-1]
 
@@ -61,6 +61,7 @@ def test_report_counts_what_the_library_would_produce(spark, sf_dir):
     total = sum(1 / place for place in range(1, len(ids) + 1))
     library = Unigram([(model.id_to_piece(n), -math.log(place * total)) for place, n in enumerate(ids, 1)], 0)
     expected = [
-        (doc_id, sum(len(library.tokenize(f"▁{word}")) for word in text.split())) for doc_id, text in stored_texts(sf_dir)
+        (doc_id, sum(len(library.tokenize(f"▁{word}")) for word in text.split()))
+        for doc_id, text in stored_texts(sf_dir)
     ]
     assert rows_of(queries.unigram_token_counts(spark, sf_dir).select("doc_id", "n_tokens")) == in_order(expected)

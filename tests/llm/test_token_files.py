@@ -64,7 +64,7 @@ def test_remembered_words_change_no_id(monkeypatch, memo_bytes):
     encoding = Encoding.load(queries.tokenizer_file(queries.WORD_TOKENIZER_FILE), end_id=1)
     encoder = word_encoder.TextEncoder(encoding.tokenizer_json, by_word=True)
     expected = library_ids(queries.WORD_TOKENIZER_FILE)
-    for text in [prose(1, 80), "", prose(2, 300), prose(1, 90), "a ́b\x1c'S  x\u0085y ΑΣ Σ"]:
+    for text in [prose(1, 80), "", prose(2, 300), prose(1, 90), "a \u0301b\x1c'S \u2003x\u0085y ΑΣ Σ"]:
         assert encoder.encode(pa.array([text]))[0].tolist() == expected(text)
 
 
