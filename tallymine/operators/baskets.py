@@ -24,7 +24,7 @@ def order_items(order_lines: DataFrame, products: DataFrame, item: str = "produc
 
 
 def gather(memberships: DataFrame, key: str) -> DataFrame:
-    """One basket per ``key`` from rows of ``key`` and ``item``, batch or streaming.
+    """One basket per ``key`` from rows of ``key`` and ``item``.
 
     Repeats collapse before the shuffle: a key with most of the rows costs no more than its distinct items.
     """

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import named
+from tallymine.functions.columns import UNKNOWN, named
 from tallymine.plans.bounds import join_lookup, local_table
+from tallymine.plans.concurrency import union_all
 from tallymine.plans.ranking import top_per_group
+from tallymine.plans.scratch import materialize
+from tallymine.plans.skew import split_by_heat
 
 STATUSES = ("missing_order", "missing_product", "unknown_product", "unnamed_product", "accepted", "repeated")
 
@@ -15,9 +18,8 @@ STATUSES = ("missing_order", "missing_product", "unknown_product", "unnamed_prod
 def classify_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with a ``status`` that says what basket building does with it: the first of ``STATUSES``.
 
-    Of the sound lines for one order and product, one is ``accepted`` and the others are ``repeated``. It is
-    picked in two steps, so that no number of repeats ever meets in one task: first one line per input
-    partition, then one among those.
+    Of the sound lines for one order and product, one is ``accepted`` and the others are ``repeated``. Only these
+    are shuffled, and once. Faulty lines stay where they are, and so do the lines of a hot order.
     """
     catalogue = products.groupBy("product_id").agg(F.bool_or(F.col("product_name").isNotNull()).alias("_named"))
     fault = (
@@ -27,12 +29,21 @@ def classify_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
         .when(~F.col("_named"), "unnamed_product")
     )
     columns = [named(name) for name in order_lines.columns]
-    wins_heat = F.row_number().over(Window.partitionBy("order_id", "product_id", "_heat").orderBy(*columns)) == 1
-    final_heat = -1
-    lines = join_lookup(order_lines.withColumn("_heat", F.spark_partition_id()), catalogue, "product_id", "left")
-    lines = lines.withColumn("_heat", F.when(wins_heat, final_heat).otherwise(F.col("_heat")))
-    status = fault.when((F.col("_heat") == final_heat) & wins_heat, "accepted").otherwise("repeated")
-    return lines.select(*columns, status.alias("status"))
+    lines = join_lookup(order_lines, catalogue, "product_id", "left").select(*columns, fault.alias("status"))
+    ordinary, hot = split_by_heat(lines.where(F.isnull("status")), "order_id")
+    is_first = F.row_number().over(Window.partitionBy("order_id", "product_id").orderBy(*columns)) == 1
+    parts = [lines.dropna(subset="status"), _judged(ordinary, is_first)]
+    if hot is not None:
+        # Stored, since line numbers would not come out the same if a task had to run again.
+        marks = {"_pair": F.struct("order_id", "product_id"), "_line": F.monotonically_increasing_id()}
+        numbered = materialize(hot.withColumns(marks))
+        firsts = materialize(numbered.groupBy("_pair").agg(F.min("_line").alias("_first")))
+        parts.append(_judged(join_lookup(numbered, firsts, "_pair"), F.col("_line") == F.col("_first")))
+    return union_all(part.select(*columns, "status") for part in parts)
+
+
+def _judged(sound_lines: DataFrame, is_first: Column) -> DataFrame:
+    return sound_lines.withColumn("status", F.when(is_first, "accepted").otherwise("repeated"))
 
 
 def summarize_statuses(classified: DataFrame) -> DataFrame:
@@ -75,3 +86,19 @@ def lines_by_department(order_lines: DataFrame, products: DataFrame, departments
     return matches.groupBy("order_id").agg(
         *(F.sum(F.when(F.col("cell") == at, F.col("count"))).alias(f"dept_{name}") for at, name in enumerate(cells))
     )
+
+
+def reorder_examples(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order and product that is known to be ``reordered`` (``1``) or not (``0``); ``1`` if both.
+
+    ``order_size`` and ``popularity`` count such rows of the order and of the product. ``aisle_id`` and
+    ``department_id`` are the product's smallest, or ``?``.
+    """
+    known = order_lines.where(F.col("reordered").isin("0", "1")).dropna(subset=["order_id", "product_id"])
+    pairs = materialize(known.groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered")))
+    # Stored, because adaptive execution splits a hot order only in a join whose two sides are freshly shuffled.
+    sizes = materialize(pairs.groupBy("order_id").agg(F.count("*").alias("order_size")))
+    shelves = products.groupBy("product_id").agg(*(F.min(name).alias(name) for name in ("aisle_id", "department_id")))
+    demand = pairs.groupBy("product_id").agg(F.count("*").alias("popularity"))
+    catalogue = materialize(demand.join(shelves, "product_id", "left").fillna(UNKNOWN))
+    return join_lookup(pairs.join(sizes, "order_id"), catalogue, "product_id")

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: With no more shuffle partitions than this, a pre-aggregated hot key is about a task's fair share anyway.
-FEW_PARTITIONS = 200
-#: A key with about this many rows is hot. Past the ``MAX_HOT_KEYS`` largest, none can be a large share.
-HOT_ROWS = 1_000_000
-MAX_HOT_KEYS = 2_000
+from tallymine.plans.bounds import join_lookup
+from tallymine.plans.scratch import materialize
+
+#: A key with about this many rows is hot.
+HOT_ROWS = 100_000
 _SAMPLED_ROWS_OF_HOT_KEY = 20
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that have very many rows, judging by a sample."""
+def split_by_heat(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot ones or None if there are none. A sample of ``key`` decides."""
     sample = rows.select(key).dropna().sample(min(_SAMPLED_ROWS_OF_HOT_KEY / HOT_ROWS, 1.0), seed=0)
-    counts = sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot = sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY).select(key)
+    if hot.isEmpty():
+        return rows, None
+    hot = materialize(hot)
+    return join_lookup(rows, hot, key, "left_anti"), join_lookup(rows, hot, key, "left_semi")
 
 
 def deduplicate_hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -23,12 +26,7 @@ def deduplicate_hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
     Pre-aggregation alone would send a hot key's nearly complete set from every input partition to one task.
     Here its rows are first spread over all tasks by their values, so that one task receives each value once.
-    The sets come out the same whichever keys are found. A stream is left alone, as its batches are bounded.
+    The sets come out the same whichever keys are found.
     """
-    if rows.isStreaming or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= FEW_PARTITIONS:
-        return rows
-    hot = hot_keys(rows, key)
-    if not hot:
-        return rows
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    return rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    ordinary, hot = split_by_heat(rows, key)
+    return ordinary if hot is None else ordinary.union(hot.distinct())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.keys import numeric_key
 from tallymine.jobs.market_basket import Thresholds, mine_orders, validate_orders
 from tallymine.operators import baskets, order_lines
+from tallymine.plans import skew
 from tallymine.plans.bounds import local_table
 from tests.support import rows_of
 
@@ -58,7 +59,9 @@ def test_entries_keep_the_repeats_of_both_tables(tables):
     assert entries.keys() == {"10", "9", "09", "T-1"}
 
 
-def test_every_line_is_either_accepted_or_quarantined_unchanged(spark, tables, tmp_path, either_join):
+@pytest.mark.parametrize("hot_rows", [skew.HOT_ROWS, 20], ids=["no hot order", "hot order"])
+def test_every_line_is_accepted_or_quarantined_unchanged(spark, tables, tmp_path, monkeypatch, either_join, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     assert rows_of(validate_orders(*tables, str(tmp_path / "out"))) == [
         ("accepted", 5, 4),
         ("missing_order", 2, 0),
