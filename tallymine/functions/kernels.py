@@ -5,7 +5,8 @@ outnumber its input. Spark still partitions the input and adds up the results.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ def _item_bitmaps(baskets: pa.Array, items: pa.Array) -> np.ndarray:
     return bitmaps
 
 
-def _with_bitmaps(batches: Iterator[pa.RecordBatch], items: pa.Array) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _with_bitmaps(batches: Iterable[pa.RecordBatch], items: pa.Array) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The baskets in pieces small enough for their ``_item_bitmaps`` to stay within ``_BITMAP_BITS``."""
     baskets_at_once = _BITMAP_BITS // len(items)
     for batch in batches:
@@ -41,17 +42,58 @@ def _with_bitmaps(batches: Iterator[pa.RecordBatch], items: pa.Array) -> Iterato
             yield piece, _item_bitmaps(piece["items"], items)
 
 
-def count_sets(batches: Iterator[pa.RecordBatch], items: pa.Array, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``members`` and ``freq`` of the ``sets`` that one partition's baskets hold, as positions in ``items``."""
+def _by_weight(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Weights as sums of signed powers of two: each of these, with the baskets whose weight contains it."""
+    for batch in batches:
+        for sign in (1, -1):
+            weights = np.maximum(sign * batch["weight"].to_numpy(), 0)
+            for bit in range(int(weights.max(initial=0)).bit_length()):
+                yield sign << bit, batch.filter(weights >> bit & 1 == 1)
+
+
+def code_items(batches: Iterator[pa.RecordBatch], items: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows with their sets as sorted positions in ``items``, without the members that are not there."""
+    for batch in batches:
+        codes = pc.index_in(batch["items"].flatten(), value_set=items).fill_null(-1).to_numpy()
+        holders = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().fill_null(0).to_numpy())
+        entries = np.sort((holders << 32 | codes)[codes >= 0])
+        offsets = np.searchsorted(entries, np.arange(len(batch) + 1) << 32)
+        coded = pa.ListArray.from_arrays(offsets, entries.astype(np.int32))
+        yield batch.set_column(batch.schema.get_field_index("items"), "items", coded)
+
+
+def count_sets(
+    batches: Iterator[pa.RecordBatch], items: pa.Array, sets: np.ndarray, rows: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """The ``rows``, with a ``freq``, of those ``sets`` of positions in ``items`` that a partition's baskets hold."""
     freq = np.zeros(len(sets), np.int64)
-    for _, bitmaps in _with_bitmaps(batches, items):
-        step = _WORDS_PER_STEP // bitmaps.shape[1] + 1
-        for start in range(0, len(sets), step):
-            holding_all = np.bitwise_and.reduce(bitmaps[sets[start : start + step].T])
-            freq[start : start + step] += np.bitwise_count(holding_all).sum(axis=1, dtype=np.int64)
-    seen = np.flatnonzero(freq)
-    members = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * sets.shape[1], sets[seen].ravel())
-    yield pa.record_batch({"members": members, "freq": freq[seen]})
+    for weight, baskets in _by_weight(batches):
+        for _, bitmaps in _with_bitmaps([baskets], items):
+            step = _WORDS_PER_STEP // bitmaps.shape[1] + 1
+            for start in range(0, len(sets), step):
+                holding_all = np.bitwise_and.reduce(bitmaps[sets[start : start + step].T])
+                freq[start : start + step] += weight * np.bitwise_count(holding_all).sum(axis=1, dtype=np.int64)
+    yield from rows.append_column("freq", pa.array(freq)).filter(freq != 0).to_batches()
+
+
+def count_orders(batches: Iterator[pa.RecordBatch], sets: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``items``, ``set_freq`` and ``freq`` of each strict order in which one partition's carts hold one of the sets."""
+    coded, tallies = sets["items"].combine_chunks().flatten().dictionary_encode(), Counter()
+    items = coded.dictionary
+    members_of = np.split(coded.indices.to_numpy(), pc.list_value_length(sets["items"]).to_numpy().cumsum()[:-1])
+    for carts, bitmaps in _with_bitmaps(batches, items):
+        codes = pc.index_in(carts["items"].flatten(), value_set=items).fill_null(len(items)).to_numpy()
+        entries = np.repeat(np.arange(len(carts)), carts["items"].value_lengths().to_numpy()) << 32 | codes
+        entries, places = np.sort(entries), carts["places"].flatten().to_numpy()[entries.argsort()]
+        for members, set_freq in zip(members_of, sets["freq"].to_pylist(), strict=True):
+            holding_all = np.unpackbits(np.bitwise_and.reduce(bitmaps[members]).view(np.uint8), bitorder="little")
+            found = places[np.searchsorted(entries, np.flatnonzero(holding_all)[:, None] << 32 | members)]
+            strict = found[(np.diff(np.sort(found)) > 0).all(axis=1)]
+            tallies.update((*order, set_freq) for order in members[strict.argsort()].tolist())
+    if tallies:
+        orders = pa.array([key[:-1] for key in tallies])
+        names = pa.ListArray.from_arrays(orders.offsets, items.take(orders.values))
+        yield pa.record_batch({"items": names, "set_freq": [key[-1] for key in tallies], "freq": [*tallies.values()]})
 
 
 def fire_rules(
@@ -77,30 +119,29 @@ def fire_rules(
         yield pa.record_batch({"key": baskets["key"].take(rows), "place": places.astype(np.int32) + 1, **offers})
 
 
-def count_partners(group: pa.Table, shared: pa.Array, limit: int | None, min_freq: int, later_only: bool) -> pa.Table:
-    """``code``, ``partner`` and ``freq`` for the items that one group of baskets is in charge of.
+def count_partners(group: pa.Table, limit: int | None, min_freq: int, later_only: bool) -> pa.Table:
+    """``code``, ``partner_code`` and ``freq`` for the items that one group of weighted baskets is in charge of.
 
-    ``codes`` lists a basket's items and ``groups`` the group in charge of each. A row with a ``shared_no`` lists
-    only one item; the whole basket is that entry of ``shared``. A group with a negative number sees only some of
-    its items' baskets, so it must leave ``limit`` and ``min_freq`` for later.
+    ``codes`` lists a basket's items and ``groups`` the group in charge of each. A group with a negative number sees
+    only some of its items' baskets, so it must leave ``limit`` and ``min_freq`` for later.
     """
     number = group["group"][0].as_py()
-    listed = group["codes"].combine_chunks()
-    baskets = pa.concat_arrays([shared.cast(listed.type), listed])
-    basket_at = pc.coalesce(group["shared_no"], np.arange(len(shared), len(baskets))).to_numpy()
+    baskets, weights = group["codes"].combine_chunks(), group["weight"].to_numpy()
+    sizes = baskets.value_lengths().to_numpy()
     in_charge = group["groups"].combine_chunks().flatten().to_numpy() == number
-    owners = listed.flatten().to_numpy()[in_charge]
-    holders = basket_at[pc.list_parent_indices(listed).to_numpy()[in_charge][np.argsort(owners)]]
+    owners = baskets.flatten().to_numpy()[in_charge]
+    holders = pc.list_parent_indices(baskets).to_numpy()[in_charge][np.argsort(owners)]
     codes, n_holders = np.unique(owners, return_counts=True)
     found = []
     for code, holding in zip(codes, np.split(holders, np.cumsum(n_holders)[:-1]), strict=True):
-        partners, freq = np.unique(baskets.take(holding).flatten().to_numpy(), return_counts=True)
+        partners, places = np.unique(baskets.take(holding).flatten().to_numpy(), return_inverse=True)
+        freq = np.bincount(places, weights[holding].repeat(sizes[holding])).astype(np.int64)
         kept = np.flatnonzero(partners > code if later_only else partners != code)
         if number >= 0:
             kept = kept[freq[kept] >= min_freq]
             kept = kept[np.argsort(-freq[kept], kind="stable")[:limit]]
         found.append((np.full(len(kept), code), partners[kept], freq[kept]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["code", "partner", "freq"])
+    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["code", "partner_code", "freq"])
 
 
 def measure_distances(

@@ -1,33 +1,36 @@
 """Frequent itemsets.
 
-The search is Apriori with count distribution (Agrawal and Shafer, 1996): the baskets stay where they are
-and each pass counts a list of candidates. That list depends on the threshold, not on the amount of data.
-Should it outgrow ``support.MAX_LISTED_SETS``, the same search runs on tables of candidates instead.
+The search goes size by size with count distribution (Agrawal and Shafer, 1996). The baskets are condensed once:
+frequent items become integers, other items and baskets without a pair go, and equal baskets merge under a weight.
+They then stay where they are, and each pass counts candidates that Spark derives from the stored result of the
+pass before. The number of candidates depends on the threshold, not on the amount of data.
 
 MLlib's FP-growth is not used because it shuffles the baskets and holds all that contain an item in one
 task's memory. For a frequent item that is a fixed share of the whole table.
 
-Baskets are read once per pass, so callers hand in a stored or materialized table.
+Baskets are read twice, so callers hand in a stored or materialized table.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
 from tallymine.operators.baskets import gather
-from tallymine.operators.pairs import count_pairs
-from tallymine.operators.support import Itemset
+from tallymine.operators.item_codes import ItemCodes
+from tallymine.operators.pairs import count_coded_pairs
 from tallymine.plans.concurrency import union_all
 from tallymine.plans.scratch import materialize
 
-#: A pass takes on the candidates of further sizes for as long as they stay this few.
-LOOKAHEAD_SETS = 20_000
+#: A set that at most this many items can extend is tried with all their combinations at once, to save passes.
+LOOKAHEAD_ITEMS = 7
+#: Rare items have few frequent partners, so coding them first keeps the ways to extend any set few.
+RAREST_FIRST = ("freq", "item")
 #: The chance that a sample misjudges the support of one itemset by more than the accepted error.
 SAMPLE_RISK = 1e-6
 
@@ -39,6 +42,11 @@ class Itemsets:
     sets: DataFrame
     n_baskets: int
 
+    @classmethod
+    def of(cls, singles: DataFrame, larger: DataFrame, n_baskets: int) -> Self:
+        """From ``item`` and ``freq`` of the single items, and ``items`` and ``freq`` of the larger sets."""
+        return cls(singles.select(F.array("item").alias("items"), "freq").unionByName(larger), n_baskets)
+
     def with_support(self) -> DataFrame:
         """``items``, ``n_items``, ``freq`` and ``support``, the share of baskets that hold the set."""
         share = F.col("freq") / self.n_baskets
@@ -61,70 +69,45 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> Itemsets:
     """Every set of ``items``, of any size, that at least ``min_support`` of the baskets hold."""
     n_baskets = baskets.count()
     min_freq = min_freq_for(min_support, n_baskets)
-    singles = support.frequent_singles(baskets, min_freq)
-    if singles is not None:
-        larger = search_upwards(singles, lambda candidates: support.count_listed(baskets, candidates, min_freq))
-        if larger is not None:
-            return Itemsets(support.counts_table(baskets.sparkSession, singles | larger), n_baskets)
-    return Itemsets(_search_in_tables(baskets, min_freq), n_baskets)
+    singles = materialize(support.count_items(baskets).where(F.col("freq") >= min_freq))
+    codes = ItemCodes.of(singles, RAREST_FIRST)
+    coded = codes.condense(baskets)
+    pairs = count_coded_pairs(coded, codes.size, min_freq)
+    found = search_upwards(pairs, lambda candidates: support.count_sets(coded, candidates, min_freq))
+    return Itemsets.of(singles, codes.decode(found), n_baskets)
 
 
-def search_upwards(
-    start: Iterable[Itemset], survivors: Callable[[list[Itemset]], dict[Itemset, int]]
-) -> dict[Itemset, int] | None:
-    """The surviving supersets of the equally sized sets in ``start``, or None if candidates grow too many.
+def search_upwards(pairs: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``items`` and ``freq`` of the stored ``pairs`` and of all their supersets that survive.
 
-    ``survivors`` makes one pass over the data and returns those of its candidates that qualify.
+    ``survivors`` makes one pass over the data, and stores the candidates that qualify with their ``freq``.
     """
-    found = {}
-    level = sorted(start)
-    while True:
-        candidates = _at_most(_one_larger(level), support.MAX_LISTED_SETS - len(found))
-        if candidates is None:
-            return None
-        if not candidates:
-            return found
-        largest = candidates
-        while further := _at_most(_one_larger(largest), LOOKAHEAD_SETS - len(candidates)):
-            candidates, largest = candidates + further, further
-        found |= survivors(candidates)
-        level = [itemset for itemset in largest if itemset in found]
-
-
-def _at_most(sets: Iterator[Itemset], limit: int) -> list[Itemset] | None:
-    listed = list(islice(sets, max(limit, 0) + 1))
-    return listed if len(listed) <= limit else None
-
-
-def _one_larger(level: list[Itemset]) -> Iterator[Itemset]:
-    """In sorted order, the sets with one item more that have all their subsets in the sorted ``level``."""
-    known = set(level)
-    for prefix, siblings in groupby(level, key=lambda itemset: itemset[:-1]):
-        for endings in combinations([sibling[-1] for sibling in siblings], 2):
-            candidate = prefix + endings
-            if all(candidate[:at] + candidate[at + 1 :] in known for at in range(len(prefix))):
-                yield candidate
-
-
-def _search_in_tables(baskets: DataFrame, min_freq: int) -> DataFrame:
-    """``items`` and ``freq`` of any number of frequent sets, with each size in a scratch table of its own."""
-    found = [materialize(count_pairs(baskets, min_freq))]
-    level = found[0].where(F.size("items") == 2)
+    found, level = [pairs], pairs
     while not level.isEmpty():
-        counted = support.count_sets(baskets, materialize(_joined_candidates(level)))
-        level = materialize(counted.where(F.col("freq") >= min_freq))
-        found.append(level)
-    return union_all(found)
+        found.append(survivors(_larger_candidates(level)))
+        level = found[-1].where("is_open")
+    return union_all(sets.select("items", "freq") for sets in found)
+
 
+def _larger_candidates(level: DataFrame) -> DataFrame:
+    """The ``items`` to try after the sorted, equally large sets of ``level``, and whether each ``is_open`` to more.
 
-def _joined_candidates(level: DataFrame) -> DataFrame:
-    """The sets with one item more that are in ``level`` without their first, their last or their last but one."""
+    A set can be extended by the last item of each later set that differs from it in the last item alone.
+    """
     size = F.size("items")
-    front = level.select(F.get("items", 0).alias("first"), F.slice("items", 2, size).alias("middle"))
-    back = level.select(F.slice("items", 1, size - 1).alias("middle"), F.get("items", size - 1).alias("last"))
-    joined = front.join(back, "middle").select(F.concat(F.array("first"), "middle", F.array("last")).alias("items"))
-    third_subset = F.array_remove("items", F.get("items", size - 2))
-    return joined.join(level.select(F.col("items").alias("known")), third_subset == F.col("known"), "left_semi")
+    endings = F.sort_array(F.collect_list(F.get("items", size - 1))).alias("endings")
+    families = level.groupBy(F.slice("items", 1, size - 1).alias("stem")).agg(endings)
+    members = families.select("*", F.posexplode("endings").alias("at", "ending")).select(
+        F.array_append("stem", F.col("ending")).alias("items"),
+        F.slice("endings", F.col("at") + 2, F.size("endings")).alias("options"),
+    )
+    is_open = F.size("options") > LOOKAHEAD_ITEMS
+    # A pick numbers one option of an open set; otherwise its bits choose any of the options.
+    n_picks = F.when(is_open, F.size("options")).otherwise(F.expr("shiftleft(1, size(options)) - 1"))
+    picks = members.where(n_picks > 0).withColumn("pick", F.explode(F.sequence(F.lit(1), n_picks)))
+    chosen = F.filter("options", lambda _, at: F.bit_get("pick", at) == 1)
+    added = F.when(is_open, F.slice("options", "pick", 1)).otherwise(chosen)
+    return picks.select(F.concat("items", added).alias("items"), is_open.alias("is_open"))
 
 
 def closed_itemsets(itemsets: Itemsets) -> DataFrame:

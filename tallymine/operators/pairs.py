@@ -1,27 +1,43 @@
 """Counts of pairs of items in a stored basket table: on bitmaps if the items are few, else by their partners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
+from tallymine.operators.item_codes import ItemCodes
 from tallymine.operators.partners import count_partners
 from tallymine.plans.scratch import materialize
 
 
+def code_pairs(spark: SparkSession, n_firsts: int, n_codes: int) -> DataFrame:
+    """As ``items``, each of the first ``n_firsts`` codes with every higher one: the candidates for a count."""
+    firsts = spark.range(min(n_firsts, n_codes - 1), numPartitions=1)
+    pairs = firsts.select("id", F.explode(F.sequence(F.col("id") + 1, F.lit(n_codes - 1))).alias("second"))
+    return pairs.select(F.array("id", "second").cast("array<int>").alias("items"))
+
+
+def count_coded_pairs(baskets: DataFrame, n_codes: int, min_freq: int = 1) -> DataFrame:
+    """``items`` and ``freq`` of the pairs that reach ``min_freq`` in coded baskets, as a stored table."""
+    if n_codes <= support.MAX_PAIRED_ITEMS:
+        return support.count_sets(baskets, code_pairs(baskets.sparkSession, n_codes, n_codes), min_freq)
+    return materialize(partner_pairs(baskets, min_freq))
+
+
+def count_pairs_among(baskets: DataFrame, items: DataFrame, min_freq: int = 1) -> DataFrame:
+    """``items`` and ``freq`` of the pairs that reach ``min_freq``, of the ``item`` values in a table of any size."""
+    codes = ItemCodes.of(items, ["item"])
+    return codes.decode(count_coded_pairs(codes.condense(baskets), codes.size, min_freq))
+
+
 def count_pairs(baskets: DataFrame, min_freq: int = 1) -> DataFrame:
     """``items`` and ``freq`` of all single items and pairs that at least ``min_freq`` baskets hold."""
-    singles = support.frequent_singles(baskets, min_freq)
-    if singles is not None and len(singles) <= support.MAX_PAIRED_ITEMS:
-        return support.count_pairs_among(baskets, (item for (item,) in singles)).where(F.col("freq") >= min_freq)
-    items = support.count_items(baskets).where(F.col("freq") >= min_freq)
-    return items.select(F.array("item").alias("items"), "freq").unionByName(partner_pairs(baskets, min_freq))
+    singles = materialize(support.count_items(baskets).where(F.col("freq") >= min_freq))
+    return singles.select(F.array("item").alias("items"), "freq").union(count_pairs_among(baskets, singles, min_freq))
 
 
 def partner_pairs(baskets: DataFrame, min_freq: int, limit: int | None = None) -> DataFrame:
     """``items`` and ``freq`` of the pairs that reach ``min_freq``; with ``limit``, the commonest per first item."""
-    numbered = baskets.withColumn("basket", F.monotonically_increasing_id())
-    memberships = numbered.select("basket", F.explode("items").alias("item"))
-    partners = count_partners(memberships, "basket", limit, min_freq, later_only=True)
+    partners = count_partners(baskets, limit, min_freq, later_only=True)
     return partners.select(F.array("item", "partner").alias("items"), "freq")
 
 
@@ -30,7 +46,7 @@ def jaccard_similarities(baskets: DataFrame) -> DataFrame:
 
     ``jaccard`` is the share of the baskets with either item that hold both.
     """
-    counts = materialize(count_pairs(baskets))
+    counts = count_pairs(baskets)
     singles = counts.where(F.size("items") == 1).select(F.get("items", 0), "freq")
     pairs = counts.where(F.size("items") == 2).select(F.get("items", 0), F.get("items", 1), "freq")
     jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))

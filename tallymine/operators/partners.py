@@ -1,106 +1,78 @@
 """Each item's partners, the items that share baskets with it, without a row per pair in a basket.
 
 Items are dealt out to groups. A group receives each basket that holds one of its items once, as an array of
-integers, and finishes one item at a time, so only wanted pairs ever become rows. An item with too many
-baskets for one group is split over several, and their partial counts are added up. Huge baskets, which nearly
-every group would need, go to the executors once instead of through the shuffle.
+integers, and finishes one item at a time, so only wanted pairs ever become rows. An item's *load* is the total
+size of its baskets, which bounds both the memory and the time that it takes. Groups are sized by load, and an
+item with too much for one group is split over several, whose partial counts are added up.
 """
 
 import math
-from bisect import bisect
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.functions import kernels
-from tallymine.plans.bounds import join_lookup, local_table
+from tallymine.operators.support import weight_of
+from tallymine.plans.bounds import join_lookup
 from tallymine.plans.ranking import number_rows, top_per_group
 from tallymine.plans.scratch import materialize
-from tallymine.plans.skew import deduplicate_hot_keys
 
-#: About how many baskets one task holds at a time.
-BASKETS_PER_GROUP = 250_000
-#: Baskets with more items than this are sent to the executors whole, up to a total of ``MAX_SHARED_CODES`` items.
-HUGE_BASKET = 1_000
-MAX_SHARED_CODES = 8_000_000
+#: About how many item codes one task holds at a time.
+LOAD_PER_GROUP = 8_000_000
 
 
 def count_partners(
-    memberships: DataFrame, key: str, limit: int | None = None, min_freq: int = 1, later_only: bool = False
+    baskets: DataFrame, limit: int | None = None, min_freq: int = 1, later_only: bool = False
 ) -> DataFrame:
     """For every item, the other items that share at least ``min_freq`` baskets with it.
 
-    ``memberships`` holds ``key`` and ``item``, repeats allowed. The result has ``item``, ``partner``, their
-    shared baskets ``freq``, the baskets of each in ``item_freq`` and ``partner_freq``, and ``n_baskets``.
-    With ``limit``, only an item's commonest partners are kept, ties by code point, and get a ``place``.
-    With ``later_only``, partners come after the item in code point order.
+    The result has ``item``, ``partner``, their shared baskets ``freq``, the baskets of each in ``item_freq`` and
+    ``partner_freq``, and ``n_baskets``. With ``limit``, only an item's commonest partners are kept, ties by code
+    point, and get a ``place``. With ``later_only``, partners come after the item in code point order.
     """
-    items = materialize(number_rows(memberships.groupBy("item").count(), [], ["item"], "code"))
-    baskets = materialize(_assign_groups(memberships, key, items, min_freq))
-    copies, shared = _copy_to_groups(baskets)
-    counted = copies.groupBy("group").applyInArrow(
-        lambda group: kernels.count_partners(group, shared, limit, min_freq, later_only),
-        "code int, partner int, freq bigint",
+    numbered = materialize(baskets.select(F.monotonically_increasing_id().alias("id"), "items", weight_of(baskets)))
+    members = numbered.select("id", "weight", F.size("items").alias("size"), F.explode("items").alias("item"))
+    loads = members.groupBy("item").agg(F.sum("weight").alias("n_holders"), F.sum("size").alias("load"))
+    items = materialize(number_rows(loads, [], ["item"], "code"))
+    counted = (
+        _copy_to_groups(members, items.where(F.col("n_holders") >= min_freq))
+        .groupBy("group")
+        .applyInArrow(
+            lambda group: kernels.count_partners(group, limit, min_freq, later_only),
+            "code int, partner_code int, freq bigint",
+        )
     )
-    pairs = counted.groupBy("code", F.col("partner").alias("partner_code")).agg(F.sum("freq").alias("freq"))
-    pairs = pairs.where(F.col("freq") >= min_freq)
+    pairs = counted.groupBy("code", "partner_code").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= min_freq)
     if limit is not None:
         pairs = top_per_group(pairs, "code", [F.desc("freq"), "partner_code"], limit)
-    holders = baskets.select(F.explode("codes").alias("code")).groupBy("code").count()
-    names = items.select("code", "item").join(holders, "code")
+    names = items.select("code", "item", "n_holders")
     return (
         pairs.join(names.toDF("code", "item", "item_freq"), "code")
         .join(names.toDF("partner_code", "partner", "partner_freq"), "partner_code")
         .drop("code", "partner_code")
-        .withColumn("n_baskets", F.lit(baskets.count()).cast("bigint"))
+        .withColumn("n_baskets", numbered.agg(F.sum("weight")).scalar())
     )
 
 
-def companions(memberships: DataFrame, key: str, limit: int, min_freq: int) -> DataFrame:
+def companions(baskets: DataFrame, limit: int, min_freq: int) -> DataFrame:
     """``item``, ``place``, ``partner`` and ``freq`` of each item's best partners, with ``confidence`` and ``lift``."""
     confidence = F.col("freq") / F.col("item_freq")
     lift = confidence / (F.col("partner_freq") / F.col("n_baskets"))
-    best = count_partners(memberships, key, limit, min_freq)
+    best = count_partners(baskets, limit, min_freq)
     return best.select("item", "place", "partner", "freq", confidence.alias("confidence"), lift.alias("lift"))
 
 
-def _assign_groups(memberships: DataFrame, key: str, items: DataFrame, min_freq: int) -> DataFrame:
-    """Per basket ``id``, the ``codes`` of its items that can reach ``min_freq`` and the ``groups`` in charge of them.
+def _copy_to_groups(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Per ``group`` and basket that it needs: the ``weight``, the ``codes`` and the ``groups`` in charge of them.
 
     The groups of split items have negative numbers.
     """
-    total = items.agg(F.sum("count")).first()[0] or 1
-    n_groups = max(math.ceil(total / BASKETS_PER_GROUP), 2 * items.sparkSession.sparkContext.defaultParallelism)
-    pieces = F.ceil(F.col("count") / (total / n_groups / 2))
-    slot = F.pmod(F.hash("code", F.pmod(F.xxhash64(key), pieces)), F.lit(n_groups))
-    entry = F.struct("code", F.when(pieces > 1, -1 - slot).otherwise(slot).alias("group"))
-    entries = F.collect_set(F.when(F.col("count") >= min_freq, entry)).alias("entries")
-    baskets = join_lookup(deduplicate_hot_keys(memberships, key), items, "item").groupBy(key).agg(entries)
-    return baskets.selectExpr("monotonically_increasing_id() AS id", "entries.code AS codes", "entries.group AS groups")
-
-
-def _copy_to_groups(baskets: DataFrame) -> tuple[DataFrame, pa.Array]:
-    """The rows of each ``group``, and the codes of the shared baskets that some of them point to by ``shared_no``."""
-    is_shared = F.col("id").isin(_ids_to_share(baskets))
-    shared = baskets.where(is_shared).select("id", "codes").toArrow()
-    numbers = local_table(baskets.sparkSession, enumerate(shared["id"].to_pylist()), "shared_no bigint, id bigint")
-    pointers = (
-        baskets.where(is_shared)
-        .join(numbers, "id")
-        .select("shared_no", F.inline(F.arrays_zip("codes", "groups")).alias("code", "group"))
-        .select("group", F.array("code").alias("codes"), F.array("group").alias("groups"), "shared_no")
-    )
+    total = items.agg(F.sum("load")).first()[0] or 1
+    n_groups = max(math.ceil(total / LOAD_PER_GROUP), 2 * items.sparkSession.sparkContext.defaultParallelism)
+    pieces = F.ceil(F.col("load") / (total / n_groups / 2))
+    slot = F.pmod(F.hash("code", F.pmod(F.xxhash64("id"), pieces)), F.lit(n_groups))
+    entries = F.collect_list(F.struct("code", F.when(pieces > 1, -1 - slot).otherwise(slot).alias("group")))
+    baskets = join_lookup(members, items, "item").groupBy("id", "weight").agg(entries.alias("entries"))
     # Sorting keeps the explode out of generated code, which would hold all copies of a basket at once.
     group = F.explode(F.array_sort(F.array_distinct("groups"))).alias("group")
-    copies = baskets.where(~is_shared).select(group, "codes", "groups")
-    return copies.unionByName(pointers, allowMissingColumns=True), shared["codes"].combine_chunks()
-
-
-def _ids_to_share(baskets: DataFrame) -> list[int]:
-    """The largest of the huge baskets, as many as fit ``MAX_SHARED_CODES``. The others are copied like any basket."""
-    huge = baskets.select("id", F.size("codes").alias("size")).where(F.col("size") > HUGE_BASKET)
-    largest = huge.orderBy(F.desc("size")).take(MAX_SHARED_CODES // HUGE_BASKET)
-    n_fitting = bisect(list(accumulate(row.size for row in largest)), MAX_SHARED_CODES)
-    return [row.id for row in largest[:n_fitting]]
+    return baskets.selectExpr("weight", "entries.code AS codes", "entries.group AS groups").select(group, "*")

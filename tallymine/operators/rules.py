@@ -1,6 +1,7 @@
 """Association rules: from a set of items, the antecedent, to one further item, the consequent."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from tallymine.functions import kernels
 from tallymine.functions.columns import conditions_sql, named
 from tallymine.operators import support
-from tallymine.operators.itemsets import Itemsets, frequent_itemsets
-from tallymine.plans.bounds import collect_in_pieces, local_table
+from tallymine.operators.item_codes import ItemCodes
+from tallymine.operators.itemsets import RAREST_FIRST, Itemsets, min_freq_for, search_upwards
+from tallymine.operators.pairs import code_pairs
 from tallymine.plans.concurrency import union_all
 from tallymine.plans.ranking import top_per_group
 from tallymine.plans.scratch import materialize
@@ -48,25 +50,25 @@ def association_rules(itemsets: Itemsets, min_confidence: float) -> DataFrame:
 def improving_rules(itemsets: Itemsets, min_confidence: float) -> DataFrame:
     """The rules whose confidence exceeds ``simpler_confidence``, the best that part of their antecedent gives.
 
-    The empty part counts too, with the consequent's share of all baskets as its confidence.
+    The empty part counts too, with the consequent's share of all baskets as its confidence. The best so far is
+    handed up one size at a time, so a rule looks only at the rules that lack one of its items.
     """
-    rules = association_rules(itemsets, 0.0)
-    unconditional = itemsets.singles().select(
-        F.array().alias("part"), F.col("item").alias("consequent"), F.col("item_freq") / itemsets.n_baskets
-    )
-    simpler = rules.select(F.col("antecedent").alias("part"), "consequent", F.col("confidence").alias("reached"))
-    # Each number below 2 ** size - 1 picks, by its bits, one proper part of the antecedent.
-    picks = F.sequence(F.lit(0), F.pow(F.lit(2), F.size("antecedent")).cast("bigint") - 2)
-    part = F.filter("antecedent", lambda _, at: F.bit_get("pick", at) == 1)
-    return (
-        rules.where(F.col("confidence") >= min_confidence)
-        .withColumn("pick", F.explode(picks))
-        .withColumn("part", part)
-        .join(simpler.union(unconditional), ["part", "consequent"])
-        .groupBy("antecedent", "consequent", "freq", "confidence")
-        .agg(F.max("reached").alias("simpler_confidence"))
-        .where(F.col("confidence") > F.col("simpler_confidence"))
+    rules = materialize(association_rules(itemsets, 0.0).drop("lift", "support"))
+    simpler = itemsets.singles().select(
+        F.array().alias("part"),
+        F.col("item").alias("consequent"),
+        (F.col("item_freq") / itemsets.n_baskets).alias("reached"),
     )
+    parts = F.explode(F.transform("antecedent", lambda item: F.array_remove("antecedent", item)))
+    levels = []
+    for size in range(1, (rules.agg(F.max(F.size("antecedent"))).first()[0] or 1) + 1):
+        sized = rules.where(F.size("antecedent") == size)
+        rivals = sized.withColumn("part", parts).join(simpler, ["part", "consequent"])
+        levels.append(materialize(rivals.groupBy(*rules.columns).agg(F.max("reached").alias("simpler_confidence"))))
+        reached = F.greatest("confidence", "simpler_confidence").alias("reached")
+        simpler = levels[-1].select(F.col("antecedent").alias("part"), "consequent", reached)
+    confidence = F.col("confidence")
+    return union_all(levels).where((confidence >= min_confidence) & (confidence > F.col("simpler_confidence")))
 
 
 def check_rules(itemsets: Itemsets, min_confidence: float, held_out: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def check_rules(itemsets: Itemsets, min_confidence: float, held_out: DataFrame)
 
     The latter is null if no such basket holds the antecedent.
     """
-    counts = support.count_sets(held_out, itemsets.sets)
+    counts = support.count_sets(held_out, itemsets.sets.select("items"))
     rules = association_rules(itemsets, min_confidence)
     return (
         rules.withColumn("both", F.sort_array(F.array_append("antecedent", F.col("consequent"))))
@@ -93,7 +95,7 @@ def recommend(baskets: DataFrame, key: str, itemsets: Itemsets, min_confidence:
     Rules that do not fit on one list take further passes, whose suggestions are then ranked together.
     """
     members = F.array_append("antecedent", F.col("consequent")).alias("members")
-    rules = association_rules(itemsets, min_confidence).select(members, "consequent", "confidence")
+    rules = materialize(association_rules(itemsets, min_confidence).select(members, "consequent", "confidence"))
     keyed = baskets.select(named(key).alias("key"), "items")
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, place int, item string, confidence double"
 
@@ -103,9 +105,8 @@ def recommend(baskets: DataFrame, key: str, itemsets: Itemsets, min_confidence:
         confidences = ranked["confidence"].to_numpy()
         return keyed.mapInArrow(lambda batches: kernels.fire_rules(batches, items, coded, confidences, limit), schema)
 
-    passes = [suggest(listed) for listed in collect_in_pieces(rules, support.MAX_LISTED_SETS)]
-    suggestions = union_all(passes) if passes else local_table(baskets.sparkSession, [], schema)
-    if len(passes) > 1:
+    suggestions = support.in_passes(rules, suggest, schema)
+    if rules.count() > support.MAX_LISTED_SETS:
         best = suggestions.groupBy("key", "item").agg(F.max("confidence").alias("confidence"))
         suggestions = top_per_group(best, "key", [F.desc("confidence"), "item"], limit)
     return suggestions.select(F.col("key").alias(key), "place", "item", "confidence")
@@ -114,10 +115,36 @@ def recommend(baskets: DataFrame, key: str, itemsets: Itemsets, min_confidence:
 def class_rules(
     table: DataFrame, features: Sequence[str], label: str, min_support: float, min_confidence: float
 ) -> DataFrame:
-    """Rules from conditions written ``column=value`` to a value of ``label``, mined from the labelled rows."""
-    labelled = table.where(named(label).isNotNull())
-    baskets = materialize(labelled.selectExpr(f"{conditions_sql([*features, label])} AS items"))
-    rules = association_rules(frequent_itemsets(baskets, min_support), min_confidence)
-    prefix = f"{label}="
-    to_label = rules.where(F.col("consequent").startswith(prefix))
-    return to_label.withColumn("consequent", F.substr("consequent", F.lit(len(prefix) + 1)))
+    """Rules from conditions written ``column=value`` to a value of ``label``, mined from the labelled rows.
+
+    Equal rows are merged, and only sets that are frequent together with a class are ever extended. One last pass
+    counts their conditions alone. The columns are those of ``association_rules``.
+    """
+    rows = table.where(named(label).isNotNull()).groupBy(*map(named, [*features, label])).agg(F.count("*").alias("_n"))
+    baskets = materialize(rows).selectExpr(f"{conditions_sql([*features, label])} AS items", "_n AS weight")
+    counts = materialize(support.count_items_and_baskets(baskets))
+    n_rows = support.basket_total(counts)
+    min_freq, prefix = min_freq_for(min_support, n_rows), f"{label}="
+    singles, is_class = counts.dropna().where(F.col("freq") >= min_freq), F.col("item").startswith(prefix)
+    # With the lowest codes, a class starts every set that is grown from its pairs.
+    codes = ItemCodes.of(singles, [~is_class, *RAREST_FIRST])
+    coded, classes = codes.condense(baskets), singles.where(is_class).toDF("class", "class_freq")
+    frequent = partial(support.count_sets, coded, min_freq=min_freq)
+    found = search_upwards(frequent(code_pairs(table.sparkSession, classes.count(), codes.size)), frequent)
+    found = found.withColumn("conditions", F.slice("items", 2, F.size("items")))
+    covered = support.count_sets(coded, found.select(F.col("conditions").alias("items")).distinct())
+    rules = codes.decode(found.join(covered.toDF("conditions", "n_covered"), "conditions"))
+    confidence = F.col("freq") / F.col("n_covered")
+    return (
+        rules.withColumn("class", F.filter("items", lambda item: item.startswith(prefix))[0])
+        .join(classes, "class")
+        .where(confidence >= min_confidence)
+        .select(
+            F.array_remove("items", F.col("class")).alias("antecedent"),
+            F.substr("class", F.lit(len(prefix) + 1)).alias("consequent"),
+            "freq",
+            confidence.alias("confidence"),
+            (confidence / (F.col("class_freq") / n_rows)).alias("lift"),
+            (F.col("freq") / n_rows).alias("support"),
+        )
+    )

@@ -1,29 +1,36 @@
-"""Counting how many baskets hold given items and sets of items."""
+"""Counting how many baskets hold given items and sets of items.
 
-from collections.abc import Iterable, Mapping, Sequence
+A basket table may have a ``weight``: the number of baskets that a row stands for, negative to take them back.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymine.functions import kernels
-from tallymine.functions.columns import text_array
-from tallymine.plans.bounds import collect_if_small, collect_in_pieces, local_table
+from tallymine.plans.bounds import collect_in_pieces, local_table
 from tallymine.plans.concurrency import union_all
+from tallymine.plans.scratch import materialize
 
-#: The most itemsets that are ever sent to the tasks as one list. Every caller has another way beyond it.
+#: The most items or itemsets that are ever sent to the tasks as one list. Every caller has another way beyond it.
 MAX_LISTED_SETS = 600_000
 #: The most items whose pairs all fit on such a list.
 MAX_PAIRED_ITEMS = 1_000
 
-Itemset = tuple[str, ...]
+
+def weight_of(baskets: DataFrame) -> Column:
+    """The ``weight`` of each row, which is 1 in a table without weights."""
+    return F.col("weight") if "weight" in baskets.columns else F.lit(1).cast("bigint").alias("weight")
 
 
 def count_items(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``by`` columns, ``item`` and ``freq``, the number of baskets that hold it."""
-    memberships = baskets.select(*by, F.explode("items").alias("item"))
-    return memberships.groupBy(*by, "item").agg(F.count("*").alias("freq"))
+    memberships = baskets.select(*by, weight_of(baskets), F.explode("items").alias("item"))
+    return memberships.groupBy(*by, "item").agg(F.sum("weight").alias("freq"))
 
 
 def count_items_and_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,6 +38,12 @@ def count_items_and_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataF
     return count_items(baskets.withColumn("items", F.array_append("items", F.lit(None).cast("string"))), by)
 
 
+def basket_total(item_counts: DataFrame) -> int:
+    """The number of baskets behind a stored ``count_items_and_baskets``."""
+    total = item_counts.where(F.isnull("item")).first()
+    return total.freq if total else 0
+
+
 def encode_sets(sets: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct items of the non-empty ``sets``, and each set as a row of positions among them.
 
@@ -41,58 +54,24 @@ def encode_sets(sets: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return members.dictionary, members.indices.to_numpy()[places]
 
 
-def _count_coded(baskets: DataFrame, items: pa.Array, sets: np.ndarray) -> DataFrame:
-    """``items`` and ``freq`` of the encoded sets that occur, in one pass.
-
-    Every task counts all sets in its own baskets by intersecting item bitmaps, and only those counts are
-    shuffled. No basket moves or is expanded, so neither a popular item nor a huge basket slows a task.
-    """
-    partial = baskets.select("items").mapInArrow(
-        lambda batches: kernels.count_sets(batches, items, sets), "members array<int>, freq bigint"
-    )
-    names = F.transform(F.array_distinct("members"), lambda member: F.get(text_array(items.to_pylist()), member))
-    return partial.groupBy("members").agg(F.sum("freq").alias("freq")).select(names.alias("items"), "freq")
-
-
-def count_listed(baskets: DataFrame, sets: Sequence[Itemset], min_freq: int = 1) -> dict[Itemset, int]:
-    """The basket count of each listed set that reaches ``min_freq``."""
-    if not sets:
-        return {}
-    counted = _count_coded(baskets, *encode_sets(pa.array(sets)))
-    found = counted.where(F.col("freq") >= min_freq).toArrow().to_pydict()
-    return dict(zip(map(tuple, found["items"]), found["freq"], strict=True))
+def in_passes(sets: DataFrame, one_pass: Callable[[pa.Table], DataFrame], schema: StructType | str) -> DataFrame:
+    """The stored results of ``one_pass`` for each piece of ``sets``. A piece is let go before the next is fetched."""
+    results = list(map(materialize, map(one_pass, collect_in_pieces(sets, MAX_LISTED_SETS))))
+    return union_all(results) if results else local_table(sets.sparkSession, [], schema)
 
 
-def count_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """``items`` and ``freq`` for each of the distinct ``items`` arrays in ``sets`` that some basket holds.
+def count_sets(baskets: DataFrame, sets: DataFrame, min_freq: int | None = None) -> DataFrame:
+    """The rows of ``sets`` that some basket holds, each with the ``freq`` of its ``items``, as a stored table.
 
-    The baskets are read once for every ``MAX_LISTED_SETS`` sets.
+    Every task counts all sets in its own baskets by intersecting item bitmaps, and only those counts are
+    shuffled. No basket moves or is expanded, so neither a popular item nor a huge basket slows a task.
     """
-    pieces = collect_in_pieces(sets.select("items"), MAX_LISTED_SETS)
-    passes = [_count_coded(baskets, *encode_sets(piece["items"].combine_chunks())) for piece in pieces]
-    return union_all(passes) if passes else counts_table(baskets.sparkSession, {})
-
-
-def count_pairs_among(baskets: DataFrame, items: Iterable[str]) -> DataFrame:
-    """``items`` and ``freq`` of each given item, and of each pair of them, that some basket holds."""
-    names = pa.array(sorted(items), pa.string())
-    if not len(names):
-        return counts_table(baskets.sparkSession, {})
-    return _count_coded(baskets, names, np.column_stack(np.triu_indices(len(names))).astype(np.int32))
-
-
-def listed_counts(sets: DataFrame) -> dict[Itemset, int] | None:
-    """A table of ``items`` and ``freq`` as a mapping, or None if it is too large to list."""
-    rows = collect_if_small(sets, MAX_LISTED_SETS)
-    return None if rows is None else {tuple(row["items"]): row["freq"] for row in rows}
-
-
-def frequent_singles(baskets: DataFrame, min_freq: int) -> dict[Itemset, int] | None:
-    """The counts of the one-item sets that reach ``min_freq``, or None if they are too many to list."""
-    items = count_items(baskets).where(F.col("freq") >= min_freq)
-    return listed_counts(items.select(F.array("item").alias("items"), "freq"))
+    weighted, schema = baskets.select("items", weight_of(baskets)), sets.schema.toNullable().add("freq", "long")
 
+    def count(piece: pa.Table) -> DataFrame:
+        items, members = encode_sets(piece["items"].combine_chunks())
+        partial = weighted.mapInArrow(lambda batches: kernels.count_sets(batches, items, members, piece), schema)
+        totals = partial.groupBy(*sets.columns).agg(F.sum("freq").alias("freq"))
+        return totals if min_freq is None else totals.where(F.col("freq") >= min_freq)
 
-def counts_table(spark: SparkSession, counts: Mapping[Itemset, int]) -> DataFrame:
-    """Listed basket counts as a table of ``items`` and ``freq``."""
-    return local_table(spark, counts.items(), "items array<string>, freq bigint")
+    return in_passes(sets, count, schema)

@@ -1,17 +1,14 @@
 """The commonest itemsets, found without a support threshold."""
 
-import heapq
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.functions.columns import as_list
 from tallymine.operators import support
 from tallymine.operators.itemsets import search_upwards
-from tallymine.operators.pairs import partner_pairs
-from tallymine.operators.support import Itemset
-from tallymine.plans.bounds import local_table
+from tallymine.operators.pairs import count_pairs_among, partner_pairs
+from tallymine.plans.ranking import Ordering, top_rows
+from tallymine.plans.scratch import materialize
 
 #: The best pairs are first looked for among this many of the commonest items, and among all if others could win.
 HEAD_ITEMS = 256
@@ -25,28 +22,29 @@ def rank_itemsets(baskets: DataFrame, limit: int) -> DataFrame:
     """
     best = _top_pairs(baskets, limit)
 
-    def survivors(candidates: list[Itemset]) -> dict[Itemset, int]:
+    def survivors(candidates: DataFrame) -> DataFrame:
         nonlocal best
-        best = _leaders(best | support.count_listed(baskets, candidates), limit)
+        rivals = best.withColumn("is_open", F.lit(False)).unionByName(support.count_sets(baskets, candidates))
+        best = _leaders(rivals, limit)
         return best
 
-    if search_upwards(best, survivors) is None:
-        raise ValueError(f"{limit:,} itemsets are too many to rank; mine them by a support threshold")
-    ranked = [(place, *entry) for place, entry in enumerate(best.items(), 1)]
-    return local_table(baskets.sparkSession, ranked, "place int, items array<string>, freq bigint")
+    search_upwards(best, survivors)
+    return top_rows(best.select("items", "freq"), _ranking(), limit)
+
+
+def _ranking() -> Ordering:
+    return [F.desc("freq"), F.size("items"), as_list("items")]
 
 
-def _leaders(counts: dict[Itemset, int], limit: int) -> dict[Itemset, int]:
-    first = heapq.nsmallest(limit, counts, key=lambda items: (-counts[items], len(items), "|".join(items)))
-    return {items: counts[items] for items in first}
+def _leaders(counts: DataFrame, limit: int) -> DataFrame:
+    return materialize(counts.orderBy(*_ranking()).limit(limit))
 
 
-def _top_pairs(baskets: DataFrame, limit: int) -> dict[Itemset, int]:
-    commonest = support.count_items(baskets).orderBy(F.desc("freq")).take(HEAD_ITEMS + 1)
-    head, rest = commonest[:HEAD_ITEMS], commonest[HEAD_ITEMS:]
-    best = _leaders(support.count_listed(baskets, list(combinations(sorted(row.item for row in head), 2))), limit)
-    to_beat = min(best.values()) if len(best) == limit else 1
-    if not rest or rest[0].freq < to_beat:
+def _top_pairs(baskets: DataFrame, limit: int) -> DataFrame:
+    commonest = materialize(top_rows(support.count_items(baskets), [F.desc("freq"), "item"], HEAD_ITEMS + 1))
+    best = _leaders(count_pairs_among(baskets, commonest.where(F.col("place") <= HEAD_ITEMS)), limit)
+    n_found, weakest = best.agg(F.count("*"), F.min("freq")).first()
+    to_beat = weakest if n_found == limit else 1
+    if commonest.where((F.col("place") > HEAD_ITEMS) & (F.col("freq") >= to_beat)).isEmpty():
         return best
-    rivals = partner_pairs(baskets, to_beat, limit).orderBy(F.desc("freq"), as_list("items"))
-    return {tuple(row["items"]): row.freq for row in rivals.take(limit)}
+    return _leaders(partner_pairs(baskets, to_beat, limit), limit)

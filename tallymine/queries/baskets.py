@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.columns import as_list
 from tallymine.functions.keys import is_training
 from tallymine.jobs.market_basket import add_order_delivery, mine_orders, validate_orders
-from tallymine.operators import baskets, itemsets, order_lines, partners, rules
+from tallymine.operators import baskets, itemsets, order_lines, partners, rules, sequences
 from tallymine.operators.top_itemsets import rank_itemsets
 from tallymine.operators.words import drop_stop_words
 from tallymine.plans.ranking import top_rows
@@ -152,6 +152,11 @@ def rule_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_companions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every product, however rare, the five products that share most baskets with it, and at least two."""
-    memberships = baskets.order_items(*orders_and_products(spark, sf_dir))
-    best = partners.companions(memberships, "order_id", limit=5, min_freq=2)
+    best = partners.companions(_baskets(spark, sf_dir), limit=5, min_freq=2)
     return best.withColumnsRenamed({"item": "product_name", "partner": "companion"})
+
+
+def cart_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The orders in which 0.5% of carts or more are filled, and how usual each is for its products."""
+    carts = materialize(sequences.build_carts(*orders_and_products(spark, sf_dir)))
+    return _rendered(sequences.frequent_sequences(carts, 0.005), "items")

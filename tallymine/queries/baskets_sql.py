@@ -213,3 +213,24 @@ SELECT own.item AS product_name,
 FROM members AS own JOIN members AS other USING (basket) WHERE own.item <> other.item
 GROUP BY own.item, own.n, other.item, other.n HAVING freq >= 2 QUALIFY place <= 5
 """
+
+CART_SEQUENCES = """
+WITH RECURSIVE entries AS MATERIALIZED (
+    SELECT order_id, product_name AS item, min(try_cast(add_to_cart_order AS INT)) AS place
+    FROM order_lines JOIN products USING (product_id)
+    WHERE order_id NOTNULL AND item NOTNULL AND regexp_full_match(add_to_cart_order, '[0-9]{1,9}') GROUP BY ALL),
+total AS MATERIALIZED (SELECT count(DISTINCT order_id) AS n, ceil(0.005 * n) AS min_freq FROM entries),
+common AS MATERIALIZED (FROM entries QUALIFY count(*) OVER (PARTITION BY item) >= (SELECT min_freq FROM total)),
+held(order_id, items, last_place) AS (
+    SELECT order_id, [item], place FROM common
+    UNION ALL
+    SELECT order_id, list_append(items, item), place FROM held JOIN common USING (order_id) WHERE place > last_place
+    QUALIFY count(*) OVER (PARTITION BY items, item) >= (SELECT min_freq FROM total)),
+members AS (SELECT items, count(*) AS freq, unnest(items) AS item FROM held WHERE len(items) > 1 GROUP BY items),
+holders AS (
+    SELECT items, freq FROM members JOIN common USING (item) GROUP BY items, freq, order_id
+    HAVING count(*) = len(items))
+SELECT array_to_string(items, '|') AS items, len(items)::INT AS n_items, freq, freq / (SELECT n FROM total) AS support,
+       count(*) AS set_freq, freq / set_freq AS order_share
+FROM holders GROUP BY holders.items, freq
+"""

@@ -26,6 +26,7 @@ STATED_IN_SQL = [
     (baskets.rule_holdout_check, baskets_sql.HELD_OUT_RULES),
     (baskets.rule_recommendations, baskets_sql.RECOMMENDATIONS),
     (baskets.product_companions, baskets_sql.PRODUCT_COMPANIONS),
+    (baskets.cart_sequences, baskets_sql.CART_SEQUENCES),
 ]
 
 

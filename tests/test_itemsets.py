@@ -1,10 +1,19 @@
 """Itemset mining and pair counting against listing every subset of every basket."""
 
+import gc
+import random
+import weakref
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymine.jobs.market_basket import add_order_delivery
-from tallymine.operators import itemsets, pairs, partners, support, top_itemsets
+from tallymine.operators import itemsets, pairs, partners, sequences, support, top_itemsets
+from tallymine.operators.baskets import gather
+from tallymine.operators.item_codes import ItemCodes
+from tallymine.plans.bounds import local_table
 from tallymine.sources.stored import StoredTable
 from tests.support import basket_table, itemset_counts, random_baskets, rows_of, subset_counts
 
@@ -12,18 +21,45 @@ BASKETS = random_baskets(seed=1, n_baskets=120)
 
 
 @pytest.mark.parametrize(
-    ("lookahead", "max_listed"),
-    [(20_000, 600_000), (0, 600_000), (0, 20), (0, 3)],
+    ("lookahead", "max_listed", "max_paired"),
+    [(7, 600_000, 1_000), (0, 600_000, 1_000), (2, 20, 1_000), (0, 8, 2)],
     ids=["one pass", "size by size", "too many candidates", "too many items"],
 )
-def test_frequent_itemsets(spark, monkeypatch, lookahead, max_listed):
-    monkeypatch.setattr(itemsets, "LOOKAHEAD_SETS", lookahead)
+def test_frequent_itemsets(spark, monkeypatch, lookahead, max_listed, max_paired):
+    monkeypatch.setattr(itemsets, "LOOKAHEAD_ITEMS", lookahead)
     monkeypatch.setattr(support, "MAX_LISTED_SETS", max_listed)
+    monkeypatch.setattr(support, "MAX_PAIRED_ITEMS", max_paired)
     mined = itemsets.frequent_itemsets(basket_table(spark, BASKETS), 0.03)
     assert mined.n_baskets == len(BASKETS)
     assert itemset_counts(mined.sets) == subset_counts(BASKETS, 0.03 * len(BASKETS))
 
 
+@pytest.mark.parametrize("max_listed", [600_000, 1], ids=["listed", "joined"])
+def test_condensed_baskets_are_coded_pruned_and_merged(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(support, "MAX_LISTED_SETS", max_listed)
+    codes = ItemCodes.of(local_table(spark, zip("abc"), "item string"), [F.desc("item")])
+    condensed = codes.condense(basket_table(spark, map(list, ["ab", "abx", "ax", "xy", "abc"])))
+    assert rows_of(condensed) == [([0, 1, 2], 1), ([1, 2], 2)]
+    assert rows_of(codes.decode(condensed)) == [(["a", "b"], 2), (["a", "b", "c"], 1)]
+
+
+def test_only_one_piece_of_candidates_is_held_at_a_time(spark, monkeypatch):
+    fetch, pieces, n_held = support.collect_in_pieces, [], []
+
+    def note(piece):
+        gc.collect()
+        pieces.append(weakref.ref(piece))
+        n_held.append(sum(held() is not None for held in pieces))
+        return piece
+
+    monkeypatch.setattr(support, "MAX_LISTED_SETS", 150)
+    monkeypatch.setattr(support, "collect_in_pieces", lambda *args: map(note, fetch(*args)))
+    expected = subset_counts(BASKETS)
+    candidates = local_table(spark, zip(expected), "items array<string>")
+    assert itemset_counts(support.count_sets(basket_table(spark, BASKETS), candidates)) == expected
+    assert n_held == [1] * 4
+
+
 def test_no_baskets_give_no_itemsets(spark):
     nothing = basket_table(spark, [])
     assert itemsets.frequent_itemsets(nothing, 0.5).with_support().collect() == []
@@ -62,10 +98,9 @@ def test_pair_counts(spark, monkeypatch, max_paired):
     assert itemset_counts(pairs.count_pairs(basket_table(spark, BASKETS), 3)) == expected
 
 
-@pytest.mark.parametrize(("huge", "max_shared"), [(1_000, 8_000), (8, 105), (8, 8_000)], ids=["none", "some", "all"])
-def test_best_partners_however_many_huge_baskets_are_shared(spark, monkeypatch, huge, max_shared):
-    monkeypatch.setattr(partners, "HUGE_BASKET", huge)
-    monkeypatch.setattr(partners, "MAX_SHARED_CODES", max_shared)
+@pytest.mark.parametrize("load", [8_000_000, 40], ids=["few groups", "baskets larger than a group"])
+def test_best_partners_however_the_load_is_split(spark, monkeypatch, load):
+    monkeypatch.setattr(partners, "LOAD_PER_GROUP", load)
     rare = [f"rare {n:02}" for n in range(60)]
     baskets = [*BASKETS, *(["milk", item, rare[n // 3]] for n, item in enumerate(rare)), rare, rare[:40], rare[30:]]
     baskets += [["only once"], ["milk", "once too"]]
@@ -76,12 +111,12 @@ def test_best_partners_however_many_huge_baskets_are_shared(spark, monkeypatch,
         best = [(other, -negated) for negated, other in shared[:3] if -negated >= 2]
         expected += [(item, place, other, n, len(own), len(holders[other])) for place, (other, n) in enumerate(best, 1)]
     memberships = basket_table(spark, baskets).select("order_id", F.explode("items").alias("item"))
-    found = partners.count_partners(memberships, "order_id", limit=3, min_freq=2)
+    found = partners.count_partners(gather(memberships, "order_id"), limit=3, min_freq=2)
     assert rows_of(found.select("item", "place", "partner", "freq", "item_freq", "partner_freq")) == sorted(expected)
     assert found.first().n_baskets == len(baskets)
 
 
-@pytest.mark.parametrize("max_listed", [600_000, 12], ids=["updated", "mined again"])
+@pytest.mark.parametrize("max_listed", [600_000, 12], ids=["one piece", "several pieces"])
 def test_a_delivery_gains_and_loses_itemsets_once(spark, tmp_path, monkeypatch, max_listed):
     monkeypatch.setattr(support, "MAX_LISTED_SETS", max_listed)
     added = [["cake", "jam", "tea"]] * 30 + [["Milk", "milk"]] * 10
@@ -97,3 +132,27 @@ def test_a_delivery_gains_and_loses_itemsets_once(spark, tmp_path, monkeypatch,
     assert itemset_counts(StoredTable(spark, f"{tmp_path}/itemsets-0.1").read()) == after
     with pytest.raises(ValueError, match="not mined at support 0.2"):
         add_order_delivery(basket_table(spark, added, 2_000), str(tmp_path), "third", 0.2)
+
+
+def test_an_order_that_spans_two_deliveries_counts_once(spark, tmp_path):
+    add_order_delivery(basket_table(spark, [["a"], ["a", "c"], ["b", "c"]]), str(tmp_path), "first", 0.5)
+    report = add_order_delivery(basket_table(spark, [["a", "b"], ["b"]]), str(tmp_path), "second", 0.5)
+    assert rows_of(report) == [
+        (["a"], 2, 2, "kept"),
+        (["a", "b"], 0, 2, "gained"),
+        (["b"], 1, 3, "gained"),
+        (["b", "c"], 1, 2, "gained"),
+        (["c"], 2, 2, "kept"),
+    ]
+
+
+def test_sequences_need_strictly_rising_places(spark):
+    draw = random.Random(6)
+    carts = [(basket, [draw.randrange(4) for _ in basket]) for basket in BASKETS]
+    parts = (part for cart in carts for n in (2, 3, 4) for part in combinations(sorted(zip(*cart[::-1])), n))
+    held = Counter(tuple(item for _, item in part) for part in parts if len(dict(part)) == len(part))
+    sets = subset_counts(BASKETS)
+    expected = [(list(order), n, sets[tuple(sorted(order))]) for order, n in held.items() if n >= 0.01 * len(carts)]
+    found = sequences.frequent_sequences(local_table(spark, carts, "items array<string>, places array<int>"), 0.01)
+    assert max(len(order) for order, _, _ in expected) > 2
+    assert rows_of(found.select("items", "freq", "set_freq")) == sorted(expected)

@@ -1,5 +1,6 @@
 """Association rules against their definitions and against MLlib."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -73,3 +74,25 @@ def test_class_rules_lead_only_to_the_label(spark):
     table = local_table(spark, rows, "class string, odor string, `stalk-root` string")
     found = rules.class_rules(table, ["odor", "stalk-root"], "class", 0.5, 0.7)
     assert rows_of(found) == [(["odor=foul", "stalk-root=?"], "p", 2, 1.0, 2.0, 0.5)]
+
+
+def test_fifteen_products_bought_together_improve_only_as_pairs(spark):
+    together = [f"product {n:02}" for n in range(15)]
+    mined = frequent_itemsets(basket_table(spark, [together, ["other"]]), 0.5)
+    expected = [([given], item, 1, 1.0, 0.5) for given in together for item in together if item != given]
+    assert mined.sets.count() == 2**15
+    assert rows_of(rules.improving_rules(mined, 0.1)) == expected
+
+
+def test_class_rules_equal_all_rules_that_end_in_a_class(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice("eepx"), *(draw.choice("001") for _ in "abcd")) for _ in range(200)]
+    baskets = [sorted(f"{name}={value}" for name, value in zip(["class", *"abcd"], row, strict=True)) for row in rows]
+    expected = [
+        (list(given), item.removeprefix("class="), confidence)
+        for (given, item), confidence in rule_confidences(subset_counts(baskets, 8)).items()
+        if item.startswith("class=") and confidence >= 0.25
+    ]
+    table = local_table(spark, rows, "class string, a string, b string, c string, d string")
+    found = rules.class_rules(table, list("abcd"), "class", 0.04, 0.25)
+    assert rows_of(found.select("antecedent", "consequent", "confidence")) == sorted(expected)
