@@ -9,8 +9,9 @@ from tallymine.cli import options
 from tallymine.cli.options import NEW_FOLDER, TEXT_FILES, add_command
 from tallymine.functions.tokens import TOKENIZERS
 from tallymine.jobs import word_count
+from tallymine.operators.sketches import vocabulary_sizes
 from tallymine.sources.counts import CountFormat
-from tallymine.sources.text import read_lines
+from tallymine.sources.text import read_lines, read_text_tree
 
 
 def count_words(spark: SparkSession, args: Namespace) -> None:
@@ -29,6 +30,11 @@ def merge_counts(spark: SparkSession, args: Namespace) -> None:
     word_count.merge_count_files(spark, args.counts, args.output, args.format)
 
 
+def sketch_words(spark: SparkSession, args: Namespace) -> None:
+    """Store a mergeable sketch of each top folder's vocabulary, and estimate the size of the whole one."""
+    vocabulary_sizes(word_count.sketch_vocabulary(read_text_tree(spark, args.source), args.output)).show()
+
+
 def add_text(spark: SparkSession, args: Namespace) -> None:
     """Add the words of newly delivered text to a stored table of counts."""
     lines, stop_words = read_lines(spark, args.source), options.stop_words(spark, args)
@@ -48,6 +54,8 @@ def add_commands(commands) -> None:
     parser.add_argument("output", help=NEW_FOLDER)
     parser.add_argument("--format", choices=get_args(CountFormat), default="tsv", help="default: %(default)s")
 
+    add_command(commands, sketch_words, source=TEXT_FILES, output=NEW_FOLDER)
+
     parser = add_command(commands, add_text, source=TEXT_FILES, table="the folder that keeps the counts")
     options.add_word_options(parser)
     options.add_delivery_option(parser)

@@ -12,12 +12,14 @@ from tallymine.operators.baskets import build_baskets, by_order_number, with_ord
 from tallymine.operators.itemset_updates import itemset_changes, update_itemsets
 from tallymine.operators.itemsets import Itemsets, frequent_itemsets, min_freq_for
 from tallymine.operators.order_lines import classify_lines, summarize_statuses
+from tallymine.operators.revisions import Revision
 from tallymine.operators.rules import association_rules
 from tallymine.plans.bounds import local_table
-from tallymine.plans.scratch import store
+from tallymine.plans.scratch import scratch_scope, store
 from tallymine.sources.delimited import PLAIN_CSV, CsvFormat, read_csv
 from tallymine.sources.filesystem import require_absent
-from tallymine.sources.stored import StoredTable
+from tallymine.sources.stored import KeyedTable, StoredTable
+from tallymine.sources.tables import read_parquet
 
 
 class Thresholds(NamedTuple):
@@ -43,6 +45,7 @@ def read_order_files(
     return read_csv(spark, orders, form), read_products(spark, products, form)
 
 
+@scratch_scope()
 def mine_orders(
     order_lines: DataFrame, products: DataFrame, output: str, settings: Sequence[Thresholds] = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -79,6 +82,7 @@ def mine_orders(
     return store(summary.repartition(1).sortWithinPartitions("setting"), f"{output}/summary")
 
 
+@scratch_scope()
 def validate_orders(order_lines: DataFrame, products: DataFrame, output: str) -> DataFrame:
     """Sort the lines into two tables and return how many lines and orders have each status.
 
@@ -90,32 +94,33 @@ def validate_orders(order_lines: DataFrame, products: DataFrame, output: str) ->
     outcome = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantine")
     lines = classify_lines(order_lines, products).withColumn("outcome", outcome)
     lines.write.partitionBy("outcome").parquet(output)
-    return summarize_statuses(spark.read.schema(lines.schema).parquet(output))
+    return summarize_statuses(read_parquet(spark, output, lines.schema))
 
 
+@scratch_scope()
 def add_order_delivery(baskets: DataFrame, folder: str, delivery: str, min_support: float) -> DataFrame:
-    """Add the baskets of new orders to those in ``folder`` and update the itemsets stored there.
+    """Merge delivered baskets into those in ``folder`` and update the itemsets stored there.
 
-    Returns the itemsets that the delivery kept, lost and gained. Running a ``delivery`` name again changes
-    nothing and returns the same report; after a failure it finishes the work.
+    An order that came before, in part, grows by its new items and still counts once. Returns the itemsets that
+    the delivery kept, lost and gained. Running a ``delivery`` name again changes nothing and returns the same
+    report; after a failure it finishes the work.
     """
     spark = baskets.sparkSession
-    history = StoredTable(spark, f"{folder}/baskets")
-    reports = StoredTable(spark, f"{folder}/changes-{min_support}")
-    itemsets = StoredTable(spark, f"{folder}/itemsets-{min_support}")
-    if unfinished := history.labels() - itemsets.labels() - {delivery}:
+    orders = KeyedTable(spark, f"{folder}/baskets", ["order_id"])
+    names = ("items", f"changes-{min_support}", f"itemsets-{min_support}")
+    items, reports, itemsets = (StoredTable(spark, f"{folder}/{name}") for name in names)
+    if unfinished := orders.labels() - itemsets.labels() - {delivery}:
         raise ValueError(f"deliveries that were not mined at support {min_support}: {sorted(unfinished)}")
-    history.append(baskets, delivery)
     if not reports.has(delivery):
-        added = history.written(delivery)
+        revision = Revision.merge(orders, baskets.select("order_id", "items"), delivery)
+        item_counts = revision.carry_into(items, support.count_items_and_baskets)
         if itemsets.exists():
-            earlier = history.read(before=delivery)
-            before = Itemsets(itemsets.read(), earlier.count())
-            after = update_itemsets(before, earlier, added, min_support)
+            before = Itemsets(itemsets.read(), support.basket_total(items.read(before=delivery)))
+            after = update_itemsets(before, orders.read(before=delivery), revision.change(), item_counts, min_support)
         else:
-            before = Itemsets(support.counts_table(spark, {}), 0)
-            after = frequent_itemsets(added, min_support)
-        reports.replace(itemset_changes(before, after, added), delivery)
+            after = frequent_itemsets(revision.written, min_support)
+            before = Itemsets(after.sets.limit(0), 0)
+        reports.replace(itemset_changes(before.sets, after.sets, revision.change()), delivery)
     report = reports.written(delivery)
     itemsets.replace(report.where(F.col("status") != "lost").select("items", "freq"), delivery)
     return report

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions.tokens import BOUNDARY, NORMALIZED, PLAIN, Tokenizer
+from tallymine.operators.sketches import vocabulary_sketches
 from tallymine.operators.vocabulary import most_frequent
-from tallymine.operators.words import count_words, sum_counts
-from tallymine.plans.scratch import materialize
+from tallymine.operators.words import count_words, explode_words, sum_counts
+from tallymine.plans.scratch import materialize, scratch_scope, store
 from tallymine.sources.counts import CountFormat, read_counts, write_counts
 from tallymine.sources.filesystem import require_absent
 from tallymine.sources.stored import KeyedTable
@@ -23,6 +24,7 @@ def _deliver(counts: DataFrame, output: str, form: CountFormat) -> DataFrame:
     return write_counts(counts, output, form).select("word", "count")
 
 
+@scratch_scope()
 def count_text_files(
     spark: SparkSession,
     source: str,
@@ -41,16 +43,29 @@ def count_text_files(
     return _deliver(count_words(read_lines(spark, source), "line_text", tokenizer, stop_words), output, form)
 
 
+@scratch_scope()
 def find_most_frequent_word(spark: SparkSession, source: str, output: str, tokenizer: Tokenizer = PLAIN) -> DataFrame:
     """Write the commonest word of ``source`` to ``output`` as one ``json`` count line; none if there are no words."""
     return _deliver(most_frequent(count_words(read_lines(spark, source), "line_text", tokenizer)), output, "json")
 
 
+@scratch_scope()
 def merge_count_files(spark: SparkSession, sources: Sequence[str], output: str, form: CountFormat = "tsv") -> DataFrame:
     """Add up the outputs of earlier counts into ``output`` without reading their text again."""
     return _deliver(sum_counts(read_counts(spark, sources, form)), output, form)
 
 
+def sketch_vocabulary(lines: DataFrame, output: str, tokenizer: Tokenizer = NORMALIZED) -> DataFrame:
+    """Store ``n_words`` and a mergeable ``sketch`` of the distinct words for each top ``folder`` of ``file_path``.
+
+    ``output`` is a new Parquet table, which is returned. ``vocabulary_sizes`` reads estimates off such tables.
+    """
+    require_absent(lines.sparkSession, output)
+    filed = lines.withColumn("folder", F.substring_index("file_path", "/", 1))
+    return store(vocabulary_sketches(explode_words(filed, "line_text", tokenizer, ["folder"]), "folder"), output)
+
+
+@scratch_scope()
 def add_text_delivery(
     lines: DataFrame,
     folder: str,

@@ -1,47 +1,56 @@
-"""Bringing frequent itemsets up to date with new baskets (the FUP method of Cheung et al., 1996).
+"""Bringing frequent itemsets up to date with changed baskets (the FUP method of Cheung et al., 1996).
 
-A set that was not frequent can only have become so if the new baskets close its gap to the threshold. The
-earlier baskets are read for those few sets alone, and not at all when there are none.
+A set that was not frequent can only have become so if the change closes its gap to the threshold. The earlier
+baskets are read for those few sets alone, and not at all when there are none.
+
+A ``change`` is a table of baskets with a ``weight``: 1 for a new or grown one, and -1 for the basket it replaces.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
-from tallymine.operators.itemsets import Itemsets, frequent_itemsets, min_freq_for, search_upwards
-from tallymine.operators.support import Itemset
+from tallymine.operators.item_codes import ItemCodes
+from tallymine.operators.itemsets import RAREST_FIRST, Itemsets, min_freq_for, search_upwards
+from tallymine.operators.pairs import count_coded_pairs
+from tallymine.plans.scratch import materialize
+
 
+def update_itemsets(
+    known: Itemsets, earlier: DataFrame, change: DataFrame, item_counts: DataFrame, min_support: float
+) -> Itemsets:
+    """The frequent itemsets after the ``change``, given those ``known`` for the ``earlier`` baskets.
 
-def update_itemsets(known: Itemsets, earlier: DataFrame, added: DataFrame, min_support: float) -> Itemsets:
-    """The frequent itemsets of both basket tables, given those ``known`` for ``earlier`` at the same support."""
-    n_baskets = known.n_baskets + added.count()
+    ``item_counts`` is ``count_items_and_baskets`` of all baskets after the change.
+    """
+    n_baskets = support.basket_total(item_counts)
     min_freq = min_freq_for(min_support, n_baskets)
     min_gain = min_freq - min_freq_for(min_support, known.n_baskets) + 1
-    earlier_freq = support.listed_counts(known.sets)
-    rising_items = support.frequent_singles(added, min_gain)
+    singles = item_counts.dropna().where(F.col("freq") >= min_freq)
+    codes = ItemCodes.of(singles, RAREST_FIRST)
+    changed, history = codes.condense(change), codes.encode(earlier.select("items"))
+    coded = codes.encode(known.sets.withColumn("n_items", F.size("items")))
+    before = materialize(coded.where(F.size("items") == F.col("n_items")).select("items", "freq"))
 
-    def survivors(candidates: list[Itemset]) -> dict[Itemset, int]:
-        gain = support.count_listed(added, candidates)
-        rising = [itemset for itemset, n in gain.items() if n >= min_gain and itemset not in earlier_freq]
-        before = earlier_freq | support.count_listed(earlier, rising)
-        totals = ((itemset, before.get(itemset, 0) + gain.get(itemset, 0)) for itemset in candidates)
-        return {itemset: freq for itemset, freq in totals if freq >= min_freq}
+    def survivors(candidates: DataFrame) -> DataFrame:
+        gains = support.count_sets(changed, candidates)
+        rising = gains.where(F.col("freq") >= min_gain).drop("freq").join(before, "items", "left_anti")
+        parts = gains.unionByName(candidates.join(before, "items")).unionByName(support.count_sets(history, rising))
+        totals = parts.groupBy(*candidates.columns).agg(F.sum("freq").alias("freq"))
+        return materialize(totals.where(F.col("freq") >= min_freq))
 
-    if earlier_freq is not None and rising_items is not None:
-        singles = survivors([itemset for itemset in earlier_freq | rising_items if len(itemset) == 1])
-        larger = search_upwards(singles, survivors)
-        if larger is not None:
-            return Itemsets(support.counts_table(added.sparkSession, singles | larger), n_baskets)
-    return frequent_itemsets(earlier.select("items").unionByName(added.select("items")), min_support)
+    gaining_pairs = count_coded_pairs(changed.where(F.col("weight") > 0), codes.size, min_gain)
+    pairs = survivors(gaining_pairs.unionByName(before.where(F.size("items") == 2)).select("items").distinct())
+    return Itemsets.of(singles, codes.decode(search_upwards(pairs, survivors)), n_baskets)
 
 
-def itemset_changes(before: Itemsets, after: Itemsets, added: DataFrame) -> DataFrame:
+def itemset_changes(before: DataFrame, after: DataFrame, change: DataFrame) -> DataFrame:
     """``items``, exact ``earlier_freq`` and ``freq``, and whether a set was ``kept``, ``lost`` or ``gained``.
 
-    The count that a set lacks on the side where it is not frequent follows from the ``added`` baskets.
+    The count that a set lacks on the side where it is not frequent follows from the ``change``.
     """
-    either = before.sets.withColumnRenamed("freq", "earlier_freq").join(after.sets, "items", "full")
-    gains = support.count_sets(added, either).withColumnRenamed("freq", "gain")
+    either = materialize(before.withColumnRenamed("freq", "earlier_freq").join(after, "items", "full"))
+    gains = support.count_sets(change, either.select("items")).withColumnRenamed("freq", "gain")
     earlier_freq, freq, gain = F.col("earlier_freq"), F.col("freq"), F.coalesce("gain", F.lit(0))
     status = F.when(freq.isNull(), "lost").when(earlier_freq.isNull(), "gained").otherwise("kept")
     return either.join(gains, "items", "left").select(

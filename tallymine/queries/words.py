@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymine.functions.columns import as_list
 from tallymine.functions.tokens import APOSTROPHE, BOUNDARY, LOWERCASE, NORMALIZED, PLAIN, is_word, normalize
-from tallymine.jobs.word_count import add_text_delivery, counts_since
+from tallymine.jobs.word_count import add_text_delivery, counts_since, sketch_vocabulary
 from tallymine.operators import sketches, vocabulary, words
 from tallymine.plans.bounds import join_lookup, local_table
 from tallymine.plans.scratch import scratch_path, store
@@ -152,8 +152,7 @@ def stop_word_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct words in each folder and in the whole corpus, from one stored sketch per folder."""
-    tokens = words.explode_words(corpus(spark, sf_dir), "line_text", keep=["folder"])
-    stored = store(sketches.vocabulary_sketches(tokens, "folder"), scratch_path(spark, "sketches"))
+    stored = sketch_vocabulary(corpus(spark, sf_dir), scratch_path(spark, "sketches"))
     folders = sketches.vocabulary_sizes(stored, ["folder"]).select(F.lit("folder").alias("scope"), "*")
     overall = sketches.vocabulary_sizes(stored).withColumns({"scope": F.lit("all"), "folder": F.lit("")})
     return folders.unionByName(overall)

@@ -9,6 +9,7 @@ A table object sees the folder as it was at first use, plus its own writes. Only
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import takewhile
@@ -25,7 +26,8 @@ from tallymine.sources import filesystem
 MIN_CHANGES_PER_SNAPSHOT = 16
 
 _LABEL = r"[A-Za-z0-9_-]+"
-_VERSION_NAME = re.compile(rf"(?P<number>\d{{10}})\.(?P<kind>changes|snapshot)\.(?P<label>{_LABEL})\.[0-9a-f]+")
+# Sequence number, kind, label, a mark of the attempt and, in a keyed table, the number of parts.
+_VERSION_NAME = re.compile(rf"(\d{{10}})\.(changes|snapshot)\.({_LABEL})\.[0-9a-f]+(?:\.(\d+))?")
 
 
 class _Version(NamedTuple):
@@ -33,7 +35,7 @@ class _Version(NamedTuple):
     number: int
     kind: str
     label: str
-    n_bytes: int
+    n_parts: int
 
 
 class StoredTable:
@@ -76,20 +78,27 @@ class StoredTable:
 
     @cached_property
     def _versions(self) -> list[_Version]:
-        """The completed writes, oldest first."""
+        """The completed writes, oldest first. A number that was tried once and has a successor needs no checking."""
         names = filter(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.folder))
-        return [self._describe(n) for n in names if filesystem.exists(self.spark, f"{self.folder}/{n}/_SUCCESS")]
+        attempts = list(map(self._describe, names))
+        tries = Counter(attempt.number for attempt in attempts)
+
+        def completed(attempt: _Version) -> bool:
+            superseded = tries[attempt.number] == 1 and attempt.number + 1 in tries
+            return superseded or filesystem.exists(self.spark, f"{attempt.path}/_SUCCESS")
+
+        return list(filter(completed, attempts))
 
     def _describe(self, name: str) -> _Version:
-        path, parts = f"{self.folder}/{name}", _VERSION_NAME.fullmatch(name)
-        return _Version(path, int(parts["number"]), parts["kind"], parts["label"], filesystem.size_of(self.spark, path))
+        number, kind, label, n_parts = _VERSION_NAME.fullmatch(name).groups()
+        return _Version(f"{self.folder}/{name}", int(number), kind, label, int(n_parts or 0))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str, suffix: str = "") -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
         earlier = self._versions
         number = earlier[-1].number + 1 if earlier else 0
-        name = f"{number:010d}.{kind}.{label}.{uuid4().hex[:8]}"
+        name = f"{number:010d}.{kind}.{label}.{uuid4().hex[:8]}{suffix}"
         # After an interrupted write, only the folder can tell whether it completed.
         del self._versions
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/{name}")
@@ -102,17 +111,23 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
         return versions[max((at for at, version in enumerate(versions) if version.kind == "snapshot"), default=0) :]
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(versions[0].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(version.path for version in versions))
+    def _scan(self, versions: Sequence[_Version], files: str = "*") -> DataFrame:
+        paths = [filesystem.literal(version.path) for version in versions]
+        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self._schema).parquet(*paths, pathGlobFilter=files)
 
 
 class KeyedTable(StoredTable):
-    """A stored table in which the latest row of each key stands. Keys are never null."""
+    """A stored table in which the latest row of each key stands. Keys are never null.
+
+    Every write is dealt into ``n_parts`` files by a hash of the keys, so that a lookup opens only the parts that
+    hold its keys. The default is one part per core of the cluster, and the number may change between runs.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], n_parts: int | None = None):
         super().__init__(spark, folder)
         self.keys = list(keys)
+        self.n_parts = n_parts or spark.sparkContext.defaultParallelism
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace the rows with these keys and add those with new ones.
@@ -121,24 +136,37 @@ class KeyedTable(StoredTable):
         reading proportional to the table and all writing proportional to the changes.
         """
         if not self.has(label):
-            self._write(rows, "changes", label)
+            self._write_parts(rows, "changes", label)
             base, *changes = self._live_versions()
-            if len(changes) >= MIN_CHANGES_PER_SNAPSHOT and sum(change.n_bytes for change in changes) >= base.n_bytes:
-                self._write(self.read(), "snapshot", label)
+            if changes and len(changes) % MIN_CHANGES_PER_SNAPSHOT == 0:
+                base_bytes, *change_bytes = (filesystem.size_of(self.spark, one.path) for one in (base, *changes))
+                if sum(change_bytes) >= base_bytes:
+                    self._write_parts(self.read(), "snapshot", label)
 
     def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now or just ``before`` a labelled write; only the keys of ``among`` if that is given."""
-        oldest, *later = self._live_versions(before)
-        restrict = self._restriction(among)
-        base = restrict(self._scan([oldest]))
+        oldest, *later = versions = self._live_versions(before)
+        files, restrict = self._files_with(among, versions), self._restriction(among)
+        base = restrict(self._scan([oldest], files))
         if not later:
             return base
         # A version's folder name starts with its sequence number.
         number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
-        changes = restrict(self._scan(later).withColumn("_number", number))
+        changes = restrict(self._scan(later, files).withColumn("_number", number))
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_number").alias("row"))
         return latest.select("row.*").unionByName(base.join(changes, self.keys, "left_anti"))
 
+    def _write_parts(self, rows: DataFrame, kind: str, label: str) -> None:
+        self._write(rows.repartition(self.n_parts, *self.keys), kind, label, f".{self.n_parts}")
+
+    def _files_with(self, among: DataFrame | None, versions: Sequence[_Version]) -> str:
+        """A pattern for the files that can hold these keys. As with bucketing, a file bears its partition's number."""
+        counts = {version.n_parts for version in versions}
+        if among is None or 0 in counts:
+            return "*"
+        parts = F.explode(F.array(*(F.pmod(F.hash(*self.keys), F.lit(n_parts)) for n_parts in counts)))
+        return "part-{" + ",".join(f"{part:05d}" for (part,) in among.select(parts).distinct().collect()) + "}-*"
+
     def _restriction(self, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         """Keys that are few enough to broadcast are picked out during the scan, so the table is not shuffled."""
         if among is None:

@@ -1,21 +1,20 @@
 """Baskets and pair rules over a stream of order lines.
 
-No order is ever closed: a line joins its basket however long after the others it arrives.
+No order is ever closed: a line joins its basket however long after the others it arrives. The stored table is the
+only copy of the baskets, and a batch reads just those of its parts that hold the batch's orders.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
-from tallymine.operators.baskets import build_baskets
+from tallymine.operators.baskets import gather, order_items
 from tallymine.operators.itemsets import Itemsets, min_freq_for
-from tallymine.operators.pairs import count_pairs
+from tallymine.operators.pairs import count_pairs_among
+from tallymine.operators.revisions import Revision
 from tallymine.operators.rules import association_rules
-from tallymine.plans.bounds import collect_bounded, collect_if_small
-from tallymine.plans.scratch import materialize
 from tallymine.sources.stored import KeyedTable, StoredTable
-from tallymine.streaming.job import StreamJob, upserting
-from tallymine.streaming.revisions import Revision
+from tallymine.streaming.job import StreamJob, batchwise
 
 #: An item's pairs are counted from this fraction of the support threshold on, ahead of being needed.
 WATCH_FROM = 0.5
@@ -23,8 +22,12 @@ WATCH_FROM = 0.5
 
 def baskets(order_lines: DataFrame, products: DataFrame, folder: str) -> StreamJob:
     """Keep ``order_id`` and ``items`` of all orders so far in the table ``baskets``."""
-    table = KeyedTable(order_lines.sparkSession, f"{folder}/baskets", ["order_id"])
-    return upserting(build_baskets(order_lines, products), folder, table)
+    orders = KeyedTable(order_lines.sparkSession, f"{folder}/baskets", ["order_id"])
+
+    def absorb(memberships: DataFrame, label: str) -> None:
+        Revision.merge(orders, gather(memberships, "order_id"), label)
+
+    return batchwise(order_items(order_lines, products), folder, absorb, orders.read)
 
 
 def pair_rules(
@@ -32,44 +35,27 @@ def pair_rules(
 ) -> StreamJob:
     """Keep the ``baskets`` and, as the result, the exact association ``rules`` between two products.
 
-    Counts are stored for all ``items``, but for ``pairs`` only among the watched items, which are those near
-    or above the threshold. A batch revises both by the baskets that it changed. Only when an unwatched item
-    becomes frequent is the watch list drawn up anew and are all baskets counted again.
+    Counts are stored for all ``items``, but for ``pairs`` only among the ``watched`` items, which are those near
+    or above the threshold, however many. A batch revises both by the baskets that it changed. Only when an
+    unwatched item becomes frequent is the watch list drawn up anew and are all baskets counted again.
     """
     spark = order_lines.sparkSession
     orders = KeyedTable(spark, f"{folder}/baskets", ["order_id"])
-    items, pairs, rules = (StoredTable(spark, f"{folder}/{name}") for name in ("items", "pairs", "rules"))
+    names = ("items", "watched", "pairs", "rules")
+    items, watched, pairs, rules = (StoredTable(spark, f"{folder}/{name}") for name in names)
 
-    def refresh(label: str) -> None:
-        revision = Revision.of(orders, label)
-        item_counts = revision.carry_into(items, support.count_items_and_baskets)
-        n_baskets = item_counts.agg(F.max("freq")).first()[0] or 0
+    def refresh(memberships: DataFrame, label: str) -> None:
+        revision = Revision.merge(orders, gather(memberships, "order_id"), label)
+        counts = revision.carry_into(items, support.count_items_and_baskets)
+        n_baskets = support.basket_total(counts)
         min_freq = min_freq_for(min_support, n_baskets)
-        counts = _revise_pairs(pairs, orders, revision, item_counts.dropna(), min_freq)
-        frequent = Itemsets(counts.where(F.col("freq") >= min_freq), n_baskets)
+        singles = counts.dropna().where(F.col("freq") >= min_freq)
+        if not watched.exists() or not singles.join(watched.read(), "item", "left_anti").isEmpty():
+            watched.replace(counts.dropna().where(F.col("freq") >= WATCH_FROM * min_freq).select("item"), label)
+        if watched.has(label):
+            revision = Revision(label, orders.read(), None)
+        pair_counts = revision.carry_into(pairs, lambda sets: count_pairs_among(sets, watched.read()))
+        frequent = Itemsets.of(singles, pair_counts.where(F.col("freq") >= min_freq), n_baskets)
         rules.replace(association_rules(frequent, min_confidence), label)
 
-    return upserting(build_baskets(order_lines, products), folder, orders, then=refresh, result=rules.read)
-
-
-def _revise_pairs(
-    pairs: StoredTable, orders: KeyedTable, revision: Revision, item_counts: DataFrame, min_freq: int
-) -> DataFrame:
-    """``items`` and ``freq`` of single items and pairs, among them all that reach ``min_freq``."""
-    label = revision.label
-    near = collect_if_small(item_counts.where(F.col("freq") >= WATCH_FROM * min_freq), support.MAX_PAIRED_ITEMS)
-    if near is None:
-        pairs.replace(support.counts_table(pairs.spark, {}), label)
-        return materialize(count_pairs(materialize(orders.read()), min_freq))
-    watched = _watched_items(pairs, label)
-    if watched.issuperset(row.item for row in near if row.freq >= min_freq):
-        return revision.carry_into(pairs, lambda sets: support.count_pairs_among(sets, watched))
-    pairs.replace(support.count_pairs_among(orders.read(), [row.item for row in near]), label)
-    return pairs.written(label)
-
-
-def _watched_items(pairs: StoredTable, label: str) -> set[str]:
-    if not pairs.exists(before=label):
-        return set()
-    singles = pairs.read(before=label).where(F.size("items") == 1)
-    return {row["items"][0] for row in collect_bounded(singles, support.MAX_PAIRED_ITEMS, "watched items")}
+    return batchwise(order_items(order_lines, products), folder, refresh, rules.read)

@@ -9,9 +9,10 @@ from tallymine.functions.columns import named
 from tallymine.operators import presence
 from tallymine.operators.centres import Centres, measured_vector, nearest_centre
 from tallymine.operators.members import cluster_profiles, count_members, join_clusters
+from tallymine.operators.revisions import Revision
+from tallymine.plans.scratch import materialize
 from tallymine.sources.stored import KeyedTable, StoredTable
-from tallymine.streaming.job import StreamJob, appending, upserting
-from tallymine.streaming.revisions import Revision
+from tallymine.streaming.job import StreamJob, appending, batchwise, upserting
 
 
 def species_ranges(records: DataFrame, folder: str) -> StreamJob:
@@ -40,14 +41,13 @@ def species_clusters(records: DataFrame, folder: str, k: int = 30, seed: int = 0
     other species is clustered again.
     """
     spark = records.sparkSession
-    ranges, members = (KeyedTable(spark, f"{folder}/{name}", ["species"]) for name in ("ranges", "members"))
-    centres = StoredTable(spark, f"{folder}/centres")
+    members, centres = KeyedTable(spark, f"{folder}/members", ["species"]), StoredTable(spark, f"{folder}/centres")
 
-    def absorb(label: str) -> None:
-        if not members.has(label):
-            earlier = centres.read() if centres.exists() else None
-            members.upsert(join_clusters(ranges.written(label).drop("n_records"), earlier, k, seed), label)
-        Revision.of(members, label).carry_into(centres, count_members)
+    def assign(ranges: DataFrame) -> DataFrame:
+        return join_clusters(materialize(ranges), centres.read() if centres.exists() else None, k, seed)
 
-    totals = presence.species_ranges(records)
-    return upserting(totals, folder, ranges, then=absorb, result=lambda: cluster_profiles(centres.read()))
+    def absorb(batch: DataFrame, label: str) -> None:
+        arrived = presence.species_ranges(batch).drop("n_records")
+        Revision.merge(members, arrived, label, assign).carry_into(centres, count_members)
+
+    return batchwise(records, folder, absorb, lambda: cluster_profiles(centres.read()))

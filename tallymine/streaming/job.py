@@ -1,4 +1,4 @@
-"""Starting, resuming and reading a streaming job, and the two ways in which jobs store their output."""
+"""Starting, resuming and reading a streaming job, and the ways in which jobs store their output."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallymine.plans.scratch import scratch_scope
 from tallymine.session import is_local, unless_configured
 from tallymine.sources.stored import KeyedTable
+from tallymine.sources.tables import read_parquet
 
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it on disk instead of the
 # heap, and its changelog keeps the cost of a commit proportional to the batch.
@@ -52,7 +53,22 @@ def appending(rows: DataFrame, folder: str, name: str) -> StreamJob:
     """A job that adds each of the streaming ``rows`` exactly once to the Parquet table ``<folder>/<name>``."""
     spark, path = rows.sparkSession, f"{folder}/{name}"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+    return StreamJob(spark, folder, writer, lambda: read_parquet(spark, path, rows.schema))
+
+
+def batchwise(
+    rows: DataFrame, folder: str, step: Callable[[DataFrame, str], None], result: Callable[[], DataFrame]
+) -> StreamJob:
+    """A job that calls ``step`` with the new or changed ``rows`` of each batch and the batch's label.
+
+    A batch that was cut short runs again under the same label.
+    """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            step(batch, f"batch-{number}")
+
+    return StreamJob(rows.sparkSession, folder, rows.writeStream.outputMode("update").foreachBatch(run_batch), result)
 
 
 def upserting(
@@ -65,19 +81,16 @@ def upserting(
     """A job that upserts the rows of the streaming aggregation ``totals`` that each batch changes into ``table``.
 
     ``then`` is called with the batch's label once those rows are stored, to refresh tables that derive from
-    them. A batch that was cut short runs again under the same label. ``result`` defaults to ``table``.
+    them. ``result`` defaults to ``table``.
     """
 
-    def store_batch(changed: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
+    def store_batch(changed: DataFrame, label: str) -> None:
         if table.has(label):
             # Spark advances its state only by computing the batch, even when the rows are no longer needed.
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, label)
         if then:
-            with scratch_scope(table.spark):
-                then(label)
+            then(label)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(store_batch)
-    return StreamJob(totals.sparkSession, folder, writer, result or table.read)
+    return batchwise(totals, folder, store_batch, result or table.read)

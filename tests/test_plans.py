@@ -8,11 +8,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallymine.jobs.market_basket import mine_orders
+from tallymine.operators import support
 from tallymine.operators.baskets import gather
+from tallymine.operators.order_lines import classify_lines
 from tallymine.plans import bounds, ranking, skew
 from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import materialize, scratch_path, scratch_scope
 from tallymine.queries import baskets, words
+from tallymine.sources.filesystem import child_names
+from tallymine.sources.tables import read_table
 from tests.support import final_plan, rows_of
 
 
@@ -33,7 +38,6 @@ def test_a_lookup_is_measured_uncompressed_before_it_is_broadcast(spark, monkeyp
 
 @pytest.mark.parametrize("n_repeats", [1, 30], ids=["no hot key", "hot key"])
 def test_only_the_repeats_of_hot_keys_are_removed_ahead(spark, monkeypatch, n_repeats):
-    monkeypatch.setattr(skew, "FEW_PARTITIONS", 0)
     monkeypatch.setattr(skew, "HOT_ROWS", 20)
     cold, hot = [(None, "a"), ("cold", "a"), ("cold", "a")], [("hot", "a"), ("hot", "b")]
     rows = local_table(spark, cold + hot * n_repeats, "key string, item string")
@@ -64,7 +68,7 @@ def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark, "step").startswith(shared)
     lasting = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         passing = materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")
         assert os.path.exists(passing)
     assert not os.path.exists(passing)
@@ -91,5 +95,30 @@ def test_rankings_are_cut_before_the_shuffle(spark, sf_dir):
     assert "TakeOrderedAndProject" in final_plan(baskets.basket_preview(spark, sf_dir))
 
 
-def test_recommendations_shuffle_no_basket(spark, sf_dir):
+def test_recommendations_shuffle_no_basket(spark, sf_dir, monkeypatch):
+    passes = []
+    monkeypatch.setattr(support, "materialize", lambda rows: passes.append(rows) or materialize(rows))
     assert "Exchange" not in final_plan(baskets.rule_recommendations(spark, sf_dir))
+    assert "place" in passes[-1].columns and "Exchange" not in final_plan(passes[-1])
+
+
+def test_a_hot_order_is_split_at_default_settings(spark):
+    lines = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id div 9) AS order_id", "id % 50 AS item")
+    ordinary, hot = skew.split_by_heat(lines, "order_id")
+    assert rows_of(hot.groupBy("order_id").count()) == [(-1, 300_000)]
+    assert ordinary.count() == 600_000
+
+
+def test_checking_order_lines_shuffles_only_the_sound_ones_and_once(spark, sf_dir):
+    plan = final_plan(classify_lines(*(read_table(spark, sf_dir, name) for name in ("order_lines", "products"))))
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
+    assert plan.index("Union") < plan.index("FileScan") < plan.index("Exchange hashpartitioning(order_id")
+
+
+def test_a_finished_job_leaves_no_scratch_table(spark, sf_dir, tmp_path):
+    tables = (read_table(spark, sf_dir, name) for name in ("order_lines", "products"))
+    folder = scratch_path(spark, "step").rpartition("/")[0]
+    before = child_names(spark, folder)
+    summary = mine_orders(*tables, str(tmp_path / "out[1]"))
+    assert child_names(spark, folder) == before
+    assert summary.count() == 4

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallymine.jobs.word_count import count_text_files
 from tallymine.operators.profiling import column_kinds
 from tallymine.plans.bounds import local_table
 from tallymine.sources import delimited, stored
@@ -13,7 +14,7 @@ from tallymine.sources.counts import write_counts
 from tallymine.sources.delimited import CsvFormat
 from tallymine.sources.stored import KeyedTable, StoredTable
 from tallymine.sources.tables import read_spread
-from tallymine.sources.text import read_stop_words, read_text_tree
+from tallymine.sources.text import BYTE_ORDER_MARK, read_lines, read_stop_words, read_text_tree
 from tests.support import part_lines, rows_of, write_file
 
 # Made up for the test: every short mix of the characters that file formats treat specially.
@@ -48,6 +49,13 @@ def test_csv_gives_back_every_value(spark, tmp_path, header):
         delimited.write_csv(table, str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("header", [False, True])
+def test_csv_keeps_nul_and_a_leading_byte_order_mark(spark, tmp_path, header):
+    values = ["".join(mix) for mix in product(f'{BYTE_ORDER_MARK}a"\0,', repeat=4)]
+    table = local_table(spark, zip(values, values), "a string, b string")
+    assert rows_of(delimited.write_csv(table, str(tmp_path / "out{1}*"), header)) == rows_of(table)
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_from_other_tools_is_read_as_strings(spark, tmp_path, multiline):
     path = write_file(tmp_path / "in.csv", 'id;name\r\n007;"a;""b"""\r\n 8;c\\d\r\n9;\r\n')
@@ -129,6 +137,47 @@ def test_stop_files_are_read_verbatim(spark, tmp_path):
     assert rows_of(read_stop_words(spark, paths)) == [("",), (" The ",), (",",), ("the",)]
 
 
+def test_hidden_names_are_read_and_only_job_markers_are_skipped(spark, tmp_path):
+    root = tmp_path / "tree[1]"
+    names = ["a/x.txt", "a/_z.txt", "_drafts/y.txt", ".h/q.txt", ".h/_i/.j k", "_metadata/m.txt", "_k=v/w.txt"]
+    for name in [*names, "_SUCCESS", "a/_temporary/0/part-0", "a/.other.crc"]:
+        write_file(root / name, f"in {name}\n")
+    assert rows_of(read_text_tree(spark, str(root))) == sorted((name, f"in {name}") for name in names)
+    assert rows_of(read_lines(spark, f"{tmp_path}/tree*/a/*.txt")) == [("in a/_z.txt",), ("in a/x.txt",)]
+
+
+def test_a_tree_keeps_byte_order_marks(spark, tmp_path):
+    texts = {"a.txt": "#one\r\n#two\rthree", "b.txt": "one\r\n#\n", "_c.txt": "##\n", "d.txt": "#\nx"}
+    texts = {name: text.replace("#", BYTE_ORDER_MARK) for name, text in texts.items()}
+    for name, text in texts.items():
+        write_file(tmp_path / name, text)
+    expected = sorted((name, line) for name, text in texts.items() for line in text.splitlines())
+    assert rows_of(read_text_tree(spark, str(tmp_path))) == expected
+    assert rows_of(read_stop_words(spark, str(tmp_path))) == sorted({(line,) for _, line in expected})
+
+
+def test_every_stop_file_takes_effect_or_fails_the_job(spark, tmp_path):
+    source = write_file(tmp_path / ".text", "the cat and a dog\n")
+    lists = {".stopwords": "the\n", "_stop.txt": "and", "plain.txt": "a\n", "empty.txt": ""}
+    stop_files = [write_file(tmp_path / name, text) for name, text in lists.items()]
+    counts = count_text_files(spark, source, str(tmp_path / "out[1]"), stop_files=stop_files)
+    assert rows_of(counts) == [("cat", 1), ("dog", 1)]
+    with pytest.raises(FileNotFoundError):
+        count_text_files(spark, source, str(tmp_path / "other"), stop_files=[*stop_files, str(tmp_path / ".missing")])
+
+
+def test_a_lookup_opens_only_the_parts_with_its_keys(spark, tmp_path):
+    for step, n_parts in enumerate([16, 16, 12]):
+        rows = spark.range(0, 2_000, step + 1).selectExpr("string(id) AS key", f"{step} AS value")
+        KeyedTable(spark, str(tmp_path), ["key"], n_parts).upsert(rows, f"step-{step}")
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for key, value in [("7", 0), ("8", 1), ("9", 2)]:
+        found = table.read(among=local_table(spark, [(key,)], "key string"))
+        assert rows_of(found) == [(key, value)]
+        assert len(found.inputFiles()) <= 6 < 44 == len(table.read().inputFiles())
+    assert rows_of(table.read(among=local_table(spark, [], "key string"))) == []
+
+
 @pytest.mark.parametrize("n_files", [1, 64])
 def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, n_files):
     spark.range(10_000, numPartitions=n_files).write.parquet(str(tmp_path / "numbers.parquet"))

@@ -105,7 +105,7 @@ def test_late_and_repeated_lines_merge_into_their_baskets(spark, tmp_path, eithe
     assert rows_of(stored) == [("1", ["a", "b"]), ("2", ["c"]), ("4", ["a"])]
 
 
-@pytest.mark.parametrize("max_paired", [1_000, 3], ids=["watched", "too many to watch"])
+@pytest.mark.parametrize("max_paired", [1_000, 3], ids=["on bitmaps", "by partners"])
 def test_pair_rules_are_exact_after_every_batch(spark, tmp_path, monkeypatch, max_paired):
     monkeypatch.setattr(support, "MAX_PAIRED_ITEMS", max_paired)
     feed, products, orders = Feed(spark, tmp_path, ORDER_LINES), catalogue(spark, "abcxy"), {}
