@@ -41,6 +41,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def corpus_sized(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus. Spark would broadcast it on the strength of its compressed size."""
+    return table.hint("merge")
+
+
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and release the shuffle files behind them, which no retry can need again."""
     spark = rows.sparkSession

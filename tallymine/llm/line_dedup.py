@@ -10,7 +10,7 @@ or more, and three on average.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.llm.frames import bind, document_key, packed_rows, settle, settle_result
+from tallymine.llm.frames import bind, corpus_sized, document_key, packed_rows, settle, settle_result
 
 MIN_LINES = 2
 
@@ -63,9 +63,10 @@ def _removals(documents: DataFrame, min_lines: int) -> DataFrame:
         # Both sides of each join are stored tables, which lets adaptive execution split a chunk that is everywhere.
         repeated = settle(chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
         place = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key", "first_line").alias("place")
-        suspects = settle(chunks.join(repeated, "hash", "left_semi").select("hash", "chunk", place, "n_lines"))
+        suspects = chunks.join(corpus_sized(repeated), "hash", "left_semi")
+        suspects = settle(suspects.select("hash", "chunk", place, "n_lines"))
         firsts = settle(suspects.groupBy("hash", "chunk").agg(F.min("place").alias("first_place")))
-        later = suspects.join(firsts, ["hash", "chunk"]).where(F.col("place") != F.col("first_place"))
+        later = suspects.join(corpus_sized(firsts), ["hash", "chunk"]).where(F.col("place") != F.col("first_place"))
         lines = F.expr("sequence(place.first_line, place.first_line + n_lines - 1)")
         return later.groupBy("place.key").agg(F.sort_array(F.flatten(F.collect_set(lines))).alias("removed_lines"))
 
@@ -79,7 +80,7 @@ def _deduplicated(documents: DataFrame, min_lines: int) -> DataFrame:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    rows = packed_rows(documents).join(_removals(documents, min_lines), "key", "left")
+    rows = packed_rows(documents).join(corpus_sized(_removals(documents, min_lines)), "key", "left")
     text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(bind(F.split("row.text", "\n"), kept))
     return rows.select("row", text.alias("text"), F.coalesce("removed_lines", F.array()).alias("removed_lines"))
 
