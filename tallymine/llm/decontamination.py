@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.llm.frames import bind, document_key, packed_rows, settle, settle_result, whole_text
+from tallymine.llm.frames import bind, corpus_sized, document_key, packed_rows, settle, settle_result, whole_text
 from tallymine.plans import bounds
 from tallymine.plans.concurrency import union_all
 
@@ -90,7 +90,7 @@ def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
         )
 
-    return settle_result(documents.sparkSession, gather)
+    return corpus_sized(settle_result(documents.sparkSession, gather))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

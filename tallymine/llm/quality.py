@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.llm.arrays import Batches, bounded, ranges, split_words, sum_ranges
-from tallymine.llm.frames import KEY_TYPE, document_key, packed_rows, settle, settle_result, whole_text
+from tallymine.llm.frames import KEY_TYPE, corpus_sized, document_key, packed_rows, settle, settle_result, whole_text
 from tallymine.llm.quantiles import build_sketches, merge_sketches, read_quantiles
 from tallymine.plans.bounds import join_lookup
 
@@ -169,5 +169,5 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps."""
-    rejected = _verdicts(documents, rules).where(~F.col("kept"))
+    rejected = corpus_sized(_verdicts(documents, rules).where(~F.col("kept")))
     return packed_rows(documents, _peers()).join(rejected, ["key", "peers"], "left_anti").select("row.*")

@@ -37,7 +37,7 @@ from tallymine.llm.arrays import (
     sum_ranges,
     whole_groups,
 )
-from tallymine.llm.frames import document_key, settle, settle_result, whole_text
+from tallymine.llm.frames import corpus_sized, document_key, settle, settle_result, whole_text
 from tallymine.llm.suffix_array import build_suffix_array, maximal_repeats
 from tallymine.plans.bounds import join_lookup
 
@@ -124,10 +124,10 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_bytes: int) -> Da
         keys = settle(texts.mapInArrow(partial(_list_keys, **sizes), f"id {id_type}, anchor bigint, twice boolean"))
         tallies = keys.groupBy("anchor").agg(((F.count("*") > 1) | F.max("twice")).alias("shared"))
         # Both sides are stored tables, which lets adaptive execution split a key that is everywhere.
-        shared = settle(tallies.where("shared").select("anchor"))
+        shared = corpus_sized(settle(tallies.where("shared").select("anchor")))
         return keys.join(shared, "anchor", "left_semi").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
-    suspects = texts.join(settle_result(texts.sparkSession, list_shared_keys), "id")
+    suspects = texts.join(corpus_sized(settle_result(texts.sparkSession, list_shared_keys)), "id")
     schema = f"id {id_type}, weight bigint, anchor bigint, segment binary, data binary, starts array<int>"
     return suspects.mapInArrow(partial(_extract_segments, **sizes), schema)
 
@@ -150,7 +150,7 @@ def _repeats_in(texts: DataFrame, min_length: int, anchor_sizes: Sequence[int],
         found = found.union(_repeats_in(members, min_length, longer, max_bucket))
     else:
         found = scan(distinct)
-    placed = segments.join(settle(found).withColumnRenamed("id", "segment"), "segment")
+    placed = segments.join(corpus_sized(settle(found).withColumnRenamed("id", "segment")), "segment")
     each = placed.select("id", "repeats", F.explode("starts").alias("base")).select("id", "base", F.inline("repeats"))
     repeat = F.struct((F.col("base") + F.col("start")).alias("start"), "length", "group")
     return each.groupBy("id").agg(F.collect_set(repeat).alias("repeats"))
@@ -208,5 +208,6 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, max_bucke
     document included. All occurrences go, the first too, and so does the text of a row that is repeated whole.
     A null or empty text has no bytes. ``kept`` is binary, because a span may begin or end inside a character.
     """
-    texts = _as_texts(documents).drop("weight").join(_document_repeats(documents, min_length, max_bucket), "id", "left")
+    repeats = corpus_sized(_document_repeats(documents, min_length, max_bucket))
+    texts = _as_texts(documents).drop("weight").join(repeats, "id", "left")
     return texts.mapInArrow(_cut_out, f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary")

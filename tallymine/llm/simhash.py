@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from tallymine.llm.arrays import Batches
 from tallymine.llm.components import connected_components
-from tallymine.llm.frames import KEY_TYPE, document_key, packed_rows, settle, settle_result, whole_text
+from tallymine.llm.frames import KEY_TYPE, corpus_sized, document_key, packed_rows, settle, settle_result, whole_text
 from tallymine.llm.pigeonring import link_fingerprints
 
 SHINGLE_WORDS = 3
@@ -79,5 +79,5 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of ``find_near_duplicates``: one with its ``component_id``."""
-    leaders = _groups(documents, shingle_words, max_distance).where(F.col("key") == F.col("leader"))
+    leaders = corpus_sized(_groups(documents, shingle_words, max_distance).where(F.col("key") == F.col("leader")))
     return packed_rows(documents).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
