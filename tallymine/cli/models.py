@@ -9,8 +9,11 @@ from tallymine.cli import options
 from tallymine.cli.options import NEW_FOLDER, RECORD_FILES, add_command
 from tallymine.jobs import classification, clustering, importing
 from tallymine.jobs.classification import LabelledTable
-from tallymine.operators.classifiers import FOREST, FeatureStyle, Learner
+from tallymine.operators.classifiers import FOREST, Learner
+from tallymine.operators.encoding import FeatureStyle
+from tallymine.operators.profiling import describe_numbers
 from tallymine.sources.delimited import read_csv
+from tallymine.sources.tables import read_parquet
 
 _TABLE_FILES = "CSV files with a header"
 
@@ -22,7 +25,7 @@ def _labelled(spark: SparkSession, args: Namespace) -> LabelledTable:
 def import_csv(spark: SparkSession, args: Namespace) -> None:
     """Infer the column types of CSV files and store them as a Parquet table."""
     columns = importing.import_csv(spark, args.source, args.output, options.csv_format(args))
-    columns.orderBy("ordinal").show(len(spark.read.parquet(args.output).columns), truncate=False)
+    columns.orderBy("ordinal").show(len(read_parquet(spark, args.output).columns), truncate=False)
 
 
 def compare_models(spark: SparkSession, args: Namespace) -> None:
@@ -46,13 +49,25 @@ def cluster_species(spark: SparkSession, args: Namespace) -> None:
     """Save the presence matrix of species records, cluster the species and score the clustering."""
     records = clustering.read_species_records(spark, args.source)
     clustering.cluster_species(records, args.output, args.k, args.seed, args.header)
-    spark.read.parquet(f"{args.output}/summary").show()
+    read_parquet(spark, f"{args.output}/summary").show()
 
 
 def sweep_clusters(spark: SparkSession, args: Namespace) -> None:
     """Cluster the species for several k and give each clustering its silhouette."""
     clustering.sweep_cluster_counts(clustering.read_species_records(spark, args.source), args.output, args.k, args.seed)
-    spark.read.parquet(f"{args.output}/summary").orderBy("k").show(len(args.k))
+    read_parquet(spark, f"{args.output}/summary").orderBy("k").show(len(args.k))
+
+
+def cluster_rows(spark: SparkSession, args: Namespace) -> None:
+    """Cluster the rows of a Parquet table by numeric columns, and save the centres."""
+    clustering.cluster_measurements(read_parquet(spark, args.source), args.columns, args.output, args.k, args.seed)
+    read_parquet(spark, f"{args.output}/centres").orderBy("cluster").show(args.k)
+
+
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Summarize every numeric column of a Parquet table."""
+    table = read_parquet(spark, args.source)
+    describe_numbers(table).show(len(table.columns), truncate=False)
 
 
 def _add_training_options(parser: ArgumentParser) -> None:
@@ -85,3 +100,10 @@ def add_commands(commands) -> None:
     parser = add_command(commands, sweep_clusters, source=RECORD_FILES, output=NEW_FOLDER)
     parser.add_argument("-k", type=int, nargs="+", default=clustering.SWEPT_KS, help="default: %(default)s")
     parser.add_argument("--seed", type=int, default=0)
+
+    parser = add_command(commands, cluster_rows, source="a Parquet table", output=NEW_FOLDER)
+    parser.add_argument("--columns", nargs="+", required=True, help="the numeric columns to cluster by")
+    parser.add_argument("-k", type=int, default=clustering.DEFAULT_K, help="how many clusters; default: %(default)s")
+    parser.add_argument("--seed", type=int, default=0)
+
+    add_command(commands, describe, source="a Parquet table")

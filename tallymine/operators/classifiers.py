@@ -1,28 +1,24 @@
-"""Decision trees and random forests.
+"""Decision trees and random forests: MLlib's learners on the vectors of an ``Encoder``."""
 
-A trained classifier is a plain MLlib ``PipelineModel`` that leads from raw columns to a class name. It can
-be saved, loaded and applied to streams with no part of this library at hand.
-"""
-
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple, Self
+from typing import Self
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import conditions_sql, named, quoted, text_array
-from tallymine.operators.encoding import CategoryEncoding
-from tallymine.plans.scratch import materialize
+from tallymine.functions.columns import named, quoted, text_array
+from tallymine.operators.encoding import Encoder, Styles
+from tallymine.sources.filesystem import require_absent
 
 NUMERIC_BINS = 32
-
-#: How features reach a model: one unordered input per column, one 0/1 input per value, or as numbers.
-FeatureStyle = Literal["indexed", "one_hot", "numeric"]
+#: Examples are dealt into partitions of about this many, but never fewer than ``MIN_PARTITIONS``.
+EXAMPLES_PER_PARTITION = 500_000
+MIN_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -53,119 +49,76 @@ TREE = Learner("tree", 1)
 FOREST = Learner("forest", 20)
 
 
-class Slot(NamedTuple):
-    """One input of a model: its ``column``, how many values it takes (0 for a number), and its one-hot ``category``."""
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted ``model`` with the ``encoder`` that leads to it from raw columns."""
+
+    encoder: Encoder
+    model: Model
 
-    column: str
-    n_values: int = 0
-    category: str | None = None
+    def save(self, folder: str) -> None:
+        """Store both in the new ``folder``."""
+        require_absent(self.encoder.dictionary.sparkSession, folder)
+        self.encoder.save(f"{folder}/encoder")
+        PipelineModel([self.model]).save(f"{folder}/model")
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The classifier that ``save`` stored in ``folder``."""
+        return cls(Encoder.load(spark, f"{folder}/encoder"), PipelineModel.load(f"{folder}/model").stages[0])
+
+    @property
+    def classes(self) -> list[str]:
+        """The values of the label, commonest first."""
+        return self.encoder.values_of(self.encoder.label)
 
-#: The stages that lead from a table to its feature vector, and what each position of that vector stands for.
-Encoders = tuple[list[Transformer], list[Slot]]
+    def inputs(self, table: DataFrame) -> DataFrame:
+        """``table`` with the columns that the model reads."""
+        return self.encoder.vectorize(table, "_features", "_label")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded ``examples`` with the ``encoders`` that were learned from them, for any number of models to share."""
+    """Encoded ``examples`` with the ``encoder`` that was learned from them, for any number of models to share."""
 
-    encoders: Sequence[Transformer]
-    encoding: CategoryEncoding
-    slots: Sequence[Slot]
+    encoder: Encoder
     examples: DataFrame
 
     @classmethod
-    def prepare(cls, table: DataFrame, features: Sequence[str], label: str, style: FeatureStyle) -> Self:
-        """Learn all encoders in one pass over the rows that have a ``label``, and encode those rows in another."""
+    def prepare(
+        cls, table: DataFrame, features: Sequence[str], label: str, style: Styles, keys: Sequence[str] = ()
+    ) -> Self:
+        """Learn the encoder from the rows that have a ``label``, and encode those rows.
+
+        MLlib draws its samples partition by partition. The examples are therefore laid out by a hash of their
+        ``keys`` and values alone, so that a seed gives the same model from any files on any cluster.
+        """
         rows = table.where(named(label).isNotNull())
-        encoding = CategoryEncoding.fit(rows, [] if style == "numeric" else features, label)
-        if not encoding.categories:
-            raise ValueError(f"too many distinct values for a model; drop or bucket columns: {encoding.sizes}")
-        if not encoding.sizes[label]:
+        encoder = Encoder.fit(rows, features, label, style)
+        n_rows = encoder.dictionary.where(F.col("column_name") == label).agg(F.sum("n_rows")).first()[0]
+        if not n_rows:
             raise ValueError(f"no training row has a value in {label!r}")
-        encoders, slots = _encoders(rows, features, encoding, style)
-        class_index = F.expr(f"CAST({encoding.position_sql(label)} - 1 AS DOUBLE)")
-        examples = PipelineModel(encoders).transform(rows).select(
-            F.col("_features").alias("_features", metadata=_vector_attributes(slots)),
-            class_index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": encoding.sizes[label]}}),
-        )
-        return cls(encoders, encoding, slots, materialize(examples))
-
-    @property
-    def classes(self) -> list[str]:
-        """The values of the label, commonest first."""
-        return self.encoding.categories[self.encoding.label]
+        place = F.xxhash64(*map(named, keys), "_features", "_label").alias("_place")
+        examples = encoder.vectorize(rows, "_features", "_label").select("_features", "_label", place)
+        n_partitions = max(math.ceil(n_rows / EXAMPLES_PER_PARTITION), MIN_PARTITIONS)
+        return cls(encoder, examples.repartition(n_partitions, "_place").sortWithinPartitions("_place").drop("_place"))
 
-    def train(self, learner: Learner) -> PipelineModel:
-        """The encoders, a model fitted to the examples, and the step back from class numbers to names."""
-        model = learner.estimator(max(NUMERIC_BINS, *(slot.n_values for slot in self.slots))).fit(self.examples)
-        naming = IndexToString(inputCol="_prediction", outputCol="predicted", labels=self.classes)
-        return PipelineModel([*self.encoders, model, naming])
+    def train(self, learner: Learner) -> Classifier:
+        """Fit a model. It gets a bin for every category of an indexed feature, however many there are."""
+        indexed = (self.encoder.sizes[name] for name, style in self.encoder.styles.items() if style == "indexed")
+        return Classifier(self.encoder, learner.estimator(max([NUMERIC_BINS, *indexed])).fit(self.examples))
 
 
-def predict(classifier: PipelineModel, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def predict(classifier: Classifier, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The ``keep`` columns, by default all, then the ``predicted`` class, its ``probability`` and ``probabilities``.
 
-    Every row of ``table``, batch or streaming, is scored, including those with missing or unseen values.
+    Every row of ``table``, batch or streaming, is scored. A split treats an unseen value like any other category
+    that it does not name.
     """
-    shares = vector_to_array(F.col("_probabilities"))
-    return classifier.transform(table).select(
+    shares, classes = vector_to_array(F.col("_probabilities")), text_array(classifier.classes)
+    return classifier.model.transform(classifier.inputs(table)).select(
         *map(quoted, table.columns if keep is None else keep),
-        "predicted",
+        F.get(classes, F.col("_prediction").cast("int")).alias("predicted"),
         F.array_max(shares).alias("probability"),
-        F.map_from_arrays(text_array(classifier.stages[-1].getLabels()), shares).alias("probabilities"),
+        F.map_from_arrays(classes, shares).alias("probabilities"),
     )
-
-
-def _encoders(rows: DataFrame, features: Sequence[str], encoding: CategoryEncoding, style: FeatureStyle) -> Encoders:
-    match style:
-        case "numeric":
-            return _numeric_encoders(features, rows)
-        case "indexed":
-            return _indexed_encoders(features, encoding)
-        case "one_hot":
-            return _one_hot_encoders(features, encoding)
-    raise ValueError(f"unknown feature style {style!r}")
-
-
-def _derived(columns: dict[str, str]) -> Transformer:
-    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
-
-
-def _assembled(inputs: Iterable[str]) -> list[Transformer]:
-    columns = {f"_input_{at}": sql for at, sql in enumerate(inputs)}
-    return [_derived(columns), VectorAssembler(inputCols=list(columns), outputCol="_features")]
-
-
-def _numeric_encoders(features: Sequence[str], rows: DataFrame) -> Encoders:
-    """A value that is missing or not a real number becomes the mean of its column among ``rows``."""
-    numbers = (f"try_cast({quoted(name)} AS DOUBLE)" for name in features)
-    finite = [f"if(abs({number}) < double('inf'), {number}, NULL)" for number in numbers]
-    means = rows.selectExpr(*(f"avg({number})" for number in finite)).first()
-    if unusable := [name for name, mean in zip(features, means, strict=True) if mean is None]:
-        raise ValueError(f"no training row has a number in {unusable}")
-    filled = (f"coalesce({number}, {mean!r}D)" for number, mean in zip(finite, means, strict=True))
-    return _assembled(filled), [Slot(name) for name in features]
-
-
-def _indexed_encoders(features: Sequence[str], encoding: CategoryEncoding) -> Encoders:
-    """An unseen value becomes -1, which a split treats like any other category that it does not name."""
-    slots = [Slot(name, encoding.sizes[name]) for name in features]
-    return _assembled(f"{encoding.position_sql(name)} - 1" for name in features), slots
-
-
-def _one_hot_encoders(features: Sequence[str], encoding: CategoryEncoding) -> Encoders:
-    """One lookup builds the whole sparse vector, instead of a vector per column. An unseen value sets no slot."""
-    # MLlib refuses two-valued inputs on a single row. Rows that are all alike may as well be numbers.
-    n_values = 2 if encoding.width > len(features) else 0
-    slots = [Slot(name, n_values, category) for name in features for category in encoding.categories[name]]
-    vocabulary = [f"{slot.column}={slot.category}" for slot in slots]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_conditions", "_features")
-    return [_derived({"_conditions": conditions_sql(features)}), vectorizer], slots
-
-
-def _vector_attributes(slots: Sequence[Slot]) -> dict:
-    """The column metadata from which MLlib learns which positions of a vector are unordered categories."""
-    nominal = [{"idx": at, "num_vals": slot.n_values} for at, slot in enumerate(slots) if slot.n_values]
-    return {"ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal} if nominal else {}}}

@@ -1,27 +1,37 @@
-"""Turning categories into numbers.
+"""Turning the columns of a table into numbers and vectors.
 
-Within a column, the commonest value is number 0 and ties go by code point. A null feature is the category
+Within a column, the commonest category is number 0 and ties go by code point. A null feature is the category
 ``?``; a null label is no class at all and stays null.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import Self
+from itertools import accumulate, groupby
+from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import category_sql, named, quoted, text_array, text_array_sql
+from tallymine.functions.columns import category_sql, conditions_sql, named, quoted, text_array, text_array_sql
 from tallymine.plans.bounds import collect_if_small, join_lookup, local_table
 from tallymine.plans.ranking import number_rows
 from tallymine.plans.scratch import materialize
+from tallymine.sources.filesystem import require_absent
+from tallymine.sources.tables import read_parquet
 
-#: Up to this many values, all columns together, are also kept as lists, which a model needs.
-MAX_LISTED_CATEGORIES = 200_000
+#: A dictionary with up to this many values, all columns together, is numbered without a further Spark job.
+MAX_LISTED_CATEGORIES = 20_000
 #: A column with up to this many values is looked up inside each row, a larger one by a join.
 INLINE_CATEGORIES = 256
 
+#: How a feature enters a vector: as the number of its category, as one 0/1 slot per category, or as it is.
+FeatureStyle = Literal["indexed", "one_hot", "numeric"]
+#: One style for all features, or each feature's own.
+Styles = FeatureStyle | Mapping[str, FeatureStyle]
+
 
 def count_categories(
     table: DataFrame, features: Sequence[str], label: str | None = None, by: Sequence[str] = ()
@@ -31,7 +41,7 @@ def count_categories(
     if label:
         names.append(label)
         cells.append(f"CAST({quoted(label)} AS STRING)")
-    values = table.selectExpr(*by, f"posexplode(array({', '.join(cells)})) AS (at, category)")
+    values = table.selectExpr(*by, f"posexplode(CAST(array({', '.join(cells)}) AS ARRAY<STRING>)) AS (at, category)")
     counts = values.dropna(subset="category").groupBy(*by, "at", "category").agg(F.count("*").alias("n_rows"))
     return counts.select(*by, F.get(text_array(names), "at").alias("column_name"), "category", "n_rows")
 
@@ -43,84 +53,201 @@ def index_categories(table: DataFrame, features: Sequence[str], label: str | Non
 
 
 @dataclass(frozen=True)
-class CategoryEncoding:
-    """The numbering learned from one table, to be applied to any other.
+class Encoder:
+    """The encodings learned from one table, to be saved and applied to any other, batch or streaming.
 
-    A value that was never seen gets the number after its column's last.
+    A category that was never seen gets the number after its column's last, and sets no one-hot slot.
     """
 
-    features: tuple[str, ...]
+    #: The features in the order of the vector, each with its style.
+    styles: dict[str, FeatureStyle]
     label: str | None
-    #: The result of ``index_categories``.
-    dictionary: DataFrame
-    #: How many values each column has.
+    #: How many values each categorical column has, the label included.
     sizes: dict[str, int]
-    #: Each column's values in order; empty if there are more than ``MAX_LISTED_CATEGORIES``.
+    #: The values, in order, of those columns that have at most ``INLINE_CATEGORIES``.
     categories: dict[str, list[str]]
+    #: What stands in for a missing or infinite value of each numeric feature.
+    fills: dict[str, float]
+    #: The result of ``index_categories``.
+    dictionary: DataFrame
 
     @classmethod
-    def fit(cls, table: DataFrame, features: Sequence[str], label: str | None = None) -> Self:
-        """Learn the numbering of ``features`` and ``label`` from the rows of ``table``."""
-        columns = [*features, label] if label else list(features)
-        listed = collect_if_small(count_categories(table, features, label), MAX_LISTED_CATEGORIES)
-        if listed is None:
-            dictionary = materialize(index_categories(table, features, label))
-            sizes = dict.fromkeys(columns, 0) | dict(dictionary.groupBy("column_name").count().collect())
-            return cls(tuple(features), label, dictionary, sizes, {})
-        categories, entries = {name: [] for name in columns}, []
-        for name, category, n_rows in sorted(listed, key=lambda row: (-row.n_rows, row.category)):
-            entries.append((name, category, n_rows, len(categories[name])))
-            categories[name].append(category)
-        schema = "column_name string, category string, n_rows bigint, category_index int"
-        sizes = {name: len(values) for name, values in categories.items()}
-        return cls(tuple(features), label, local_table(table.sparkSession, entries, schema), sizes, categories)
+    def fit(
+        cls,
+        table: DataFrame,
+        features: Sequence[str],
+        label: str | None = None,
+        style: Styles = "indexed",
+        fill: float | None = None,
+    ) -> Self:
+        """Learn from the rows of ``table``. Missing numbers become ``fill``, by default the mean of their column."""
+        styles = {name: style if isinstance(style, str) else style[name] for name in features}
+        if unknown := set(styles.values()) - {"indexed", "one_hot", "numeric"}:
+            raise ValueError(f"unknown feature style {sorted(unknown)}")
+        numeric = [name for name in features if styles[name] == "numeric"]
+        fills = _means(table, numeric) if numeric and fill is None else dict.fromkeys(numeric, fill)
+        categorical = [name for name in features if name not in fills]
+        sizes, categories, dictionary = _learn_categories(table, categorical, label)
+        return cls(styles, label, sizes, categories, fills, dictionary)
+
+    def save(self, folder: str) -> None:
+        """Store all that was learned in the new ``folder``, as the Parquet tables ``dictionary`` and ``settings``."""
+        spark = self.dictionary.sparkSession
+        require_absent(spark, folder)
+        self.dictionary.write.parquet(f"{folder}/dictionary")
+        settings = {name: value for name, value in vars(self).items() if name != "dictionary"}
+        local_table(spark, [(json.dumps(settings),)], "json string").write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The encoder that ``save`` stored in ``folder``."""
+        settings = json.loads(read_parquet(spark, f"{folder}/settings").first().json)
+        return cls(**settings, dictionary=read_parquet(spark, f"{folder}/dictionary"))
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """How many slots of the vector each feature takes."""
+        return {name: self.sizes[name] if style == "one_hot" else 1 for name, style in self.styles.items()}
 
     @property
     def width(self) -> int:
-        """The length of a one-hot vector: one slot for every value of every feature."""
-        return sum(self.sizes[name] for name in self.features)
+        """The length of the vector."""
+        return sum(self.widths.values())
+
+    def values_of(self, name: str) -> list[str]:
+        """The categories of one column in the order of their numbers: the classes of a model, or its inputs."""
+        if name in self.categories:
+            return self.categories[name]
+        return self._entries(name).toArrow().sort_by("category_index")["category"].to_pylist()
 
     def encode(self, table: DataFrame) -> DataFrame:
         """``table`` with these further columns, of which Spark computes only the ones that are selected.
 
-        - ``indexes``: the numbers of the features, in order
+        - ``indexes``: the numbers of the categorical features, in order
         - ``n_unseen``: how many of them were never seen
-        - ``active``: where the one-hot vector has its ones; an unseen value sets none
-        - ``label_index``: the number of the label, if the encoding has one
+        - ``label_index``: the number of the label, if the encoder has one
         """
-        columns, positions = list(map(quoted, table.columns)), {}
-        for at, name in enumerate(self.sizes):
-            table, positions[name] = self._look_up(table, name, f"_position_{at}")
-        sizes = [self.sizes[name] for name in self.features]
-        unseen, starts = _array(sizes), _array([0, *accumulate(sizes)])
-        found = F.col("_positions")
-        encoded = {
-            "indexes": F.transform(found, lambda place, at: F.when(place > 0, place - 1).otherwise(unseen[at])),
-            "n_unseen": F.size(found) - F.size(F.array_remove(found, 0)),
-            "active": F.array_compact(F.transform(found, lambda place, at: F.when(place > 0, starts[at] + place - 1))),
-        }
+        looked_up, indexes = self._look_up(table, self.sizes)
+        features = [name for name in self.styles if name in self.sizes]
+        unseen = [f"int({indexes[name]} = {self.sizes[name]})" for name in features]
+        encoded = {"indexes": _array(map(indexes.get, features), "INT"), "n_unseen": F.expr(" + ".join(["0", *unseen]))}
         if self.label:
-            index = F.pmod(F.expr(positions[self.label]) - 1, F.lit(self.sizes[self.label] + 1))
-            encoded["label_index"] = F.when(named(self.label).isNotNull(), index.cast("int"))
-        table = table.withColumn("_positions", _array(positions[name] for name in self.features))
-        return table.select(*columns, *(value.alias(name) for name, value in encoded.items()))
+            encoded["label_index"] = F.when(named(self.label).isNotNull(), F.expr(indexes[self.label]))
+        return looked_up.select(*map(quoted, table.columns), *(value.alias(name) for name, value in encoded.items()))
 
-    def position_sql(self, name: str) -> str:
-        """Where the value of column ``name`` stands in its list of ``categories``, from 1; 0 if it is not there.
+    def vectorize(self, table: DataFrame, features_name: str = "features", label_name: str = "label") -> DataFrame:
+        """``table`` with a vector of the features and the number of the label, as MLlib's learners take them.
 
-        The list starts with the commonest values, so the search usually ends at once.
+        The label is null where it is null or unseen, and is left out if ``table`` does not have it.
         """
-        return f"array_position({text_array_sql(self.categories[name])}, {category_sql(name)})"
+        labels = [self.label] if self.label in table.columns else []
+        needed = [name for name in self.styles if name in self.sizes and self._block_of(name) != "listed"]
+        rows, indexes = self._look_up(table, needed + labels)
+        blocks = []
+        for kind, names in groupby(self.styles, self._block_of):
+            blocks.append(f"_block_{len(blocks)}")
+            rows = self._with_block(rows, blocks[-1], kind, list(names), indexes)
+        if len(blocks) > 1:
+            rows, blocks = VectorAssembler(inputCols=blocks, outputCol="_blocks").transform(rows), ["_blocks"]
+        encoded = [F.col(blocks[0]).alias(features_name, metadata=self._vector_attributes())]
+        for name in labels:
+            number = F.expr(f"double(nullif({indexes[name]}, {self.sizes[name]}))")
+            encoded.append(number.alias(label_name, metadata=_nominal(self.sizes[name])))
+        return rows.select(*map(quoted, table.columns), *encoded)
+
+    def _entries(self, name: str) -> DataFrame:
+        return self.dictionary.where(F.col("column_name") == name).select("category", "category_index")
+
+    def _look_up(self, table: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+        """``table``, joined to the dictionary for the larger of these columns, and SQL for the number in each."""
+        indexes = {}
+        for name in names:
+            size, helper = self.sizes[name], f"_index_{len(indexes)}"
+            if name in self.categories:
+                # The list is short and starts with the commonest values, so the search usually ends at once.
+                position = f"array_position({text_array_sql(self.categories[name])}, {category_sql(name)})"
+                indexes[name] = f"int(pmod({position} - 1, {size + 1}))"
+            else:
+                values = table.withColumn("_value", F.expr(category_sql(name)))
+                table = join_lookup(values, self._entries(name).toDF("_value", helper), "_value", "left").drop("_value")
+                indexes[name] = f"coalesce({helper}, {size})"
+        return table, indexes
+
+    def _block_of(self, name: str) -> str:
+        """Neighbouring features of one kind are built together, which is much faster than a vector for each."""
+        if self.styles[name] != "one_hot":
+            return "dense"
+        return "listed" if name in self.categories else "joined"
+
+    def _with_block(self, rows: DataFrame, block: str, kind: str, names: list[str], indexes: dict) -> DataFrame:
+        if kind == "dense":
+            slots = (indexes.get(name) or f"coalesce({_finite_sql(name)}, {self.fills[name]!r}D)" for name in names)
+            return rows.withColumn(block, array_to_vector(_array(slots, "DOUBLE")))
+        if kind == "listed":
+            vocabulary = [f"{name}={category}" for name in names for category in self.categories[name]]
+            if not vocabulary:
+                return rows.withColumn(block, array_to_vector(_array([], "DOUBLE"))).withMetadata(block, _vector(0))
+            conditions = rows.withColumn("_conditions", F.expr(conditions_sql(names)))
+            return CountVectorizerModel.from_vocabulary(vocabulary, "_conditions", block).transform(conditions)
+        numbers, vectors = ([f"{block}_{role}_{at}" for at in range(len(names))] for role in ("number", "vector"))
+        for number, name in zip(numbers, names, strict=True):
+            rows = rows.withColumn(number, F.expr(indexes[name])).withMetadata(number, _nominal(self.sizes[name]))
+        # The metadata gives the sizes, so nothing is read to fit. The slot that is dropped is that of unseen values.
+        spread = OneHotEncoder(inputCols=numbers, outputCols=vectors, handleInvalid="keep", dropLast=True).fit(rows)
+        return VectorAssembler(inputCols=vectors, outputCol=block).transform(spread.transform(rows))
+
+    def _vector_attributes(self) -> dict:
+        """The column metadata from which MLlib learns which slots of the vector are unordered categories."""
+        # MLlib refuses two-valued inputs on a single row. Rows that are all alike may as well be numbers.
+        flag_values = 2 if any(self.sizes.get(name, 0) > 1 for name in self.styles) else 0
+        nominal = []
+        for (name, width), stop in zip(self.widths.items(), accumulate(self.widths.values()), strict=True):
+            n_values = flag_values if self.styles[name] == "one_hot" else self.sizes.get(name, 0)
+            nominal += [{"idx": slot, "num_vals": n_values} for slot in range(stop - width, stop) if n_values]
+        return _vector(self.width, nominal)
+
+
+def _learn_categories(
+    table: DataFrame, features: Sequence[str], label: str | None
+) -> tuple[dict[str, int], dict[str, list[str]], DataFrame]:
+    """The ``sizes``, ``categories`` and ``dictionary`` of an ``Encoder``."""
+    values = {name: [] for name in ([*features, label] if label else features)}
+    listed = collect_if_small(count_categories(table, features, label), MAX_LISTED_CATEGORIES)
+    if listed is None:
+        dictionary = materialize(index_categories(table, features, label))
+        sizes = dict.fromkeys(values, 0) | dict(dictionary.groupBy("column_name").count().collect())
+        for row in dictionary.where(F.col("category_index") < INLINE_CATEGORIES).orderBy("category_index").collect():
+            values[row.column_name].append(row.category)
+    else:
+        entries = []
+        for name, category, n_rows in sorted(listed, key=lambda row: (-row.n_rows, row.category)):
+            entries.append((name, category, n_rows, len(values[name])))
+            values[name].append(category)
+        schema = "column_name string, category string, n_rows bigint, category_index int"
+        dictionary = local_table(table.sparkSession, entries, schema)
+        sizes = {name: len(own) for name, own in values.items()}
+    return sizes, {name: own for name, own in values.items() if sizes[name] <= INLINE_CATEGORIES}, dictionary
+
+
+def _finite_sql(name: str) -> str:
+    number = f"try_cast({quoted(name)} AS DOUBLE)"
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+
+
+def _means(table: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    means = dict(zip(names, table.selectExpr(*(f"avg({_finite_sql(name)})" for name in names)).first(), strict=True))
+    if unusable := [name for name, mean in means.items() if mean is None]:
+        raise ValueError(f"no training row has a number in {unusable}")
+    return means
+
+
+def _array(elements: Iterable[str], element_type: str) -> Column:
+    return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<{element_type}>)")
+
 
-    def _look_up(self, table: DataFrame, name: str, helper: str) -> tuple[DataFrame, str]:
-        """``table``, with the column ``helper`` if a join is needed, and SQL for the position as above."""
-        if self.categories and self.sizes[name] <= INLINE_CATEGORIES:
-            return table, self.position_sql(name)
-        entries = self.dictionary.where(F.col("column_name") == name).select("category", "category_index")
-        values = table.withColumn("_value", F.expr(category_sql(name)))
-        joined = join_lookup(values, entries.toDF("_value", helper), "_value", "left")
-        return joined.drop("_value"), f"coalesce({helper} + 1, 0)"
+def _nominal(n_values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
 
 
-def _array(elements: Iterable[int | str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(str, elements))}) AS ARRAY<INT>)")
+def _vector(width: int, nominal: Sequence[dict] = ()) -> dict:
+    return {"ml_attr": {"num_attrs": width, "attrs": {"nominal": nominal} if nominal else {}}}

@@ -1,19 +1,20 @@
-"""Scoring predictions. Every score follows from a confusion table of ``actual``, ``predicted`` and ``n_rows``."""
+"""Scoring predictions, mostly from a confusion table of ``actual``, ``predicted`` and ``n_rows``."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.functions.columns import category_sql, commonest, named
+from tallymine.functions.columns import category_sql, commonest, named, text_array
 from tallymine.plans.bounds import local_table
+from tallymine.plans.ranking import running_totals
+from tallymine.plans.scratch import materialize
 
 
 def confusion(predictions: DataFrame, classes: Sequence[str] = ()) -> DataFrame:
     """The confusion table of rows with ``actual`` and ``predicted``, with zeros for absent pairs of ``classes``."""
-    pairs = [(*pair, 0) for pair in product(classes, repeat=2)]
-    zeros = local_table(predictions.sparkSession, pairs, "actual string, predicted string, n_rows bigint")
+    actual = local_table(predictions.sparkSession, zip(classes), "actual string")
+    zeros = actual.withColumn("predicted", F.explode(text_array(classes))).withColumn("n_rows", F.lit(0))
     ones = predictions.where(F.col("actual").isNotNull()).select("actual", "predicted", F.lit(1).alias("n_rows"))
     return ones.unionByName(zeros).groupBy("actual", "predicted").agg(F.sum("n_rows").alias("n_rows"))
 
@@ -53,3 +54,25 @@ def class_scores(confusion_table: DataFrame) -> DataFrame:
             "f1": totals["f1"],
         }
     ).fillna(0)
+
+
+def cutoff_curve(scored: DataFrame) -> DataFrame:
+    """What flagging all rows from each distinct ``cutoff`` up achieves, given rows with it and ``is_positive``.
+
+    The columns are ``n_flagged``, ``cutoff_precision``, ``cutoff_recall``, ``false_positive_rate`` and, the same on
+    every row, ``roc_area``, in which ties count half. A share of nothing is null.
+    """
+    counts = F.count_if("is_positive").alias("n_positive"), F.count_if(~F.col("is_positive")).alias("n_negative")
+    steps = materialize(scored.groupBy("cutoff").agg(*counts))
+    positives, negatives = (F.lit(float(n or 0)) for n in steps.agg(F.sum("n_positive"), F.sum("n_negative")).first())
+    flagged = running_totals(steps, [F.desc("cutoff")], {"n_true": "n_positive", "n_false": "n_negative"})
+    n_true, n_false = F.col("n_true"), F.col("n_false")
+    pairs_won = F.sum(F.col("n_negative") * (n_true - F.col("n_positive") / 2))
+    return flagged.select(
+        "cutoff",
+        (n_true + n_false).alias("n_flagged"),
+        (n_true / (n_true + n_false)).alias("cutoff_precision"),
+        F.try_divide(n_true, positives).alias("cutoff_recall"),
+        F.try_divide(n_false, negatives).alias("false_positive_rate"),
+        flagged.agg(F.try_divide(pairs_won, positives * negatives)).scalar().alias("roc_area"),
+    )

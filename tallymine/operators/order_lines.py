@@ -92,7 +92,7 @@ def reorder_examples(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order and product that is known to be ``reordered`` (``1``) or not (``0``); ``1`` if both.
 
     ``order_size`` and ``popularity`` count such rows of the order and of the product. ``aisle_id`` and
-    ``department_id`` are the product's smallest, or ``?``.
+    ``department_id`` are the product's smallest, or ``?``. The result is a stored table.
     """
     known = order_lines.where(F.col("reordered").isin("0", "1")).dropna(subset=["order_id", "product_id"])
     pairs = materialize(known.groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered")))
@@ -101,4 +101,4 @@ def reorder_examples(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     shelves = products.groupBy("product_id").agg(*(F.min(name).alias(name) for name in ("aisle_id", "department_id")))
     demand = pairs.groupBy("product_id").agg(F.count("*").alias("popularity"))
     catalogue = materialize(demand.join(shelves, "product_id", "left").fillna(UNKNOWN))
-    return join_lookup(pairs.join(sizes, "order_id"), catalogue, "product_id")
+    return materialize(join_lookup(pairs.join(sizes, "order_id"), catalogue, "product_id"))

@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, NumericType
 
-from tallymine.functions.columns import named, quoted
-from tallymine.operators.encoding import CategoryEncoding, count_categories
+from tallymine.functions.columns import is_finite, named, quoted
+from tallymine.operators.encoding import Encoder, count_categories
 from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import materialize
 
+_NUMBER_SUMMARY = (
+    "struct<column_name: string, n_values: bigint, n_missing: bigint, "
+    "mean: double, stddev: double, min_value: double, max_value: double>"
+)
+
 
 def shape(table: DataFrame, name: str) -> DataFrame:
     """One row of ``table_name``, ``n_rows`` and ``n_columns``."""
@@ -38,7 +43,7 @@ def _kind(data_type: DataType) -> str:
     return "string"
 
 
-def describe_indexes(encoding: CategoryEncoding) -> DataFrame:
+def describe_indexes(encoder: Encoder) -> DataFrame:
     """Count, mean, sample deviation and range of each encoded column, over the rows it was learned from.
 
     All of these follow from the counts in the dictionary, so those rows are not read again.
@@ -46,7 +51,7 @@ def describe_indexes(encoding: CategoryEncoding) -> DataFrame:
     index, n_rows = F.col("category_index"), F.col("n_rows")
     n_values = F.sum(n_rows)
     total, squares = (F.sum(n_rows * F.pow(index, power)) for power in (1, 2))
-    summary = encoding.dictionary.groupBy("column_name").agg(
+    summary = encoder.dictionary.groupBy("column_name").agg(
         n_values.alias("n_values"),
         (total / n_values).alias("mean"),
         F.sqrt(F.try_divide(squares - total * total / n_values, n_values - 1)).alias("stddev"),
@@ -54,10 +59,25 @@ def describe_indexes(encoding: CategoryEncoding) -> DataFrame:
         F.max(index).alias("max_value"),
         (F.count("*") == 1).alias("is_constant"),
     )
-    columns = local_table(encoding.dictionary.sparkSession, zip(encoding.sizes), "column_name string")
+    columns = local_table(encoder.dictionary.sparkSession, zip(encoder.sizes), "column_name string")
     return columns.join(summary, "column_name", "left").fillna({"n_values": 0, "is_constant": False})
 
 
+def describe_numbers(table: DataFrame) -> DataFrame:
+    """Per numeric ``column_name``: ``n_values``, ``n_missing``, ``mean``, sample ``stddev`` and the range, in one pass.
+
+    Null, NaN and infinite cells are missing, and affect neither their own column's statistics nor any other's.
+    """
+
+    def summary(name: str) -> Column:
+        value = F.when(is_finite(named(name).cast("double")), named(name).cast("double"))
+        statistics = (measure(value) for measure in (F.avg, F.stddev_samp, F.min, F.max))
+        return F.struct(F.lit(name), F.count(value), F.count_if(value.isNull()), *statistics).cast(_NUMBER_SUMMARY)
+
+    summaries = [summary(field.name) for field in table.schema if isinstance(field.dataType, NumericType)]
+    return table.agg(F.array(*summaries).cast(f"array<{_NUMBER_SUMMARY}>").alias("all")).select(F.inline("all"))
+
+
 def split_impurities(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """How well each ``category`` of each feature separates the classes of the labelled rows, in one pass.
 

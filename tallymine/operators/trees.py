@@ -1,59 +1,61 @@
 """Looking inside trained trees: their nodes, the features they rely on, and the depth they need."""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from statistics import mean
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions.columns import named, text_array
 from tallymine.functions.keys import fold_number
-from tallymine.operators.classifiers import FOREST, TREE, FeatureStyle, Learner, TrainingSet
+from tallymine.operators.classifiers import FOREST, TREE, Classifier, Learner, TrainingSet
+from tallymine.operators.encoding import Styles
 from tallymine.plans.bounds import local_table
 from tallymine.plans.concurrency import run_together
 from tallymine.plans.scratch import scratch_path
+from tallymine.sources.tables import read_parquet
 
 
-def _nodes(spark: SparkSession, classifier: PipelineModel) -> dict[int, Row]:
+def _nodes(spark: SparkSession, classifier: Classifier) -> dict[int, Row]:
     """The nodes of a single tree from left to right. The root is 1 and node i has the children 2i and 2i + 1.
 
     PySpark shows a tree's structure only in its saved form, a table with one row per node.
     """
     path = scratch_path(spark, "tree")
-    classifier.stages[-2].save(path)
+    classifier.model.save(path)
     numbers, nodes = {0: 1}, {}
-    for node in sorted(spark.read.parquet(f"{path}/data").collect(), key=lambda saved: saved.id):
+    for node in sorted(read_parquet(spark, f"{path}/data").collect(), key=lambda saved: saved.id):
         number = numbers[node.id]
         nodes[number] = node
         numbers |= {node.leftChild: 2 * number, node.rightChild: 2 * number + 1}
     return nodes
 
 
-def grow_readable_tree(table: DataFrame, features: Sequence[str], label: str, max_depth: int = 5) -> DataFrame:
+def grow_readable_tree(
+    table: DataFrame, features: Sequence[str], label: str, max_depth: int = 5, keys: Sequence[str] = ()
+) -> DataFrame:
     """A tree of yes-or-no tests on categorical features, as one row per ``node_id``.
 
     Node i sends the rows whose ``column_name`` equals ``category`` to 2i and the others to 2i + 1; a leaf has
     no test. ``n_rows``, ``gini`` and the ``predicted`` class describe the rows that reach the node.
     """
-    training = TrainingSet.prepare(table, features, label, "one_hot")
-    nodes = _nodes(table.sparkSession, training.train(replace(TREE, max_depth=max_depth)))
+    classifier = TrainingSet.prepare(table, features, label, "one_hot", keys).train(replace(TREE, max_depth=max_depth))
+    nodes, classes = _nodes(table.sparkSession, classifier), classifier.classes
+    slots = [(name, category) for name in features for category in classifier.encoder.values_of(name)]
 
     def describe(number: int, node_id: int) -> list[tuple]:
         node = nodes[number]
-        facts = (node.rawCount, node.impurity, training.classes[int(node.prediction)])
+        facts = (node.rawCount, node.impurity, classes[int(node.prediction)])
         if 2 * number not in nodes:
             return [(node_id, None, None, *facts)]
         matches, others = 2 * number, 2 * number + 1
         if node.split.leftCategoriesOrThreshold != [1.0]:
             matches, others = others, matches
-        slot = training.slots[node.split.featureIndex]
-        test = (node_id, slot.column, slot.category, *facts)
+        test = (node_id, *slots[node.split.featureIndex], *facts)
         return [test, *describe(matches, 2 * node_id), *describe(others, 2 * node_id + 1)]
 
     schema = "node_id int, column_name string, category string, n_rows bigint, gini double, predicted string"
@@ -65,10 +67,8 @@ def feature_importances(training: TrainingSet, learner: Learner = FOREST) -> Dat
 
     Each tree weighs the same. The slots of a one-hot feature count together.
     """
-    shares = Counter()
-    per_slot = training.train(learner).stages[-2].featureImportances.toArray().tolist()
-    for slot, share in zip(training.slots, per_slot, strict=True):
-        shares[slot.column] += share
+    per_slot = iter(training.train(learner).model.featureImportances.toArray().tolist())
+    shares = {name: sum(islice(per_slot, width)) for name, width in training.encoder.widths.items()}
     ranked = sorted(shares.items(), key=lambda entry: (-entry[1], entry[0]))
     rows = [(place, *entry) for place, entry in enumerate(ranked, 1)]
     return local_table(training.examples.sparkSession, rows, "place int, column_name string, importance double")
@@ -81,7 +81,7 @@ def cross_validate_depths(
     label: str,
     depths: Sequence[int],
     n_folds: int = 5,
-    style: FeatureStyle = "indexed",
+    style: Styles = "indexed",
 ) -> DataFrame:
     """``n_test`` and ``n_correct`` per ``max_depth`` and non-empty ``fold``, with the depth's ``mean_accuracy``.
 
@@ -93,16 +93,16 @@ def cross_validate_depths(
     in_fold = fold_number(named(key), n_folds)
 
     def test(fold: int) -> list[tuple[int, int, int, int]]:
-        training = TrainingSet.prepare(rows.where(in_fold != fold), features, label, style)
+        training = TrainingSet.prepare(rows.where(in_fold != fold), features, label, style, [key])
         classifier = training.train(replace(TREE, max_depth=max(depths)))
-        nodes = _nodes(spark, classifier)
+        nodes, classes = _nodes(spark, classifier), classifier.classes
         leaves = [number for number in nodes if 2 * number not in nodes]
 
         def verdict(leaf: int, depth: int) -> str:
             ancestor = leaf >> max(leaf.bit_length() - 1 - depth, 0)
-            return training.classes[int(nodes[ancestor].prediction)]
+            return classes[int(nodes[ancestor].prediction)]
 
-        routed = classifier.transform(rows.where(in_fold == fold), {classifier.stages[-2].leafCol: "_leaf"})
+        routed = classifier.model.setLeafCol("_leaf").transform(classifier.inputs(rows.where(in_fold == fold)))
         is_right = (
             F.get(text_array([verdict(leaf, depth) for leaf in leaves]), F.col("_leaf").cast("int"))
             == named(label).cast("string")

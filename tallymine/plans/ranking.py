@@ -1,6 +1,6 @@
 """Rankings that never send an unbounded number of rows to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,3 +43,16 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Ordering, name: s
     starts = ranges.groupBy(*run).count().select(*run, rows_before.alias("_start"))
     number = F.col("_start") + F.row_number().over(Window.partitionBy(*run).orderBy(*order)) - 1
     return ranges.join(starts, run).select(*rows.columns, number.cast("int").alias(name))
+
+
+def running_totals(rows: DataFrame, order: Ordering, totals: Mapping[str, str]) -> DataFrame:
+    """``rows`` with, under each name in ``totals``, the sum of that column so far in ``order``, which leaves no ties.
+
+    The table is sorted into ranges, each range is summed by its own task, and the sums of those before it are added.
+    """
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = (F.sum(F.sum(column)).over(Window.orderBy("_range")) - F.sum(column) for column in totals.values())
+    starts = ranges.groupBy("_range").agg(F.array(*before).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(*order)
+    sums = {name: F.get("_before", at) + F.sum(column).over(within) for at, (name, column) in enumerate(totals.items())}
+    return ranges.join(starts, "_range").withColumns(sums).drop("_range", "_before")

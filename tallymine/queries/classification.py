@@ -1,23 +1,25 @@
-"""Encodings, models and scores over ``mushroom_specimens`` and ``flower_measurements``.
+"""Encodings, models and scores over ``mushroom_specimens``, ``flower_measurements`` and orders.
 
 Vectors are rendered as numbers joined with commas.
 """
 
 from functools import partial
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions.columns import as_list
 from tallymine.functions.keys import is_training
-from tallymine.jobs.classification import LabelledTable, score_table, train_and_save
-from tallymine.operators import encoding, evaluation, profiling, rules, sketches, trees
-from tallymine.operators.classifiers import FOREST, TREE, FeatureStyle, Learner, TrainingSet
-from tallymine.operators.encoding import CategoryEncoding
+from tallymine.jobs import classification as jobs
+from tallymine.jobs.classification import LabelledTable
+from tallymine.operators import encoding, evaluation, order_lines, profiling, rules, sketches, trees
+from tallymine.operators.classifiers import FOREST, TREE, Learner, TrainingSet
+from tallymine.operators.encoding import Encoder, FeatureStyle
 from tallymine.plans.concurrency import run_together, union_all
 from tallymine.plans.scratch import materialize, scratch_path
 from tallymine.queries.inputs import FEATURES, KEY, LABEL, MEASUREMENTS, VARYING_FEATURES, measured_flowers, specimens
-from tallymine.sources.tables import read_spread
+from tallymine.sources.tables import read_spread, read_table
 
 
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,39 +36,39 @@ def index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
 def index_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each specimen's class beside its number."""
     table = specimens(spark, sf_dir)
-    encoded = CategoryEncoding.fit(table, [], LABEL).encode(table)
+    encoded = Encoder.fit(table, [], LABEL).encode(table)
     return encoded.select(KEY, LABEL, F.col("label_index").alias("label"))
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each specimen as a class number and a vector of category numbers."""
     table = specimens(spark, sf_dir)
-    encoded = CategoryEncoding.fit(table, VARYING_FEATURES, LABEL).encode(table)
+    encoded = Encoder.fit(table, VARYING_FEATURES, LABEL).encode(table)
     return encoded.select(KEY, F.col("label_index").alias("label"), as_list("indexes", ",").alias("features"))
 
 
 def one_hot_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each specimen as a class number and a sparse 0/1 vector with one slot per feature value."""
     table = specimens(spark, sf_dir)
-    learned = CategoryEncoding.fit(table, FEATURES, LABEL)
-    return learned.encode(table).select(
+    learned = Encoder.fit(table, FEATURES, LABEL, "one_hot")
+    return learned.vectorize(table).select(
         KEY,
-        F.col("label_index").alias("label"),
+        F.col("label").cast("int"),
         F.lit(learned.width).alias("width"),
-        as_list("active", ",").alias("active"),
+        as_list(F.unwrap_udt("features")["indices"], ",").alias("active"),
     )
 
 
 def encode_held_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out specimens in the numbering of the training side, with how many of their values it lacks."""
     table, trains = specimens(spark, sf_dir), is_training(F.col(KEY))
-    encoded = CategoryEncoding.fit(table.where(trains), FEATURES).encode(table.where(~trains))
+    encoded = Encoder.fit(table.where(trains), FEATURES).encode(table.where(~trains))
     return encoded.select(KEY, as_list("indexes", ",").alias("features"), "n_unseen")
 
 
 def describe_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summary statistics of the numbered columns, which expose those that are constant."""
-    return profiling.describe_indexes(CategoryEncoding.fit(specimens(spark, sf_dir), FEATURES, LABEL))
+    return profiling.describe_indexes(Encoder.fit(specimens(spark, sf_dir), FEATURES, LABEL))
 
 
 def split_impurities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,19 +108,19 @@ def random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A class for every specimen, examined or not, from a forest that was saved and loaded again."""
     rows, model = specimens(spark, sf_dir), scratch_path(spark, "model")
-    train_and_save(LabelledTable(rows, KEY, FEATURES, LABEL), "one_hot", FOREST, model)
-    scored = score_table(rows, model, scratch_path(spark, "predictions"), keep=[KEY, LABEL])
+    jobs.train_and_save(LabelledTable(rows, KEY, FEATURES, LABEL), "one_hot", FOREST, model)
+    scored = jobs.score_table(rows, model, scratch_path(spark, "predictions"), keep=[KEY, LABEL])
     return scored.select(KEY, F.col(LABEL).alias("actual"), "predicted", "probability")
 
 
 def decision_tree_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A tree of depth 5 over all examined specimens, as a key that a person can follow."""
-    return trees.grow_readable_tree(specimens(spark, sf_dir), FEATURES, LABEL)
+    return trees.grow_readable_tree(specimens(spark, sf_dir), FEATURES, LABEL, keys=[KEY])
 
 
 def forest_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features ranked by how much a forest of 20 trees relies on them."""
-    return trees.feature_importances(TrainingSet.prepare(specimens(spark, sf_dir), FEATURES, LABEL, "indexed"))
+    return trees.feature_importances(TrainingSet.prepare(specimens(spark, sf_dir), FEATURES, LABEL, "indexed", [KEY]))
 
 
 def cross_validate_tree_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -144,3 +146,35 @@ def flower_species_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_measurement_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 31 cut points per measurement that a tree with 32 bins would try as splits."""
     return sketches.quantile_cuts(read_spread(spark, sf_dir, "flower_measurements"), MEASUREMENTS)
+
+
+def classifier_cutoff_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision and recall if a forest's probability of poison for each held-out specimen were made the cut-off."""
+    table = LabelledTable(specimens(spark, sf_dir), KEY, FEATURES, LABEL)
+    return jobs.trace_cutoffs(table, "one_hot", FOREST, "p", scratch_path(spark, "cutoffs"))
+
+
+def reorder_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely a tree and a forest find it that each product of a held-out order was bought before."""
+    lines, products = read_spread(spark, sf_dir, "order_lines"), read_table(spark, sf_dir, "products")
+    styles = {"order_size": "numeric", "popularity": "numeric", "aisle_id": "indexed", "department_id": "indexed"}
+    table = LabelledTable(order_lines.reorder_examples(lines, products), "order_id", list(styles), "reordered")
+    rated = jobs.rate_held_out(table, styles, "1", scratch_path(spark, "reorders"))
+    actual = F.col("reordered").alias("actual")
+    return rated.select("order_id", "product_id", *styles, actual, "tree_probability", "forest_probability")
+
+
+def encode_mixed_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every order's status number and vector of price, customer and priority, from an encoder saved and loaded."""
+    orders, folder = read_spread(spark, sf_dir, "orders"), scratch_path(spark, "encoder")
+    styles = {"o_totalprice": "numeric", "o_custkey": "indexed", "o_orderpriority": "one_hot"}
+    training_side = orders.where(is_training(F.col("o_orderkey")))
+    Encoder.fit(training_side, list(styles), "o_orderstatus", styles, fill=0.0).save(folder)
+    vectors = jobs.encode_table(orders, folder, scratch_path(spark, "vectors"), ["o_orderkey"])
+    return vectors.withColumn("slots", vector_to_array("features")).select(
+        "o_orderkey",
+        F.col("label").cast("int"),
+        F.size("slots").alias("width"),
+        F.get("slots", 0).alias("price"),
+        as_list(F.slice("slots", 2, F.size("slots")).cast("array<int>"), ",").alias("codes"),
+    )

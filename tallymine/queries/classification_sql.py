@@ -112,3 +112,24 @@ SELECT *, if(n_predicted = 0, 0, n_correct / n_predicted) AS class_precision, n_
        sum(class_f1 * n_actual) OVER () / sum(n_actual) OVER () AS f1
 FROM classes
 """
+
+MIXED_ORDER_VECTORS = f"""
+WITH cells AS (
+    SELECT o_orderkey, unnest(['customer', 'priority', 'status']) AS column_name,
+           unnest([coalesce(o_custkey::VARCHAR, '?'), coalesce(o_orderpriority, '?'), o_orderstatus]) AS category
+    FROM orders),
+numbering AS ({_dictionary(f"(FROM cells WHERE category NOTNULL AND {is_training('o_orderkey')})")}),
+sizes AS (
+    SELECT count(*) FILTER (column_name = 'customer') AS customers,
+           count(*) FILTER (column_name = 'priority') AS priorities
+    FROM numbering),
+numbers AS (
+    SELECT o_orderkey, max(category_index) FILTER (column_name = 'customer') AS customer,
+           max(category_index) FILTER (column_name = 'priority') AS priority,
+           max(category_index) FILTER (column_name = 'status') AS label
+    FROM cells LEFT JOIN numbering USING (column_name, category) GROUP BY o_orderkey)
+SELECT o_orderkey, label, (2 + priorities)::INT AS width, if(isfinite(o_totalprice), o_totalprice, 0) AS price,
+       array_to_string(
+           [coalesce(customer, customers)] || [if(slot = priority, 1, 0) FOR slot IN range(priorities)], ',') AS codes
+FROM orders JOIN numbers USING (o_orderkey), sizes
+"""

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from tallymine.operators.classifiers import predict
+from tallymine.operators.classifiers import Classifier, predict
 from tallymine.streaming.job import StreamJob, appending
 
 
 def predictions(rows: DataFrame, model_folder: str, folder: str, keep: Sequence[str] | None = None) -> StreamJob:
     """Append the ``keep`` columns of each row, by default all, and its prediction to the table ``predictions``.
 
-    The encoders are part of the saved model, so equal features get the same class in every batch and run.
+    The encoder is part of the saved model, so equal features get the same class in every batch and run.
     """
-    return appending(predict(PipelineModel.load(model_folder), rows, keep), folder, "predictions")
+    return appending(predict(Classifier.load(rows.sparkSession, model_folder), rows, keep), folder, "predictions")

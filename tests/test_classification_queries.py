@@ -17,6 +17,7 @@ STATED_IN_SQL = [
     (classification.assemble_features, classification_sql.INDEX_VECTORS),
     (classification.one_hot_encode, classification_sql.ONE_HOT_VECTORS),
     (classification.encode_held_out, classification_sql.HELD_OUT_VECTORS),
+    (classification.encode_mixed_features, classification_sql.MIXED_ORDER_VECTORS),
     (classification.describe_columns, classification_sql.INDEX_STATISTICS),
     (classification.split_impurities, classification_sql.SPLIT_IMPURITIES),
     (classification.class_association_rules, classification_sql.CLASS_RULES),
@@ -32,6 +33,11 @@ def gini(labels):
     return 1 - (labels.value_counts(normalize=True) ** 2).sum()
 
 
+def roc_area(scores, is_positive):
+    n_positive = is_positive.sum()
+    return (scores.rank()[is_positive].mean() - (n_positive + 1) / 2) / (len(scores) - n_positive)
+
+
 @pytest.fixture(scope="module")
 def specimens(sf_dir):
     table = pd.read_parquet(f"{sf_dir}/mushroom_specimens.parquet").fillna(dict.fromkeys(FEATURES, "?"))
@@ -127,3 +133,30 @@ def test_cut_points_have_the_right_ranks(spark, sf_dir):
         assert cut.n_values == len(values)
         assert (values == cut.cut_value).any()
         assert (values < cut.cut_value).mean() - 0.005 <= cut.cut_no / 32 <= (values <= cut.cut_value).mean() + 0.005
+
+
+def test_every_cutoff_is_judged_on_all_held_out_specimens(spark, sf_dir, held_out):
+    rows = classification.classifier_cutoff_curve(spark, sf_dir).toPandas()
+    assert sorted(rows.specimen_id) == list(held_out.index)
+    poisonous, flagged = rows.actual == "p", rows.cutoff.to_numpy() >= rows.cutoff.to_numpy()[:, None]
+    assert (rows.n_flagged == flagged.sum(axis=1)).all()
+    np.testing.assert_allclose(rows.cutoff_precision, flagged[:, poisonous].sum(axis=1) / rows.n_flagged)
+    np.testing.assert_allclose(rows.cutoff_recall, flagged[:, poisonous].mean(axis=1))
+    np.testing.assert_allclose(rows.false_positive_rate, flagged[:, ~poisonous].mean(axis=1))
+    np.testing.assert_allclose(rows.roc_area, roc_area(rows.cutoff, poisonous))
+    assert rows.roc_area.min() >= 0.95
+
+
+def test_reorders_are_predicted_from_numbers_and_categories(spark, sf_dir):
+    key, numbers, shelf = ["order_id", "product_id"], ["order_size", "popularity"], ["aisle_id", "department_id"]
+    lines = pd.read_parquet(f"{sf_dir}/order_lines.parquet").query("reordered in ('0', '1')").dropna(subset=key)
+    pairs = lines.sort_values("reordered").drop_duplicates(key, keep="last")
+    pairs = pairs.assign(**{name: pairs.groupby(by)[by].transform("size") for name, by in zip(numbers, key)})
+    expected = pairs[pairs.order_id.map(key_hash) >= 0.8 * 2**32][[*key, *numbers, "reordered"]]
+    rows = classification.reorder_classifiers(spark, sf_dir).toPandas()
+    assert sorted(rows[[*key, *numbers, "actual"]].values.tolist()) == sorted(expected.values.tolist())
+    assert rows.tree_probability.nunique() <= 32
+    for model in ("tree_probability", "forest_probability"):
+        assert roc_area(rows[model], rows.actual == "1") >= 0.54
+        assert rows.groupby(numbers + shelf)[model].nunique().max() == 1
+        assert min(rows.groupby(inputs)[model].nunique().max() for inputs in (numbers, shelf)) > 1

@@ -1,6 +1,7 @@
 """Trees and forests on tables with a planted rule, and their scores against MLlib's evaluator."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymine.functions.keys import fold_number
 from tallymine.jobs.classification import LabelledTable, compare_models, score_table
-from tallymine.operators import evaluation, trees
+from tallymine.operators import encoding, evaluation, trees
 from tallymine.operators.classifiers import FOREST, TREE, Learner, TrainingSet, predict
 from tallymine.plans.bounds import local_table
 from tests.support import rows_of, write_file
@@ -67,6 +68,30 @@ def test_missing_measurements_count_as_the_training_mean(spark):
         TrainingSet.prepare(rows.withColumn("length", F.lit("long")), ["length"], "class", "numeric")
 
 
+def test_a_tree_takes_more_categories_than_are_ever_listed(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_LISTED_CATEGORIES", 1_000)
+    rows = spark.range(9_000).selectExpr("id % 3000 AS shop", "if(hash(id % 3000) > 0, 'p', 'e') AS class")
+    classifier = TrainingSet.prepare(rows, ["shop"], "class", "indexed").train(TREE)
+    assert predict(classifier, rows).where("class = predicted").count() == 9_000
+
+
+def test_a_seeded_forest_does_not_depend_on_the_layout_of_its_table(planted):
+    layouts = (planted.rows, planted.rows.orderBy(F.desc("id")).repartition(5))
+    first, second = (replace(planted, rows=rows).training_set("one_hot").train(FOREST) for rows in layouts)
+    assert rows_of(planted.predictions(first)) == rows_of(planted.predictions(second))
+
+
+def test_the_cutoff_curve_counts_ties_together(spark, uncoalesced):
+    rows = [(0.9, True), (0.5, True), (0.5, False), (0.5, True), (0.1, False)]
+    scored = local_table(spark, rows, "cutoff double, is_positive boolean")
+    assert rows_of(evaluation.cutoff_curve(scored)) == [
+        (0.1, 5, 3 / 5, 1.0, 1.0, 5 / 6),
+        (0.5, 4, 3 / 4, 1.0, 0.5, 5 / 6),
+        (0.9, 1, 1.0, 1 / 3, 0.0, 5 / 6),
+    ]
+    assert rows_of(evaluation.cutoff_curve(scored.limit(1))) == [(0.9, 1, 1.0, 1.0, None, None)]
+
+
 def test_training_needs_a_labelled_row(spark):
     with pytest.raises(ValueError, match="no training row"):
         TrainingSet.prepare(local_table(spark, [(1, None, "a", "b", 0)], SCHEMA), FEATURES, "class", "indexed")

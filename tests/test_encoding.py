@@ -4,11 +4,12 @@ import hashlib
 
 import pytest
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tallymine.functions.keys import fold_number, is_training
 from tallymine.operators import encoding, profiling
-from tallymine.operators.encoding import CategoryEncoding
+from tallymine.operators.encoding import Encoder
 from tallymine.operators.sketches import quantile_cuts
 from tallymine.plans.bounds import local_table
 from tests.support import rows_of
@@ -33,8 +34,10 @@ ROWS = [
 def test_known_and_unseen_values(spark, monkeypatch, inline, max_listed):
     monkeypatch.setattr(encoding, "INLINE_CATEGORIES", inline)
     monkeypatch.setattr(encoding, "MAX_LISTED_CATEGORIES", max_listed)
-    learned = CategoryEncoding.fit(local_table(spark, ROWS, SCHEMA), FEATURES, "class")
+    learned = Encoder.fit(local_table(spark, ROWS, SCHEMA), FEATURES, "class", "one_hot")
     encoded = learned.encode(local_table(spark, [*ROWS, (7, "new", "B", "v"), (8, "e", "b ", None)], SCHEMA))
+    encoded = learned.vectorize(encoded).withColumn("slots", vector_to_array("features"))
+    encoded = encoded.withColumn("active", F.expr("filter(sequence(0, size(slots) - 1), at -> slots[at] = 1)"))
     assert learned.width == 5
     assert rows_of(encoded.select("id", "label_index", "indexes", "n_unseen", "active")) == [
         (1, 0, [1, 0], 0, [1, 4]),
@@ -48,14 +51,47 @@ def test_known_and_unseen_values(spark, monkeypatch, inline, max_listed):
     ]
 
 
+@pytest.mark.parametrize("inline", [256, 0], ids=["in the row", "joined"])
+def test_a_saved_encoder_mixes_numbers_and_categories_in_one_vector(spark, monkeypatch, tmp_path, inline):
+    monkeypatch.setattr(encoding, "INLINE_CATEGORIES", inline)
+    schema, folder = "id int, class string, size double, shop int, color string", str(tmp_path / "encoder")
+    training = [(1, "p", 1.0, 7, "red"), (2, "e", 5.0, 10, None), (3, "p", None, 7, "red")]
+    styles = {"size": "numeric", "color": "one_hot", "shop": "indexed"}
+    Encoder.fit(local_table(spark, training, schema), list(styles), "class", styles).save(folder)
+    rows = local_table(spark, [*training, (4, "new", float("inf"), 99, "blue")], schema)
+    assert rows_of(Encoder.load(spark, folder).vectorize(rows).select("id", "label", vector_to_array("features"))) == [
+        (1, 0, [1, 1, 0, 0]),
+        (2, 1, [5, 0, 1, 1]),
+        (3, 0, [3, 1, 0, 0]),
+        (4, None, [3, 0, 0, 2]),
+    ]
+
+
+def test_an_encoder_without_training_rows_finds_everything_unseen(spark):
+    rows, styles = local_table(spark, ROWS[:1], SCHEMA), dict(zip(FEATURES, ["one_hot", "indexed"]), id="numeric")
+    vectors = Encoder.fit(rows.limit(0), list(styles), "class", styles, fill=0.0).vectorize(rows)
+    assert rows_of(vectors.select("label", vector_to_array("features"))) == [(None, [0, 1])]
+
+
+def test_numeric_columns_are_found_by_type_and_summarized_apart(spark):
+    rows = [(1, "a", 2.0, None), (3, "b", float("nan"), None), (-1, "c", float("-inf"), None)]
+    table = local_table(spark, rows, "`a.id` int, name string, size float, empty double")
+    assert rows_of(profiling.describe_numbers(table)) == [
+        ("a.id", 3, 0, 1.0, 2.0, -1.0, 3.0),
+        ("empty", 0, 3, None, None, None, None),
+        ("size", 1, 2, 2.0, None, 2.0, 2.0),
+    ]
+    assert rows_of(profiling.describe_numbers(table.select("name"))) == []
+
+
 def test_numbering_equals_that_of_mllib(spark):
     table = local_table(spark, zip("bacCcbdé"), "value string")
     labels = StringIndexer(inputCol="value", outputCol="index").fit(table).labels
-    assert CategoryEncoding.fit(table, ["value"]).categories == {"value": labels}
+    assert Encoder.fit(table, ["value"]).categories == {"value": labels}
 
 
 def test_column_summaries_mark_constant_and_empty_columns(spark):
-    learned = CategoryEncoding.fit(local_table(spark, ROWS[3:], SCHEMA), FEATURES, "class")
+    learned = Encoder.fit(local_table(spark, ROWS[3:], SCHEMA), FEATURES, "class")
     assert rows_of(profiling.describe_indexes(learned)) == [
         ("cap.shape", 3, 1.0, 1.0, 0, 2, False),
         ("class", 0, None, None, None, None, False),
