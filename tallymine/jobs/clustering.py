@@ -1,4 +1,4 @@
-"""Clustering jobs: species by the regions they grow in, and text files by the common words they use."""
+"""Clustering jobs: species by their regions, rows by their measurements, and text files by their common words."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,15 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymine.operators import presence
+from tallymine.functions.columns import named
+from tallymine.operators import pivot, presence
 from tallymine.operators.baskets import gather
-from tallymine.operators.kmeans import SetSpace
+from tallymine.operators.centres import measured_vector, summarize_clusters
+from tallymine.operators.kmeans import Space
 from tallymine.operators.members import cluster_profiles, count_members
 from tallymine.operators.vocabulary import most_frequent
 from tallymine.operators.words import count_words, explode_words
-from tallymine.plans.bounds import local_table
+from tallymine.plans.bounds import join_lookup, local_table
 from tallymine.plans.concurrency import run_together, union_all
-from tallymine.plans.scratch import materialize, store
+from tallymine.plans.scratch import materialize, scratch_scope, store
 from tallymine.sources.delimited import write_csv
 from tallymine.sources.filesystem import require_absent
 from tallymine.sources.text import read_lines
@@ -39,19 +41,20 @@ def _export_matrix(ranges: DataFrame, regions: Sequence[str], output: str, heade
     """Write the presence matrix and its legend, and return its number of columns."""
     matrix = presence.presence_matrix(ranges, "species", regions)
     write_csv(matrix, f"{output}/matrix", header)
-    entries = [(ordinal, *entry) for ordinal, entry in enumerate(presence.matrix_legend(matrix).items(), 2)]
+    entries = [(ordinal, *entry) for ordinal, entry in enumerate(pivot.legend(matrix).items(), 2)]
     legend = local_table(ranges.sparkSession, entries, "ordinal int, column_name string, region_code string")
     legend.coalesce(1).write.parquet(f"{output}/regions")
     return len(matrix.columns)
 
 
-def _cluster_and_score(ranges: DataFrame, space: SetSpace, k: int, seed: int) -> tuple[DataFrame, float | None]:
+def _cluster_and_score(ranges: DataFrame, space: Space, k: int, seed: int) -> tuple[DataFrame, float | None]:
     """``ranges`` with a ``cluster`` and the overall ``silhouette``, and that silhouette by itself."""
     clustering = space.cluster(k, seed)
     silhouette = clustering.silhouette()
     return clustering.assign(ranges).withColumn("silhouette", F.lit(silhouette).cast("double")), silhouette
 
 
+@scratch_scope()
 def cluster_species(
     records: DataFrame, output: str, k: int = DEFAULT_K, seed: int = 0, header: bool = False
 ) -> DataFrame:
@@ -65,7 +68,7 @@ def cluster_species(
     ranges, regions = _stored_ranges(records)
 
     def cluster() -> tuple[DataFrame, float | None]:
-        scored, silhouette = _cluster_and_score(ranges, SetSpace.of(ranges, regions), k, seed)
+        scored, silhouette = _cluster_and_score(ranges, Space.of_sets(ranges, regions), k, seed)
         clusters = scored.select("species", F.size("items").alias("n_regions"), "cluster", "silhouette")
         return store(clusters, f"{output}/clusters"), silhouette
 
@@ -76,6 +79,7 @@ def cluster_species(
     return clusters
 
 
+@scratch_scope()
 def sweep_cluster_counts(records: DataFrame, output: str, ks: Sequence[int] = SWEPT_KS, seed: int = 0) -> DataFrame:
     """Cluster the species once per k and return ``k``, ``species``, ``cluster`` and that k's ``silhouette``.
 
@@ -84,7 +88,7 @@ def sweep_cluster_counts(records: DataFrame, output: str, ks: Sequence[int] = SW
     spark = records.sparkSession
     require_absent(spark, output)
     ranges, regions = _stored_ranges(records)
-    space = SetSpace.of(ranges, regions)
+    space = Space.of_sets(ranges, regions)
     attempts = run_together(spark, [partial(_cluster_and_score, ranges, space, k, seed) for k in ks])
     tables, summary = [], []
     for k, (scored, silhouette) in zip(ks, attempts, strict=True):
@@ -99,11 +103,36 @@ def profile_species_clusters(records: DataFrame, output: str, k: int = DEFAULT_K
     """Cluster the species into the new Parquet table ``output`` and return how common each region is per cluster."""
     require_absent(records.sparkSession, output)
     ranges, regions = _stored_ranges(records)
-    assigned = store(SetSpace.of(ranges, regions).cluster(k, seed).assign(ranges), output)
+    assigned = store(Space.of_sets(ranges, regions).cluster(k, seed).assign(ranges), output)
     profiles = cluster_profiles(materialize(count_members(assigned)))
     return profiles.withColumnsRenamed({"item": "region_code", "item_total": "region_species"})
 
 
+@scratch_scope()
+def cluster_measurements(
+    table: DataFrame, columns: Sequence[str], output: str, k: int = DEFAULT_K, seed: int = 0
+) -> DataFrame:
+    """Cluster the rows whose numeric ``columns`` all hold real numbers, unscaled and from scratch.
+
+    Returns them with their ``cluster``, their ``squared_distance`` to its mean and the overall ``silhouette``. The
+    new folder ``output`` receives the ``centres``, with the size of each cluster, and these rows as ``clusters``.
+    """
+    require_absent(table.sparkSession, output)
+    rows = table.withColumn("vector", measured_vector(columns)).dropna(subset="vector")
+    clustering = Space.of_vectors(rows).cluster(k, seed)
+    means = materialize(summarize_clusters(clustering.assigned_points()))
+    coordinates = (F.get("centre", axis).alias(name) for axis, name in enumerate(columns))
+    means.select("cluster", F.col("size").alias("n_points"), *coordinates).write.parquet(f"{output}/centres")
+    offsets = [F.get("vector", axis) - F.get("centre", axis) for axis in range(len(columns))]
+    clusters = join_lookup(clustering.assign(rows), means.select("cluster", "centre"), "cluster").select(
+        *map(named, table.columns),
+        "cluster",
+        sum(offset * offset for offset in offsets).alias("squared_distance"),
+        F.lit(clustering.silhouette()).cast("double").alias("silhouette"),
+    )
+    return store(clusters, f"{output}/clusters")
+
+
 def cluster_files(
     lines: DataFrame, stop_words: DataFrame | None = None, n_words: int = 200, k: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -117,5 +146,5 @@ def cluster_files(
     uses = tokens.where(F.col("word").isin(vocabulary)).distinct().withColumnRenamed("word", "item")
     every_file = lines.select("file_path").distinct()
     files = materialize(gather(uses.unionByName(every_file, allowMissingColumns=True), "file_path"))
-    assigned = SetSpace.of(files, vocabulary).cluster(k, seed).assign(files)
+    assigned = Space.of_sets(files, vocabulary).cluster(k, seed).assign(files)
     return assigned.select("file_path", F.size("items").alias("n_present"), "cluster")

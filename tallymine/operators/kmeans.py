@@ -1,13 +1,12 @@
-"""Euclidean k-means: from scratch on sets seen as 0/1 vectors, or from known centres on any points."""
+"""Euclidean k-means: from scratch on numbers or on sets seen as 0/1 vectors, or from known centres."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,52 +20,67 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
 
+def _as_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("vector")))
+
+
 @dataclass(frozen=True)
-class SetSpace:
-    """The distinct sets of a table as ``points``: sparse 0/1 ``features``, each with a ``weight`` for its copies.
+class Space:
+    """The distinct rows of a table as ``points``: ``features`` from ``vectorize``, with a ``weight`` for copies.
 
-    Fits and scores then cost as much as the distinct sets, however many rows share the commonest one.
+    Fits and scores then cost as much as the distinct points, however many rows share the commonest one.
     """
 
-    vectorizer: CountVectorizerModel
+    vectorize: Callable[[DataFrame], DataFrame]
     points: DataFrame
     is_empty: bool
 
     @classmethod
-    def of(cls, sets: DataFrame, items: Sequence[str]) -> Self:
-        """The space of a table whose ``items`` column holds sorted sets."""
-        vectorizer = item_vectorizer(items)
-        weighted = sets.groupBy("items").agg(F.count("*").alias("weight")).sortWithinPartitions("items")
-        points = materialize(vectorizer.transform(weighted).drop("items"))
-        return cls(vectorizer, points, points.isEmpty())
-
-    def cluster(self, k: int, seed: int = 0) -> "SetClustering":
-        """Up to ``k`` clusters; fewer if there are not that many distinct sets."""
+    def of_sets(cls, sets: DataFrame, items: Sequence[str]) -> Self:
+        """The space of sparse 0/1 vectors for a table whose ``items`` column holds sorted sets."""
+        return cls._of(sets, "items", item_vectorizer(items).transform)
+
+    @classmethod
+    def of_vectors(cls, rows: DataFrame) -> Self:
+        """The space of a table whose ``vector`` column holds equally long arrays of real numbers."""
+        return cls._of(rows, "vector", _as_features)
+
+    @classmethod
+    def _of(cls, rows: DataFrame, column: str, vectorize: Callable[[DataFrame], DataFrame]) -> Self:
+        weighted = rows.groupBy(column).agg(F.count("*").alias("weight")).sortWithinPartitions(column)
+        points = materialize(vectorize(weighted).drop(column))
+        return cls(vectorize, points, points.isEmpty())
+
+    def cluster(self, k: int, seed: int = 0) -> "Clustering":
+        """Up to ``k`` clusters; fewer if there are not that many distinct points."""
         points = self.points
         if self.is_empty:
-            # MLlib cannot fit to nothing. One empty set gives a model that then has no rows to assign.
-            nothing = local_table(points.sparkSession, [([], 1)], "items array<string>, weight bigint")
-            points = self.vectorizer.transform(nothing)
+            # MLlib cannot fit to nothing. One point gives a model that then has no rows to assign.
+            points = _as_features(local_table(points.sparkSession, [([0.0], 1)], "vector array<double>, weight long"))
         # The block solver, which MLlib would choose for dense data, fails if it finds fewer than k centres.
         learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", solver="row")
-        return SetClustering(self, learner.setPredictionCol("cluster").fit(points))
+        return Clustering(self, learner.setPredictionCol("cluster").fit(points))
 
 
 @dataclass(frozen=True)
-class SetClustering:
-    """A k-means model of a ``SetSpace``."""
+class Clustering:
+    """A k-means model of a ``Space``."""
 
-    space: SetSpace
+    space: Space
     model: KMeansModel
 
-    def assign(self, sets: DataFrame) -> DataFrame:
-        """``sets`` with the ``cluster`` of each row, found in place rather than by a join."""
-        return self.model.transform(self.space.vectorizer.transform(sets)).drop("features")
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``cluster`` of each, found in place rather than by a join."""
+        return self.model.transform(self.space.vectorize(rows)).drop("features")
+
+    def assigned_points(self) -> DataFrame:
+        """``cluster``, ``weight`` and ``vector`` of the distinct points."""
+        assigned = self.model.transform(self.space.points)
+        return assigned.select("cluster", "weight", vector_to_array("features").alias("vector"))
 
     def silhouette(self) -> float | None:
         """The mean silhouette over all rows that the space was built from; None for a single cluster."""
-        assigned = self.model.transform(self.space.points)
-        return mean_silhouette(assigned.select("cluster", "weight", vector_to_array("features").alias("vector")))
+        return mean_silhouette(self.assigned_points())
 
 
 def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS) -> Centres:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymine.functions.columns import text_array
 from tallymine.operators.centres import nearest_centre
-from tallymine.operators.kmeans import SetSpace
+from tallymine.operators.kmeans import Space
 from tallymine.operators.presence import distinct_items, with_presence_vector
 from tallymine.operators.support import count_items_and_baskets
 from tallymine.plans.bounds import collect_bounded
@@ -53,7 +53,7 @@ def join_clusters(sets: DataFrame, member_counts: DataFrame | None, k: int, seed
     centres = {} if member_counts is None else _counted_centres(member_counts, items, k)
     points = with_presence_vector(sets, items)
     if vacant := sorted(set(range(k)) - centres.keys()):
-        space = SetSpace.of(points.where(~nearest_centre(centres)["distance"].eqNullSafe(0.0)), items)
+        space = Space.of_sets(points.where(~nearest_centre(centres)["distance"].eqNullSafe(0.0)), items)
         if not space.is_empty:
             founded = space.cluster(max(len(vacant), MIN_CLUSTERS), seed).model.clusterCenters()
             centres |= zip(vacant, founded, strict=False)

@@ -3,22 +3,17 @@
 A range table has the shape of a basket table: ``species`` and its regions as ``items``.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tallymine.operators.pivot import spell_out
 from tallymine.operators.support import count_items
-from tallymine.plans.bounds import collect_bounded
 from tallymine.sources.delimited import parse_ragged_lines
 
-#: The same limit as Spark's own ``pivot``.
-MAX_MATRIX_COLUMNS = 10_000
-
 
 def region_mentions(records: DataFrame) -> DataFrame:
     """One row per region field of ``record_text``: ``species``, the region as ``item`` and its place ``at``.
@@ -38,8 +33,7 @@ def species_ranges(records: DataFrame) -> DataFrame:
 
 def distinct_items(memberships: DataFrame) -> list[str]:
     """The values of ``item`` in code point order: the columns of a matrix, or the axes of a vector."""
-    items = memberships.select("item").dropna().distinct()
-    return sorted(row.item for row in collect_bounded(items, MAX_MATRIX_COLUMNS, "columns for the matrix"))
+    return sorted(memberships.select("item").dropna().distinct().toArrow()["item"].to_pylist())
 
 
 def list_items(sets: DataFrame) -> list[str]:
@@ -59,21 +53,15 @@ def with_presence_vector(sets: DataFrame, items: Sequence[str]) -> DataFrame:
 
 
 def presence_matrix(sets: DataFrame, key: str, items: Sequence[str]) -> DataFrame:
-    """``key``, then for each of ``items`` a column that is 1 if the set holds it and 0 if not.
-
-    Spark and Parquet cannot tell column names apart by case, so each name is a position and a simplified item,
-    such as ``c7_vo_w``. ``matrix_legend`` gives the exact items back, also after a trip through Parquet.
-    """
-    legend = {f"c{at}_{re.sub('[^A-Za-z0-9]', '_', item)}": item for at, item in enumerate(items, 1)}
-    flags = with_presence_vector(sets, items).selectExpr(key, "CAST(vector AS ARRAY<INT>) AS flags")
-    matrix = flags.selectExpr(key, *(f"get(flags, {at}) AS {name}" for at, name in enumerate(legend)))
-    cells = [StructField(name, IntegerType(), metadata={"item": item}) for name, item in legend.items()]
-    return matrix.to(StructType([sets.schema[key], *cells]))
+    """``key``, then for each of ``items`` a column, named as by ``spell_out``, that is 1 if the set holds it, or 0."""
+    flags = with_presence_vector(sets, items).selectExpr(key, "CAST(vector AS ARRAY<INT>) AS cells")
+    return spell_out(flags, key, items)
 
 
-def matrix_legend(matrix: DataFrame) -> dict[str, str]:
-    """The item that each cell column of a ``presence_matrix`` stands for, in column order."""
-    return {field.name: field.metadata["item"] for field in matrix.schema if "item" in field.metadata}
+def matrix_shape(records: DataFrame) -> DataFrame:
+    """The ``n_rows`` and ``n_columns`` that the presence matrix of these records would have, without building it."""
+    n_columns = (F.count_distinct("item") + 1).cast("int")
+    return region_mentions(records).agg(F.count_distinct("species").alias("n_rows"), n_columns.alias("n_columns"))
 
 
 def reconcile_regions(records: DataFrame, region_list: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymine.operators import baskets, presence, profiling
 from tallymine.plans.bounds import join_lookup
 from tallymine.plans.concurrency import union_all
 from tallymine.plans.ranking import top_rows
-from tallymine.plans.scratch import materialize, scratch_path
+from tallymine.plans.scratch import scratch_path
 from tallymine.queries.baskets import pivot_sum
 from tallymine.queries.inputs import FEATURES, KEY, LABEL, orders_and_products, plant_records, specimens
 from tallymine.sources.delimited import parse_csv_lines, parse_ragged_lines, write_csv
@@ -48,14 +48,21 @@ def sink_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows and columns of the order lines, the catalogue, the baskets and the presence matrix."""
     lines, products = orders_and_products(spark, sf_dir)
-    ranges = materialize(presence.species_ranges(plant_records(spark, sf_dir)))
+    matrix = presence.matrix_shape(plant_records(spark, sf_dir)).withColumn("table_name", F.lit("presence_matrix"))
     tables = {
         "order_lines": read_table(spark, sf_dir, "order_lines"),
         "products": products,
         "baskets": baskets.build_baskets(lines, products),
-        "presence_matrix": presence.presence_matrix(ranges, "species", presence.list_items(ranges)),
     }
-    return union_all(profiling.shape(table, name) for name, table in tables.items())
+    return union_all(profiling.shape(table, name) for name, table in tables.items()).unionByName(matrix)
+
+
+def describe_numeric_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, mean, deviation and range of every numeric column of the flower measurements and the line items."""
+    return union_all(
+        profiling.describe_numbers(read_table(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in ("flower_measurements", "lineitem")
+    )
 
 
 def project_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -73,3 +73,17 @@ RESPACED_RECORDS = f"SELECT record_id, array_to_string(fields, ', ') AS record_t
 NUMBERED_FIELDS = f"""
 SELECT record_id, generate_subscripts(fields, 1)::INT - 1 AS field_no, unnest(fields) AS field FROM {RECORD_FIELDS}
 """
+
+NUMBER_SUMMARIES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, column_name, count(x) AS n_values, count(*) - count(x) AS n_missing,
+           avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value, max(x) AS max_value
+    FROM (
+        SELECT column_name, if(isfinite(cell), cell, NULL) AS x
+        FROM (SELECT try_cast(COLUMNS(*)::VARCHAR AS DOUBLE) FROM {table})
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
+    JOIN (DESCRIBE {table}) USING (column_name)
+    WHERE regexp_matches(column_type, 'INT$|INTEGER|FLOAT|DOUBLE|DECIMAL') GROUP BY column_name
+    """
+    for table in ("flower_measurements", "lineitem")
+)

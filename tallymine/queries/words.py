@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.columns import as_list
 from tallymine.functions.tokens import APOSTROPHE, BOUNDARY, LOWERCASE, NORMALIZED, PLAIN, is_word, normalize
 from tallymine.jobs.word_count import add_text_delivery, counts_since, sketch_vocabulary
-from tallymine.operators import sketches, vocabulary, words
+from tallymine.operators import pivot, sketches, vocabulary, words
 from tallymine.plans.bounds import join_lookup, local_table
 from tallymine.plans.scratch import scratch_path, store
 from tallymine.queries.inputs import LINE_KEY, corpus, stop_list
@@ -59,6 +59,20 @@ def sum_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return words.sum_counts(store(per_file, scratch_path(spark, "counts")))
 
 
+def pivot_words_by_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each word's count in every folder, stored as a wide table and shown with its cells joined by commas."""
+    per_file = words.count_words(corpus(spark, sf_dir), "line_text", by=["folder", "file_path"])
+    sums = pivot.pivot_sums(store(per_file, scratch_path(spark, "counts")), "word", "folder", "count")
+    wide = store(sums, scratch_path(spark, "words-by-folder"))
+    rows = wide.selectExpr("word", f"CAST(array({', '.join(wide.columns[1:])}) AS ARRAY<BIGINT>) AS sums")
+    return rows.select(
+        "word",
+        F.array_join(F.col("sums").cast("array<string>"), ",", "").alias("cells"),
+        F.size(F.array_compact("sums")).alias("n_folders"),
+        F.aggregate(F.array_compact("sums"), F.lit(0).cast("bigint"), lambda total, cell: total + cell).alias("count"),
+    )
+
+
 def sort_counts_by_word(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The boundary counts as one list in UTF-8 byte order of the token."""
     return words.count_words(corpus(spark, sf_dir), "line_text", BOUNDARY).orderBy("word")

@@ -144,3 +144,13 @@ SELECT if(grouping(folder) = 1, 'all', 'folder') AS scope, coalesce(folder, '')
 FROM (SELECT split_part(file_path, '/', 1) AS folder, unnest({NORMALIZED_TOKENS}) AS word FROM corpus_lines)
 GROUP BY ROLLUP (folder)
 """
+
+WORDS_BY_FOLDER = f"""
+WITH sums AS (
+    SELECT word, split_part(file_path, '/', 1) AS folder, count(*) AS n
+    FROM (SELECT file_path, unnest({NORMALIZED_TOKENS}) AS word FROM corpus_lines) GROUP BY ALL)
+SELECT word, string_agg(coalesce(n::VARCHAR, ''), ',' ORDER BY folder) AS cells, count(n)::INT AS n_folders,
+       sum(n)::BIGINT AS count
+FROM (SELECT DISTINCT word FROM sums) CROSS JOIN (SELECT DISTINCT folder FROM sums) LEFT JOIN sums USING (word, folder)
+GROUP BY word
+"""

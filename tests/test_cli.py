@@ -54,6 +54,7 @@ def test_counts_are_merged_and_stored(run, spark, tmp_path):
     [
         ("mine-baskets @orders @products.csv @out --thresholds 0.5 0.6", "rules", 1),
         ("check-orders @orders @products.csv @out", "outcome=quarantine", 1),
+        ("sketch-words @text @out", "", 1),
         ("import-csv @table @out", "", 40),
         ("compare-models @table @out --features numeric", "scores", 8),
         ("cluster-species @plants @out -k 2 --header", "regions", 5),
@@ -91,6 +92,13 @@ def test_a_trained_model_scores_files_and_streams(run, spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{table}").where("class = predicted").count() == 40
 
 
+def test_a_parquet_table_is_described_and_clustered(run, spark, tmp_path, capsys):
+    assert run("import-csv @table @typed") == run("describe @typed") == 0
+    assert "|cap-size   |40      |0        |1.5 |" in capsys.readouterr().out
+    assert run("cluster-rows @typed @out -k 2 --columns cap-size") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/centres").drop("cluster")) == [(20, 1.0), (20, 2.0)]
+
+
 def test_a_report_is_written(run, spark, sf_dir, tmp_path):
     assert main(["report", "top_words", sf_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 100

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
 from tallymine.jobs import clustering as jobs
-from tallymine.operators import centres, kmeans, presence, silhouette
+from tallymine.operators import centres, kmeans, pivot, presence, silhouette
 from tallymine.plans.bounds import local_table
 from tallymine.plans.scratch import materialize
 from tests.geometry import pairwise_silhouettes
@@ -23,10 +23,30 @@ def records_of(spark, texts):
 def test_the_matrix_keeps_every_region_apart_and_recoverable(spark):
     ranges = presence.species_ranges(records_of(spark, RECORDS))
     matrix = materialize(presence.presence_matrix(ranges, "species", presence.list_items(ranges)))
-    assert list(presence.matrix_legend(matrix).values()) == ["B", "a", "b", "c.d"]
+    assert list(pivot.legend(matrix).values()) == ["B", "a", "b", "c.d"]
     assert rows_of(matrix) == [("fern", 1, 1, 0, 0), ("moss", 0, 0, 1, 0), ("reed", 1, 1, 1, 1), ("sedge", 0, 0, 0, 1)]
 
 
+def test_sums_are_spread_over_the_columns_that_the_data_has(spark):
+    rows = [("x", "a.b", 1), ("x", "a.b", 2), ("x", "A.B", 4), ("y", "`", 8), ("y", None, 16), (None, "`", 32)]
+    table = local_table(spark, rows, "word string, folder string, n int")
+    wide = materialize(pivot.pivot_sums(table, "word", "folder", "n"))
+    assert list(pivot.legend(wide).values()) == ["A.B", "`", "a.b"]
+    assert rows_of(wide) == [(None, None, 32, None), ("x", 4, None, 3), ("y", None, 8, None)]
+    assert rows_of(pivot.pivot_sums(table.limit(0), "word", "folder", "n")) == []
+
+
+def test_only_a_wide_table_limits_the_number_of_regions(spark):
+    regions = [f"r{n}" for n in range(10_001)]
+    records = records_of(spark, [f"weed,{','.join(regions)}", f"grass,{','.join(regions[1:])}", "fern,r1", "moss,r2"])
+    ranges = materialize(presence.species_ranges(records))
+    assert rows_of(presence.matrix_shape(records)) == [(4, 10_002)]
+    assigned = kmeans.Space.of_sets(ranges, presence.list_items(ranges)).cluster(2).assign(ranges)
+    assert [row[-1] for row in rows_of(assigned)] in ([0, 1, 0, 1], [1, 0, 1, 0])
+    with pytest.raises(ValueError, match="spark.sql.pivotMaxValues"):
+        presence.presence_matrix(ranges, "species", regions)
+
+
 def test_regions_are_reconciled_with_their_list(spark):
     entries = [("a", "Zed"), ("a", "Ash"), ("a", None), ("b", None), ("c.d ", "Padded")]
     region_list = local_table(spark, entries, "region_code string, region_name string")

@@ -11,6 +11,7 @@ STATED_IN_SQL = [
     (tables.join_inner, tables_sql.NAMED_ORDER_LINES),
     (tables.sink_csv, tables_sql.NAMED_ORDER_LINES),
     (tables.table_shape, tables_sql.TABLE_SHAPES),
+    (tables.describe_numeric_columns, tables_sql.NUMBER_SUMMARIES),
     (tables.project_columns, tables_sql.CAP_FEATURES),
     (tables.drop_columns, tables_sql.SPECIMENS_WITHOUT_VEIL_TYPE),
     (tables.derive_column, tables_sql.FLAGGED_ORDER_LINES),

@@ -11,6 +11,7 @@ STATED_IN_SQL = [
     (words.word_count_documents, words_sql.DOCUMENT_WORD_COUNTS),
     (words.sum_by_key, words_sql.NORMALIZED_COUNTS),
     (words.sort_counts_by_word, words_sql.BOUNDARY_COUNTS),
+    (words.pivot_words_by_folder, words_sql.WORDS_BY_FOLDER),
     (words.argmax, words_sql.MOST_FREQUENT_CONTENT_WORD),
     (words.sink_counts_tsv, words_sql.BOUNDARY_COUNT_LINES),
     (words.normalize_ascii, words_sql.NORMALIZED_LINES),
