@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,14 @@ _REPEATS = "array<struct<start: int, length: int, group: binary>>"
 _SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 
+class _Search(NamedTuple):
+    """With ``spans_only``, a segment's many nested groups are merged before they are handed to all its copies."""
+
+    min_length: int
+    max_bucket: int
+    spans_only: bool
+
+
 def _digest(data: bytes | np.ndarray) -> bytes:
     return blake2b(data, digest_size=16).digest()
 
@@ -87,33 +96,45 @@ def _extract_segments(batches: Batches, min_length: int, anchor_bytes: int) -> B
         )
 
 
-def _scan(segments: pa.RecordBatch, n_suffixes: np.ndarray, min_length: int) -> pa.RecordBatch:
+def _merge_spans(owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The maximal runs that overlapping or touching spans form within each owner, given in order of their starts."""
+    reach = np.maximum.accumulate(starts + lengths)
+    firsts = run_starts(owners, np.cumsum(starts > np.append(0, reach)[:-1]))
+    return owners[firsts], starts[firsts], reach[np.append(firsts, len(reach))[1:] - 1] - starts[firsts]
+
+
+def _scan(segments: pa.RecordBatch, n_suffixes: np.ndarray, search: _Search) -> pa.RecordBatch:
     """The ``repeats`` of each segment that has any, from one suffix array over whole buckets."""
     data, offsets = flat_bytes(segments["data"])
     # A segment with copies enters once more, which makes it a repeat in itself.
     copied = offsets[:-1][segments["weight"].to_numpy() > 1]
     array = build_suffix_array(data, offsets, np.concatenate((ranges(offsets[:-1], n_suffixes), copied)))
-    lengths, firsts, sizes = np.array(list(maximal_repeats(array, min_length)), np.int64).reshape(-1, 3).T
-    names = [_digest(data[at : at + length]) for at, length in zip(array.positions[firsts], lengths, strict=True)]
-    positions = array.positions[ranges(firsts, sizes)]
-    order = positions.argsort()
-    positions, groups = positions[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    holders = np.searchsorted(offsets, positions, side="right") - 1
-    fields = np.int32(positions - offsets[holders]), np.int32(lengths[groups]), pa.array(names, "binary").take(groups)
-    occurrences, changes = pa.StructArray.from_arrays(fields, ["start", "length", "group"]), run_starts(holders)
+    lengths, firsts, sizes = np.array(list(maximal_repeats(array, search.min_length)), np.int64).reshape(-1, 3).T
+    starts = array.positions[ranges(firsts, sizes)]
+    order = starts.argsort()
+    starts, groups = starts[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    holders = np.searchsorted(offsets, starts, side="right") - 1
+    if search.spans_only:
+        holders, starts, lengths = _merge_spans(holders, starts, lengths[groups])
+        names = pa.nulls(len(starts), pa.binary())
+    else:
+        digests = [_digest(data[at : at + n]) for at, n in zip(array.positions[firsts], lengths, strict=True)]
+        lengths, names = lengths[groups], pa.array(digests, pa.binary()).take(groups)
+    fields, changes = (np.int32(starts - offsets[holders]), np.int32(lengths), names), run_starts(holders)
+    occurrences = pa.StructArray.from_arrays(fields, ["start", "length", "group"])
     repeats = list_array(occurrences, np.append(changes, len(holders)))
     return pa.record_batch({"id": segments["id"].take(holders[changes]), "repeats": repeats})
 
 
-def _scan_buckets(batches: Batches, min_length: int) -> Batches:
+def _scan_buckets(batches: Batches, search: _Search) -> Batches:
     for batch in whole_groups(batches, "anchor"):
         bounds = np.append(run_starts(batch["anchor"].to_numpy()), len(batch))
-        n_windows = np.diff(flat_bytes(batch["data"])[1]) - min_length + 1
+        n_windows = np.diff(flat_bytes(batch["data"])[1]) - search.min_length + 1
         # In a segment that is alone in its bucket, all copies of an inner suffix follow the same byte.
         n_suffixes = np.where(np.repeat(np.diff(bounds), np.diff(bounds)) > 1, n_windows, 1)
-        for buckets in portions(sum_ranges(n_suffixes, bounds) * min_length, _SUFFIX_BYTES_PER_ARRAY):
+        for buckets in portions(sum_ranges(n_suffixes, bounds) * search.min_length, _SUFFIX_BYTES_PER_ARRAY):
             rows = slice(bounds[buckets.start], bounds[buckets.stop])
-            yield _scan(batch[rows], n_suffixes[rows], min_length)
+            yield _scan(batch[rows], n_suffixes[rows], search)
 
 
 def _shared_segments(texts: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
@@ -132,22 +153,22 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_bytes: int) -> Da
     return suspects.mapInArrow(partial(_extract_segments, **sizes), schema)
 
 
-def _repeats_in(texts: DataFrame, min_length: int, anchor_sizes: Sequence[int], max_bucket: int) -> DataFrame:
+def _repeats_in(texts: DataFrame, anchor_sizes: Sequence[int], search: _Search) -> DataFrame:
     """``id`` and ``repeats`` of the texts that have any. A text is an ``id``, its ``data`` and its ``weight``."""
     anchor_bytes, *longer = anchor_sizes
-    segments = settle(_shared_segments(texts, min_length, anchor_bytes))
+    segments = settle(_shared_segments(texts, search.min_length, anchor_bytes))
     copies = F.sum(F.col("weight") * F.size("starts")).alias("weight")
     distinct = settle(segments.groupBy("anchor", F.col("segment").alias("id"), "data").agg(copies))
-    crowded = settle(distinct.groupBy("anchor").count().where(F.col("count") > max_bucket).select("anchor"))
+    crowded = settle(distinct.groupBy("anchor").count().where(F.col("count") > search.max_bucket).select("anchor"))
 
     def scan(buckets: DataFrame) -> DataFrame:
         dealt = buckets.repartition("anchor").sortWithinPartitions("anchor")
-        return dealt.mapInArrow(partial(_scan_buckets, min_length=min_length), f"id binary, repeats {_REPEATS}")
+        return dealt.mapInArrow(partial(_scan_buckets, search=search), f"id binary, repeats {_REPEATS}")
 
     if longer and not crowded.isEmpty():
         members = settle(join_lookup(distinct, crowded, "anchor", "left_semi").drop("anchor"))
         found = scan(join_lookup(distinct, crowded, "anchor", "left_anti"))
-        found = found.union(_repeats_in(members, min_length, longer, max_bucket))
+        found = found.union(_repeats_in(members, longer, search))
     else:
         found = scan(distinct)
     placed = segments.join(corpus_sized(settle(found).withColumnRenamed("id", "segment")), "segment")
@@ -161,12 +182,12 @@ def _as_texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("id"), data.alias("data"), weight.alias("weight"))
 
 
-def _document_repeats(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
+def _document_repeats(documents: DataFrame, search: _Search) -> DataFrame:
+    min_length = search.min_length
     if min_length < 1:
         raise ValueError("a repeat needs at least one byte")
     anchor_sizes = sorted({min_length // 6 + 1, min_length - min_length // 8, min_length})
-    find = partial(_repeats_in, _as_texts(documents), min_length, anchor_sizes, max_bucket)
-    return settle_result(documents.sparkSession, find)
+    return settle_result(documents.sparkSession, partial(_repeats_in, _as_texts(documents), anchor_sizes, search))
 
 
 def find_repeat_groups(documents: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -175,8 +196,8 @@ def find_repeat_groups(documents: DataFrame, min_length: int = MIN_LENGTH, max_b
     ``group`` is a digest of the repeated bytes. Occurrences may overlap but never cross documents. A row that is
     repeated whole repeats its own text, but its occurrences are listed once.
     """
-    occurrences = _document_repeats(documents, min_length, max_bucket).select("id.doc_id", F.inline("repeats"))
-    return occurrences.select("group", "length", "doc_id", "start")
+    repeats = _document_repeats(documents, _Search(min_length, max_bucket, spans_only=False))
+    return repeats.select("id.doc_id", F.inline("repeats")).select("group", "length", "doc_id", "start")
 
 
 def _cut_out(batches: Batches) -> Batches:
@@ -185,12 +206,9 @@ def _cut_out(batches: Batches) -> Batches:
         repeats, texts = batch["repeats"].flatten(), batch["repeats"].value_parent_indices().to_numpy()
         starts = offsets[texts] + repeats.field("start").to_numpy()
         order = starts.argsort()
-        starts, reach = starts[order], np.maximum.accumulate((starts + repeats.field("length").to_numpy())[order])
-        firsts = run_starts(texts, np.cumsum(starts > np.append(0, reach)[:-1]))
-        texts, starts, stops = texts[firsts], starts[firsts], reach[np.append(firsts, len(reach))[1:] - 1]
-        bounds = np.searchsorted(texts, np.arange(len(offsets)))
-        spans = pa.StructArray.from_arrays([starts - offsets[texts], stops - offsets[texts]], ["start", "stop"])
-        removed = stops - starts
+        texts, starts, removed = _merge_spans(texts, starts[order], repeats.field("length").to_numpy()[order])
+        bounds, own_starts = np.searchsorted(texts, np.arange(len(offsets))), starts - offsets[texts]
+        spans = pa.StructArray.from_arrays([own_starts, own_starts + removed], ["start", "stop"])
         yield pa.record_batch(
             {
                 "doc_id": batch["id"].field("doc_id"),
@@ -208,6 +226,6 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, max_bucke
     document included. All occurrences go, the first too, and so does the text of a row that is repeated whole.
     A null or empty text has no bytes. ``kept`` is binary, because a span may begin or end inside a character.
     """
-    repeats = corpus_sized(_document_repeats(documents, min_length, max_bucket))
+    repeats = corpus_sized(_document_repeats(documents, _Search(min_length, max_bucket, spans_only=True)))
     texts = _as_texts(documents).drop("weight").join(repeats, "id", "left")
     return texts.mapInArrow(_cut_out, f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary")
