@@ -43,7 +43,7 @@ from tallymine.llm.suffix_array import build_suffix_array, maximal_repeats
 from tallymine.plans.bounds import join_lookup
 
 MIN_LENGTH = 200
-MAX_BUCKET = 512
+MAX_BUCKET = 256
 
 _BATCH_BYTES = 4 * 2**20
 _SUFFIX_BYTES_PER_ARRAY = 4 * 2**20
