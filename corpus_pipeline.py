@@ -5,16 +5,21 @@ Each stage takes the documents that the stage before it kept, and all but the la
 becomes of odd rows; every stage turns an empty table into an empty table and hands extra columns on untouched.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.llm.bpe import Vocabulary, encode_documents
 from tallymine.llm.decontamination import drop_contaminated
-from tallymine.llm.frames import settle, settle_result
+from tallymine.llm.frames import settle
 from tallymine.llm.line_dedup import remove_repeated_lines
 from tallymine.llm.quality import drop_low_quality
 from tallymine.llm.queries import BYTE_RANKS_FILE, tokenizer_file
 from tallymine.llm.simhash import drop_near_duplicates
+from tallymine.plans.scratch import scratch_path, scratch_scope
+from tallymine.session import session_builder
+from tallymine.sources.filesystem import require_absent
 from tallymine.sources.tables import read_spread, read_table
 
 
@@ -52,14 +57,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents. Each result is stored as Parquet, so no failure repeats earlier stages."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to the documents, and return the new Parquet table ``output``, by default a scratch table.
 
-    def apply_stages() -> DataFrame:
+    Each stage's result is stored and read back, so that no lost executor makes an earlier stage run again.
+    """
+    output = output or scratch_path(spark, "encoded")
+    require_absent(spark, output)
+    *cleaning, last = (stage for _, stage in STAGES)
+    with scratch_scope():
         docs = read_spread(spark, sf_dir, "documents")
-        *cleaning, (_, last) = STAGES
-        for _, stage in cleaning:
+        for stage in cleaning:
             docs = settle(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+        return settle(last(spark, docs, sf_dir), output)
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the Parquet table to write, which must not exist")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.tables, args.output)
+
 
-    return settle_result(spark, apply_stages)
+if __name__ == "__main__":
+    main()
