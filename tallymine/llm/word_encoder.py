@@ -1,5 +1,8 @@
 """Encoding with the tokenizers library, which spends far longer on a word than it takes to look the word up."""
 
+import os
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +14,37 @@ from tallymine.llm.token_ids import flat_ids
 _MEMO_BYTES = 96 * 2**20
 _BYTES_PER_CALL = 2**17
 _ID_LISTS = pa.list_(pa.int32())
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_CLOSING_SIGNS = ".,;:!?"
+
+
+class _PlainWords:
+    """A short way to the tokenizer's model for words that are Latin letters and at most one closing sign.
+
+    Most of the library's time goes into tracking offsets through its normalizer and pre-tokenizer. Here these are
+    asked once what they make of each letter inside a word, and of each sign after one. Only letters that they map
+    on their own and signs that they split off count as plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def pieces(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        mapped = {letter: "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+        letters = {key: own for key, own in mapped.items() if own and pieces(f"a{key}{key}a") == [f"a{own}{own}a"]}
+        signs = [sign for sign in _CLOSING_SIGNS if pieces(f"a{sign}") == ["a", sign]]
+        self._tokenize, self._letters = tokenizer.model.tokenize, str.maketrans(letters)
+        self._endings = {"": []} | {sign: self._tokenize(sign) for sign in signs}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        usable = letters and not any(set(content) <= {*letters, *signs} for content in added)
+        self._form = re.compile(f"([{''.join(letters)}]+)({'|'.join(map(re.escape, signs))}|)" if usable else "(?!)")
+
+    def spell(self, word: str) -> list[int] | None:
+        """The ids of a plain word, and None for any other."""
+        if not (parts := self._form.fullmatch(word)):
+            return None
+        return [token.id for token in self._tokenize(parts[1].translate(self._letters)) + self._endings[parts[2]]]
 
 
 class TextEncoder:
@@ -21,15 +55,17 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str, by_word: bool) -> None:
+        # A task has one core. The library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = by_word
+        self._plain_words = _PlainWords(self._tokenizer) if by_word else None
         self._words, self._spellings = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
-        if not self._by_word:
+        if self._plain_words is None:
             return flat_ids(self._tokenize(texts))
         words, word_offsets = split_words(texts.cast(pa.string()))
         coded = words.dictionary_encode()
@@ -52,6 +88,9 @@ class TextEncoder:
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]
         for rows in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+            some = texts[rows].to_pylist()
+            spelled = list(map(self._plain_words.spell, some)) if self._plain_words else [None] * len(some)
+            others = [text for text, ids in zip(some, spelled, strict=True) if ids is None]
+            encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            parts.append(pa.array([next(encodings).ids if ids is None else ids for ids in spelled], _ID_LISTS))
         return pa.concat_arrays(parts)

@@ -1,5 +1,6 @@
 """Token files: exact round trips of the format, and ids against the tokenizers library."""
 
+import random
 import struct
 import zlib
 from itertools import accumulate
@@ -68,6 +69,16 @@ def test_remembered_words_change_no_id(monkeypatch, memo_bytes):
         assert encoder.encode(pa.array([text]))[0].tolist() == expected(text)
 
 
+@pytest.mark.parametrize("added_tokens", [[], ["ing"]])
+def test_the_short_way_for_plain_words_changes_no_id(added_tokens):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER_FILE))
+    tokenizer.add_tokens(added_tokens)
+    draw, scraps = random.Random(8), [*map(chr, range(0x21, 0x310)), *["ing", "The", "'s", *".,;:!?"] * 30]
+    text = " ".join("".join(draw.choices(scraps, k=draw.randint(1, 4))) for _ in range(30_000))
+    ids, _ = word_encoder.TextEncoder(tokenizer.to_str(), by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(
     ("name", "by_word", "plane_bits"), [("word_bpe_49k.json", True, 8), ("byte_bpe_50k.json", False, 1)]
 )
