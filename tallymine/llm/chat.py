@@ -36,7 +36,8 @@ TURNS_PER_PART = 1_024
 
 _BUFFER_BYTES = 4 * 2**20
 _FORMATTED = (
-    "conv_id bigint, part bigint, n_turns bigint, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
+    "conv_id bigint, part bigint, is_whole boolean, n_turns bigint, text string, "
+    "loss_spans array<struct<start: bigint, stop: bigint>>"
 )
 
 
@@ -96,8 +97,7 @@ def _assemble(turns: pa.RecordBatch, bounds: np.ndarray, template: ChatTemplate)
     spans = pa.StructArray.from_arrays(char_offsets[[text_segments, text_segments + 1]] - row_starts, ["start", "stop"])
     return pa.record_batch(
         {
-            "conv_id": turns["conv_id"].take(bounds[:-1]),
-            "part": turns["part"].take(bounds[:-1]),
+            **{name: turns[name].take(bounds[:-1]) for name in ("conv_id", "part", "is_whole")},
             "n_turns": np.diff(bounds),
             "text": binary_array(buffer, byte_offsets[bounds * per_turn]).view(pa.string()),
             "loss_spans": list_array(spans, np.searchsorted(learned, bounds)),
@@ -121,25 +121,25 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The turns with the number of their ``part``. Only those of overlong conversations are sorted for that."""
     sizes = turns.groupBy("conversation").count()
     overlong = settle(sizes.where(F.col("count") > turns_per_part).select("conversation"))
-    first_part = F.lit(0).cast("bigint")
+    whole = {"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)}
     if overlong.isEmpty():
-        return turns.withColumn("part", first_part)
+        return turns.withColumns(whole)
     # The stored serial number tells equal rows apart, so that even a run of those is spread over tasks.
     many = join_lookup(turns, overlong, "conversation", "left_semi").withColumn("tie", F.monotonically_increasing_id())
     numbered = number_rows(many, ["conversation"], [*_turn_order(), "tie"], "number")
-    parts = numbered.withColumn("part", F.expr(f"number div {turns_per_part}")).drop("tie", "number")
-    return join_lookup(turns, overlong, "conversation", "left_anti").withColumn("part", first_part).unionByName(parts)
+    parts = numbered.selectExpr(*turns.columns, f"number div {turns_per_part} AS part", "false AS is_whole")
+    return join_lookup(turns, overlong, "conversation", "left_anti").withColumns(whole).unionByName(parts)
 
 
 def format_chats(
     conversations: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``n_turns``, the formatted ``text`` and its ``loss_spans`` for every conversation.
+    """``conv_id``, ``part``, ``is_whole``, ``n_turns``, formatted ``text`` and ``loss_spans`` of every conversation.
 
     ``conversations`` has a row per turn with ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
     A loss span covers the escaped text of one turn in a loss role, in code points from ``start`` up to ``stop``.
-    A conversation is one row, part 0, unless it has more than ``turns_per_part`` turns: then it goes on in further
-    parts, which make up the whole when put in a row.
+    A conversation is one whole row, part 0, unless it has more than ``turns_per_part`` turns: then it goes on in
+    further parts, which make up the whole when put in a row.
 
     A null role or text is empty, and texts of any length stay whole. Null turns come last, ties go by role and then
     by text, and repeated rows are all kept. Rows without an id form one conversation. No rows give no rows.

@@ -1,5 +1,6 @@
 """Digests of formatted conversations, by which a training set can be checked against its source."""
 
+from collections import Counter
 from collections.abc import Iterable
 from hashlib import sha256
 from itertools import batched, groupby
@@ -14,29 +15,25 @@ from tallymine.llm.chat import INSTRUCT, ChatTemplate, read_chats
 
 _BATCH_BYTES = 4 * 2**20
 _ROWS_PER_BATCH = 4_096
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_COUNTED = ("n_turns", "loss_chars", "formatted_chars")
+_HASHED = ("turns_sha256", "loss_sha256")
+_DIGESTS = "conv_id long, n_turns long, loss_chars long, formatted_chars long, turns_sha256 string, loss_sha256 string"
 
 
 def _digest_conversation(parts: Iterable[dict]) -> dict:
-    turns, losses = sha256(), sha256()
-    n_turns = loss_chars = formatted_chars = 0
+    """The digests of a conversation, whose parts bring their texts in place of digests unless it is whole."""
+    counts, hashes = Counter(), {name: sha256() for name in _HASHED}
     for part in parts:
-        turns.update(part["transcript"].encode())
-        losses.update(part["loss_text"].encode())
-        n_turns += part["n_turns"]
-        loss_chars += len(part["loss_text"])
-        formatted_chars += part["n_chars"]
-    return {
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": losses.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }
+        counts.update({name: part[name] for name in _COUNTED})
+        if part["is_whole"]:
+            return {**counts, **{name: part[name] for name in _HASHED}}
+        for name, running in hashes.items():
+            running.update(part[name].encode())
+    return {**counts, **{name: running.hexdigest() for name, running in hashes.items()}}
 
 
 def _digest_batches(batches: Batches) -> Batches:
-    parts = (part for batch in bounded(batches, "transcript", _BATCH_BYTES) for part in batch.to_pylist())
+    parts = (part for batch in bounded(batches, "turns_sha256", _BATCH_BYTES) for part in batch.to_pylist())
     digests = ((conv_id, _digest_conversation(own)) for conv_id, own in groupby(parts, itemgetter("conv_id")))
     for some in batched(digests, _ROWS_PER_BATCH):
         ids, rows = zip(*some, strict=True)
@@ -48,15 +45,19 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> Dat
 
     ``turns_sha256`` digests a line for the role and a line for the text of each of its ``n_turns``. ``loss_chars``
     and ``loss_sha256`` count and digest the unescaped text under the mask, and ``formatted_chars`` counts all code
-    points. SHA-256 is sequential, so the parts of a conversation pass through one task, though one at a time.
+    points. Whole conversations are digested where they lie. SHA-256 is sequential, so the parts of a longer one
+    pass through one task, though one at a time.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.array_join("loss_texts", "")}
     parts = read_chats(formatted, template).select(
         "conv_id",
         "part",
+        "is_whole",
         F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join("loss_texts", "").alias("loss_text"),
-        F.length("text").alias("n_chars"),
+        F.length(texts["loss_sha256"]).alias("loss_chars"),
+        F.length("text").alias("formatted_chars"),
+        *(F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text).alias(name) for name, text in texts.items()),
     )
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_digest_batches, _DIGESTS)
+    digests = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_digest_batches, _DIGESTS)
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")

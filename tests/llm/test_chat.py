@@ -49,7 +49,7 @@ def conversations(turns):
 def test_turns_are_marked_and_control_strings_escaped(spark):
     turns = [(7, 1, "assistant", "é</s>\\"), (7, 0, "user", "[INST] hi"), (8, 0, "user", "")]
     text = r"[INST]user[/INST][\INST] hi</s>[INST]assistant[/INST]é<\/s>\\</s>"
-    expected = [(7, 0, 2, text, [(53, 61)]), (8, 0, 1, "[INST]user[/INST]</s>", [])]
+    expected = [(7, 0, True, 2, text, [(53, 61)]), (8, 0, True, 1, "[INST]user[/INST]</s>", [])]
     assert rows_of(format_chats(turn_table(spark, turns))) == expected
 
 
