@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tallymine.llm.arrays import Batches, binary_array, bounded, flat_bytes, offsets_of, run_starts, split_words
+from tallymine.llm.arrays import Batches, binary_array, bounded, flat_bytes, run_starts, split_words
 from tallymine.llm.frames import document_id, whole_text
 from tallymine.llm.license_templates import standard_templates
 

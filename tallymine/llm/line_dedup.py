@@ -60,7 +60,7 @@ def _removals(documents: DataFrame, min_lines: int) -> DataFrame:
 
     def find() -> DataFrame:
         chunks = line_chunks(documents).where(F.col("n_filled") >= min_lines).withColumn("hash", F.xxhash64("chunk"))
-        # Both sides of each join are stored tables, which lets adaptive execution split a chunk that is everywhere.
+        # Aggregates are stored before they are joined, which lets adaptive execution split a chunk that is everywhere.
         repeated = settle(chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
         place = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key", "first_line").alias("place")
         suspects = chunks.join(corpus_sized(repeated), "hash", "left_semi")

@@ -63,10 +63,10 @@ def _digest(data: bytes | np.ndarray) -> bytes:
     return blake2b(data, digest_size=16).digest()
 
 
-def _list_keys(batches: Batches, min_length: int, anchor_bytes: int) -> Batches:
+def _list_keys(batches: Batches, anchor_bytes: int, search: _Search) -> Batches:
     """Per text ``id`` and ``anchor`` key in it: whether that text alone holds the key ``twice``."""
     for batch in bounded(batches, "data", _BATCH_BYTES):
-        segments = cut_segments(*flat_bytes(batch["data"]), min_length, anchor_bytes)
+        segments = cut_segments(*flat_bytes(batch["data"]), search.min_length, anchor_bytes)
         order = np.lexsort((segments.keys, segments.texts))
         texts, keys = segments.texts[order], segments.keys[order]
         firsts = run_starts(texts, keys)
@@ -74,15 +74,19 @@ def _list_keys(batches: Batches, min_length: int, anchor_bytes: int) -> Batches:
         yield pa.record_batch({"id": batch["id"].take(texts[firsts]), "anchor": keys[firsts], "twice": twice})
 
 
-def _extract_segments(batches: Batches, min_length: int, anchor_bytes: int) -> Batches:
+def _extract_segments(batches: Batches, anchor_bytes: int, search: _Search) -> Batches:
     """Per text, each distinct segment under one of its listed ``anchors``, with all its ``starts`` in that text."""
     for batch in bounded(batches, "data", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["data"])
-        segments = cut_segments(data, offsets, min_length, anchor_bytes)
+        segments = cut_segments(data, offsets, search.min_length, anchor_bytes)
         listed = np.isin(segments.keys, batch["anchors"].flatten().to_numpy())
         flat, bases, starts = data.tobytes(), offsets.tolist(), defaultdict(list)
-        for text, start, length, key in zip(*(column[listed].tolist() for column in segments), strict=True):
-            starts[text, key, flat[bases[text] + start : bases[text] + start + length]].append(start)
+        for text, start, length, key in zip(*(memoryview(column[listed]) for column in segments), strict=True):
+            seen = starts[text, key, flat[bases[text] + start : bases[text] + start + length]]
+            # In periodic text, an occurrence that its two neighbours cover adds nothing to the spans.
+            if search.spans_only and len(seen) > 1 and start <= seen[-2] + length:
+                seen.pop()
+            seen.append(start)
         texts, keys, pieces = map(list, zip(*starts, strict=True))
         yield pa.record_batch(
             {
@@ -137,12 +141,12 @@ def _scan_buckets(batches: Batches, search: _Search) -> Batches:
             yield _scan(batch[rows], n_suffixes[rows], search)
 
 
-def _shared_segments(texts: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, anchor_bytes: int, search: _Search) -> DataFrame:
     """The segments of the texts whose key occurs more than once."""
-    sizes, id_type = {"min_length": min_length, "anchor_bytes": anchor_bytes}, dict(texts.dtypes)["id"]
+    how, id_type = {"anchor_bytes": anchor_bytes, "search": search}, dict(texts.dtypes)["id"]
 
     def list_shared_keys() -> DataFrame:
-        keys = settle(texts.mapInArrow(partial(_list_keys, **sizes), f"id {id_type}, anchor bigint, twice boolean"))
+        keys = settle(texts.mapInArrow(partial(_list_keys, **how), f"id {id_type}, anchor bigint, twice boolean"))
         tallies = keys.groupBy("anchor").agg(((F.count("*") > 1) | F.max("twice")).alias("shared"))
         # Both sides are stored tables, which lets adaptive execution split a key that is everywhere.
         shared = corpus_sized(settle(tallies.where("shared").select("anchor")))
@@ -150,13 +154,13 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_bytes: int) -> Da
 
     suspects = texts.join(corpus_sized(settle_result(texts.sparkSession, list_shared_keys)), "id")
     schema = f"id {id_type}, weight bigint, anchor bigint, segment binary, data binary, starts array<int>"
-    return suspects.mapInArrow(partial(_extract_segments, **sizes), schema)
+    return suspects.mapInArrow(partial(_extract_segments, **how), schema)
 
 
 def _repeats_in(texts: DataFrame, anchor_sizes: Sequence[int], search: _Search) -> DataFrame:
     """``id`` and ``repeats`` of the texts that have any. A text is an ``id``, its ``data`` and its ``weight``."""
     anchor_bytes, *longer = anchor_sizes
-    segments = settle(_shared_segments(texts, search.min_length, anchor_bytes))
+    segments = settle(_shared_segments(texts, anchor_bytes, search))
     copies = F.sum(F.col("weight") * F.size("starts")).alias("weight")
     distinct = settle(segments.groupBy("anchor", F.col("segment").alias("id"), "data").agg(copies))
     crowded = settle(distinct.groupBy("anchor").count().where(F.col("count") > search.max_bucket).select("anchor"))
@@ -209,12 +213,14 @@ def _cut_out(batches: Batches) -> Batches:
         texts, starts, removed = _merge_spans(texts, starts[order], repeats.field("length").to_numpy()[order])
         bounds, own_starts = np.searchsorted(texts, np.arange(len(offsets))), starts - offsets[texts]
         spans = pa.StructArray.from_arrays([own_starts, own_starts + removed], ["start", "stop"])
+        stretches = np.diff(np.column_stack((starts, starts + removed)).ravel(), prepend=0, append=len(data))
+        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         yield pa.record_batch(
             {
                 "doc_id": batch["id"].field("doc_id"),
                 "n_bytes": np.diff(offsets),
                 "spans": list_array(spans, bounds),
-                "kept": binary_array(np.delete(data, ranges(starts, removed)), offsets - offsets_of(removed)[bounds]),
+                "kept": binary_array(data[stays], offsets - offsets_of(removed)[bounds]),
             }
         )
 

@@ -24,6 +24,7 @@ from tallymine.llm.arrays import (
     find_sorted,
     flat_bytes,
     offsets_of,
+    ranges,
     run_starts,
     split_words,
     sum_ranges,
@@ -38,6 +39,7 @@ FALLBACK_PENALTY = 10
 
 _BATCH_BYTES = 8 * 2**20
 _ROOT = 0
+_WIDE_LEVEL = 16
 
 
 class Trie(NamedTuple):
@@ -50,20 +52,21 @@ class Trie(NamedTuple):
 
 
 def build_trie(strings: pa.Array) -> Trie:
-    """The byte trie of the strings. Taken in sorted order, strings with a common prefix pass its nodes together."""
-    data, offsets = flat_bytes(strings)
-    lengths, ends = np.diff(offsets), np.full(len(strings), _ROOT)
-    parents, labels, n_nodes = [np.array([_ROOT])], [np.zeros(1, np.uint8)], 1
-    active = pc.sort_indices(strings).to_numpy().astype(np.int64)
-    for depth in range(lengths.max(initial=0)):
-        active = active[lengths[active] > depth]
-        above, label = ends[active], data[offsets[active] + depth]
-        firsts = run_starts(above, label)
-        ends[active] = np.repeat(np.arange(n_nodes, n_nodes + len(firsts)), np.diff(firsts, append=len(active)))
-        parents.append(above[firsts])
-        labels.append(label[firsts])
-        n_nodes += len(firsts)
-    return Trie(np.concatenate(parents), np.concatenate(labels), offsets_of(list(map(len, parents))), ends)
+    """The byte trie of the strings. Inserted in sorted order, each adds the nodes that the one before it lacks."""
+    order = pc.sort_indices(strings).to_numpy()
+    data, offsets = flat_bytes(strings.take(order))
+    numbers, starts, lengths = np.arange(len(strings)), offsets[:-1], np.diff(offsets)
+    shared = np.minimum(lengths, np.append(0, lengths)[:-1])
+    owners, depths = np.repeat(numbers, shared), ranges(0, shared)
+    differs = data[starts[owners] + depths] != data[starts[owners - 1] + depths]
+    np.minimum.at(shared, owners[differs], depths[differs])
+    # A node is known by its depth and the string that adds it. A later string passes the last node added before it.
+    nodes = np.sort(np.append(_ROOT, ranges(shared + 1, lengths - shared) << 32 | np.repeat(numbers, lengths - shared)))
+    depths, owners = np.divmod(nodes[1:], 2**32)
+    parents = np.append(_ROOT, np.searchsorted(nodes, (depths - 1) << 32 | owners, side="right") - 1)
+    labels = np.append(np.uint8(0), data[starts[owners] + depths - 1])
+    ends = np.searchsorted(nodes, lengths << 32 | numbers, side="right") - 1
+    return Trie(parents, labels, np.append(run_starts(nodes >> 32), len(nodes)), ends[order.argsort()])
 
 
 class UnigramModel:
@@ -115,13 +118,19 @@ class UnigramModel:
         trie = build_trie(words)
         origins, costs, offsets = self.last_tokens(trie)
         scores, counts = np.zeros((2, len(trie.parents)), np.int64)
-        for first, stop in pairwise(trie.level_offsets[1:].tolist()):
+        last_wide = np.flatnonzero(np.diff(trie.level_offsets) >= _WIDE_LEVEL).max(initial=0)
+        for first, stop in pairwise(trie.level_offsets[1 : last_wide + 2].tolist()):
             ways, bounds = slice(offsets[first], offsets[stop]), offsets[first : stop + 1] - offsets[first]
             totals = scores[origins[ways]] + costs[ways]
             scores[first:stop] = np.minimum.reduceat(totals, bounds[:-1])
             cheapest = totals == scores[first:stop].repeat(np.diff(bounds))
             tokens_before = np.where(cheapest, counts[origins[ways]], len(counts))
             counts[first:stop] = np.minimum.reduceat(tokens_before, bounds[:-1]) + 1
+        # The deep levels of a few very long words have too few nodes each to be worth array operations.
+        score, count, origin, cost, offset = map(memoryview, (scores, counts, origins, costs, offsets))
+        for node in range(trie.level_offsets[last_wide + 1], len(scores)):
+            ways = range(offset[node], offset[node + 1])
+            score[node], count[node] = min((score[origin[way]] + cost[way], count[origin[way]] + 1) for way in ways)
         return scores[trie.ends], counts[trie.ends]
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
-from tallymine.llm import queries
+from tallymine.llm import queries, token_counts
 from tallymine.llm.token_counts import COST_UNITS, FALLBACK_PENALTY, UnigramModel, build_trie, count_tokens
 from tests.llm.corpus import SYLLABLES, document_table, in_order, odd_documents, stored_texts
 from tests.support import rows_of
@@ -38,15 +38,18 @@ def test_trie_has_one_node_per_distinct_prefix(strings):
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
     st.lists(st.text("abcé\0", max_size=12)),
+    st.integers(1, 4),
 )
-def test_shared_scores_equal_a_search_per_word(scores, words):
-    costs, counts = UnigramModel(scores).segment(pa.array(words, pa.string()))
+def test_shared_scores_equal_a_search_per_word(scores, words, wide_level):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "_WIDE_LEVEL", wide_level)
+        costs, counts = UnigramModel(scores).segment(pa.array(words, pa.string()))
     assert list(zip(costs / COST_UNITS, counts, strict=True)) == [cheapest(scores, word.encode()) for word in words]
 
 
 def test_odd_documents_get_a_count_each(spark, no_documents):
     scores = {"▁": -2, "kalo": -6, "▁ka": -5} | dict.fromkeys(SYLLABLES, -3)
-    documents, expected = [*odd_documents(), (1, "kalo" * 2_000)], []
+    documents, expected = [*odd_documents(), (1, "kalo" * 50_000)], []
     for doc_id, text in documents:
         words = [cheapest(scores, "▁".encode() + word) for word in (text or "").encode().split()]
         expected.append((doc_id, len(words), sum(n for _, n in words), -sum(cost for cost, _ in words)))
