@@ -4,7 +4,7 @@ A basket table has a key column and ``items``, the basket's distinct strings in
 names are compared as exact text, so ``007`` and ``7`` are different orders.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymine.functions.keys import numeric_key
@@ -23,18 +23,25 @@ def order_items(order_lines: DataFrame, products: DataFrame, item: str = "produc
     return join_lookup(lines, catalogue, "product_id").select("order_id", "item")
 
 
+def _as_sets(memberships: DataFrame, key: str) -> DataFrame:
+    return memberships.groupBy(key).agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
 def gather(memberships: DataFrame, key: str) -> DataFrame:
     """One basket per ``key`` from rows of ``key`` and ``item``.
 
     Repeats collapse before the shuffle: a key with most of the rows costs no more than its distinct items.
     """
-    items = F.sort_array(F.collect_set("item"))
-    return deduplicate_hot_keys(memberships, key).groupBy(key).agg(items.alias("items"))
+    return _as_sets(deduplicate_hot_keys(memberships, key), key)
 
 
 def build_baskets(order_lines: DataFrame, products: DataFrame, item: str = "product_name") -> DataFrame:
-    """One basket per order that has an item, made of the values of catalogue column ``item``."""
-    return gather(order_items(order_lines, products, item), "order_id")
+    """One basket per order that has an item, made of the values of catalogue column ``item``.
+
+    Hot orders are looked for ahead of the join, where that reads one column and nothing else.
+    """
+    lines = deduplicate_hot_keys(order_lines.select("order_id", "product_id"), "order_id")
+    return _as_sets(order_items(lines, products, item), "order_id")
 
 
 def with_order_number(baskets: DataFrame) -> DataFrame:
@@ -47,20 +54,25 @@ def by_order_number() -> Ordering:
     return [F.asc_nulls_last("order_number"), "order_id"]
 
 
-def collect_entries(order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order, its sorted product names with every repeat as ``entries``, ``n_entries`` and ``n_distinct``.
+def collect_entries(order_lines: DataFrame, products: DataFrame, separator: str = "|") -> DataFrame:
+    """Per order, its sorted product names with every repeat joined as ``entries``, ``n_entries`` and ``n_distinct``.
 
-    Repeats travel as counts and are spelled out only in the finished row.
+    Repeats travel as counts and are spelled out only in the finished text.
     """
     catalogue = products.dropna(subset="product_name").groupBy("product_id", "product_name").count()
     lines = order_lines.select("order_id", "product_id").where(F.col("order_id").isNotNull())
     names = join_lookup(lines, catalogue, "product_id").groupBy("order_id", "product_name")
     tallies = F.sort_array(F.collect_list(F.struct("product_name", "n")))
-    repeated = F.transform(tallies, lambda tally: F.array_repeat(tally["product_name"], tally["n"].cast("int")))
+
+    def spelled(tally: Column) -> Column:
+        name, n_repeats = tally["product_name"], (tally["n"] - 1).cast("int")
+        return F.concat(name, F.repeat(F.concat(F.lit(separator), name), n_repeats))
+
+    entries = F.array_join(F.transform(tallies, spelled), separator)
     return (
         names.agg(F.sum("count").alias("n"))
         .groupBy("order_id")
-        .agg(F.flatten(repeated).alias("entries"), F.sum("n").alias("n_entries"), F.count("*").alias("n_distinct"))
+        .agg(entries.alias("entries"), F.sum("n").alias("n_entries"), F.count("*").alias("n_distinct"))
     )
 
 

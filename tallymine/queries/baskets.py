@@ -50,8 +50,7 @@ def basket_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def collect_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every order's product names with their repeats, which baskets drop."""
-    entries = baskets.collect_entries(*orders_and_products(spark, sf_dir))
-    return entries.select("order_id", as_list("entries").alias("products"), "n_entries", "n_distinct")
+    return baskets.collect_entries(*orders_and_products(spark, sf_dir)).withColumnRenamed("entries", "products")
 
 
 def basket_size_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:

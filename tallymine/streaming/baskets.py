@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.operators import support
-from tallymine.operators.baskets import gather, order_items
+from tallymine.operators.baskets import build_baskets
 from tallymine.operators.itemsets import Itemsets, min_freq_for
 from tallymine.operators.pairs import count_pairs_among
 from tallymine.operators.revisions import Revision
@@ -24,10 +24,10 @@ def baskets(order_lines: DataFrame, products: DataFrame, folder: str) -> StreamJ
     """Keep ``order_id`` and ``items`` of all orders so far in the table ``baskets``."""
     orders = KeyedTable(order_lines.sparkSession, f"{folder}/baskets", ["order_id"])
 
-    def absorb(memberships: DataFrame, label: str) -> None:
-        Revision.merge(orders, gather(memberships, "order_id"), label)
+    def absorb(lines: DataFrame, label: str) -> None:
+        Revision.merge(orders, build_baskets(lines, products), label)
 
-    return batchwise(order_items(order_lines, products), folder, absorb, orders.read)
+    return batchwise(order_lines, folder, absorb, orders.read)
 
 
 def pair_rules(
@@ -44,8 +44,8 @@ def pair_rules(
     names = ("items", "watched", "pairs", "rules")
     items, watched, pairs, rules = (StoredTable(spark, f"{folder}/{name}") for name in names)
 
-    def refresh(memberships: DataFrame, label: str) -> None:
-        revision = Revision.merge(orders, gather(memberships, "order_id"), label)
+    def refresh(lines: DataFrame, label: str) -> None:
+        revision = Revision.merge(orders, build_baskets(lines, products), label)
         counts = revision.carry_into(items, support.count_items_and_baskets)
         n_baskets = support.basket_total(counts)
         min_freq = min_freq_for(min_support, n_baskets)
@@ -58,4 +58,4 @@ def pair_rules(
         frequent = Itemsets.of(singles, pair_counts.where(F.col("freq") >= min_freq), n_baskets)
         rules.replace(association_rules(frequent, min_confidence), label)
 
-    return batchwise(order_items(order_lines, products), folder, refresh, rules.read)
+    return batchwise(order_lines, folder, refresh, rules.read)

@@ -55,7 +55,7 @@ def test_only_decimal_numbers_are_numeric_keys(spark):
 
 def test_entries_keep_the_repeats_of_both_tables(tables):
     entries = {row.order_id: row[1:] for row in baskets.collect_entries(*tables).collect()}
-    assert entries["10"] == (["Milk"] * 42 + ["Tea", "tea"], 44, 3)
+    assert entries["10"] == ("Milk|" * 42 + "Tea|tea", 44, 3)
     assert entries.keys() == {"10", "9", "09", "T-1"}
 
 
