@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions.columns import named, quoted, text_array
-from tallymine.operators.encoding import Encoder, Styles
+from tallymine.operators.encoding import Encoder, Styles, count_categories
+from tallymine.plans.ranking import number_rows
+from tallymine.plans.scratch import materialize
 from tallymine.sources.filesystem import require_absent
 
 NUMERIC_BINS = 32
@@ -94,7 +96,7 @@ class TrainingSet:
         ``keys`` and values alone, so that a seed gives the same model from any files on any cluster.
         """
         rows = table.where(named(label).isNotNull())
-        encoder = Encoder.fit(rows, features, label, style)
+        encoder = _pool_pure_categories(Encoder.fit(rows, features, label, style), rows)
         n_rows = encoder.dictionary.where(F.col("column_name") == label).agg(F.sum("n_rows")).first()[0]
         if not n_rows:
             raise ValueError(f"no training row has a value in {label!r}")
@@ -122,3 +124,23 @@ def predict(classifier: Classifier, table: DataFrame, keep: Sequence[str] | None
         F.array_max(shares).alias("probability"),
         F.map_from_arrays(classes, shares).alias("probabilities"),
     )
+
+
+def _pool_pure_categories(encoder: Encoder, rows: DataFrame) -> Encoder:
+    """In large indexed columns, give one number to all categories whose rows have one and the same class.
+
+    A best Gini split never has to part them, and MLlib's search takes time in the square of a column's categories.
+    """
+    large = [name for name, style in encoder.styles.items() if style == "indexed" and name not in encoder.categories]
+    if not large:
+        return encoder
+    counts = count_categories(rows.withColumn("_class", named(encoder.label)), large, by=["_class"])
+    is_pure = F.count("*") == 1
+    pool = F.struct(F.when(is_pure, F.min("_class")), F.when(~is_pure, F.col("category"))).alias("pool")
+    members = materialize(counts.groupBy("column_name", "category").agg(F.sum("n_rows").alias("n_rows"), pool))
+    distinct = members.select("column_name", "pool").distinct()
+    pools = materialize(number_rows(distinct, ["column_name"], ["pool"], "category_index"))
+    others = encoder.dictionary.where(~F.col("column_name").isin(large))
+    dictionary = materialize(others.unionByName(members.join(pools, ["column_name", "pool"]).drop("pool")))
+    sizes = encoder.sizes | dict(pools.groupBy("column_name").count().collect())
+    return replace(encoder, sizes=sizes, dictionary=dictionary)

@@ -68,11 +68,12 @@ def test_missing_measurements_count_as_the_training_mean(spark):
         TrainingSet.prepare(rows.withColumn("length", F.lit("long")), ["length"], "class", "numeric")
 
 
-def test_a_tree_takes_more_categories_than_are_ever_listed(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LISTED_CATEGORIES", 1_000)
-    rows = spark.range(9_000).selectExpr("id % 3000 AS shop", "if(hash(id % 3000) > 0, 'p', 'e') AS class")
+def test_a_tree_takes_more_categories_than_are_ever_listed(spark):
+    rows = spark.range(260_000).selectExpr("if(id < 10000, id % 500, id) AS shop", "id div 500 % 5 = 0 AS is_noise")
+    rows = rows.selectExpr("shop", "if((hash(shop) > 0) != (shop < 500 AND is_noise), 'p', 'e') AS class")
     classifier = TrainingSet.prepare(rows, ["shop"], "class", "indexed").train(TREE)
-    assert predict(classifier, rows).where("class = predicted").count() == 9_000
+    assert classifier.encoder.dictionary.count() > 250_000 > encoding.MAX_LISTED_CATEGORIES
+    assert predict(classifier, rows).where("class != predicted").count() == 2_000
 
 
 def test_a_seeded_forest_does_not_depend_on_the_layout_of_its_table(planted):
