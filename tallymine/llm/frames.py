@@ -28,7 +28,8 @@ def document_id() -> Column:
 
 def document_key() -> Column:
     """The ``key`` by which results find their document again, even if its id is null or taken twice."""
-    return F.struct(document_id(), F.xxhash64("text").alias("text_hash")).alias("key")
+    # The cast gives it the very type that it has in a stored table, so that a join can reuse a partitioning by it.
+    return F.struct(document_id(), F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def packed_rows(documents: DataFrame, *more: Column) -> DataFrame:

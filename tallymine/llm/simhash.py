@@ -79,5 +79,5 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of ``find_near_duplicates``: one with its ``component_id``."""
-    leaders = corpus_sized(_groups(documents, shingle_words, max_distance).where(F.col("key") == F.col("leader")))
-    return packed_rows(documents).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
+    leaders = _groups(documents, shingle_words, max_distance).select(F.col("leader").alias("key")).distinct()
+    return packed_rows(documents).dropDuplicates(["key"]).join(corpus_sized(leaders), "key").select("row.*")

@@ -15,7 +15,7 @@ from tallymine.llm.pigeonring import chain_masks, link_fingerprints
 from tallymine.llm.simhash import drop_near_duplicates, find_near_duplicates
 from tallymine.plans.bounds import local_table
 from tests.llm.corpus import CLASHING, document_table, in_order, odd_documents, prose, stored_texts
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 def signed(number):
@@ -95,7 +95,9 @@ def test_groups_match_comparing_all_pairs(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    kept = drop_near_duplicates(document_table(spark, near_copies())).collect()
+    result = drop_near_duplicates(document_table(spark, near_copies()))
+    assert final_plan(result).count("Exchange hashpartitioning") == 2, "one for the documents, one for the leaders"
+    kept = result.collect()
     prints = {voted(text) for _, text in near_copies()}
     roots = smallest_reachable(prints, near_pairs(prints, 2))
     assert sorted(roots[voted(row.text)] for row in kept) == sorted(set(roots.values()))
