@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -53,11 +54,11 @@ def _entries(system: JavaObject, statuses: JavaObject) -> list[Entry]:
 
 
 def find(spark: SparkSession, path: str) -> list[Entry]:
-    """What is at ``path``, or else what matches it as a glob pattern. Finding nothing is an error."""
+    """What is at ``path``, or else what matches it as a glob pattern. Finding nothing fails as in Spark's readers."""
     system, location = locate(spark, path)
     statuses = [system.getFileStatus(location)] if system.exists(location) else system.globStatus(location)
     if not statuses:
-        raise FileNotFoundError(f"no such file or folder: {path}")
+        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {path}")
     return _entries(system, statuses)
 
 
