@@ -13,6 +13,8 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch is held several times over, on both sides of the pipe to Python, and no routine here needs a larger one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

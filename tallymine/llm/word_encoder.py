@@ -61,7 +61,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._plain_words = _PlainWords(self._tokenizer) if by_word else None
-        self._words, self._spellings = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._memo = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
@@ -75,15 +75,15 @@ class TextEncoder:
     def _spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words."""
         # The memo probes the batch, not the other way round, so that the hash table is built on the smaller side.
-        met = pc.index_in(self._words, value_set=words)
-        entries = np.full(len(words), -1)
-        entries[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
-        new_words = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        spellings = pa.concat_arrays([self._spellings, self._tokenize(new_words)])
-        if spellings.nbytes + self._words.nbytes + new_words.nbytes <= _MEMO_BYTES:
-            self._words, self._spellings = pa.concat_arrays([self._words, new_words]), spellings
-        return spellings.take(entries)
+        met = pc.index_in(self._memo["word"], value_set=words)
+        known = met.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learned = pa.table({"word": words.take(new), "ids": self._tokenize(words.take(new))})
+        spellings = pa.concat_arrays(self._memo["ids"].filter(met.is_valid()).chunks + learned["ids"].chunks)
+        if self._memo.nbytes + learned.nbytes <= _MEMO_BYTES:
+            # This adds a chunk. Copying an ever longer array would leave the allocator holding all the shorter ones.
+            self._memo = pa.concat_tables([self._memo, learned])
+        return spellings.take(np.concatenate((known, new)).argsort())
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]
