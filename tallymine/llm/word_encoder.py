@@ -2,6 +2,7 @@
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,16 @@ _MEMO_BYTES = 96 * 2**20
 _BYTES_PER_CALL = 2**17
 _ID_LISTS = pa.list_(pa.int32())
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-_CLOSING_SIGNS = ".,;:!?"
+# Up to four ASCII signs that are neither letters nor digits.
+_ENDING = r"[!-/:-@\[-`{-~]{0,4}"
 
 
 class _PlainWords:
-    """A short way to the tokenizer's model for words that are Latin letters and at most one closing sign.
+    """A short way to the tokenizer's model for words that are Latin letters and then a few signs at most.
 
     Most of the library's time goes into tracking offsets through its normalizer and pre-tokenizer. Here these are
-    asked once what they make of each letter inside a word, and of each sign after one. Only letters that they map
-    on their own and signs that they split off count as plain.
+    asked once what they make of each letter inside a word, and of each ending after one. Only letters that they map
+    on their own and endings that they split off count as plain.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -31,20 +33,24 @@ class _PlainWords:
             text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
             return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+        @lru_cache(maxsize=4_096)
+        def ending_ids(ending: str) -> list[int] | None:
+            first, *others = pieces(f"a{ending}")
+            return [token.id for piece in others for token in self._tokenize(piece)] if first == "a" else None
+
         mapped = {letter: "".join(pieces(letter)) for letter in _LATIN_LETTERS}
         letters = {key: own for key, own in mapped.items() if own and pieces(f"a{key}{key}a") == [f"a{own}{own}a"]}
-        signs = [sign for sign in _CLOSING_SIGNS if pieces(f"a{sign}") == ["a", sign]]
-        self._tokenize, self._letters = tokenizer.model.tokenize, str.maketrans(letters)
-        self._endings = {"": []} | {sign: self._tokenize(sign) for sign in signs}
+        self._tokenize, self._letters, self._ending_ids = tokenizer.model.tokenize, str.maketrans(letters), ending_ids
+        form = f"([{''.join(letters)}]+)({_ENDING})"
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        usable = letters and not any(set(content) <= {*letters, *signs} for content in added)
-        self._form = re.compile(f"([{''.join(letters)}]+)({'|'.join(map(re.escape, signs))}|)" if usable else "(?!)")
+        usable = "a" in letters and not any(re.fullmatch(form, f"a{content}") for content in added)
+        self._parse = re.compile(form if usable else "(?!)").fullmatch
 
     def spell(self, word: str) -> list[int] | None:
         """The ids of a plain word, and None for any other."""
-        if not (parts := self._form.fullmatch(word)):
+        if not (parts := self._parse(word)) or (ending := self._ending_ids(parts[2])) is None:
             return None
-        return [token.id for token in self._tokenize(parts[1].translate(self._letters)) + self._endings[parts[2]]]
+        return [token.id for token in self._tokenize(parts[1].translate(self._letters))] + ending
 
 
 class TextEncoder:
