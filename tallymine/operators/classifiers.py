@@ -108,7 +108,12 @@ class TrainingSet:
     def train(self, learner: Learner) -> Classifier:
         """Fit a model. It gets a bin for every category of an indexed feature, however many there are."""
         indexed = (self.encoder.sizes[name] for name, style in self.encoder.styles.items() if style == "indexed")
-        return Classifier(self.encoder, learner.estimator(max([NUMERIC_BINS, *indexed])).fit(self.examples))
+        # MLlib plans its input more than once, and would encode and shuffle the examples each time.
+        examples = self.examples.persist()
+        try:
+            return Classifier(self.encoder, learner.estimator(max([NUMERIC_BINS, *indexed])).fit(examples))
+        finally:
+            examples.unpersist()
 
 
 def predict(classifier: Classifier, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

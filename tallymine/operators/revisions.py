@@ -7,7 +7,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.plans.concurrency import union_all
 from tallymine.plans.scratch import materialize
 from tallymine.sources.stored import KeyedTable, StoredTable
 
@@ -49,13 +48,12 @@ class Revision:
         return added if self.replaced is None else added.unionByName(self.replaced.withColumn("weight", F.lit(-1)))
 
     def carry_into(self, totals: StoredTable, tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Revise and return ``totals``, the ``tally`` of the whole table: some keys and, last, a count."""
+        """Revise and return ``totals``, the ``tally`` of the whole table: some keys and, last, a sum of weights."""
         if not totals.has(self.label):
-            counts = tally(self.written)
+            counts = tally(self.change())
             *keys, count = counts.columns
             if self.replaced is not None:
-                withdrawn = tally(self.replaced).withColumn(count, -F.col(count))
-                entries = union_all([totals.read(), counts, withdrawn])
+                entries = totals.read().unionByName(counts)
                 counts = entries.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) > 0)
             totals.replace(counts, self.label)
         return totals.written(self.label)

@@ -8,25 +8,37 @@ from tallymine.plans.scratch import materialize
 
 #: A key with about this many rows is hot.
 HOT_ROWS = 100_000
-_SAMPLED_ROWS_OF_HOT_KEY = 20
+_SAMPLED_ROWS_OF_HOT_KEY = 400
 
 
-def split_by_heat(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot ones or None if there are none. A sample of ``key`` decides."""
-    sample = rows.select(key).dropna().sample(min(_SAMPLED_ROWS_OF_HOT_KEY / HOT_ROWS, 1.0), seed=0)
-    hot = sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY).select(key)
+def _sampled_share() -> float:
+    return min(_SAMPLED_ROWS_OF_HOT_KEY / HOT_ROWS, 1.0)
+
+
+def _split(rows: DataFrame, key: str, sample: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    counts = sample.select(key).dropna().groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * _sampled_share()).select(key)
     if hot.isEmpty():
         return rows, None
     hot = materialize(hot)
     return join_lookup(rows, hot, key, "left_anti"), join_lookup(rows, hot, key, "left_semi")
 
 
+def split_by_heat(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot ones or None if there are none. A sample decides."""
+    return _split(rows, key, rows.select(key).sample(_sampled_share(), seed=0))
+
+
 def deduplicate_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` that are about to be collected into a set per ``key``, without the repeats of hot keys.
 
     Pre-aggregation alone would send a hot key's nearly complete set from every input partition to one task.
     Here its rows are first spread over all tasks by their values, so that one task receives each value once.
     The sets come out the same whichever keys are found.
+
+    The sample goes by a hash of the values, which Spark applies in the scan. It can miss a key with few distinct
+    values, but the partial sets of such a key are small.
     """
-    ordinary, hot = split_by_heat(rows, key)
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**32)) / 2**32
+    ordinary, hot = _split(rows, key, rows.where(draw < _sampled_share()))
     return ordinary if hot is None else ordinary.union(hot.distinct())

@@ -18,6 +18,7 @@ from tallymine.streaming.job import StreamJob, batchwise
 
 #: An item's pairs are counted from this fraction of the support threshold on, ahead of being needed.
 WATCH_FROM = 0.5
+_ANY_CHANGE = -(2**62)
 
 
 def baskets(order_lines: DataFrame, products: DataFrame, folder: str) -> StreamJob:
@@ -54,7 +55,7 @@ def pair_rules(
             watched.replace(counts.dropna().where(F.col("freq") >= WATCH_FROM * min_freq).select("item"), label)
         if watched.has(label):
             revision = Revision(label, orders.read(), None)
-        pair_counts = revision.carry_into(pairs, lambda sets: count_pairs_among(sets, watched.read()))
+        pair_counts = revision.carry_into(pairs, lambda sets: count_pairs_among(sets, watched.read(), _ANY_CHANGE))
         frequent = Itemsets.of(singles, pair_counts.where(F.col("freq") >= min_freq), n_baskets)
         rules.replace(association_rules(frequent, min_confidence), label)
 

@@ -103,10 +103,11 @@ def test_recommendations_shuffle_no_basket(spark, sf_dir, monkeypatch):
 
 
 def test_a_hot_order_is_split_at_default_settings(spark):
-    lines = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id div 9) AS order_id", "id % 50 AS item")
+    lines = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id div 9) AS order_id", "id % 20000 AS item")
     ordinary, hot = skew.split_by_heat(lines, "order_id")
     assert rows_of(hot.groupBy("order_id").count()) == [(-1, 300_000)]
     assert ordinary.count() == 600_000
+    assert skew.deduplicate_hot_keys(lines, "order_id").count() == 600_000 + 20_000
 
 
 def test_checking_order_lines_shuffles_only_the_sound_ones_and_once(spark, sf_dir):
