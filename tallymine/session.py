@@ -14,6 +14,10 @@ def session_builder(name: str = "tallymine") -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # The JVM never compiles larger methods, which Spark would otherwise generate for wide tables.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # Iterative jobs generate the same code again and again, more of it than Spark keeps compiled by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # An application of one session needs no class loader per session, which slows every compilation.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 
