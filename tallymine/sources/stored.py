@@ -16,7 +16,7 @@ from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,15 +156,19 @@ class KeyedTable(StoredTable):
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_number").alias("row"))
         return latest.select("row.*").unionByName(base.join(changes, self.keys, "left_anti"))
 
+    def _part(self, n_parts: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(n_parts))
+
     def _write_parts(self, rows: DataFrame, kind: str, label: str) -> None:
-        self._write(rows.repartition(self.n_parts, *self.keys), kind, label, f".{self.n_parts}")
+        # After an aggregation by the same keys, Spark would skip a plain ``repartition`` and then merge partitions.
+        self._write(rows.repartitionById(self.n_parts, self._part(self.n_parts)), kind, label, f".{self.n_parts}")
 
     def _files_with(self, among: DataFrame | None, versions: Sequence[_Version]) -> str:
         """A pattern for the files that can hold these keys. As with bucketing, a file bears its partition's number."""
         counts = {version.n_parts for version in versions}
         if among is None or 0 in counts:
             return "*"
-        parts = F.explode(F.array(*(F.pmod(F.hash(*self.keys), F.lit(n_parts)) for n_parts in counts)))
+        parts = F.explode(F.array(*map(self._part, counts)))
         return "part-{" + ",".join(f"{part:05d}" for (part,) in among.select(parts).distinct().collect()) + "}-*"
 
     def _restriction(self, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:

@@ -178,6 +178,12 @@ def test_a_lookup_opens_only_the_parts_with_its_keys(spark, tmp_path):
     assert rows_of(table.read(among=local_table(spark, [], "key string"))) == []
 
 
+def test_rows_that_are_already_dealt_by_key_still_reach_their_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], int(spark.conf.get("spark.sql.shuffle.partitions")))
+    table.upsert(spark.range(100).groupBy((99 - F.col("id")).alias("id")).count(), "first")
+    assert [rows_of(table.read(among=spark.range(n, n + 1))) for n in range(4)] == [[(n, 1)] for n in range(4)]
+
+
 @pytest.mark.parametrize("n_files", [1, 64])
 def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, n_files):
     spark.range(10_000, numPartitions=n_files).write.parquet(str(tmp_path / "numbers.parquet"))
