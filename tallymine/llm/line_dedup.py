@@ -5,46 +5,67 @@ and so scores every line break by the lines on its two sides. The text is cut at
 than the break before it and no higher than the one after it. Cuts thus depend on nearby lines alone, and a
 passage is chunked alike, but for its edges, wherever it stands. No two cuts are neighbours: chunks have two lines
 or more, and three on average.
+
+Blank lines take no part in this and go with the line above them, so double spacing changes no cut. Where one line
+is repeated, all scores tie and no break is lowest. A stretch of more than ``MAX_CHUNK_LINES`` without a cut is
+therefore cut after every second line, counted from its start.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.llm.frames import bind, corpus_sized, document_key, packed_rows, settle, settle_result
 
 MIN_LINES = 2
+MAX_CHUNK_LINES = 8
+
+
+def _pairwise(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each element and the next."""
 
+    def neighbours(bound: Column) -> Column:
+        n_pairs = F.size(bound) - 1
+        return F.zip_with(F.slice(bound, 1, n_pairs), F.slice(bound, 2, n_pairs), combine)
 
-def _cuts(lines: Column) -> Column:
-    """How many lines precede each chunk, followed by the number of all lines."""
-    n_lines = F.size(lines)
+    return bind(values, neighbours)
 
-    def rolled(hashes: Column) -> Column:
-        """Entry n scores the break after n lines."""
-        return F.transform(hashes, lambda below, n: F.xxhash64(F.get(hashes, n - 1), below))
+
+def _cuts(hashes: Column) -> Column:
+    """Given the hashes of a text's lines: how many precede each chunk, followed by the number of all."""
+    n_lines = F.size(hashes)
 
     def lowest(scores: Column) -> Column:
         inner_breaks = F.when(n_lines >= 4, F.sequence(F.lit(2), n_lines - 2)).otherwise(F.array())
         return F.filter(inner_breaks, lambda n: (scores[n] < scores[n - 1]) & (scores[n] <= scores[n + 1]))
 
-    scores = bind(F.transform(lines, lambda line: F.xxhash64(line)), rolled)
-    return F.concat(F.array(F.lit(0)), bind(scores, lowest), F.array(n_lines))
+    def starts_within(start: Column, stop: Column) -> Column:
+        return F.when(stop - start > MAX_CHUNK_LINES, F.sequence(start, stop - 2, F.lit(2))).otherwise(F.array(start))
+
+    # Entry n scores the break after n lines.
+    scores = F.transform(hashes, lambda below, n: F.xxhash64(F.get(hashes, n - 1), below))
+    stretches = F.concat(F.array(F.lit(0)), bind(scores, lowest), F.array(n_lines))
+    return F.concat(F.flatten(_pairwise(stretches, starts_within)), F.array(n_lines))
 
 
 def _chunks(lines: Column) -> Column:
-    def chunk(start: Column, stop: Column) -> Column:
-        own = F.slice(lines, start + 1, stop - start)
-        return F.struct(
-            start.alias("first_line"),
-            (stop - start).alias("n_lines"),
-            F.size(F.filter(own, lambda line: line.rlike(r"\S"))).alias("n_filled"),
-            F.array_join(own, "\n").alias("chunk"),
-        )
+    def around(filled: Column) -> Column:
+        """The chunks, given the numbers of the lines that are not blank."""
+
+        def chunk(cut: Column, next_cut: Column) -> Column:
+            start = F.when(cut == 0, 0).otherwise(F.get(filled, cut))
+            n_lines = F.coalesce(F.get(filled, next_cut), F.size(lines)) - start
+            return F.struct(
+                start.alias("first_line"),
+                n_lines.alias("n_lines"),
+                (next_cut - cut).alias("n_filled"),
+                F.array_join(F.slice(lines, start + 1, n_lines), "\n").alias("chunk"),
+            )
 
-    def between(cuts: Column) -> Column:
-        return F.zip_with(F.slice(cuts, 1, F.size(cuts) - 1), F.slice(cuts, 2, F.size(cuts) - 1), chunk)
+        return _pairwise(bind(F.transform(filled, lambda n: F.xxhash64(lines[n])), _cuts), chunk)
 
-    return bind(_cuts(lines), between)
+    return bind(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda n: lines[n].rlike(r"\S")), around)
 
 
 def line_chunks(documents: DataFrame) -> DataFrame:
@@ -52,7 +73,8 @@ def line_chunks(documents: DataFrame) -> DataFrame:
 
     The chunks of a text, joined by line breaks, are that text. A null text has none.
     """
-    return documents.select(document_key(), "text").select("key", F.inline(bind(F.split("text", "\n"), _chunks)))
+    texts = documents.select(document_key(), "text").dropna(subset="text")
+    return texts.select("key", F.inline(bind(F.split("text", "\n"), _chunks)))
 
 
 def _removals(documents: DataFrame, min_lines: int) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import pairwise
 from xxhash import xxh64_intdigest
 
 from tallymine.llm import queries
-from tallymine.llm.line_dedup import find_repeated_lines, line_chunks, remove_repeated_lines
+from tallymine.llm.line_dedup import MAX_CHUNK_LINES, find_repeated_lines, line_chunks, remove_repeated_lines
 from tests.llm.corpus import document_table, in_order, odd_documents, prose, stored_texts
 from tests.support import rows_of
 
@@ -16,14 +16,19 @@ def lines(seed, n_lines):
 
 
 def chunk_bounds(own):
+    filled = [at for at, line in enumerate(own) if line.encode().strip()]
+
     def score(at):
         rolled = 42
-        for line in own[at - 1 : at + 1]:
-            rolled = xxh64_intdigest(struct.pack("<Q", xxh64_intdigest(line.encode(), 42)), rolled)
+        for number in filled[at - 1 : at + 1]:
+            rolled = xxh64_intdigest(struct.pack("<Q", xxh64_intdigest(own[number].encode(), 42)), rolled)
         return rolled ^ 2**63
 
-    cuts = [at for at in range(2, len(own) - 1) if score(at - 1) > score(at) <= score(at + 1)]
-    return pairwise([0, *cuts, len(own)])
+    cuts = [at for at in range(2, len(filled) - 1) if score(at - 1) > score(at) <= score(at + 1)]
+    for start, stop in pairwise([0, *cuts, len(filled)]):
+        if stop - start > MAX_CHUNK_LINES:
+            cuts += range(start + 2, stop - 1, 2)
+    return pairwise([0, *(filled[cut] for cut in sorted(cuts)), len(own)])
 
 
 def deduplicated(documents):
@@ -62,10 +67,28 @@ def test_later_copies_go_and_the_first_stays(spark):
     ]
     expected = deduplicated(documents)
     losers = {doc_id for doc_id, _, removed, _ in expected if removed}
-    assert losers == {*range(1, 12), 30, None}
+    assert losers == {*range(1, 12), 30, 31, None}
     assert rows_of(find_repeated_lines(document_table(spark, documents))) == in_order(expected)
 
 
+def test_a_run_of_one_line_shrinks_to_its_edges_whatever_its_length(spark):
+    documents = [(n, "\n".join([*lines(n, 3), *[f"buy now {n}"] * n, *lines(n + 1, 3)])) for n in (20, 51, 100_000)]
+    for doc_id, _, _, text in rows_of(find_repeated_lines(document_table(spark, documents))):
+        assert 2 <= text.count("buy now") <= MAX_CHUNK_LINES
+        assert [line for line in text.split("\n") if "buy now" not in line] == lines(doc_id, 3) + lines(doc_id + 1, 3)
+
+
+def test_blank_lines_move_no_cut_and_hide_no_copy(spark):
+    passage = lines(5, 40)
+    documents = [(1, "\n".join(passage)), *((n, "\n" + "\n\n \n".join(passage) + "\n") for n in (2, 3)), (4, None)]
+    table = document_table(spark, documents)
+    chunks = rows_of(line_chunks(table).select("key.doc_id", "first_line", "chunk"))
+    single, spaced, _, null = ([chunk for doc_id, _, chunk in chunks if doc_id == n] for n, _ in documents)
+    assert [chunk.split() for chunk in spaced] == [chunk.split() for chunk in single]
+    assert ("\n".join(spaced), null) == (documents[1][1], [])
+    assert rows_of(remove_repeated_lines(table).select("doc_id", "text")) == [*documents[:2], (4, None)]
+
+
 def test_emptied_documents_are_dropped_and_other_rows_stay_whole(spark):
     original = [(1, "\n".join(lines(4, 9))), *odd_documents()]
     result = remove_repeated_lines(document_table(spark, [*original, (2, original[0][1])]))
