@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.llm.arrays import Batches, bounded, ranges, split_words, sum_ranges
+from tallymine.llm.arrays import Batches, bounded, ranges, run_starts, split_words, sum_ranges
 from tallymine.llm.frames import KEY_TYPE, corpus_sized, document_key, packed_rows, settle, settle_result, whole_text
 from tallymine.llm.quantiles import build_sketches, merge_sketches, read_quantiles
 from tallymine.plans.bounds import join_lookup
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters")
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 5
 
@@ -54,6 +54,7 @@ SIGNALS = (
     Signal("symbols_per_word", "n_symbols", "n_words", least_spread=0.04),
     Signal("dup_line_share", "n_dup_lines", "n_lines", least_spread=0.17),
     Signal("repeat_word_share", "n_repeat_words", "n_words", least_spread=0.07),
+    Signal("stutter_share", "n_stutters", "n_words", least_spread=0.1),
 )
 
 
@@ -86,6 +87,13 @@ def _repeated_words(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def _stutters(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each word equals the word before it in its text."""
+    stutters = np.ones(len(codes), bool)
+    stutters[run_starts(np.repeat(offsets[:-1], np.diff(offsets)), codes)] = False
+    return stutters
+
+
 def _count_characters_and_lines(text: bytes) -> tuple[int, int, int, int]:
     lines = list(filter(bytes.strip, text.split(b"\n")))
     n_symbols = len(text) - len(text.translate(None, SYMBOLS))
@@ -95,9 +103,10 @@ def _count_characters_and_lines(text: bytes) -> tuple[int, int, int, int]:
 def _count_batches(batches: Batches) -> Batches:
     for batch in bounded(batches, "text", _BATCH_BYTES):
         words, offsets = split_words(batch["text"])
-        repeated = _repeated_words(words.dictionary_encode().indices.to_numpy(), offsets)
+        codes = words.dictionary_encode().indices.to_numpy()
+        repeats = (sum_ranges(mark(codes, offsets), offsets) for mark in (_repeated_words, _stutters))
         plain = np.array([_count_characters_and_lines(text) for text in batch["text"].cast(pa.binary()).to_pylist()])
-        counts = dict(zip(COUNTS, (np.diff(offsets), *plain.T, sum_ranges(repeated, offsets)), strict=True))
+        counts = dict(zip(COUNTS, (np.diff(offsets), *plain.T, *repeats), strict=True))
         yield pa.record_batch({"key": batch["key"], "peers": batch["peers"], **counts})
 
 
@@ -110,7 +119,8 @@ def measure_documents(documents: DataFrame, rules: QualityRules = QualityRules()
 
     Words are the runs of anything but ASCII white space, and ``word_chars`` counts their code points. ``n_lines``
     counts the lines with a word and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words``
-    counts the words in any five-word window that the text holds twice or more.
+    counts the words in any five-word window that the text holds twice or more, and ``n_stutters`` the words that
+    equal the word before them.
     """
     schema = f"key {KEY_TYPE}, peers struct<lang: string, source: string>, " + ", ".join(f"{n} bigint" for n in COUNTS)
     counts = documents.select(document_key(), _peers(), whole_text()).mapInArrow(_count_batches, schema)

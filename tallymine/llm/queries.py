@@ -83,7 +83,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure every document and judge it against the others of its language and source."""
-    return judge_quality(_documents(spark, sf_dir)).drop("n_lines")
+    return judge_quality(_documents(spark, sf_dir)).drop("n_lines", "n_stutters")
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:

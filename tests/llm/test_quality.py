@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +25,8 @@ def measured(text):
     counts = Counter(windows)
     n_repeat = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
     n_symbols, failed = len(re.findall(r"[#*$%&|<>]", text)), len(words) < 10 or 100 * n_repeat > 20 * len(words)
-    return len(words), sum(map(len, words)), n_symbols, len(lines), len(lines) - len(set(lines)), n_repeat, failed
+    repeats = len(lines) - len(set(lines)), n_repeat, sum(first == second for first, second in pairwise(words))
+    return len(words), sum(map(len, words)), n_symbols, len(lines), *repeats, failed
 
 
 def table_row(seed):
@@ -66,6 +68,15 @@ def test_fences_follow_the_source_and_small_sources_follow_their_language(spark,
     assert rows_of(kept) == rows_of(document_table(spark, fitting))
 
 
+def test_stuttering_is_rejected_though_it_repeats_no_window(spark):
+    # Made up for the test: prose with every word doubled, and prose with a single slip.
+    doubled, slip = " ".join(f"{word} {word}" for word in prose(1, 30).split()), f"{prose(2, 10)} the the"
+    clean = [*((n, prose(n, 60)) for n in range(100, 160)), (1, slip), (2, f"the {prose(3, 10)}")]
+    verdicts = judge_quality(document_table(spark, [*clean, (3, doubled)]))
+    assert rows_of(verdicts.where("not kept").select("doc_id", "base_failed")) == [(3, False)]
+    assert rows_of(verdicts.where("doc_id < 4").select("doc_id", "n_stutters")) == [(1, 1), (2, 0), (3, 30)]
+
+
 def test_no_documents_need_no_thresholds(no_documents):
     assert rows_of(drop_low_quality(no_documents)) == []
 
@@ -73,7 +84,7 @@ def test_no_documents_need_no_thresholds(no_documents):
 def test_report_counts_exactly_and_agrees_with_the_labels(spark, sf_dir):
     rows = rows_of(queries.quality_verdicts(spark, sf_dir))
     expected = ((doc_id, *measured(text)) for doc_id, text in stored_texts(sf_dir))
-    assert [row[:-1] for row in rows] == in_order(row[:4] + row[5:] for row in expected)
+    assert [row[:-1] for row in rows] == in_order(row[:4] + row[5:7] + row[8:] for row in expected)
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sf_dir}/labels.parquet").to_pylist()}
     agreed = [kept == labels[doc_id] for doc_id, *_, failed, kept in rows if doc_id in labels and not failed]
     assert sum(agreed) >= 0.99 * len(agreed) > 100
