@@ -1,6 +1,5 @@
 """Decision trees and random forests: MLlib's learners on the vectors of an ``Encoder``."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -13,14 +12,12 @@ from pyspark.sql import functions as F
 
 from tallymine.functions.columns import named, quoted, text_array
 from tallymine.operators.encoding import Encoder, Styles, count_categories
+from tallymine.plans.layout import repeatable_layout
 from tallymine.plans.ranking import number_rows
 from tallymine.plans.scratch import materialize
 from tallymine.sources.filesystem import require_absent
 
 NUMERIC_BINS = 32
-#: Examples are dealt into partitions of about this many, but never fewer than ``MIN_PARTITIONS``.
-EXAMPLES_PER_PARTITION = 500_000
-MIN_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -100,10 +97,8 @@ class TrainingSet:
         n_rows = encoder.dictionary.where(F.col("column_name") == label).agg(F.sum("n_rows")).first()[0]
         if not n_rows:
             raise ValueError(f"no training row has a value in {label!r}")
-        place = F.xxhash64(*map(named, keys), "_features", "_label").alias("_place")
-        examples = encoder.vectorize(rows, "_features", "_label").select("_features", "_label", place)
-        n_partitions = max(math.ceil(n_rows / EXAMPLES_PER_PARTITION), MIN_PARTITIONS)
-        return cls(encoder, examples.repartition(n_partitions, "_place").sortWithinPartitions("_place").drop("_place"))
+        examples = encoder.vectorize(rows, "_features", "_label")
+        return cls(encoder, repeatable_layout(examples, n_rows, ["_features", "_label"], list(map(named, keys))))
 
     def train(self, learner: Learner) -> Classifier:
         """Fit a model. It gets a bin for every category of an indexed feature, however many there are."""

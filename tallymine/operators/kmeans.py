@@ -14,6 +14,7 @@ from tallymine.operators.centres import Centres, nearest_centre
 from tallymine.operators.presence import item_vectorizer
 from tallymine.operators.silhouette import mean_silhouette
 from tallymine.plans.bounds import local_table
+from tallymine.plans.layout import repeatable_layout
 from tallymine.plans.scratch import materialize
 
 MAX_ITERATIONS = 20
@@ -33,7 +34,7 @@ class Space:
 
     vectorize: Callable[[DataFrame], DataFrame]
     points: DataFrame
-    is_empty: bool
+    n_points: int
 
     @classmethod
     def of_sets(cls, sets: DataFrame, items: Sequence[str]) -> Self:
@@ -47,14 +48,17 @@ class Space:
 
     @classmethod
     def _of(cls, rows: DataFrame, column: str, vectorize: Callable[[DataFrame], DataFrame]) -> Self:
-        weighted = rows.groupBy(column).agg(F.count("*").alias("weight")).sortWithinPartitions(column)
+        weighted = rows.groupBy(column).agg(F.count("*").alias("weight"))
         points = materialize(vectorize(weighted).drop(column))
-        return cls(vectorize, points, points.isEmpty())
+        return cls(vectorize, points, points.count())
 
     def cluster(self, k: int, seed: int = 0) -> "Clustering":
-        """Up to ``k`` clusters; fewer if there are not that many distinct points."""
-        points = self.points
-        if self.is_empty:
+        """Up to ``k`` clusters; fewer if there are not that many distinct points.
+
+        A seed draws the same first centres however the table was laid out.
+        """
+        points = repeatable_layout(self.points, self.n_points, ["features", "weight"])
+        if not self.n_points:
             # MLlib cannot fit to nothing. One point gives a model that then has no rows to assign.
             points = _as_features(local_table(points.sparkSession, [([0.0], 1)], "vector array<double>, weight long"))
         # The block solver, which MLlib would choose for dense data, fails if it finds fewer than k centres.

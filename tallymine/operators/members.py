@@ -54,7 +54,7 @@ def join_clusters(sets: DataFrame, member_counts: DataFrame | None, k: int, seed
     points = with_presence_vector(sets, items)
     if vacant := sorted(set(range(k)) - centres.keys()):
         space = Space.of_sets(points.where(~nearest_centre(centres)["distance"].eqNullSafe(0.0)), items)
-        if not space.is_empty:
+        if space.n_points:
             founded = space.cluster(max(len(vacant), MIN_CLUSTERS), seed).model.clusterCenters()
             centres |= zip(vacant, founded, strict=False)
     return points.select(*sets.columns, nearest_centre(centres)["label"].cast("int").alias("cluster"))

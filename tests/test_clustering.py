@@ -95,6 +95,14 @@ def test_nearest_centre_breaks_ties_by_label_and_skips_incomplete_rows(spark, mo
     assert found == [(0, "a", 1.0), (1, "b", 1.0), (2, "a", 9.0), *((n, None, None) for n in (3, 4, 5))]
 
 
+def test_a_seed_gives_the_same_clusters_from_any_layout(spark, request):
+    vectors = np.random.default_rng(2).integers(40, size=(600, 3)).astype(float).tolist()
+    rows = local_table(spark, enumerate(vectors), "id int, vector array<double>")
+    from_one_file = rows_of(kmeans.Space.of_vectors(rows.coalesce(1)).cluster(12).assign(rows))
+    request.getfixturevalue("uncoalesced")
+    assert rows_of(kmeans.Space.of_vectors(rows.repartition(5)).cluster(12).assign(rows)) == from_one_file
+
+
 def test_a_centre_without_points_stays(spark):
     points = local_table(spark, [(0, 0, [0.0], 3), (0, 0, [4.0], 1), (0, 0, [10.0], 1)], POINTS)
     refined = kmeans.refine_centres(points, {0: [3.0], 1: [6.0], 2: [99.0]})
