@@ -12,6 +12,7 @@ from tallymine.functions import records
 from tallymine.functions.columns import named, quoted
 from tallymine.functions.keys import DECIMAL_NUMBER
 from tallymine.sources import filesystem
+from tallymine.sources.hidden import make_readable
 from tallymine.sources.text import BYTE_ORDER_MARK
 
 ROWS_PER_FILE = 2_000_000
@@ -51,15 +52,19 @@ PLAIN_CSV = CsvFormat()
 WRITTEN_CSV = CsvFormat(multiline=True, line_end="\n")
 
 
+def _scan(spark: SparkSession, paths: Sequence[str], form: CsvFormat, schema: StructType | str | None) -> DataFrame:
+    return spark.read.options(**form.options()).csv(list(map(filesystem.literal, paths)), schema=schema)
+
+
 def read_csv(
     spark: SparkSession, path: str, form: CsvFormat = PLAIN_CSV, schema: StructType | str | None = None
 ) -> DataFrame:
     """CSV files as they are written, all columns strings unless a ``schema`` says otherwise.
 
+    ``path`` is a file, a folder of files or a glob pattern, and names may start with a dot or an underscore.
     A file whose header differs from the others fails the job instead of having its columns mixed up.
     """
-    pattern = filesystem.literal(path) if filesystem.exists(spark, path) else path
-    return spark.read.options(**form.options()).csv(pattern, schema=schema)
+    return _scan(spark, make_readable(spark, path, recursive=False).paths, form, schema)
 
 
 def write_csv(table: DataFrame, path: str, header: bool = False) -> DataFrame:
@@ -72,7 +77,7 @@ def write_csv(table: DataFrame, path: str, header: bool = False) -> DataFrame:
     writer = table.write.options(maxRecordsPerFile=ROWS_PER_FILE, **verbatim)
     # A record that starts like a comment is quoted. That keeps readers from dropping a leading byte order mark.
     writer.option("comment", BYTE_ORDER_MARK).csv(path, header=header, escape='"', lineSep=WRITTEN_CSV.line_end)
-    return read_csv(table.sparkSession, path, replace(WRITTEN_CSV, header=header), table.schema)
+    return _scan(table.sparkSession, [path], replace(WRITTEN_CSV, header=header), table.schema)
 
 
 def infer_types(table: DataFrame, keep_spelling: bool = False) -> DataFrame:

@@ -4,7 +4,6 @@ Every file is read whatever its name, except for what jobs leave in a folder to
 would silently pass over all names that start with a dot or an underscore.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,42 +13,13 @@ from tallymine.plans.bounds import join_lookup, local_table
 from tallymine.plans.scratch import materialize, scratch_path
 from tallymine.session import unless_configured
 from tallymine.sources import filesystem
+from tallymine.sources.hidden import make_readable
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_HIDDEN_FROM_SPARK = re.compile(r"\..*|_[^=]*", re.DOTALL)
-_JOB_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc", re.DOTALL)
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
-def _hidden_under(spark: SparkSession, named: Sequence[filesystem.Entry]) -> list[filesystem.Entry]:
-    """The files and folders, at any depth below the ``named`` ones, that Spark would not come to by itself."""
-    hidden, folders = [], [entry for entry in named if entry.is_folder]
-    while folders:
-        listed = filesystem.children(spark, folders.pop())
-        children = [entry for entry in listed if not _JOB_MARKER.fullmatch(entry.name)]
-        hidden += [entry for entry in children if _HIDDEN_FROM_SPARK.fullmatch(entry.name)]
-        folders += [entry for entry in children if entry.is_folder]
-    return hidden
-
-
-def _readable(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[str], dict[str, str]]:
-    """Paths through which Spark reads all of ``paths``, and the original of each of them that is a copy.
-
-    Spark enters a hidden folder if it is named outright, but opens no hidden file, so that is copied to scratch.
-    """
-    named = [entry for path in ([paths] if isinstance(paths, str) else paths) for entry in filesystem.find(spark, path)]
-    visible, originals = [], {}
-    for entry in dict.fromkeys(named + _hidden_under(spark, named)):
-        if entry.is_folder or not _HIDDEN_FROM_SPARK.fullmatch(entry.name):
-            visible.append(entry.path)
-        else:
-            copy = f"{scratch_path(spark, 'hidden')}/copy{entry.name}"
-            filesystem.copy_file(spark, entry.path, copy)
-            originals[copy] = entry.path
-    return [*visible, *originals], originals
-
-
 def _scan(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
     """A file that cannot be read fails the job, whatever the session says about skipping such files."""
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
@@ -64,7 +34,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], column: str = "l
 
     A byte order mark that starts a file is taken for the signature of its encoding, not for text.
     """
-    return _scan(spark, _readable(spark, paths)[0]).withColumnRenamed("value", column)
+    return _scan(spark, make_readable(spark, paths).paths).withColumnRenamed("value", column)
 
 
 def _verbatim_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -90,7 +60,7 @@ def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
 
     Even a byte order mark stays, which takes a first pass over the files to find.
     """
-    paths, originals = _readable(spark, root)
+    paths, originals = make_readable(spark, root)
     lines = _verbatim_lines(spark, paths)
     if originals:
         pairs = ([filesystem.file_uri(spark, path) for path in pair] for pair in originals.items())
@@ -110,6 +80,6 @@ def read_stop_words(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
     Each list is read in one piece, which keeps even a byte order mark.
     """
-    lists = _scan(spark, _readable(spark, paths)[0], wholetext=True)
+    lists = _scan(spark, make_readable(spark, paths).paths, wholetext=True)
     entries = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"))
     return lists.select(F.explode(entries).alias("word")).distinct()

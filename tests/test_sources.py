@@ -71,6 +71,17 @@ def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
         delimited.read_csv(spark, str(tmp_path)).collect()
 
 
+def test_csv_files_are_read_whatever_their_names(spark, tmp_path):
+    for name in ("a.csv", "_late.csv", ".old.csv", "_temporary/part.csv"):
+        write_file(tmp_path / name, f"name,n\n{name},1\n")
+    write_file(tmp_path / "_SUCCESS", "")
+    expected = [(".old.csv", "1"), ("_late.csv", "1"), ("a.csv", "1")]
+    assert rows_of(delimited.read_csv(spark, str(tmp_path))) == expected
+    assert rows_of(delimited.read_csv(spark, f"{tmp_path}/*.csv")) == expected
+    assert rows_of(delimited.read_csv(spark, f"{tmp_path}/*")) == expected
+    assert rows_of(delimited.read_csv(spark, f"{tmp_path}/_late.csv")) == [("_late.csv", "1")]
+
+
 def test_every_row_bears_on_the_inferred_types(spark, tmp_path):
     rows = ["1,1,1,1,true,"] * 500 + ["-2,2.5,1d,2 ,false,", ",,,,,"]
     path = write_file(tmp_path / "in.csv", "\n".join(["whole,with.point,code-1,padded,flag,empty", *rows]))
