@@ -4,6 +4,8 @@ Documents that are too short or too repetitive fail outright. The others are jud
 signal is sketched per ``lang`` and ``source``, fences are set some spreads beyond its quartiles, and the fences
 are joined back to the documents. Unlike a cut at a fixed percentile, this rejects nothing in a clean source; and
 unlike a fixed cutoff, it accepts symbols in a source of code, or long words in a language that has them.
+
+Only the sketches are shuffled. Texts stay where they lie, as long as the fences are few enough to be broadcast.
 """
 
 from collections.abc import Sequence
@@ -13,11 +15,12 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.llm.arrays import Batches, bounded, ranges, run_starts, split_words, sum_ranges
-from tallymine.llm.frames import KEY_TYPE, corpus_sized, document_key, packed_rows, settle, settle_result, whole_text
+from tallymine.llm.arrays import portions, ranges, run_starts, split_words, sum_ranges
+from tallymine.llm.frames import document_id, settle, settle_result, whole_text
 from tallymine.llm.quantiles import build_sketches, merge_sketches, read_quantiles
 from tallymine.plans.bounds import join_lookup
 
@@ -100,30 +103,35 @@ def _count_characters_and_lines(text: bytes) -> tuple[int, int, int, int]:
     return len(text.translate(None, _NOT_WORD_STARTS)), n_symbols, len(lines), len(lines) - len(set(lines))
 
 
-def _count_batches(batches: Batches) -> Batches:
-    for batch in bounded(batches, "text", _BATCH_BYTES):
-        words, offsets = split_words(batch["text"])
-        codes = words.dictionary_encode().indices.to_numpy()
-        repeats = (sum_ranges(mark(codes, offsets), offsets) for mark in (_repeated_words, _stutters))
-        plain = np.array([_count_characters_and_lines(text) for text in batch["text"].cast(pa.binary()).to_pylist()])
-        counts = dict(zip(COUNTS, (np.diff(offsets), *plain.T, *repeats), strict=True))
-        yield pa.record_batch({"key": batch["key"], "peers": batch["peers"], **counts})
+def _count_portion(texts: pa.Array) -> pa.StructArray:
+    words, offsets = split_words(texts)
+    codes = words.dictionary_encode().indices.to_numpy()
+    repeats = (sum_ranges(mark(codes, offsets), offsets) for mark in (_repeated_words, _stutters))
+    plain = np.array([_count_characters_and_lines(text) for text in texts.cast(pa.binary()).to_pylist()])
+    return pa.StructArray.from_arrays([np.diff(offsets), *plain.T, *repeats], COUNTS)
+
+
+def _count_batch(texts: pa.Array) -> pa.Array:
+    sizes = pc.binary_length(texts).to_numpy()
+    return pa.concat_arrays([_count_portion(texts[rows]) for rows in portions(sizes, _BATCH_BYTES)])
 
 
 def _peers() -> Column:
     return F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source"))).alias("peers")
 
 
-def measure_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row: ``key``, ``peers`` (its ``lang`` and ``source``), the ``COUNTS`` and ``base_failed``.
+def measure_documents(documents: DataFrame, carried: Column, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Per row: the column ``carried``, ``peers`` (its ``lang`` and ``source``), the ``COUNTS`` and ``base_failed``.
 
     Words are the runs of anything but ASCII white space, and ``word_chars`` counts their code points. ``n_lines``
     counts the lines with a word and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words``
     counts the words in any five-word window that the text holds twice or more, and ``n_stutters`` the words that
     equal the word before them.
     """
-    schema = f"key {KEY_TYPE}, peers struct<lang: string, source: string>, " + ", ".join(f"{n} bigint" for n in COUNTS)
-    counts = documents.select(document_key(), _peers(), whole_text()).mapInArrow(_count_batches, schema)
+    # Catalyst would copy a deterministic function into every filter on its result, and so count a text twice.
+    count = F.arrow_udf(_count_batch, ", ".join(f"{name} bigint" for name in COUNTS)).asNondeterministic()
+    counts = documents.select(carried, _peers(), count(whole_text()).alias("counts"))
+    counts = counts.select("*", "counts.*").drop("counts")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return counts.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
@@ -157,15 +165,12 @@ def fit_thresholds(measures: DataFrame, rules: QualityRules = QualityRules()) ->
     return choices.groupBy("peers").agg(F.min_by("fences", "scope.level").alias("fences"))
 
 
-def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    def judge() -> DataFrame:
-        measures = settle(measure_documents(documents, rules))
-        fenced = join_lookup(measures, settle(fit_thresholds(measures, rules)), "peers", "left")
-        fences = ((signal.value(), F.col("fences")[signal.name]) for signal in rules.signals)
-        within = (F.coalesce(value.between(fence.low, fence.high), F.lit(True)) for value, fence in fences)
-        return fenced.withColumn("kept", reduce(and_, within, ~F.col("base_failed"))).drop("fences")
-
-    return settle_result(documents.sparkSession, judge)
+def _judged(measures: DataFrame, thresholds: DataFrame, rules: QualityRules) -> DataFrame:
+    """The measures, and whether each document is ``kept``."""
+    fences = ((signal.value(), F.col("fences")[signal.name]) for signal in rules.signals)
+    within = (F.coalesce(value.between(fence.low, fence.high), F.lit(True)) for value, fence in fences)
+    kept = reduce(and_, within, ~F.col("base_failed"))
+    return join_lookup(measures, thresholds, "peers", "left").withColumn("kept", kept)
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -174,10 +179,20 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     ``documents`` also needs a ``lang`` and a ``source``, of which null is a value like any other. A null or empty
     text has no words and fails. Repeated rows each count and get the same verdict, and a value on a fence is kept.
     """
-    return _verdicts(documents, rules).select("key.doc_id", *COUNTS, "base_failed", "kept")
+
+    def judge() -> DataFrame:
+        measures = settle(measure_documents(documents, document_id(), rules))
+        verdicts = _judged(measures, settle(fit_thresholds(measures, rules)), rules)
+        return verdicts.select("doc_id", *COUNTS, "base_failed", "kept")
+
+    return settle_result(documents.sparkSession, judge)
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows, unchanged, that ``judge_quality`` keeps."""
-    rejected = corpus_sized(_verdicts(documents, rules).where(~F.col("kept")))
-    return packed_rows(documents, _peers()).join(rejected, ["key", "peers"], "left_anti").select("row.*")
+    """The rows, unchanged, that ``judge_quality`` keeps.
+
+    Texts are measured once to fit the fences and once more to apply them, so no verdict has to find its text again.
+    """
+    measures = measure_documents(documents, F.struct("*").alias("row"), rules)
+    thresholds = settle_result(documents.sparkSession, lambda: fit_thresholds(measures, rules))
+    return _judged(measures, thresholds, rules).where("kept").select("row.*")

@@ -13,8 +13,9 @@ from tallymine.llm import queries
 from tallymine.llm.quality import drop_low_quality, judge_quality
 from tallymine.llm.quantiles import RELATIVE_ERROR, build_sketches, merge_sketches, read_quantiles
 from tallymine.plans.bounds import local_table
+from tallymine.sources.tables import read_table
 from tests.llm.corpus import document_table, in_order, odd_documents, prose, stored_texts
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -81,6 +82,14 @@ def test_no_documents_need_no_thresholds(no_documents):
     assert rows_of(drop_low_quality(no_documents)) == []
 
 
+def test_filter_follows_the_verdicts_in_one_pass_without_a_shuffle(spark, sf_dir):
+    documents = read_table(spark, sf_dir, "documents")
+    kept = drop_low_quality(documents)
+    plan = final_plan(kept)
+    assert plan.count("ArrowEvalPython") == 1 and "ShuffleQueryStage" not in plan
+    assert rows_of(kept.select("doc_id")) == rows_of(judge_quality(documents).where("kept").select("doc_id"))
+
+
 def test_report_counts_exactly_and_agrees_with_the_labels(spark, sf_dir):
     rows = rows_of(queries.quality_verdicts(spark, sf_dir))
     expected = ((doc_id, *measured(text)) for doc_id, text in stored_texts(sf_dir))
