@@ -3,7 +3,8 @@
 Texts are compared by their words, which are the runs of ASCII letters, digits and non-ASCII characters, with A to
 Z lower-cased. A *window* is ``window_words`` consecutive words of a benchmark item; a shorter item is one window
 of its own length. The hashes of all windows are broadcast, every position of every document is looked up where
-the document lies, and a hit counts once its words have been compared. Only the hits are shuffled.
+the document lies, and a hit counts once its words have been compared. Only the hits are shuffled and, to
+remove them, the documents that a bitmap of the hit keys cannot clear.
 """
 
 import math
@@ -12,7 +13,16 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.llm.frames import bind, corpus_sized, document_key, packed_rows, settle, settle_result, whole_text
+from tallymine.llm.frames import (
+    bind,
+    corpus_sized,
+    document_key,
+    packed_rows,
+    settle,
+    settle_result,
+    split_by_keys,
+    whole_text,
+)
 from tallymine.plans import bounds
 from tallymine.plans.concurrency import union_all
 
@@ -90,7 +100,7 @@ def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
         )
 
-    return corpus_sized(settle_result(documents.sparkSession, gather))
+    return settle_result(documents.sparkSession, gather)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -101,7 +111,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     id still hits words but is not listed. Repeated items change nothing, and repeated documents get a row each.
     """
     sizes = documents.select(document_key(), F.size(normalized_words(whole_text())).cast("bigint").alias("n_words"))
-    found = sizes.join(_contamination(documents, benchmark, window_words), "key", "left")
+    found = sizes.join(corpus_sized(_contamination(documents, benchmark, window_words)), "key", "left")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
     return found.select("key.doc_id", "n_words", *lists)
 
@@ -109,12 +119,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
     contaminated = _contamination(documents, benchmark, window_words)
-    return packed_rows(documents).join(contaminated, "key", "left_anti").select("row.*")
+    suspects, clean = split_by_keys(packed_rows(documents), contaminated)
+    return clean.unionByName(suspects.join(corpus_sized(contaminated), "key", "left_anti")).select("row.*")
 
 
 def cut_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All rows, with every hit word and the separators after it cut out of ``text``. Clean texts stay as they are."""
-    rows = packed_rows(documents).join(_contamination(documents, benchmark, window_words), "key", "left")
+    contaminated = _contamination(documents, benchmark, window_words)
+    suspects, clean = split_by_keys(packed_rows(documents), contaminated)
+    rows = suspects.join(corpus_sized(contaminated), "key", "left")
 
     def kept(pieces: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col("hit_words"))
@@ -123,4 +136,4 @@ def cut_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: i
     # With a space put in front, piece 0 is all that precedes the first word, and piece n starts with word n.
     remains = F.substr(bind(F.split(F.concat(F.lit(" "), "row.text"), _WORD_START), kept), F.lit(2))
     text = F.when(F.col("hit_words").isNull(), F.col("row.text")).otherwise(remains)
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return clean.select("row").union(rows.select(F.col("row").withField("text", text))).select("row.*")

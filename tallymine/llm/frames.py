@@ -9,6 +9,8 @@ from tallymine.plans.scratch import scratch_path, scratch_scope, store
 from tallymine.session import unless_configured
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+# 134 million bits, as at most 32 MiB of rows: ten million keys set 7% of them.
+BITMAP_WORDS = 2**21
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -61,3 +63,16 @@ def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     path = scratch_path(spark, "result")
     with scratch_scope():
         return settle(compute(), path)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those whose key surely is not. Neither is shuffled.
+
+    The keys are hashed into a bitmap of at most ``BITMAP_WORDS``, which is broadcast. The more keys there are, the
+    more rows are suspected wrongly, so an exact join has to follow; but only the suspects need to take part in it.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = F.broadcast(keys.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits")))
+    marked = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
