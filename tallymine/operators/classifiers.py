@@ -1,23 +1,33 @@
 """Decision trees and random forests: MLlib's learners on the vectors of an ``Encoder``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymine.functions.columns import named, quoted, text_array
 from tallymine.operators.encoding import Encoder, Styles, count_categories
+from tallymine.plans.concurrency import run_together
 from tallymine.plans.layout import repeatable_layout
 from tallymine.plans.ranking import number_rows
 from tallymine.plans.scratch import materialize
 from tallymine.sources.filesystem import require_absent
 
 NUMERIC_BINS = 32
+#: Equal examples are merged under a weight if there are more than this many, and ``MERGE_FACTOR`` per distinct one.
+MERGE_FROM_ROWS = 4_000_000
+MERGE_FACTOR = 5
+#: No merged example weighs more than this many times the mean.
+_WEIGHT_SPREAD = 4
 
 
 @dataclass(frozen=True)
@@ -78,7 +88,10 @@ class Classifier:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded ``examples`` with the ``encoder`` that was learned from them, for any number of models to share."""
+    """Encoded ``examples`` with the ``encoder`` that was learned from them, for any number of models to share.
+
+    Examples that were merged have a ``_weight``: the number of equal rows that each stands for.
+    """
 
     encoder: Encoder
     examples: DataFrame
@@ -93,20 +106,36 @@ class TrainingSet:
         ``keys`` and values alone, so that a seed gives the same model from any files on any cluster.
         """
         rows = table.where(named(label).isNotNull())
-        encoder = _pool_pure_categories(Encoder.fit(rows, features, label, style), rows)
+        columns, weight = ["_features", "_label"], "1"
+        if (merged := _merge_equal(rows, features, label, style)) is not None:
+            rows, keys, columns, weight = merged, ["_before"], [*columns, "_weight"], "_weight"
+        encoder = _pool_pure_categories(Encoder.fit(rows, features, label, style, weight=weight), rows, weight)
         n_rows = encoder.dictionary.where(F.col("column_name") == label).agg(F.sum("n_rows")).first()[0]
         if not n_rows:
             raise ValueError(f"no training row has a value in {label!r}")
         examples = encoder.vectorize(rows, "_features", "_label")
-        return cls(encoder, repeatable_layout(examples, n_rows, ["_features", "_label"], list(map(named, keys))))
+        n_examples = n_rows if merged is None else merged.count()
+        return cls(encoder, repeatable_layout(examples, n_examples, columns, list(map(named, keys))))
+
+    @property
+    def is_merged(self) -> bool:
+        """Whether the rows repeated so often that equal ones were merged."""
+        return "_weight" in self.examples.columns
 
     def train(self, learner: Learner) -> Classifier:
         """Fit a model. It gets a bin for every category of an indexed feature, however many there are."""
         indexed = (self.encoder.sizes[name] for name, style in self.encoder.styles.items() if style == "indexed")
+        max_bins = max([NUMERIC_BINS, *indexed])
+        examples, estimator = self.examples, learner.estimator(max_bins)
+        if self.is_merged and learner.n_trees > 1:
+            examples = examples.withColumn("_draws", _bootstrap_weights(learner))
+            fit = partial(_fit_merged_forest, learner, max_bins)
+        else:
+            fit = (estimator.setWeightCol("_weight") if self.is_merged else estimator).fit
         # MLlib plans its input more than once, and would encode and shuffle the examples each time.
-        examples = self.examples.persist()
+        examples.persist()
         try:
-            return Classifier(self.encoder, learner.estimator(max([NUMERIC_BINS, *indexed])).fit(examples))
+            return Classifier(self.encoder, fit(examples))
         finally:
             examples.unpersist()
 
@@ -126,7 +155,64 @@ def predict(classifier: Classifier, table: DataFrame, keep: Sequence[str] | None
     )
 
 
-def _pool_pure_categories(encoder: Encoder, rows: DataFrame) -> Encoder:
+def feature_values(features: Sequence[str], style: Styles) -> list[Column]:
+    """The features with categories read as text. A model cannot tell apart rows that are equal in these."""
+    styles = {name: style if isinstance(style, str) else style[name] for name in features}
+    return [named(name) if styles[name] == "numeric" else named(name).cast("string").alias(name) for name in styles]
+
+
+def _merge_equal(rows: DataFrame, features: Sequence[str], label: str, style: Styles) -> DataFrame | None:
+    """The distinct examples with their ``_weight``, or None if merging would save too little.
+
+    MLlib places numeric bins by a sample in which all rows are equally likely, so a heavy one comes in several pieces.
+    """
+    names = list(dict.fromkeys([*features, label]))
+    values = rows.select(*feature_values(features, style), *([] if label in features else [named(label)]))
+    n_rows, n_distinct = values.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*map(named, names)))).first()
+    if n_rows <= max(MERGE_FROM_ROWS, MERGE_FACTOR * n_distinct):
+        return None
+    merged = materialize(values.groupBy(*map(named, names)).agg(F.count("*").alias("_weight")))
+    weight, heaviest = F.col("_weight"), F.lit(_WEIGHT_SPREAD * n_rows // n_distinct)
+    pieces = merged.withColumn("_before", F.explode(F.sequence(F.lit(0), weight - 1, heaviest)))
+    return pieces.withColumn("_weight", F.least(heaviest, weight - F.col("_before")))
+
+
+def _bootstrap_weights(learner: Learner) -> Column:
+    """How often each tree draws a merged example: the sum of the Poisson draws of the rows that it stands for."""
+    seed, n_trees = learner.seed % 2**64, learner.n_trees
+
+    @F.pandas_udf("array<bigint>")
+    def draw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        generator = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for weights in batches:
+            yield pd.Series(list(generator.poisson(weights.to_numpy()[:, None], (len(weights), n_trees))))
+
+    return draw("_weight")
+
+
+def _fit_merged_forest(learner: Learner, max_bins: int, examples: DataFrame) -> Model:
+    """A forest whose trees each fit their own ``_draws``. MLlib would draw all rows of a merged example or none."""
+
+    def fit(number: int) -> Model:
+        estimator = learner.estimator(max_bins).setParams(
+            numTrees=1, bootstrap=False, featureSubsetStrategy="sqrt", seed=learner.seed + number, weightCol="_weight"
+        )
+        return estimator.fit(examples.withColumn("_weight", F.get("_draws", number)))
+
+    spark = examples.sparkSession
+    first, *_ = parts = run_together(spark, [partial(fit, number) for number in range(learner.n_trees)])
+    # PySpark has no way of its own to make one forest of fitted trees.
+    models = spark._jvm.org.apache.spark.ml.classification
+    trees = spark.sparkContext._gateway.new_array(models.DecisionTreeClassificationModel, len(parts))
+    for number, part in enumerate(parts):
+        trees[number] = part._java_obj.trees()[0]
+    joined = models.RandomForestClassificationModel(first.uid, trees, first.numFeatures, first.numClasses)
+    forest = learner.estimator(max_bins)._copyValues(RandomForestClassificationModel(joined))
+    forest._transfer_params_to_java()
+    return forest
+
+
+def _pool_pure_categories(encoder: Encoder, rows: DataFrame, weight: str) -> Encoder:
     """In large indexed columns, give one number to all categories whose rows have one and the same class.
 
     A best Gini split never has to part them, and MLlib's search takes time in the square of a column's categories.
@@ -134,7 +220,7 @@ def _pool_pure_categories(encoder: Encoder, rows: DataFrame) -> Encoder:
     large = [name for name, style in encoder.styles.items() if style == "indexed" and name not in encoder.categories]
     if not large:
         return encoder
-    counts = count_categories(rows.withColumn("_class", named(encoder.label)), large, by=["_class"])
+    counts = count_categories(rows.withColumn("_class", named(encoder.label)), large, by=["_class"], weight=weight)
     is_pure = F.count("*") == 1
     pool = F.struct(F.when(is_pure, F.min("_class")), F.when(~is_pure, F.col("category"))).alias("pool")
     members = materialize(counts.groupBy("column_name", "category").agg(F.sum("n_rows").alias("n_rows"), pool))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallymine.functions.columns import UNKNOWN, named
 from tallymine.plans.bounds import join_lookup, local_table
 from tallymine.plans.concurrency import union_all
+from tallymine.plans.layout import grouping_layout
 from tallymine.plans.ranking import top_per_group
 from tallymine.plans.scratch import materialize
-from tallymine.plans.skew import split_by_heat
+from tallymine.plans.skew import deduplicate_hot_keys, split_by_heat
 
 STATUSES = ("missing_order", "missing_product", "unknown_product", "unnamed_product", "accepted", "repeated")
 
@@ -92,13 +93,17 @@ def reorder_examples(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order and product that is known to be ``reordered`` (``1``) or not (``0``); ``1`` if both.
 
     ``order_size`` and ``popularity`` count such rows of the order and of the product. ``aisle_id`` and
-    ``department_id`` are the product's smallest, or ``?``. The result is a stored table.
+    ``department_id`` are the product's smallest, or ``?``. The result is a join of two stored tables.
     """
     known = order_lines.where(F.col("reordered").isin("0", "1")).dropna(subset=["order_id", "product_id"])
-    pairs = materialize(known.groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered")))
-    # Stored, because adaptive execution splits a hot order only in a join whose two sides are freshly shuffled.
-    sizes = materialize(pairs.groupBy("order_id").agg(F.count("*").alias("order_size")))
+    lines = known.select("order_id", "product_id", (F.col("reordered") == "1").alias("again"))
+    pairs = materialize(
+        grouping_layout(deduplicate_hot_keys(lines, "order_id"), order_lines.count(), "order_id")
+        .groupBy("order_id", "product_id")
+        .agg(F.when(F.bool_or("again"), "1").otherwise("0").alias("reordered"))
+        .withColumn("order_size", F.count("*").over(Window.partitionBy("order_id")))
+    )
     shelves = products.groupBy("product_id").agg(*(F.min(name).alias(name) for name in ("aisle_id", "department_id")))
     demand = pairs.groupBy("product_id").agg(F.count("*").alias("popularity"))
     catalogue = materialize(demand.join(shelves, "product_id", "left").fillna(UNKNOWN))
-    return materialize(join_lookup(pairs.join(sizes, "order_id"), catalogue, "product_id"))
+    return join_lookup(pairs, catalogue, "product_id")

@@ -49,7 +49,7 @@ def grow_readable_tree(
 
     def describe(number: int, node_id: int) -> list[tuple]:
         node = nodes[number]
-        facts = (node.rawCount, node.impurity, classes[int(node.prediction)])
+        facts = (round(sum(node.impurityStats)), node.impurity, classes[int(node.prediction)])
         if 2 * number not in nodes:
             return [(node_id, None, None, *facts)]
         matches, others = 2 * number, 2 * number + 1

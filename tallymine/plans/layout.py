@@ -1,4 +1,4 @@
-"""A layout of rows that follows from their values alone, for learners that draw samples partition by partition."""
+"""Layouts of rows whose partitions grow in number with the table, not in size."""
 
 import math
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 #: Rows are dealt into partitions of about this many, but never fewer than ``MIN_PARTITIONS``.
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
+#: About how many rows one task groups in memory.
+ROWS_PER_TASK = 1_000_000
 
 
 def repeatable_layout(rows: DataFrame, n_rows: int, columns: Sequence[str], keys: Sequence[Column] = ()) -> DataFrame:
@@ -19,3 +21,12 @@ def repeatable_layout(rows: DataFrame, n_rows: int, columns: Sequence[str], keys
     placed = rows.select(*columns, F.xxhash64(*keys, *columns).alias("_place"))
     n_partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), MIN_PARTITIONS)
     return placed.repartition(n_partitions, "_place").sortWithinPartitions("_place").drop("_place")
+
+
+def grouping_layout(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """Up to about ``n_rows`` rows, partitioned so that grouping by ``key`` and any other columns moves nothing.
+
+    This is for small groups. Pre-aggregating those saves little, and holds or spills a whole split of the input.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), cores), key)

@@ -8,8 +8,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tallymine.functions.keys import fold_number
-from tallymine.jobs.classification import LabelledTable, compare_models, score_table
-from tallymine.operators import encoding, evaluation, trees
+from tallymine.jobs.classification import LabelledTable, compare_models, rate_held_out, score_table
+from tallymine.operators import classifiers, encoding, evaluation, trees
 from tallymine.operators.classifiers import FOREST, TREE, Learner, TrainingSet, predict
 from tallymine.plans.bounds import local_table
 from tests.support import rows_of, write_file
@@ -144,3 +144,39 @@ def test_models_are_compared_from_a_csv_file_without_a_key(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/columns").count() == 3
     with pytest.raises(ValueError, match="no column"):
         LabelledTable.from_csv(spark, source, label="edibility")
+
+
+def test_equal_examples_are_merged_without_changing_the_encoder_or_the_tree(spark, planted, monkeypatch):
+    rows = planted.rows.crossJoin(spark.range(20).toDF("copy"))
+    styles = {"cap.color": "indexed", "gill-size": "one_hot", "noise": "numeric"}
+    plain = TrainingSet.prepare(rows, FEATURES, "class", styles)
+    nodes = trees.grow_readable_tree(rows, FEATURES, "class")
+    monkeypatch.setattr(classifiers, "MERGE_FROM_ROWS", 1_000)
+    merged = TrainingSet.prepare(rows, FEATURES, "class", styles)
+    n_examples, n_rows = merged.examples.agg(F.count("*"), F.sum("_weight")).first()
+    assert n_examples < 300 < 24_000 == n_rows
+    assert merged.encoder.fills == plain.encoder.fills
+    assert rows_of(merged.encoder.dictionary) == rows_of(plain.encoder.dictionary)
+    assert rows_of(trees.grow_readable_tree(rows, FEATURES, "class")) == rows_of(nodes)
+
+
+def test_a_forest_of_merged_examples_draws_single_rows_and_can_be_saved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifiers, "MERGE_FROM_ROWS", 1_000)
+    rows = spark.range(40_000).selectExpr("id", "id % 2 AS size", "if(id % 8 IN (0, 1, 3, 5), 'p', 'e') AS class")
+    forest = TrainingSet.prepare(rows, ["size"], "class", "numeric").train(Learner("forest", 4))
+    assert forest.model.getNumTrees == len(forest.model.trees) == 4
+    forest.save(str(tmp_path / "model"))
+    scored = rows_of(score_table(rows.where("id < 2"), str(tmp_path / "model"), str(tmp_path / "out"), keep=["id"]))
+    assert scored == rows_of(predict(forest, rows.where("id < 2"), ["id"]))
+    shares = [row[-1]["p"] for row in scored]
+    assert shares == pytest.approx([0.25, 0.75], abs=0.01)
+    assert shares != [0.25, 0.75]
+
+
+def test_rating_equal_rows_once_gives_every_held_out_row_its_verdict(planted, tmp_path, monkeypatch):
+    table = replace(planted, features=FEATURES[:2])
+    plain = rate_held_out(table, "indexed", "p", str(tmp_path / "plain"), [TREE])
+    monkeypatch.setattr(classifiers, "MERGE_FROM_ROWS", 100)
+    merged = rate_held_out(table, "indexed", "p", str(tmp_path / "merged"), [TREE])
+    assert merged.columns == plain.columns
+    assert rows_of(merged) == rows_of(plain)
