@@ -115,7 +115,8 @@ class TrainingSet:
             raise ValueError(f"no training row has a value in {label!r}")
         examples = encoder.vectorize(rows, "_features", "_label")
         n_examples = n_rows if merged is None else merged.count()
-        return cls(encoder, repeatable_layout(examples, n_examples, columns, list(map(named, keys))))
+        # MLlib's trees keep every slot of a row, even if its vector is sparse.
+        return cls(encoder, repeatable_layout(examples, n_examples, columns, list(map(named, keys)), encoder.width))
 
     @property
     def is_merged(self) -> bool:

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 #: Rows are dealt into partitions of about this many, but never fewer than ``MIN_PARTITIONS``.
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
+#: Partitions of wide vectors have fewer rows, so that they hold no more slots than this.
+SLOTS_PER_PARTITION = 25_000_000
 #: About how many rows one task groups in memory.
 ROWS_PER_TASK = 1_000_000
 
 
-def repeatable_layout(rows: DataFrame, n_rows: int, columns: Sequence[str], keys: Sequence[Column] = ()) -> DataFrame:
+def repeatable_layout(
+    rows: DataFrame, n_rows: int, columns: Sequence[str], keys: Sequence[Column] = (), width: int = 1
+) -> DataFrame:
     """The ``columns`` of ``n_rows`` rows, partitioned and sorted by a hash of the ``keys`` and those columns.
 
-    Neither the files that the rows came from nor the number of cores has any bearing on it.
+    Neither the files that the rows came from nor the number of cores has any bearing on it. ``width`` is the
+    number of slots that a learner keeps per row.
     """
     placed = rows.select(*columns, F.xxhash64(*keys, *columns).alias("_place"))
-    n_partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), MIN_PARTITIONS)
+    n_partitions = math.ceil(max(n_rows / ROWS_PER_PARTITION, n_rows * width / SLOTS_PER_PARTITION, MIN_PARTITIONS))
     return placed.repartition(n_partitions, "_place").sortWithinPartitions("_place").drop("_place")
 
 
