@@ -7,7 +7,7 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -134,7 +134,8 @@ class TrainingSet:
         else:
             fit = (estimator.setWeightCol("_weight") if self.is_merged else estimator).fit
         # MLlib plans its input more than once, and would encode and shuffle the examples each time.
-        examples.persist()
+        # They wait on disk, which leaves the memory to the copy that MLlib makes and reads at every depth.
+        examples.persist(StorageLevel.DISK_ONLY)
         try:
             return Classifier(self.encoder, fit(examples))
         finally:

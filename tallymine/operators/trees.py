@@ -15,10 +15,13 @@ from tallymine.functions.keys import fold_number
 from tallymine.operators.classifiers import FOREST, TREE, Classifier, Learner, TrainingSet
 from tallymine.operators.encoding import Styles
 from tallymine.plans.bounds import local_table
-from tallymine.plans.concurrency import run_together
+from tallymine.plans.concurrency import MAX_CONCURRENT_JOBS, run_together
 from tallymine.plans.scratch import scratch_path
 from tallymine.sources.tables import read_parquet
 
+#: Folds train side by side only while they hold no more examples than this for each core.
+EXAMPLES_PER_CORE = 1_000_000
+
 
 def _nodes(spark: SparkSession, classifier: Classifier) -> dict[int, Row]:
     """The nodes of a single tree from left to right. The root is 1 and node i has the children 2i and 2i + 1.
@@ -111,7 +114,10 @@ def cross_validate_depths(
         n_test, *n_correct = routed.agg(F.count("*"), *map(F.count_if, is_right)).first()
         return [(depth, fold, n_test, n) for depth, n in zip(depths, n_correct, strict=True) if n_test]
 
-    scores = list(chain(*run_together(spark, [partial(test, fold) for fold in range(n_folds)])))
+    # MLlib caches the examples of every running fit, and reads those that overflow from disk again at each depth.
+    room = EXAMPLES_PER_CORE * spark.sparkContext.defaultParallelism // max(rows.count(), 1)
+    at_once = min(max(room, 1), MAX_CONCURRENT_JOBS)
+    scores = list(chain(*run_together(spark, [partial(test, fold) for fold in range(n_folds)], at_once)))
     means = {depth: mean(Fraction(n, n_test) for d, _, n_test, n in scores if d == depth) for depth in depths}
     best = max(sorted(depths), key=means.get)
     return local_table(

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_JOBS = 5
 
 
-def run_together[R](spark: SparkSession, steps: Iterable[Callable[[], R]]) -> list[R]:
-    """The results of ``steps`` in order, with their Spark jobs sharing the cluster.
+def run_together[R](
+    spark: SparkSession, steps: Iterable[Callable[[], R]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[R]:
+    """The results of ``steps`` in order, with the Spark jobs of up to ``at_once`` sharing the cluster.
 
     An iterative fit leaves executors idle between its passes; the other steps fill those gaps.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each step is wrapped on its own, so that no two threads share one set of job properties.
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [job.result() for job in running]

@@ -180,3 +180,19 @@ def test_rating_equal_rows_once_gives_every_held_out_row_its_verdict(planted, tm
     merged = rate_held_out(table, "indexed", "p", str(tmp_path / "merged"), [TREE])
     assert merged.columns == plain.columns
     assert rows_of(merged) == rows_of(plain)
+
+
+def test_folds_that_do_not_fit_side_by_side_train_in_turn(planted, monkeypatch):
+    monkeypatch.setattr(trees, "EXAMPLES_PER_CORE", 1)
+    train, events = TrainingSet.train, []
+
+    def watched(training, learner):
+        events.append("start")
+        classifier = train(training, learner)
+        events.append("end")
+        return classifier
+
+    monkeypatch.setattr(TrainingSet, "train", watched)
+    scores = trees.cross_validate_depths(planted.rows, "id", FEATURES, "class", [1], n_folds=2).collect()
+    assert events == ["start", "end"] * 2
+    assert sum(score.n_test for score in scores) == 1_200
