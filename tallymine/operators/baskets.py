@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymine.functions.keys import numeric_key
-from tallymine.plans.bounds import join_lookup
+from tallymine.plans.bounds import join_for_grouping, join_lookup
 from tallymine.plans.ranking import Ordering
 from tallymine.plans.skew import deduplicate_hot_keys
 
@@ -18,9 +18,12 @@ def order_items(order_lines: DataFrame, products: DataFrame, item: str = "produc
 
     Lines without an order, a known product or such a value are left out.
     """
-    catalogue = products.select("product_id", F.col(item).alias("item")).dropna().distinct()
     lines = order_lines.select("order_id", "product_id").where(F.col("order_id").isNotNull())
-    return join_lookup(lines, catalogue, "product_id").select("order_id", "item")
+    return join_lookup(lines, _catalogue(products, item), "product_id").select("order_id", "item")
+
+
+def _catalogue(products: DataFrame, item: str) -> DataFrame:
+    return products.select("product_id", F.col(item).alias("item")).dropna().distinct()
 
 
 def _as_sets(memberships: DataFrame, key: str) -> DataFrame:
@@ -41,7 +44,9 @@ def build_baskets(order_lines: DataFrame, products: DataFrame, item: str = "prod
     Hot orders are looked for ahead of the join, where that reads one column and nothing else.
     """
     lines = deduplicate_hot_keys(order_lines.select("order_id", "product_id"), "order_id")
-    return _as_sets(order_items(lines, products, item), "order_id")
+    lines = lines.where(F.col("order_id").isNotNull())
+    named = join_for_grouping(lines, order_lines.count(), _catalogue(products, item), "product_id", "order_id")
+    return _as_sets(named, "order_id")
 
 
 def with_order_number(baskets: DataFrame) -> DataFrame:

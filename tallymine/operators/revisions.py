@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymine.plans.bounds import screen
 from tallymine.plans.scratch import materialize
 from tallymine.sources.stored import KeyedTable, StoredTable
 
@@ -35,7 +36,9 @@ class Revision:
         if table.exists(before=label):
             sets = table.written(label) if table.has(label) else materialize(sets)
             replaced = materialize(table.read(before=label, among=sets))
-            both = sets.join(replaced.select(*table.keys, F.col("items").alias("known")), table.keys, "left")
+            suspects, fresh = screen(sets, replaced.select(*table.keys))
+            both = suspects.join(replaced.select(*table.keys, F.col("items").alias("known")), table.keys, "left")
+            both = both.unionByName(fresh, allowMissingColumns=True)
             items = F.sort_array(F.array_union("items", F.coalesce("known", "items")))
             sets = both.select(*table.keys, items.alias("items"))
         if not table.has(label):

@@ -18,9 +18,9 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tallymine.plans.bounds import fits_broadcast
+from tallymine.plans.bounds import fits_broadcast, screen
 from tallymine.sources import filesystem
 
 MIN_CHANGES_PER_SNAPSHOT = 16
@@ -153,6 +153,15 @@ class KeyedTable(StoredTable):
         # A version's folder name starts with its sequence number.
         number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
         changes = restrict(self._scan(later, files).withColumn("_number", number))
+        if among is not None or not any(isinstance(field.dataType, ArrayType) for field in base.schema):
+            return self._latest(base, changes)
+        # Rows of arrays are much larger than their keys, so only those whose key may occur twice are shuffled.
+        occurrences = base.select(*self.keys).union(changes.select(*self.keys)).groupBy(*self.keys)
+        repeated = occurrences.agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > 1).drop("_n_rows")
+        (revised, untouched), (revisions, added) = screen(base, repeated), screen(changes, repeated)
+        return self._latest(revised, revisions).unionByName(untouched).unionByName(added.drop("_number"))
+
+    def _latest(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_number").alias("row"))
         return latest.select("row.*").unionByName(base.join(changes, self.keys, "left_anti"))
 
@@ -172,9 +181,10 @@ class KeyedTable(StoredTable):
         return "part-{" + ",".join(f"{part:05d}" for (part,) in among.select(parts).distinct().collect()) + "}-*"
 
     def _restriction(self, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-        """Keys that are few enough to broadcast are picked out during the scan, so the table is not shuffled."""
+        """Keys are picked out during the scan, by a filter if too many to broadcast, so the table is not shuffled."""
         if among is None:
             return lambda rows: rows
         keys = among.select(*self.keys)
-        wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
-        return lambda rows: rows.join(wanted, self.keys, "left_semi")
+        if fits_broadcast(keys):
+            return lambda rows: rows.join(F.broadcast(keys), self.keys, "left_semi")
+        return lambda rows: screen(rows, keys)[0].join(keys, self.keys, "left_semi")
