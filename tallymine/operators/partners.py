@@ -1,19 +1,22 @@
 """Each item's partners, the items that share baskets with it, without a row per pair in a basket.
 
-Items are dealt out to groups. A group receives each basket that holds one of its items once, as an array of
+Items are dealt out to groups. A group receives each basket that holds one of its items once, as packed
 integers, and finishes one item at a time, so only wanted pairs ever become rows. An item's *load* is the total
 size of its baskets, which bounds both the memory and the time that it takes. Groups are sized by load, and an
 item with too much for one group is split over several, whose partial counts are added up.
 """
 
 import math
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.functions import kernels
+from tallymine.operators.item_codes import ItemCodes
 from tallymine.operators.support import weight_of
-from tallymine.plans.bounds import join_lookup
+from tallymine.plans.bounds import collect_bounded
 from tallymine.plans.ranking import number_rows, top_per_group
 from tallymine.plans.scratch import materialize
 
@@ -31,14 +34,17 @@ def count_partners(
     point, and get a ``place``. With ``later_only``, partners come after the item in code point order.
     """
     numbered = materialize(baskets.select(F.monotonically_increasing_id().alias("id"), "items", weight_of(baskets)))
-    members = numbered.select("id", "weight", F.size("items").alias("size"), F.explode("items").alias("item"))
+    members = numbered.select("weight", F.size("items").alias("size"), F.explode("items").alias("item"))
     loads = members.groupBy("item").agg(F.sum("weight").alias("n_holders"), F.sum("size").alias("load"))
-    items = materialize(number_rows(loads, [], ["item"], "code"))
+    wanted = loads.where(F.col("item").isNotNull() & (F.col("n_holders") >= min_freq))
+    items = materialize(number_rows(wanted, [], ["item"], "code"))
+    codes = ItemCodes.of(items.drop("code"), ["item"])
+    entry_type = np.min_scalar_type(2 * codes.size)
     counted = (
-        _copy_to_groups(members, items.where(F.col("n_holders") >= min_freq))
+        _copy_to_groups(codes.encode(numbered), items, entry_type)
         .groupBy("group")
         .applyInArrow(
-            lambda group: kernels.count_partners(group, limit, min_freq, later_only),
+            lambda group: kernels.count_partners(group, entry_type, limit, min_freq, later_only),
             "code int, partner_code int, freq bigint",
         )
     )
@@ -62,17 +68,14 @@ def companions(baskets: DataFrame, limit: int, min_freq: int) -> DataFrame:
     return best.select("item", "place", "partner", "freq", confidence.alias("confidence"), lift.alias("lift"))
 
 
-def _copy_to_groups(members: DataFrame, items: DataFrame) -> DataFrame:
-    """Per ``group`` and basket that it needs: the ``weight``, the ``codes`` and the ``groups`` in charge of them.
-
-    The groups of split items have negative numbers.
-    """
+def _copy_to_groups(coded: DataFrame, items: DataFrame, entry_type: np.dtype) -> DataFrame:
+    """The baskets that each ``group`` needs, many to a row, since a row apiece would outweigh their items."""
     total = items.agg(F.sum("load")).first()[0] or 1
     n_groups = max(math.ceil(total / LOAD_PER_GROUP), 2 * items.sparkSession.sparkContext.defaultParallelism)
     pieces = F.ceil(F.col("load") / (total / n_groups / 2))
-    slot = F.pmod(F.hash("code", F.pmod(F.xxhash64("id"), pieces)), F.lit(n_groups))
-    entries = F.collect_list(F.struct("code", F.when(pieces > 1, -1 - slot).otherwise(slot).alias("group")))
-    baskets = join_lookup(members, items, "item").groupBy("id", "weight").agg(entries.alias("entries"))
-    # Sorting keeps the explode out of generated code, which would hold all copies of a basket at once.
-    group = F.explode(F.array_sort(F.array_distinct("groups"))).alias("group")
-    return baskets.selectExpr("weight", "entries.code AS codes", "entries.group AS groups").select(group, "*")
+    split = dict(collect_bounded(items.where(pieces > 1).select("code", pieces), 2 * n_groups, "items to split"))
+    baskets = coded.where(F.size("items") > 1).select("items", "weight", F.xxhash64("id").alias("draw"))
+    return baskets.withColumn("weight", F.col("weight").cast("bigint")).mapInArrow(
+        partial(kernels.copy_to_groups, n_groups=n_groups, pieces=split, entry_type=entry_type),
+        "group bigint, weights array<bigint>, sizes array<int>, entries binary",
+    )

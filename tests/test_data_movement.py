@@ -2,8 +2,11 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallymine.functions import kernels
 from tallymine.operators import baskets
 from tallymine.plans import bounds, layout
 from tallymine.sources.stored import KeyedTable
@@ -42,3 +45,13 @@ def test_the_latest_set_of_each_key_stands(spark, tmp_path):
         expected |= {key: [step] for key in range(40 * step, 40 * step + 50)}
     assert rows_of(table.read()) == sorted(expected.items())
     assert "bit_or" in final_plan(table.read())
+
+
+def test_a_group_receives_many_baskets_in_one_packed_row():
+    items = pa.array([[n % 50, 50 + n % 7] for n in range(1_000)], pa.list_(pa.int32()))
+    batch, entry_type = pa.record_batch({"items": items, "weight": [1] * 1_000, "draw": range(1_000)}), np.dtype("u1")
+    parcels = pa.Table.from_batches(kernels.copy_to_groups([batch], 4, {50: 3}, entry_type))
+    assert len(parcels) == 4 + 3
+    assert sum(map(len, parcels["entries"].to_pylist())) <= 4_000
+    counted = (kernels.count_partners(parcels.slice(at, 1), entry_type, None, 1, False) for at in range(len(parcels)))
+    assert sum(sum(pairs["freq"].to_pylist()) for pairs in counted) == 2_000
