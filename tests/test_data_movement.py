@@ -8,9 +8,10 @@ import pytest
 
 from tallymine.functions import kernels
 from tallymine.operators import baskets
+from tallymine.operators.revisions import Revision
 from tallymine.plans import bounds, layout
 from tallymine.sources.stored import KeyedTable
-from tests.support import final_plan, rows_of
+from tests.support import basket_table, final_plan, rows_of
 
 
 @pytest.fixture
@@ -55,3 +56,14 @@ def test_a_group_receives_many_baskets_in_one_packed_row():
     assert sum(map(len, parcels["entries"].to_pylist())) <= 4_000
     counted = (kernels.count_partners(parcels.slice(at, 1), entry_type, None, 1, False) for at in range(len(parcels)))
     assert sum(sum(pairs["freq"].to_pylist()) for pairs in counted) == 2_000
+
+
+def test_a_delivery_too_large_to_broadcast_is_screened_and_merged_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bounds, "BROADCAST_BYTES", -1)
+    table = KeyedTable(spark, str(tmp_path), ["order_id"])
+    Revision.merge(table, basket_table(spark, [["tea"]] * 30), "earlier")
+    delivery = basket_table(spark, [["milk"]] * 4, first_id=28)
+    assert "bit_or" in final_plan(table.read(among=delivery))
+    revision = Revision.merge(table, delivery, "latest")
+    assert rows_of(revision.replaced) == [("28", ["tea"]), ("29", ["tea"])]
+    assert [items for _, items in rows_of(revision.written)] == [["milk", "tea"]] * 2 + [["milk"]] * 2
