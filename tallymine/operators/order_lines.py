@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymine.functions.columns import UNKNOWN, named
-from tallymine.plans.bounds import join_lookup, local_table
+from tallymine.plans.bounds import join_for_grouping, join_lookup, local_table
 from tallymine.plans.concurrency import union_all
 from tallymine.plans.layout import grouping_layout
 from tallymine.plans.ranking import top_per_group
@@ -62,11 +62,13 @@ def summarize_statuses(classified: DataFrame) -> DataFrame:
 def top_products(order_lines: DataFrame, products: DataFrame, group: str, limit: int) -> DataFrame:
     """The names in most orders per value of catalogue column ``group``, and the share that reordered them."""
     catalogue = products.select("product_id", group, "product_name").dropna().distinct()
-    lines = order_lines.where(F.col("order_id").isNotNull())
+    again = F.col("reordered").eqNullSafe("1").alias("again")
+    lines = order_lines.where(F.col("order_id").isNotNull()).select("order_id", "product_id", again)
+    lines = deduplicate_hot_keys(lines, "order_id")
     demand = (
-        join_lookup(lines, catalogue, "product_id")
+        join_for_grouping(lines, order_lines.count(), catalogue, "product_id", "order_id")
         .groupBy(group, "product_name", "order_id")
-        .agg(F.bool_or(F.col("reordered").eqNullSafe("1")).alias("again"))
+        .agg(F.bool_or("again").alias("again"))
         .groupBy(group, "product_name")
         .agg(F.count("*").alias("n_orders"), (F.count_if("again") / F.count("*")).alias("reorder_share"))
     )

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallymine.functions import kernels
-from tallymine.operators import baskets
+from tallymine.operators import baskets, order_lines
 from tallymine.operators.revisions import Revision
 from tallymine.plans import bounds, layout
 from tallymine.sources.stored import KeyedTable
@@ -67,3 +67,10 @@ def test_a_delivery_too_large_to_broadcast_is_screened_and_merged_exactly(spark,
     revision = Revision.merge(table, delivery, "latest")
     assert rows_of(revision.replaced) == [("28", ["tea"]), ("29", ["tea"])]
     assert [items for _, items in rows_of(revision.written)] == [["milk", "tea"]] * 2 + [["milk"]] * 2
+
+
+def test_orders_of_a_product_are_counted_in_tasks_of_bounded_size(orders, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    top = order_lines.top_products(*orders, "shelf", 1)
+    assert re.findall(r"Exchange hashpartitioning\(.*order_id#\d+, (\d+)\)", final_plan(top)) == ["128"]
+    assert rows_of(top) == [("1", 1, "name 0", 800, 1.0)]
