@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallymine.operators.pivot import spell_out
 from tallymine.operators.support import count_items
+from tallymine.plans.layout import grouping_layout
+from tallymine.plans.skew import split_by_heat
 from tallymine.sources.delimited import parse_ragged_lines
 
 
@@ -25,6 +27,27 @@ def region_mentions(records: DataFrame) -> DataFrame:
     return parsed.select(F.col("name").alias("species"), F.posexplode(regions).alias("at", "item"))
 
 
+def count_mentions(records: DataFrame) -> DataFrame:
+    """Each distinct ``species`` and ``region_code``, with the ``n_mentions`` of that region in the species' records.
+
+    Records meet by species before they are split into fields. Only those of a hot species are counted where they lie.
+    """
+    text = F.col("record_text")
+    n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","), F.lit("")))
+    name = F.nullif(F.trim(F.substring_index(text, ",", 1)), F.lit(""))
+    named = records.select(name.alias("species"), text).dropna()
+    ordinary, hot = split_by_heat(named, "species")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        # A plain explode would have Spark split each record a second time, to filter out those without regions.
+        regions = F.explode_outer("members").alias("region_code")
+        mentions = parse_ragged_lines(rows, "record_text").select("species", regions).dropna(subset="region_code")
+        return mentions.groupBy("species", "region_code").agg(F.count("*").alias("n_mentions"))
+
+    counts = counted(grouping_layout(ordinary, records.agg(F.sum(n_commas)).first()[0] or 0, "species"))
+    return counts if hot is None else counts.union(counted(hot))
+
+
 def species_ranges(records: DataFrame) -> DataFrame:
     """``species``, its sorted regions as ``items`` and the ``n_records`` they came from, batch or streaming."""
     regions, n_records = F.sort_array(F.collect_set("item")), F.count_if(F.col("at") == 0)

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tallymine.functions import kernels
-from tallymine.operators import baskets, order_lines
+from tallymine.operators import baskets, order_lines, presence
 from tallymine.operators.revisions import Revision
-from tallymine.plans import bounds, layout
+from tallymine.plans import bounds, layout, skew
 from tallymine.sources.stored import KeyedTable
 from tests.support import basket_table, final_plan, rows_of
 
@@ -74,3 +74,13 @@ def test_orders_of_a_product_are_counted_in_tasks_of_bounded_size(orders, monkey
     top = order_lines.top_products(*orders, "shelf", 1)
     assert re.findall(r"Exchange hashpartitioning\(.*order_id#\d+, (\d+)\)", final_plan(top)) == ["128"]
     assert rows_of(top) == [("1", 1, "name 0", 800, 1.0)]
+
+
+@pytest.mark.parametrize("hot_rows", [skew.HOT_ROWS, 20], ids=["no hot species", "hot species"])
+def test_mentions_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    texts = [*["oak,n,s"] * 61, " oak , n,,n", "Oak,n", "elm", "fir,", " ,n", "", None]
+    counts = presence.count_mentions(bounds.local_table(spark, zip(texts), "record_text string"))
+    assert re.search(r"Exchange hashpartitioning\(species#\d+, 128\)", final_plan(counts))
+    assert rows_of(counts) == [("Oak", "n", 1), ("oak", "n", 63), ("oak", "s", 61)]
