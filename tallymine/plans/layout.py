@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymine.functions import parcels
+
 #: Rows are dealt into partitions of about this many, but never fewer than ``MIN_PARTITIONS``.
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
@@ -35,3 +37,12 @@ def grouping_layout(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), cores), key)
+
+
+def deal_packed(rows: DataFrame, n_partitions: int, partition: Column) -> DataFrame:
+    """``repartitionById`` for sets that share their items, which are several times smaller in parcels than as rows."""
+    # ``mapInArrow`` takes no dots in the names of columns.
+    names = [f"_{at}" for at in range(len(rows.columns))]
+    packed = rows.select(partition, "*").toDF("partition", *names).mapInArrow(parcels.pack, parcels.SCHEMA)
+    dealt = packed.repartitionById(n_partitions, F.col("partition"))
+    return dealt.mapInArrow(parcels.unpack, rows.toDF(*names).schema).toDF(*rows.columns)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallymine.plans.bounds import fits_broadcast, screen
+from tallymine.plans.layout import deal_packed
 from tallymine.sources import filesystem
 
 MIN_CHANGES_PER_SNAPSHOT = 16
@@ -153,7 +154,7 @@ class KeyedTable(StoredTable):
         # A version's folder name starts with its sequence number.
         number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
         changes = restrict(self._scan(later, files).withColumn("_number", number))
-        if among is not None or not any(isinstance(field.dataType, ArrayType) for field in base.schema):
+        if among is not None or not _has_arrays(base):
             return self._latest(base, changes)
         # Rows of arrays are much larger than their keys, so only those whose key may occur twice are shuffled.
         occurrences = base.select(*self.keys).union(changes.select(*self.keys)).groupBy(*self.keys)
@@ -169,8 +170,10 @@ class KeyedTable(StoredTable):
         return F.pmod(F.hash(*self.keys), F.lit(n_parts))
 
     def _write_parts(self, rows: DataFrame, kind: str, label: str) -> None:
+        part = self._part(self.n_parts)
         # After an aggregation by the same keys, Spark would skip a plain ``repartition`` and then merge partitions.
-        self._write(rows.repartitionById(self.n_parts, self._part(self.n_parts)), kind, label, f".{self.n_parts}")
+        dealt = deal_packed(rows, self.n_parts, part) if _has_arrays(rows) else rows.repartitionById(self.n_parts, part)
+        self._write(dealt, kind, label, f".{self.n_parts}")
 
     def _files_with(self, among: DataFrame | None, versions: Sequence[_Version]) -> str:
         """A pattern for the files that can hold these keys. As with bucketing, a file bears its partition's number."""
@@ -188,3 +191,7 @@ class KeyedTable(StoredTable):
         if fits_broadcast(keys):
             return lambda rows: rows.join(F.broadcast(keys), self.keys, "left_semi")
         return lambda rows: screen(rows, keys)[0].join(keys, self.keys, "left_semi")
+
+
+def _has_arrays(rows: DataFrame) -> bool:
+    return any(isinstance(field.dataType, ArrayType) for field in rows.schema)
