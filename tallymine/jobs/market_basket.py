@@ -15,7 +15,7 @@ from tallymine.operators.order_lines import classify_lines, summarize_statuses
 from tallymine.operators.revisions import Revision
 from tallymine.operators.rules import association_rules
 from tallymine.plans.bounds import local_table
-from tallymine.plans.scratch import scratch_scope, store
+from tallymine.plans.scratch import materialize, scratch_scope, store
 from tallymine.sources.delimited import PLAIN_CSV, CsvFormat, read_csv
 from tallymine.sources.filesystem import require_absent
 from tallymine.sources.stored import KeyedTable, StoredTable
@@ -56,8 +56,10 @@ def mine_orders(
     """
     spark = order_lines.sparkSession
     require_absent(spark, output)
-    baskets = with_order_number(build_baskets(order_lines, products)).orderBy(*by_order_number())
-    mined = frequent_itemsets(store(baskets, f"{output}/baskets"), min(s.min_support for s in settings))
+    # A sort runs its input twice, first to choose its ranges. Stored, the baskets are built only once.
+    baskets = materialize(with_order_number(build_baskets(order_lines, products))).orderBy(*by_order_number())
+    min_support, loosest = min((s.min_support, number) for number, s in enumerate(settings, 1))
+    mined = frequent_itemsets(store(baskets, f"{output}/baskets"), min_support)
     frequent = [F.col("freq") >= min_freq_for(s.min_support, mined.n_baskets) for s in settings]
     confident = [F.col("confidence") >= s.min_confidence for s in settings]
 
@@ -68,7 +70,8 @@ def mine_orders(
         return numbered
 
     itemsets = store(per_setting(mined.with_support(), frequent), f"{output}/itemsets")
-    rules = store(per_setting(association_rules(mined, 0.0), frequent, confident), f"{output}/rules")
+    delivered = replace(mined, sets=itemsets.where(F.col("setting") == loosest).select("items", "freq"))
+    rules = store(per_setting(association_rules(delivered, 0.0), frequent, confident), f"{output}/rules")
     overview = local_table(
         spark,
         [(number, *setting, mined.n_baskets) for number, setting in enumerate(settings, 1)],

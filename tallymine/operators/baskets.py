@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymine.functions.keys import numeric_key
 from tallymine.plans.bounds import join_for_grouping, join_lookup
 from tallymine.plans.ranking import Ordering
-from tallymine.plans.skew import deduplicate_hot_keys
+from tallymine.plans.skew import deduplicate_hot_keys, measure_heat
 
 
 def order_items(order_lines: DataFrame, products: DataFrame, item: str = "product_name") -> DataFrame:
@@ -41,11 +41,12 @@ def gather(memberships: DataFrame, key: str) -> DataFrame:
 def build_baskets(order_lines: DataFrame, products: DataFrame, item: str = "product_name") -> DataFrame:
     """One basket per order that has an item, made of the values of catalogue column ``item``.
 
-    Hot orders are looked for ahead of the join, where that reads one column and nothing else.
+    Hot orders are looked for ahead of the join, in the pass over one column that also counts the lines.
     """
-    lines = deduplicate_hot_keys(order_lines.select("order_id", "product_id"), "order_id")
+    heat = measure_heat(order_lines, "order_id")
+    lines = deduplicate_hot_keys(order_lines.select("order_id", "product_id"), "order_id", heat)
     lines = lines.where(F.col("order_id").isNotNull())
-    named = join_for_grouping(lines, order_lines.count(), _catalogue(products, item), "product_id", "order_id")
+    named = join_for_grouping(lines, heat.n_rows, _catalogue(products, item), "product_id", "order_id")
     return _as_sets(named, "order_id")
 
 

@@ -1,6 +1,8 @@
 """Splitting the work on keys that hold a large share of a table."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymine.plans.bounds import join_lookup
@@ -11,25 +13,47 @@ HOT_ROWS = 100_000
 _SAMPLED_ROWS_OF_HOT_KEY = 400
 
 
+class Heat(NamedTuple):
+    """The number of rows of a table, and its hot keys as a stored table or None if it has none."""
+
+    n_rows: int
+    hot_keys: DataFrame | None
+
+
 def _sampled_share() -> float:
     return min(_SAMPLED_ROWS_OF_HOT_KEY / HOT_ROWS, 1.0)
 
 
-def _split(rows: DataFrame, key: str, sample: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    counts = sample.select(key).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * _sampled_share()).select(key)
-    if hot.isEmpty():
+def _is_hot(sampled_rows: Column) -> Column:
+    return sampled_rows >= HOT_ROWS * _sampled_share()
+
+
+def _hot_keys_in(sample: DataFrame, key: str) -> DataFrame | None:
+    hot = sample.select(key).dropna().groupBy(key).count().where(_is_hot(F.col("count"))).select(key)
+    return None if hot.isEmpty() else materialize(hot)
+
+
+def _split(rows: DataFrame, key: str, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    if hot is None:
         return rows, None
-    hot = materialize(hot)
     return join_lookup(rows, hot, key, "left_anti"), join_lookup(rows, hot, key, "left_semi")
 
 
+def measure_heat(rows: DataFrame, key: str) -> Heat:
+    """Count ``rows`` and sample them for hot keys in the same pass, for callers that need both."""
+    # Rows outside the sample are counted under the null key, which is never hot.
+    counts = rows.select(F.when(F.rand(seed=0) < _sampled_share(), F.col(key)).alias(key)).groupBy(key).count()
+    is_hot = F.col(key).isNotNull() & _is_hot(F.col("count"))
+    n_rows, any_hot = counts.agg(F.sum("count"), F.bool_or(is_hot)).first()
+    return Heat(n_rows or 0, materialize(counts.where(is_hot).select(key)) if any_hot else None)
+
+
 def split_by_heat(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot ones or None if there are none. A sample decides."""
-    return _split(rows, key, rows.select(key).sample(_sampled_share(), seed=0))
+    return _split(rows, key, _hot_keys_in(rows.select(key).sample(_sampled_share(), seed=0), key))
 
 
-def deduplicate_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def deduplicate_hot_keys(rows: DataFrame, key: str, heat: Heat | None = None) -> DataFrame:
     """``rows`` that are about to be collected into a set per ``key``, without the repeats of hot keys.
 
     Pre-aggregation alone would send a hot key's nearly complete set from every input partition to one task.
@@ -37,8 +61,9 @@ def deduplicate_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     The sets come out the same whichever keys are found.
 
     The sample goes by a hash of the values, which Spark applies in the scan. It can miss a key with few distinct
-    values, but the partial sets of such a key are small.
+    values, but the partial sets of such a key are small. No sample is drawn if the rows' ``heat`` is given.
     """
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**32)) / 2**32
-    ordinary, hot = _split(rows, key, rows.where(draw < _sampled_share()))
+    hot_keys = heat.hot_keys if heat else _hot_keys_in(rows.where(draw < _sampled_share()), key)
+    ordinary, hot = _split(rows, key, hot_keys)
     return ordinary if hot is None else ordinary.union(hot.distinct())

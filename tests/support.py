@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import combinations
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -52,6 +54,32 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+class StageWork(NamedTuple):
+    """The rows that a stage read from its sources, fetched from shuffles and sent into one, and the bytes it sent."""
+
+    read: int
+    fetched: int
+    sent: int
+    sent_bytes: int
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[StageWork]:
+    """The work of each stage that ``action`` runs."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    ids = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    return [
+        StageWork(one.inputRecords(), one.shuffleReadRecords(), one.shuffleWriteRecords(), one.shuffleWriteBytes())
+        for one in map(core.statusStore().lastStageAttempt, sorted(ids))
+    ]
+
+
 def query_name(value) -> str:
     """Test id for a parametrization over (query, SQL) pairs."""
     return getattr(value, "__name__", "sql")

@@ -100,3 +100,10 @@ def test_mining_delivers_every_setting_even_one_that_finds_nothing(spark, tables
     rules = spark.read.parquet(f"{tmp_path}/out/rules").where("setting = 2")
     assert rows_of(rules) == [(2, ["Tea"], "tea", 2, 1.0, 2.0, 0.5), (2, ["tea"], "Tea", 2, 1.0, 2.0, 0.5)]
     assert [row.order_id for row in spark.read.parquet(f"{tmp_path}/out/baskets").collect()] == ["09", "9", "10", "T-1"]
+
+
+def test_rules_are_whole_with_a_hot_order_and_settings_unsorted_or_repeated(tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
+    settings = [Thresholds(0.5, 0.9), Thresholds(0.25, 0.6), Thresholds(0.25, 0.0), Thresholds(1.0, 1.0)]
+    summary = mine_orders(*tables, str(tmp_path / "out"), settings)
+    assert [row[3:] for row in rows_of(summary)] == [(4, 4, 2, 1), (4, 7, 4, 2), (4, 7, 9, 2), (4, 0, 0, 0)]

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from tallymine.functions import kernels
+from tallymine.jobs.market_basket import Thresholds, mine_orders
 from tallymine.operators import baskets, order_lines, presence
 from tallymine.operators.revisions import Revision
 from tallymine.plans import bounds, layout, skew
+from tallymine.sources.delimited import read_csv, write_csv
 from tallymine.sources.stored import KeyedTable
-from tests.support import basket_table, final_plan, rows_of
+from tests.support import basket_table, final_plan, rows_of, stages_of
 
 
 @pytest.fixture
@@ -30,6 +32,14 @@ def test_order_lines_move_before_they_get_their_names(orders, monkeypatch):
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 1
 
 
+def test_mining_parses_the_lines_twice_and_groups_them_once(spark, orders, tmp_path):
+    write_csv(orders[0], f"{tmp_path}/lines", header=True)
+    lines = read_csv(spark, f"{tmp_path}/lines")
+    stages = stages_of(spark, lambda: mine_orders(lines, orders[1], f"{tmp_path}/out", [Thresholds(0.9, 0.9)]))
+    assert [stage.read for stage in stages].count(6_400) == 2
+    assert [stage.fetched for stage in stages].count(6_400) == 1
+
+
 @pytest.mark.parametrize(("n_words", "most_suspects"), [(bounds.FILTER_WORDS, 510), (1, 5_000)], ids=["roomy", "full"])
 def test_a_screen_loses_no_row_and_clears_no_match(spark, monkeypatch, n_words, most_suspects):
     monkeypatch.setattr(bounds, "FILTER_WORDS", n_words)

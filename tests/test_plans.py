@@ -110,6 +110,15 @@ def test_a_hot_order_is_split_at_default_settings(spark):
     assert skew.deduplicate_hot_keys(lines, "order_id").count() == 600_000 + 20_000
 
 
+def test_heat_counts_every_row_and_never_takes_null_for_a_hot_key(spark):
+    lines = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 9 END AS order_id")
+    heat = skew.measure_heat(lines, "order_id")
+    assert (heat.n_rows, rows_of(heat.hot_keys)) == (900_000, [(-1,)])
+    assert skew.deduplicate_hot_keys(lines, "order_id", heat).count() == 600_000 + 1
+    assert skew.measure_heat(lines.where("order_id IS NULL"), "order_id") == (300_000, None)
+    assert skew.measure_heat(lines.limit(0), "order_id") == (0, None)
+
+
 def test_checking_order_lines_shuffles_only_the_sound_ones_and_once(spark, sf_dir):
     plan = final_plan(classify_lines(*(read_table(spark, sf_dir, name) for name in ("order_lines", "products"))))
     assert plan.count("Exchange hashpartitioning(order_id") == 1
