cart_sequences: shuffle order lines once, before they get their names

Symptom: Mining 39 MB of order lines shuffled 656 MB.
Evidence: Lines were joined to product names first and then grouped twice, by order and name (256 MB) and by order (375 MB). Pre-aggregation saved little: 9.6 and 7.2 million rows moved for 10.3 million lines.
Fix: Only order id, product id and place move, once, into partitions that grow in number with the lines. Names are joined there if the catalogue is measured to fit a broadcast, and one grouping keeps each name's first place. A hot order is first reduced to one line per product across all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1191 -> 832 s, shuffle 6.75 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.44 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 907 -> 101 MB; at 6 GB of input CPU 5320 -> 3641 s, shuffle 39.74 -> 10.90 GB, spill 0.17 -> 0.00 GB, read 6.99 -> 8.53 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 941 -> 570 MB; with hot keys, at 1 GB of input CPU 981 -> 804 s, shuffle 4.99 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.69 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 773 -> 72 MB.

@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 from tallymine.functions import kernels
 from tallymine.operators import support
 from tallymine.operators.itemsets import frequent_itemsets, min_freq_for
-from tallymine.plans.bounds import join_lookup
+from tallymine.plans.bounds import fits_broadcast, join_lookup
+from tallymine.plans.layout import grouping_layout
+from tallymine.plans.skew import measure_heat, split_by_heat
 
 
 def build_carts(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per ``order_id``: its distinct product names as ``items``, and the ``places`` at which each first came.
 
-    Lines whose ``add_to_cart_order`` is not a number of one to nine digits are left out.
+    Lines whose ``add_to_cart_order`` is not a number of one to nine digits are left out. If the catalogue can be
+    broadcast, the lines are shuffled once, before they get their names.
     """
     catalogue = products.select("product_id", F.col("product_name").alias("item")).dropna().distinct()
     placed = order_lines.where(F.col("order_id").isNotNull() & F.col("add_to_cart_order").rlike(r"\A[0-9]{1,9}\z"))
-    first_place = F.min(F.col("add_to_cart_order").cast("int")).alias("place")
-    # Grouping by the item too spreads a hot order, which then reaches its task with each name once.
-    entries = join_lookup(placed, catalogue, "product_id").groupBy("order_id", "item").agg(first_place)
-    carts = entries.groupBy("order_id").agg(F.collect_list(F.struct("item", "place")).alias("entries"))
+    lines = placed.select("order_id", "product_id", F.col("add_to_cart_order").cast("int").alias("place"))
+    heat = measure_heat(order_lines, "order_id")
+    lines, hot = split_by_heat(lines, "order_id", heat)
+    if hot is not None:
+        # Grouping by the product too spreads a hot order, which then reaches its task with each product once.
+        lines = lines.unionByName(hot.groupBy("order_id", "product_id").agg(F.min("place").alias("place")))
+    if fits_broadcast(catalogue):
+        lines = grouping_layout(lines, heat.n_rows, "order_id")
+    entries = F.sort_array(F.collect_list(F.struct("item", "place"))).alias("entries")
+    # Sorted, each name starts with its first place. Grouping by name instead would hold a task's lines in memory.
+    firsts = F.filter("entries", lambda entry, at: (at == 0) | (entry["item"] != F.get("entries", at - 1)["item"]))
+    carts = join_lookup(lines, catalogue, "product_id").groupBy("order_id").agg(entries).withColumn("entries", firsts)
     return carts.selectExpr("order_id", "entries.item AS items", "entries.place AS places")
 
 

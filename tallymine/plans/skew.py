@@ -48,9 +48,10 @@ def measure_heat(rows: DataFrame, key: str) -> Heat:
     return Heat(n_rows or 0, materialize(counts.where(is_hot).select(key)) if any_hot else None)
 
 
-def split_by_heat(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot ones or None if there are none. A sample decides."""
-    return _split(rows, key, _hot_keys_in(rows.select(key).sample(_sampled_share(), seed=0), key))
+def split_by_heat(rows: DataFrame, key: str, heat: Heat | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot ones or None if there are none. ``heat`` or else a sample decides."""
+    hot_keys = heat.hot_keys if heat else _hot_keys_in(rows.select(key).sample(_sampled_share(), seed=0), key)
+    return _split(rows, key, hot_keys)
 
 
 def deduplicate_hot_keys(rows: DataFrame, key: str, heat: Heat | None = None) -> DataFrame:

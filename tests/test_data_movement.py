@@ -8,7 +8,7 @@ import pytest
 
 from tallymine.functions import kernels
 from tallymine.jobs.market_basket import Thresholds, mine_orders
-from tallymine.operators import baskets, order_lines, presence
+from tallymine.operators import baskets, order_lines, presence, sequences
 from tallymine.operators.revisions import Revision
 from tallymine.plans import bounds, layout, skew
 from tallymine.sources.delimited import read_csv, write_csv
@@ -32,6 +32,22 @@ def test_order_lines_move_before_they_get_their_names(orders, monkeypatch):
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 1
 
 
+def test_cart_lines_move_once_and_before_they_get_their_names(orders, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    lines, products = orders
+    plan = final_plan(sequences.build_carts(lines.withColumn("add_to_cart_order", lines.product_id), products))
+    assert re.findall(r"Exchange hashpartitioning\(order_id[^)]*, (\d+)\)", plan) == ["128"]
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(order_id")
+
+
+def test_a_hot_cart_reaches_its_task_with_each_product_once(spark, orders):
+    ids = "if(id < 300000, 'hot', string(id)) AS order_id", "string(id % 8) AS product_id"
+    lines, carts = spark.range(301_000).selectExpr(*ids, "string(id) AS add_to_cart_order"), []
+    stages = stages_of(spark, lambda: carts.extend(rows_of(sequences.build_carts(lines, orders[1]))))
+    assert max(stage.sent for stage in stages) == 1_000 + 8
+    assert carts[-1] == ("hot", [f"name {n}" for n in range(8)], list(range(8)))
+
+
 def test_mining_parses_the_lines_twice_and_groups_them_once(spark, orders, tmp_path):
     write_csv(orders[0], f"{tmp_path}/lines", header=True)
     lines = read_csv(spark, f"{tmp_path}/lines")

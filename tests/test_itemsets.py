@@ -13,6 +13,7 @@ from tallymine.jobs.market_basket import add_order_delivery
 from tallymine.operators import itemsets, pairs, partners, sequences, support, top_itemsets
 from tallymine.operators.baskets import gather
 from tallymine.operators.item_codes import ItemCodes
+from tallymine.plans import skew
 from tallymine.plans.bounds import local_table
 from tallymine.sources.stored import StoredTable
 from tests.support import basket_table, itemset_counts, random_baskets, rows_of, subset_counts
@@ -156,3 +157,22 @@ def test_sequences_need_strictly_rising_places(spark):
     found = sequences.frequent_sequences(local_table(spark, carts, "items array<string>, places array<int>"), 0.01)
     assert max(len(order) for order, _, _ in expected) > 2
     assert rows_of(found.select("items", "freq", "set_freq")) == sorted(expected)
+
+
+@pytest.mark.parametrize("hot_rows", [skew.HOT_ROWS, 5], ids=["no hot order", "hot order"])
+def test_a_cart_has_each_name_once_at_its_first_valid_place(spark, monkeypatch, either_join, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    # The faulty lines and products are made up for this test.
+    lines = [("1", "milk", "10"), ("1", "milk", "9"), ("1", "milk", "9"), ("1", "alias", "007"), ("1", "twin", "0")]
+    lines += [("01", "milk", "999999999"), ("01", "blank", "2"), (None, "milk", "1"), (None, None, None)]
+    lines += [("2", None, "1"), ("2", "unknown", "1"), ("2", "unnamed", "1")]
+    lines += [(order, "milk", place) for order in "12" for place in (None, "", "-1", " 1", "1\n", "n/a", "9999999999")]
+    names = [*[("milk", "Milk")] * 2, ("alias", "Milk"), ("twin", "Tea"), ("twin", "tea"), ("blank", "")]
+    products = local_table(spark, [*names, ("unnamed", None), (None, "Lost")], "product_id string, product_name string")
+    table = local_table(spark, lines, "order_id string, product_id string, add_to_cart_order string")
+    carts = rows_of(sequences.build_carts(table, products))
+    assert [(order, sorted(zip(items, places, strict=True))) for order, items, places in carts] == [
+        ("01", [("", 2), ("Milk", 999_999_999)]),
+        ("1", [("Milk", 7), ("Tea", 0), ("tea", 0)]),
+    ]
+    assert rows_of(sequences.build_carts(table.limit(0), products)) == []
