@@ -16,7 +16,7 @@ from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -148,23 +148,30 @@ class KeyedTable(StoredTable):
         """The table now or just ``before`` a labelled write; only the keys of ``among`` if that is given."""
         oldest, *later = versions = self._live_versions(before)
         files, restrict = self._files_with(among, versions), self._restriction(among)
-        base = restrict(self._scan([oldest], files))
         if not later:
-            return base
+            return restrict(self._scan([oldest], files))
         # A version's folder name starts with its sequence number.
         number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
-        changes = restrict(self._scan(later, files).withColumn("_number", number))
-        if among is not None or not _has_arrays(base):
-            return self._latest(base, changes)
+        change = F.when(number > oldest.number, F.struct(number, "_metadata.row_index"))
+        if among is not None:
+            return self._latest(restrict(self._scan(versions, files).withColumn("_change", change)))
+        base, changes = self._scan([oldest]), self._scan(later).withColumn("_change", change)
+        if not _has_arrays(base):
+            return self._overlay(base, changes)
         # Rows of arrays are much larger than their keys, so only those whose key may occur twice are shuffled.
         occurrences = base.select(*self.keys).union(changes.select(*self.keys)).groupBy(*self.keys)
         repeated = occurrences.agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > 1).drop("_n_rows")
         (revised, untouched), (revisions, added) = screen(base, repeated), screen(changes, repeated)
-        return self._latest(revised, revisions).unionByName(untouched).unionByName(added.drop("_number"))
+        return self._overlay(revised, revisions).unionByName(untouched).unionByName(added.drop("_change"))
 
-    def _latest(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_number").alias("row"))
-        return latest.select("row.*").unionByName(base.join(changes, self.keys, "left_anti"))
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The row of each key's last ``_change``. Rows of the oldest version have none, and stand until one comes."""
+        is_latest = F.col("_change").eqNullSafe(F.max("_change").over(Window.partitionBy(*self.keys)))
+        return rows.withColumn("_is_latest", is_latest).where("_is_latest").drop("_change", "_is_latest")
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Reads the ``changes`` twice, so that a large ``base`` can stay in place while they are few."""
+        return self._latest(changes).unionByName(base.join(changes, self.keys, "left_anti"))
 
     def _part(self, n_parts: int) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(n_parts))

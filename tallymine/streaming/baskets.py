@@ -13,6 +13,7 @@ from tallymine.operators.itemsets import Itemsets, min_freq_for
 from tallymine.operators.pairs import count_pairs_among
 from tallymine.operators.revisions import Revision
 from tallymine.operators.rules import association_rules
+from tallymine.plans.scratch import materialize
 from tallymine.sources.stored import KeyedTable, StoredTable
 from tallymine.streaming.job import StreamJob, batchwise
 
@@ -57,6 +58,7 @@ def pair_rules(
             revision = Revision(label, orders.read(), None)
         pair_counts = revision.carry_into(pairs, lambda sets: count_pairs_among(sets, watched.read(), _ANY_CHANGE))
         frequent = Itemsets.of(singles, pair_counts.where(F.col("freq") >= min_freq), n_baskets)
-        rules.replace(association_rules(frequent, min_confidence), label)
+        # The rules read the sets three times, and these are few beside the counts that they are picked from.
+        rules.replace(association_rules(Itemsets(materialize(frequent.sets), n_baskets), min_confidence), label)
 
     return batchwise(order_lines, folder, refresh, rules.read)

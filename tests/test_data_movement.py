@@ -74,6 +74,15 @@ def test_the_latest_set_of_each_key_stands(spark, tmp_path):
     assert "bit_or" in final_plan(table.read())
 
 
+def test_a_lookup_scans_each_stored_row_once(spark, tmp_path, either_join):
+    table, found = KeyedTable(spark, str(tmp_path), ["id"], 1), []
+    for step in range(3):
+        table.upsert(spark.range(step, step + 1_000).selectExpr("id", f"array({step}) AS items"), f"s{step}")
+    stages = stages_of(spark, lambda: found.extend(rows_of(table.read(among=spark.range(4)))))
+    assert found == [(0, [0]), (1, [1]), (2, [2]), (3, [2])]
+    assert sum(stage.read for stage in stages if stage.read >= 1_000) == 3_000
+
+
 def test_a_group_receives_many_baskets_in_one_packed_row():
     items = pa.array([[n % 50, 50 + n % 7] for n in range(1_000)], pa.list_(pa.int32()))
     batch, entry_type = pa.record_batch({"items": items, "weight": [1] * 1_000, "draw": range(1_000)}), np.dtype("u1")

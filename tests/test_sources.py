@@ -189,6 +189,16 @@ def test_a_lookup_opens_only_the_parts_with_its_keys(spark, tmp_path):
     assert rows_of(table.read(among=local_table(spark, [], "key string"))) == []
 
 
+def test_null_values_and_repeated_keys_read_alike_in_a_lookup_and_whole(spark, tmp_path, either_join):
+    table, schema = KeyedTable(spark, str(tmp_path), ["key"]), "key string, value int"
+    writes = [[("kept", 1), ("kept", 2), ("merged", 1), ("merged", 2), ("", 1)], [], [("merged", 3)] * 2, [("", None)]]
+    for step, rows in enumerate(writes):
+        table.upsert(local_table(spark, rows, schema), f"step-{step}")
+    keys = local_table(spark, zip(["kept", "kept", "merged", "", "unknown", None]), "key string")
+    expected = [("", None), ("kept", 1), ("kept", 2), ("merged", 3)]
+    assert rows_of(table.read(among=keys)) == rows_of(table.read()) == expected
+
+
 def test_rows_that_are_already_dealt_by_key_still_reach_their_parts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], int(spark.conf.get("spark.sql.shuffle.partitions")))
     table.upsert(spark.range(100).groupBy((99 - F.col("id")).alias("id")).count(), "first")

@@ -12,7 +12,7 @@ from tallymine.plans.bounds import local_table
 from tallymine.sources.stored import KeyedTable, StoredTable
 from tallymine.streaming import baskets, classification, clustering, words
 from tallymine.streaming.job import STATE_SETTINGS
-from tests.support import rows_of, rule_confidences, subset_counts
+from tests.support import rows_of, rule_confidences, stages_of, subset_counts
 
 ORDER_LINES = "order_id string, product_id string"
 
@@ -126,6 +126,22 @@ def test_pair_rules_are_exact_after_every_batch(spark, tmp_path, monkeypatch, ma
             feed.forget_commit(number)
 
 
+def test_pair_rules_read_a_batch_twice_and_join_only_the_frequent_counts(spark, tmp_path, monkeypatch):
+    feed, names = Feed(spark, tmp_path, ORDER_LINES), [f"rare {n}" for n in range(50)]
+    lines = [(str(order), item) for order, rare in enumerate(names) for item in ("a", "a", "b", rare, None)]
+    stream, replace, sources = feed.deliver([*lines, (None, "a")]), StoredTable.replace, {}
+
+    def recorded(table, rows, label):
+        sources[table.folder] = rows.inputFiles()
+        replace(table, rows, label)
+
+    monkeypatch.setattr(StoredTable, "replace", recorded)
+    job = baskets.pair_rules(stream, catalogue(spark, ["a", "b", *names]), feed.folder, 0.5, 0.5)
+    assert [stage.read for stage in stages_of(spark, job.catch_up)].count(251) == 2
+    assert not any(feed.folder in file for file in sources[f"{feed.folder}/rules"])
+    assert rows_of(job.result()) == [(["a"], "b", 50, 1.0, 1.0, 1.0), (["b"], "a", 50, 1.0, 1.0, 1.0)]
+
+
 def test_each_row_is_classified_once(spark, tmp_path):
     schema, model = "id int, class string, odor string", str(tmp_path / "model")
     known = local_table(spark, [(0, "p", "foul"), (1, "e", "none")], schema)
