@@ -5,16 +5,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymine.plans.bounds import join_lookup
+from tallymine.plans.bounds import collect_if_small, join_lookup, local_table
 from tallymine.plans.scratch import materialize
 
 #: A key with about this many rows is hot.
 HOT_ROWS = 100_000
 _SAMPLED_ROWS_OF_HOT_KEY = 400
+#: About the most hot keys that are fetched as a list. More take a second pass, which stores them.
+MAX_LISTED_KEYS = 10_000
 
 
 class Heat(NamedTuple):
-    """The number of rows of a table, and its hot keys as a stored table or None if it has none."""
+    """The number of rows of a table, and its hot keys, which are not computed again, or None if it has none."""
 
     n_rows: int
     hot_keys: DataFrame | None
@@ -43,9 +45,14 @@ def measure_heat(rows: DataFrame, key: str) -> Heat:
     """Count ``rows`` and sample them for hot keys in the same pass, for callers that need both."""
     # Rows outside the sample are counted under the null key, which is never hot.
     counts = rows.select(F.when(F.rand(seed=0) < _sampled_share(), F.col(key)).alias(key)).groupBy(key).count()
-    is_hot = F.col(key).isNotNull() & _is_hot(F.col("count"))
-    n_rows, any_hot = counts.agg(F.sum("count"), F.bool_or(is_hot)).first()
-    return Heat(n_rows or 0, materialize(counts.where(is_hot).select(key)) if any_hot else None)
+    totals = counts.groupBy(F.when(_is_hot(F.col("count")), F.col(key)).alias(key)).agg(F.sum("count").alias("count"))
+    listed = collect_if_small(totals, MAX_LISTED_KEYS)
+    if listed is None:
+        totals = materialize(totals)
+        return Heat(totals.agg(F.sum("count")).first()[0], totals.select(key).dropna())
+    hot = [(value,) for value, _ in listed if value is not None]
+    hot_keys = local_table(rows.sparkSession, hot, totals.select(key).schema) if hot else None
+    return Heat(sum(count for _, count in listed), hot_keys)
 
 
 def split_by_heat(rows: DataFrame, key: str, heat: Heat | None = None) -> tuple[DataFrame, DataFrame | None]:

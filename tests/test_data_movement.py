@@ -48,6 +48,12 @@ def test_a_hot_cart_reaches_its_task_with_each_product_once(spark, orders):
     assert carts[-1] == ("hot", [f"name {n}" for n in range(8)], list(range(8)))
 
 
+def test_a_hot_order_takes_no_second_counting_pass(spark):
+    lines = spark.range(400_000).selectExpr("if(id % 2 = 0, 'hot', string(id)) AS order_id")
+    stages = stages_of(spark, lambda: rows_of(skew.measure_heat(lines, "order_id").hot_keys))
+    assert sum(stage.read for stage in stages) == 400_000
+
+
 def test_mining_parses_the_lines_twice_and_groups_them_once(spark, orders, tmp_path):
     write_csv(orders[0], f"{tmp_path}/lines", header=True)
     lines = read_csv(spark, f"{tmp_path}/lines")

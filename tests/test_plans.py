@@ -110,7 +110,9 @@ def test_a_hot_order_is_split_at_default_settings(spark):
     assert skew.deduplicate_hot_keys(lines, "order_id").count() == 600_000 + 20_000
 
 
-def test_heat_counts_every_row_and_never_takes_null_for_a_hot_key(spark):
+@pytest.mark.parametrize("max_listed", [skew.MAX_LISTED_KEYS, 1], ids=["listed", "stored"])
+def test_heat_counts_every_row_and_never_takes_null_for_a_hot_key(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
     lines = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 9 END AS order_id")
     heat = skew.measure_heat(lines, "order_id")
     assert (heat.n_rows, rows_of(heat.hot_keys)) == (900_000, [(-1,)])
