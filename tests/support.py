@@ -74,9 +74,11 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[StageWo
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
     ids = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    # A job also lists the stages that it skipped, which a long session forgets at once.
+    ran = [info.stageId for info in map(tracker.getStageInfo, sorted(ids)) if info and info.numCompletedTasks]
     return [
         StageWork(one.inputRecords(), one.shuffleReadRecords(), one.shuffleWriteRecords(), one.shuffleWriteBytes())
-        for one in map(core.statusStore().lastStageAttempt, sorted(ids))
+        for one in map(core.statusStore().lastStageAttempt, ran)
     ]
 
 
